@@ -1,0 +1,27 @@
+"""Throwaway stores for running jobs against a data folder."""
+
+from pyspark.sql import SparkSession
+
+from pedalcast.runtime import scratch_folder
+from pedalcast.sources.datasets import dataset_path
+from pedalcast.storage.store import Store
+
+MODELS = ("model_registry", "model_trees")
+
+
+def adopt_datasets(store: Store, data_dir: str, *datasets: str) -> Store:
+    """Start those of the store's tables that are absent as copies of the named datasets."""
+    tables = {
+        "hourly_features": store.features,
+        "predictions": store.predictions,
+        "model_registry": store.models.entries,
+        "model_trees": store.models.trees,
+    }
+    for name in datasets:
+        tables[name].create(initial=dataset_path(data_dir, name))
+    return store
+
+
+def trial_store(spark: SparkSession, data_dir: str, *datasets: str) -> Store:
+    """A new store in shared scratch space, empty but for copies of the named datasets."""
+    return adopt_datasets(Store(spark, scratch_folder(spark, "store")), data_dir, *datasets)
