@@ -6,13 +6,13 @@ from pedalcast.models.ensemble import load_ensemble
 from pedalcast.queries.trial import MODELS, trial_store
 from pedalcast.sources.datasets import read_dataset, stream_dataset
 from pedalcast.streaming import features, predictions, trips
+from pedalcast.streaming.runner import await_all
 
 
 def stream_trip_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many arriving trips went to the clean table and how many to quarantine, and why."""
     store = trial_store(spark, data_dir)
-    for query in trips.start_validation(store, stream_dataset(spark, data_dir, "trips")):
-        query.awaitTermination()
+    await_all(*trips.start_validation(store, stream_dataset(spark, data_dir, "trips")))
     return trips.validation_outcomes(store)
 
 

@@ -7,6 +7,7 @@ from pedalcast.sources.datasets import dataset_path
 from pedalcast.storage.store import Store
 
 MODELS = ("model_registry", "model_trees")
+ADOPTABLE = ("hourly_features", "predictions", *MODELS)
 
 
 def adopt_datasets(store: Store, data_dir: str, *datasets: str) -> Store:
