@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 _TIME = r"\A *(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})? *\z"
 _NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
-
-# Below this size a double holds every half exactly.
-_EXACT_HALVES = float(2**52)
+# Nearly all ids look like this. With at most 15 digits, they round right as doubles.
+_SHORT_NUMBER = r"\A\d{1,9}+(?:\.\d{1,6}+)?+\z"
 
 
 def parse_time(text: Column) -> Column:
@@ -27,11 +26,11 @@ def station_number(text: Column) -> Column:
 def station_location(text: Column) -> Column:
     """The location of a station: its number rounded half to even, if that fits a ``BIGINT``.
 
-    Rounding the double is exact unless it is huge or has landed on a half. Only those few ids
-    take the slower way through a decimal.
+    Unusual spellings take a slower way through a decimal, which keeps the digits of long ids.
     """
-    number = station_number(text)
-    nearest = F.rint(number)
-    is_clear = (F.abs(number - nearest) < 0.5) & (F.abs(number) < _EXACT_HALVES)
+    number = text.try_cast("double")
     exact = F.bround(text.try_cast("decimal(38, 19)")).try_cast("long")
-    return F.when(is_clear, nearest.try_cast("long")).when(number.isNotNull(), exact)
+    # Even try_cast fails on a decimal with an extreme exponent, so those are settled before it.
+    unusual = F.when(F.abs(number) < 0.25, 0).when(F.abs(number) < 1e19, exact)
+    usual = F.rint(number).try_cast("long")
+    return F.when(text.rlike(_SHORT_NUMBER), usual).when(text.rlike(_NUMBER), unusual)

@@ -53,20 +53,28 @@ def list_per_row(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.T.ravel())
 
 
+def branch(goes_left: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Choose between node positions. On narrow integers this is much faster than ``np.where``."""
+    return right ^ (goes_left * (left ^ right))
+
+
+def leaf_values(tree: Tree) -> np.ndarray:
+    """The value at each position of a tree; 0 at its splits."""
+    return np.array([node.leaf_value or 0.0 for node in tree])
+
+
 def tree_scores(tree: Tree, inputs: np.ndarray) -> np.ndarray:
     """The value of the leaf that each column of ``inputs`` reaches."""
-    position_type = np.int16 if len(tree) < 2**15 else np.int32
+    narrow = np.min_scalar_type(len(tree)).type
 
     def leaf_below(position: int) -> np.ndarray:
         node = tree[position]
         if node.is_leaf:
-            return position_type(position)
-        left, right = leaf_below(node.left_child), leaf_below(node.right_child)
-        # Arithmetic on narrow integers is several times faster than numpy.where.
-        return right + (inputs[node.input_index] <= node.threshold) * (left - right)
+            return narrow(position)
+        goes_left = inputs[node.input_index] <= node.threshold
+        return branch(goes_left, leaf_below(node.left_child), leaf_below(node.right_child))
 
-    values = np.array([node.leaf_value or 0.0 for node in tree])
-    return np.broadcast_to(values.take(leaf_below(0)), inputs.shape[1:])
+    return np.broadcast_to(leaf_values(tree).take(leaf_below(0)), inputs.shape[1:])
 
 
 @dataclass(frozen=True)

@@ -9,12 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.functions.serving import DEFAULT_SEED, seeded_hash
-from pedalcast.models.ensemble import Ensemble, Tree, input_matrix, list_per_row, tree_scores
+from pedalcast.models.ensemble import (
+    Ensemble,
+    Tree,
+    branch,
+    input_matrix,
+    leaf_values,
+    list_per_row,
+)
 from pedalcast.models.evaluation import ERROR_SUMS, error_sums, pool_errors
 from pedalcast.operators.ranking import first_rows, newest_per_location
 from pedalcast.operators.splitting import complete_rows, has_all_inputs
 from pedalcast.runtime import durable
-from pedalcast.schemas import FEATURE_KEY, INPUTS, LABEL, LOCATION, MODEL_KEY
+from pedalcast.schemas import FEATURE_KEY, HOUR, INPUTS, LABEL, LOCATION, MODEL_KEY
 
 TOP_INPUTS = 10
 # The expected size of the random groups within which rows trade values.
@@ -63,13 +70,16 @@ def shuffle_importance(features: DataFrame, model: Ensemble, seed: int = DEFAULT
         values = input_matrix(group.sort_by("seat").select([*INPUTS, LABEL]).columns)
         return pa.Table.from_batches([error_sums(_shuffled_scores(model, values[:-1]), values[-1])])
 
+    def draw(purpose: str) -> Column:
+        return seeded_hash(*FEATURE_KEY, seed=seed, purpose=purpose)
+
     dealt = rows.select(
         *INPUTS,
         LABEL,
-        F.pmod(seeded_hash(*FEATURE_KEY, seed=seed, purpose="group"), groups).alias("group"),
-        seeded_hash(*FEATURE_KEY, seed=seed, purpose="seat").alias("seat"),
+        F.pmod(draw("group"), groups).cast("int").alias("group"),
+        draw("seat").alias("seat"),
     )
-    sums = dealt.repartition(tasks, "group").groupBy("group").applyInArrow(measure, ERROR_SUMS)
+    sums = dealt.repartitionById(tasks, "group").groupBy("group").applyInArrow(measure, ERROR_SUMS)
     errors = durable(pool_errors(sums))
     base_mae = errors.where(F.col("forecast_no") == 0).select("mae").scalar()
     return (
@@ -85,16 +95,39 @@ def _shuffled_scores(model: Ensemble, inputs: np.ndarray) -> np.ndarray:
     neighbours = np.roll(inputs, 1, axis=1)
     plain, changes = np.zeros(inputs.shape[1]), np.zeros_like(inputs)
     for tree in model.trees:
-        before = tree_scores(tree, inputs)
+        values, reached = leaf_values(tree), _leaves_after_swaps(tree, inputs, neighbours)
+        before = values.take(reached.pop(None))
         plain += before
-        for index in {node.input_index for node in tree if not node.is_leaf}:
-            own = inputs[index].copy()
-            inputs[index] = neighbours[index]
-            changes[index] += tree_scores(tree, inputs) - before
-            inputs[index] = own
+        for index, leaves in reached.items():
+            changes[index] += values.take(leaves) - before
     return np.vstack([plain, plain + changes])
 
 
+def _leaves_after_swaps(tree: Tree, own: np.ndarray, other: np.ndarray) -> dict:
+    """The leaves reached with one input taken from ``other``, by that input; ``None`` swaps none.
+
+    A subtree that does not split on an input reuses its unswapped result.
+    """
+    narrow = np.min_scalar_type(len(tree)).type
+
+    def below(position: int) -> dict:
+        node = tree[position]
+        if node.is_leaf:
+            return {None: narrow(position)}
+        left, right = below(node.left_child), below(node.right_child)
+        as_is, swapped = (rows[node.input_index] <= node.threshold for rows in (own, other))
+        return {
+            index: branch(
+                swapped if index == node.input_index else as_is,
+                left.get(index, left[None]),
+                right.get(index, right[None]),
+            )
+            for index in {node.input_index, *left, *right}
+        }
+
+    return below(0)
+
+
 def explain_newest_scores(features: DataFrame, model: Ensemble) -> DataFrame:
     """Split the score of each location's newest row into a Shapley ``contribution`` per input.
 
@@ -107,9 +140,12 @@ def explain_newest_scores(features: DataFrame, model: Ensemble) -> DataFrame:
     def contributions(*columns: pa.Array) -> pa.Array:
         return list_per_row(shapley_values(model, input_matrix(columns)))
 
+    # The rows are few but costly; going by their size alone, Spark would give them to one task.
+    cores = features.sparkSession.sparkContext.defaultParallelism
     return (
         newest_per_location(features)
         .where(has_all_inputs())
+        .repartition(cores, LOCATION, HOUR)
         .select(LOCATION, model.score().alias("score"), contributions(*INPUTS).alias("parts"))
         .select(LOCATION, "score", F.posexplode("parts").alias("index", "contribution"))
         .select(

@@ -1,5 +1,7 @@
 """A linear model of demand on its lags: a benchmark whose weights can be read."""
 
+from itertools import compress
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -21,15 +23,20 @@ def fit_lag_weights(features: DataFrame, penalty: float = 0.1) -> DataFrame:
     """
     spark = features.sparkSession
     rows = complete_rows(features)
-    n_rows, target_spread = rows.agg(F.count("*"), F.stddev_pop(LABEL)).first()
+    varies = F.array(*[F.expr(f"min({name}) < max({name})") for name in LAGS])
+    n_rows, target_spread, varying = rows.agg(F.count("*"), F.stddev_pop(LABEL), varies).first()
     if not n_rows:
         return empty_frame(spark, COEFFICIENTS)
+    # A constant lag has weight 0. Left in, it would make Spark fall back to an inexact solver.
+    lags = list(compress(LAGS, varying)) or [LAGS[0]]
     # Spark divides its penalty by the spread of the label; multiplying by it undoes that.
     ridge = LinearRegression(
         labelCol=LABEL, regParam=penalty * target_spread, standardization=False, solver="normal"
     )
-    fitted = ridge.fit(VectorAssembler(inputCols=list(LAGS), outputCol="features").transform(rows))
+    fitted = ridge.fit(VectorAssembler(inputCols=lags, outputCol="features").transform(rows))
+
+    weights = {"intercept": fitted.intercept, **dict.fromkeys(LAGS, 0.0)}
+    weights.update(zip(lags, fitted.coefficients.toArray()))
     fit = {"n_rows": n_rows, "mae": fitted.summary.meanAbsoluteError}
-    weights = zip(["intercept", *LAGS], [fitted.intercept, *fitted.coefficients.toArray()])
-    terms = [{"term": term, "coefficient": weight, **fit} for term, weight in weights]
+    terms = [{"term": term, "coefficient": weight, **fit} for term, weight in weights.items()]
     return local_frame(spark, terms, COEFFICIENTS)

@@ -5,6 +5,10 @@ only the sums of products of its columns, which add up: each quarter of a locati
 summed separately, and the fit sees those sums instead of the rows.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -15,6 +19,7 @@ from pedalcast.functions.clock import WEEK_HOURS, hour_number
 from pedalcast.functions.metrics import mean_absolute_error
 from pedalcast.models.ensemble import input_matrix
 from pedalcast.operators.splitting import complete_rows, recent_test_set
+from pedalcast.runtime import map_batches
 from pedalcast.schemas import CALENDAR, DOUBLE, HOUR, LABEL, LAGS, LOCATION, LONG, struct
 from pedalcast.storage.store import Store
 from pedalcast.storage.table import TableSpec
@@ -28,6 +33,7 @@ LOCATION_MODELS = TableSpec(
     (LOCATION,),
 )
 
+_PRODUCTS = struct(pickup_location_id=LONG, products=ArrayType(DOUBLE))
 _PERIOD_HOURS = 13 * WEEK_HOURS
 # The weights of standardised inputs are pulled to zero with the force of this many rows.
 _PRIOR_ROWS = 20
@@ -36,27 +42,32 @@ _PRIOR_ROWS = 20
 def fit_per_location(training: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
     """One row of ``LOCATION_MODELS`` per location, with weights if it has ``min_rows`` rows."""
 
-    def sum_products(key: tuple, rows: pa.Table) -> pa.Table:
-        values = input_matrix(rows.select([*LOCAL_INPUTS, LABEL]).columns)
-        terms = np.vstack([np.ones(rows.num_rows), values])
-        products = np.einsum("ik,jk->ij", terms, terms)
-        return pa.table({LOCATION: [key[0]], "products": [products.ravel()]})
-
-    def solve(key: tuple, periods: pa.Table) -> pa.Table:
-        side = len(LOCAL_INPUTS) + 2
-        products = np.sum(periods["products"].to_numpy()).reshape(side, side)
-        n_rows = round(products[0, 0])
-        weights = _ridge(products) if n_rows >= min_rows else None
-        weights = pa.array([weights], pa.list_(pa.float64()))
-        return pa.table({LOCATION: [key[0]], "n_train": [n_rows], "weights": weights})
-
-    period = F.floor(hour_number(HOUR) / _PERIOD_HOURS).alias("period")
+    def sum_products(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            values = input_matrix(batch.select([*LOCAL_INPUTS, LABEL]).columns)
+            terms = np.vstack([np.ones(batch.num_rows), values])
+            locations, starts = np.unique(batch[LOCATION].to_numpy(), return_index=True)
+            for location, own in zip(locations, np.split(terms, starts[1:], axis=1)):
+                yield location, np.einsum("ik,jk->ij", own, own).ravel()
+
+    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        parts = (
+            (location.as_py(), products.values.to_numpy())
+            for batch in batches
+            for location, products in zip(*batch.columns)
+        )
+        for location, own in groupby(parts, itemgetter(0)):
+            products = sum(part for _, part in own).reshape(len(LOCAL_INPUTS) + 2, -1)
+            n_rows = round(products[0, 0])
+            yield location, n_rows, _ridge(products) if n_rows >= min_rows else None
+
     return (
-        training.select(LOCATION, period, *LOCAL_INPUTS, LABEL)
-        .groupBy(LOCATION, "period")
-        .applyInArrow(sum_products, struct(pickup_location_id=LONG, products=ArrayType(DOUBLE)))
-        .groupBy(LOCATION)
-        .applyInArrow(solve, LOCATION_MODELS.schema)
+        training.repartition(LOCATION, F.floor(hour_number(HOUR) / _PERIOD_HOURS))
+        .sortWithinPartitions(LOCATION)
+        .transform(map_batches, sum_products, _PRODUCTS)
+        .repartition(LOCATION)
+        .sortWithinPartitions(LOCATION)
+        .transform(map_batches, solve, LOCATION_MODELS.schema)
     )
 
 

@@ -1,21 +1,20 @@
 """Seasonal exponential smoothing: a benchmark forecast that needs no trained model."""
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain, cycle, groupby, islice
+from itertools import chain, cycle, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from pedalcast.functions.clock import DAY_HOURS, hour_start
 from pedalcast.operators.series import Blocks, HourlyDemand, dense_blocks
+from pedalcast.runtime import map_batches
 from pedalcast.schemas import DOUBLE, LOCATION, LONG, struct
 
 _SMOOTHED = struct(pickup_location_id=LONG, next_day=ArrayType(DOUBLE), mae=DOUBLE)
-_LOCATIONS_PER_BATCH = 1_000
 
 
 def smoothed_next_day(
@@ -29,20 +28,16 @@ def smoothed_next_day(
     The recurrence is sequential in time but not across locations. A task walks through its
     locations' blocks in order and keeps 25 numbers, however long the series is.
     """
-    arrow_schema = to_arrow_schema(_SMOOTHED)
 
-    def smooth(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def smooth(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         blocks = (
             (location.as_py(), series.values.to_numpy().tolist())
             for batch in batches
             for location, series in zip(batch[LOCATION], batch["series"])
         )
-        results = (
-            (location, *_smooth(chain.from_iterable(s for _, s in own), level_rate, season_rate))
-            for location, own in groupby(blocks, itemgetter(0))
-        )
-        for chunk in batched(results, _LOCATIONS_PER_BATCH):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+        for location, own in groupby(blocks, itemgetter(0)):
+            counts = chain.from_iterable(series for _, series in own)
+            yield location, *_smooth(counts, level_rate, season_rate)
 
     forecast_hour = hour_start(F.col("ahead") + (demand.last + 1)).alias("forecast_hour")
     return (
@@ -50,7 +45,7 @@ def smoothed_next_day(
         .where(F.lit(demand.hours > DAY_HOURS))
         .repartition(LOCATION)
         .sortWithinPartitions(LOCATION, "block_start")
-        .mapInArrow(smooth, _SMOOTHED)
+        .transform(map_batches, smooth, _SMOOTHED)
         .select(LOCATION, F.posexplode("next_day").alias("ahead", "forecast"), "mae")
         .select(LOCATION, forecast_hour, "forecast", "mae")
     )

@@ -10,7 +10,10 @@ from pedalcast.schemas import HOUR, LOCATION
 
 Order = Sequence[Column | str]
 
-_SALTS = 64
+# Up to this many periods of over a million rows are each spread over _SALTS tasks.
+_MAX_CROWDED_PERIODS = 200
+_CROWDED_ROWS = 1_000_000
+_SALTS = 256
 
 
 def first_rows(
@@ -59,7 +62,7 @@ def with_previous_standing(
     ``standings`` has one row per period and item; places go by value descending, then by item.
     Both results are null if the item was absent then. A place is found by counting the items ahead
     instead of sorting the period. If the leaders, which should be checkpointed, are too many to
-    broadcast, that join is salted, so that a crowded period is shared among tasks.
+    broadcast, that join is salted for crowded periods, which are then shared among tasks.
     """
     n_leaders = leaders.count()
     earlier = standings.select(
@@ -68,8 +71,8 @@ def with_previous_standing(
     key = ["previous_period", item]
     found = earlier.join(runtime.broadcast_if_small(leaders.select(key), n_leaders), key, "semi")
 
-    salts = 1 if n_leaders <= runtime.MAX_BROADCAST_ROWS else _SALTS
-    salted = found.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salts = _salts_per_period(earlier) if n_leaders > runtime.MAX_BROADCAST_ROWS else F.lit(1)
+    salted = found.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     rivals = earlier.select(
         "previous_period",
         F.pmod(F.hash(item), salts).alias("_salt"),
@@ -84,3 +87,10 @@ def with_previous_standing(
         .agg((F.count_if((rival_value > own_value) | wins_tie) + 1).alias("previous_place"))
     )
     return leaders.join(places, key, "left")
+
+
+def _salts_per_period(earlier: DataFrame) -> Column:
+    period = F.hash("previous_period")
+    sizes = earlier.groupBy(period).count().where(F.col("count") > _CROWDED_ROWS)
+    crowded = [digest for digest, _ in sizes.orderBy(F.desc("count")).take(_MAX_CROWDED_PERIODS)]
+    return F.when(period.isin(crowded), _SALTS).otherwise(1)

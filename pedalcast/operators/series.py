@@ -21,7 +21,12 @@ TOP_LOCATIONS = 3
 
 def count_pickups(trips: DataFrame, *measures: Column) -> DataFrame:
     """Count valid trips per location and start hour as ``rides``, beside any further measures."""
-    return valid_trips(trips).groupBy(LOCATION, HOUR).agg(F.count("*").alias("rides"), *measures)
+    return (
+        valid_trips(trips)
+        .groupBy(LOCATION, hour_number("start_time").alias(HOUR))
+        .agg(F.count("*").alias("rides"), *measures)
+        .withColumn(HOUR, hour_start(HOUR))
+    )
 
 
 def location_totals(counts: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from pedalcast.operators.series import HourlyDemand
 from pedalcast.operators.splitting import has_all_inputs
 from pedalcast.operators.windows import lag_windows
 from pedalcast.plans.training import run_training
-from pedalcast.reports.predictions import RIDES, TIME, with_place
+from pedalcast.reports.predictions import with_place
 from pedalcast.runtime import durable
-from pedalcast.schemas import LABEL, LOCATION, WINDOW_HOURS
+from pedalcast.schemas import LABEL, LOCATION, RIDES, TIME, WINDOW_HOURS
 from pedalcast.storage.store import Store
 from pedalcast.storage.table import Receipt
 

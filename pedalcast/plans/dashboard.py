@@ -10,9 +10,10 @@ from pedalcast.models.ensemble import DEMAND_MODEL, is_model
 from pedalcast.models.importance import top_inputs
 from pedalcast.operators.ranking import with_position
 from pedalcast.reports import predictions as views
-from pedalcast.reports.predictions import RIDES, TIME, TREND_LENGTH
+from pedalcast.reports.predictions import TREND_LENGTH
 from pedalcast.reports.registry import list_versions
 from pedalcast.runtime import concurrently
+from pedalcast.schemas import RIDES, TIME
 from pedalcast.storage.store import Store
 
 TREND_LENGTHS = range(6, 169, 6)

@@ -10,9 +10,9 @@ from pedalcast import schemas
 from pedalcast.operators.cleaning import rejected_trips
 from pedalcast.operators.series import count_pickups
 from pedalcast.runtime import concurrently
-from pedalcast.schemas import FEATURE_KEY, INT, LONG, TEXT, WRITE_ID, struct
+from pedalcast.schemas import FEATURE_KEY, HOUR, INT, LONG, TEXT, WRITE_ID, struct
 from pedalcast.sources.archives import PROBLEMS, archive_month, list_problems, unpack
-from pedalcast.storage.store import BY_PICKUP_DAY, Store
+from pedalcast.storage.store import Store
 from pedalcast.storage.table import Receipt, Table, TableSpec
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ RAW_TRIPS = TableSpec(
     partition_by=("archive_month",),
 )
 ARCHIVE_PROBLEMS = TableSpec(
-    "archive_problems", PROBLEMS, ("archive_name", "csv_no"), "substring(archive_name, 1, 6)"
+    "archive_problems", PROBLEMS, ("archive_name", "csv_no"), slice_by="left(archive_name, 6)"
 )
 REJECTED_TRIPS = TableSpec(
     "rejected_trips",
@@ -39,7 +39,7 @@ DELIVERED_COUNTS = TableSpec(
     "delivered_counts",
     struct(schemas.HOURLY_COUNTS, first_rides=LONG, first_month=TEXT, last_month=TEXT),
     FEATURE_KEY,
-    BY_PICKUP_DAY,
+    event_time=HOUR,
 )
 
 

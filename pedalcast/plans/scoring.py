@@ -18,8 +18,8 @@ from pedalcast.operators.ranking import newest_per_location
 from pedalcast.operators.series import TOP_LOCATIONS
 from pedalcast.operators.splitting import has_all_inputs
 from pedalcast.runtime import concurrently, durable
-from pedalcast.schemas import CLOCK, HOUR, LABEL, LOCATION, LONG, PREDICTION_KEY, struct
-from pedalcast.storage.store import BY_PREDICTION_DAY, Store
+from pedalcast.schemas import CLOCK, HOUR, LABEL, LOCATION, LONG, PREDICTION_KEY, TIME, struct
+from pedalcast.storage.store import Store
 from pedalcast.storage.table import TableSpec
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ UNSCORED = TableSpec(
     "unscored_rows",
     struct(location_id=LONG, prediction_time=CLOCK, pickup_hour=CLOCK),
     PREDICTION_KEY,
-    BY_PREDICTION_DAY,
+    event_time=TIME,
 )
 
 
@@ -52,8 +52,8 @@ def run_inference(
     served = newest.where(has_all_inputs())
     if n_locations is not None:
         served = served.orderBy(LOCATION).limit(n_locations)
-    set_aside = newest.where(~has_all_inputs())
-    return _score_and_store(store, served, set_aside, model, clock_literal(run_time), noise_amplitude)
+    set_aside, time = newest.where(~has_all_inputs()), clock_literal(run_time)
+    return _score_and_store(store, served, set_aside, model, time, noise_amplitude)
 
 
 def backfill_predictions(
@@ -80,7 +80,7 @@ def _score_and_store(
     time: Column,
     noise_amplitude: int,
 ) -> DataFrame:
-    key = [F.col(LOCATION).alias("location_id"), time.alias("prediction_time")]
+    key = [F.col(LOCATION).alias("location_id"), time.alias(TIME)]
 
     def store_predictions() -> DataFrame:
         batch = durable(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pedalcast.functions.clock import hour_number
 from pedalcast.functions.metrics import error_summary
 from pedalcast.operators.series import HourlyDemand
-from pedalcast.reports.predictions import RIDES, TIME, last_per_hour
-from pedalcast.schemas import HOUR, LOCATION
+from pedalcast.reports.predictions import last_per_hour
+from pedalcast.schemas import HOUR, LOCATION, RIDES, TIME
 
 
 def hourly_errors(predictions: DataFrame, demand: HourlyDemand) -> DataFrame:

@@ -10,10 +10,8 @@ from pedalcast.operators.as_of import as_of_join
 from pedalcast.operators.ranking import first_rows, with_position, with_previous_standing
 from pedalcast.operators.series import TOP_LOCATIONS
 from pedalcast.runtime import broadcast_if_small, durable
-from pedalcast.schemas import FEATURE_VALUES, HOUR, LOCATION
+from pedalcast.schemas import FEATURE_VALUES, HOUR, LOCATION, RIDES, TIME
 
-TIME = "prediction_time"
-RIDES = "predicted_rides"
 TREND_LENGTH = 24
 
 

@@ -38,18 +38,35 @@ def merged_stations(trips: DataFrame) -> DataFrame:
 
 
 def column_profile(features: DataFrame) -> DataFrame:
-    """Nulls, zeros, range and spread of every value column, and how many rows training drops."""
-    summary = """named_struct(
-        'column_name', '{0}', 'n_null', count(*) - count({0}), 'n_zero', count_if({0} = 0),
-        'min_value', min({0}), 'max_value', max({0}),
-        'mean_value', avg({0}), 'stddev_value', stddev_pop({0}))"""
+    """Nulls, zeros, range and spread of every value column, and how many rows training drops.
+
+    Cells are grouped by their column's number. One aggregate with some two hundred results would
+    be too wide for generated code, and four times slower.
+    """
     is_incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in features.columns))
-    profile = features.agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(is_incomplete).alias("n_incomplete"),
-        F.array(*[F.expr(summary.format(name)) for name in FEATURE_VALUES]).alias("columns"),
-    ).select("n_rows", "n_incomplete", F.inline("columns"))
-    return profile.select("column_name", *profile.drop("column_name").columns)
+    cell = F.col("cell")
+    counts = {
+        "n_rows": F.count("*"),
+        "n_incomplete": F.count_if("is_incomplete"),
+        "n_null": F.count_if(cell.isNull()),
+        "n_zero": F.count_if(cell == 0),
+    }
+    moments = {
+        "min_value": F.min(cell),
+        "max_value": F.max(cell),
+        "mean_value": F.avg(cell),
+        "stddev_value": F.stddev_pop(cell),
+    }
+    profiles = (
+        features.withColumn("is_incomplete", is_incomplete)
+        .select("is_incomplete", F.posexplode(F.array(*FEATURE_VALUES)).alias("number", "cell"))
+        .groupBy("number")
+        .agg(*[value.alias(name) for name, value in (counts | moments).items()])
+    )
+    # An empty table still gets a row for every column.
+    names = features.sparkSession.tvf.posexplode(F.lit(list(FEATURE_VALUES)))
+    named = names.toDF("number", "column_name").join(profiles, "number", "left")
+    return named.fillna(0, list(counts)).drop("number")
 
 
 def window_consistency(features: DataFrame) -> DataFrame:
@@ -67,7 +84,9 @@ def window_consistency(features: DataFrame) -> DataFrame:
     hour, weekday = (F.col(name) != value for name, value in calendar_inputs(HOUR).items())
     span = F.max("number") - F.min("number") + 1
     return (
-        features.withColumn("number", hour_number(HOUR))
+        features.repartition(LOCATION)
+        .withColumn("number", hour_number(HOUR))
+        .sortWithinPartitions(LOCATION, "number")
         .withColumns(before)
         .groupBy(LOCATION)
         .agg(

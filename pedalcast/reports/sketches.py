@@ -1,6 +1,6 @@
-"""Feed monitoring with summaries of fixed size, built where the rows lie and then merged."""
+"""Feed monitoring with small summaries, built where the rows lie and then merged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcast.functions.clock import month_name, seconds
@@ -69,16 +69,31 @@ def distincts_by_period(trips: DataFrame) -> DataFrame:
 
 
 def feature_quantiles(features: DataFrame) -> DataFrame:
-    """Quantiles of every lag and of the target per month, leaving out nulls column by column."""
-    percents = (25, 50, 75, 90, 99)
-    quantiles = F.percentile_approx("value", [p / 100 for p in percents], _QUANTILE_ACCURACY)
+    """Quantiles of every lag and of the target per month, leaving out nulls column by column.
+
+    Ride counts take few distinct values: ``r`` rides cannot make more than about ``sqrt(2 r)`` of
+    them. Their histogram is therefore as small as a sketch, several times cheaper, and exact.
+    """
+    columns = [*LAGS, LABEL]
+    month = F.trunc(F.col(HOUR).cast("date"), "month")
+    up_to_here = F.sum("count").over(Window.partitionBy("month", "number").orderBy("cell"))
+    in_all = F.sum("count").over(Window.partitionBy("month", "number"))
+    quantiles = [
+        F.min(F.when(F.col("up_to_here") * 100 >= F.col("n_values") * percent, F.col("cell")))
+        .alias(f"p{percent}")
+        for percent in (25, 50, 75, 90, 99)
+    ]
     return (
-        features.withColumn("pickup_month", month_name(HOUR))
-        .unpivot("pickup_month", [*LAGS, LABEL], "column_name", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("pickup_month", "column_name")
-        .agg(
-            F.count("*").alias("n_values"),
-            *[quantiles[at].alias(f"p{percent}") for at, percent in enumerate(percents)],
+        features.withColumn("month", month)
+        .select("month", F.posexplode(F.array(*columns)).alias("number", "cell"))
+        .where(F.col("cell").isNotNull())
+        .groupBy("month", "number", "cell")
+        .count()
+        .withColumns({"up_to_here": up_to_here, "n_values": in_all})
+        .groupBy(
+            month_name("month").alias("pickup_month"),
+            F.lit(columns)[F.col("number")].alias("column_name"),
+            "n_values",
         )
+        .agg(*quantiles)
     )

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Lookup rows are a few numbers wide, so this many take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+_OUTPUT_BATCH_ROWS = 2_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to every executor, that the session names in ``spark.checkpoint.dir``.
@@ -64,6 +67,21 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")
 
 
+def map_batches(
+    rows: DataFrame,
+    convert: Callable[[Iterable[pa.RecordBatch]], Iterable[tuple]],
+    schema: StructType,
+) -> DataFrame:
+    """Replace each partition by the tuples that ``convert`` yields for its Arrow batches."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(convert(batches), _OUTPUT_BATCH_ROWS):
+            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+
+    return rows.mapInArrow(in_batches, schema)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -6,15 +6,18 @@ INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
 TEXT = T.StringType()
+DATE = T.DateType()
 CLOCK = T.TimestampNTZType()
 
 LOCATION = "pickup_location_id"
 HOUR = "pickup_hour"
 LABEL = "target"
+TIME = "prediction_time"
+RIDES = "predicted_rides"
 WRITE_ID = "write_id"
 
 FEATURE_KEY = (LOCATION, HOUR)
-PREDICTION_KEY = ("location_id", "prediction_time")
+PREDICTION_KEY = ("location_id", TIME)
 MODEL_KEY = ("model_name", "model_version")
 
 WINDOW_HOURS = 28

@@ -16,17 +16,16 @@ import csv
 import io
 import lzma
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pedalcast.operators.cleaning import broken_rule, parse_trips
-from pedalcast.runtime import durable
+from pedalcast.runtime import durable, map_batches
 from pedalcast.schemas import (
     HOUR,
     INT,
@@ -38,6 +37,7 @@ from pedalcast.schemas import (
     TRIP_COLUMNS,
     struct,
 )
+from pedalcast.sources.datasets import MICRO_BATCH_BYTES
 
 # ``csv_no`` counts an archive's CSV members from 1 in stored order; 0 stands for the archive.
 PROBLEMS = struct(archive_name=TEXT, csv_no=INT, member_name=TEXT, problem=TEXT)
@@ -51,7 +51,7 @@ MANIFEST = struct(
     other_records=LONG,
 )
 
-_BATCH_ROWS = 10_000
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _MAX_FIELD_CHARS = 2**31 - 1
 # What the zipfile module and its decompressors raise on damaged or encrypted input.
 _DAMAGE = (
@@ -68,7 +68,16 @@ _DAMAGE = (
 
 def read_zip_files(spark: SparkSession, folder: str, month: str = "") -> DataFrame:
     """The ``.zip`` files of a folder as archives; with ``month``, only those named for it."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"{month}*.zip").load(folder)
+    return _as_archives(spark.read.load(folder, "binaryFile", pathGlobFilter=f"{month}*.zip"))
+
+
+def stream_zip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.zip`` files that arrive in a folder, as a stream of archives."""
+    options = {"pathGlobFilter": "*.zip", "maxBytesPerTrigger": MICRO_BATCH_BYTES}
+    return _as_archives(spark.readStream.load(folder, "binaryFile", _BINARY_FILES, **options))
+
+
+def _as_archives(files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     return files.select(name.alias("archive_name"), F.col("content").alias("zip_bytes"))
 
@@ -146,21 +155,17 @@ def count_archived_pickups(
     return counts, totals.where(F.col("report").isNotNull()).select("report.*")
 
 
-def _map_archives(archives: DataFrame, rows_of, schema) -> DataFrame:
+def _map_archives(
+    archives: DataFrame, rows_of: Callable[[str, bytes], Iterable[tuple]], schema: StructType
+) -> DataFrame:
     """Replace each archive by the tuples that ``rows_of(name, content)`` yields."""
-    arrow_schema = to_arrow_schema(schema)
-
-    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            row
-            for batch in batches
-            for name, content in zip(*batch.columns)
-            for row in rows_of(name.as_py(), content.as_py() or b"")
-        )
-        for chunk in batched(rows, _BATCH_ROWS):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
-
-    return archives.select(*TRIP_ARCHIVES.names).mapInArrow(convert, schema)
+
+    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for name, content in zip(*batch.columns):
+                yield from rows_of(name.as_py(), content.as_py() or b"")
+
+    return map_batches(archives.select(*TRIP_ARCHIVES.names), convert, schema)
 
 
 def _members(

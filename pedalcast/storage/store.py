@@ -8,13 +8,8 @@ from pedalcast import schemas
 from pedalcast.storage.registry import ModelRegistry
 from pedalcast.storage.table import Table, TableSpec
 
-BY_PICKUP_DAY = "CAST(pickup_hour AS DATE)"
-BY_PREDICTION_DAY = "CAST(prediction_time AS DATE)"
-
-FEATURES = TableSpec("hourly_features", schemas.FEATURES, schemas.FEATURE_KEY, BY_PICKUP_DAY)
-PREDICTIONS = TableSpec(
-    "predictions", schemas.PREDICTIONS, schemas.PREDICTION_KEY, BY_PREDICTION_DAY
-)
+FEATURES = TableSpec("hourly_features", schemas.FEATURES, schemas.FEATURE_KEY, schemas.HOUR)
+PREDICTIONS = TableSpec("predictions", schemas.PREDICTIONS, schemas.PREDICTION_KEY, schemas.TIME)
 
 
 @dataclass(frozen=True)

@@ -23,11 +23,12 @@ from pyspark.sql.types import StructType
 from pedalcast.errors import ConcurrentWriteError, InvalidRowsError, MissingInputError
 from pedalcast.operators.ranking import first_rows
 from pedalcast.runtime import durable, empty_frame
-from pedalcast.schemas import LONG, TEXT, WRITE_ID, struct
+from pedalcast.schemas import DATE, LONG, TEXT, WRITE_ID, struct
 from pedalcast.storage.files import Files
 
 _SLICE = "_slice"
 _ONLY_SLICE = "all"
+_INITIAL = "initial"
 _IS_NEW = "_is_new"
 
 
@@ -35,13 +36,15 @@ _IS_NEW = "_is_new"
 class TableSpec:
     """What a table holds.
 
-    ``slice_by`` is a SQL expression, over the key if there is one, that names a row's slice; small
-    tables need none. ``partition_by`` names columns that become directories.
+    A row's slice is the day of its ``event_time`` column, or else the text that the SQL expression
+    ``slice_by`` gives; either must follow from the key. With neither, the table is one slice.
+    ``partition_by`` names columns that become directories.
     """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
+    event_time: str | None = None
     slice_by: str | None = None
     partition_by: tuple[str, ...] = ()
 
@@ -64,19 +67,25 @@ class _Listing:
     columns: dict[str, str]
     # Per folder, the slices that were written to it and those of them replaced since.
     folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    # The dataset that the table started from. It is entered among the folders by the first write.
     initial: str | None = None
-    initial_replaced: list[str] = field(default_factory=list)
     receipts: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def is_fresh_copy(self) -> bool:
+        """Whether the table still is exactly the dataset that it started from."""
+        return self.initial is not None and self.number == 1
+
+    def add(self, folder: str, slices: Collection[str]) -> None:
+        """Start reading these slices from a folder."""
+        if slices:
+            self.folders[folder] = {"written": sorted(slices), "replaced": []}
+
     def retire(self, slices: Collection[str] | None) -> None:
         """Stop reading these slices, or all for ``None``, from the folders listed so far."""
-        if slices is None:
-            self.folders, self.initial = {}, None
-            return
-        if self.initial:
-            self.initial_replaced = sorted({*self.initial_replaced, *slices})
         for name, folder in list(self.folders.items()):
-            folder["replaced"] = sorted({*folder["replaced"], *slices} & {*folder["written"]})
+            gone = folder["written"] if slices is None else [*folder["replaced"], *slices]
+            folder["replaced"] = sorted({*gone} & {*folder["written"]})
             if folder["replaced"] == folder["written"]:
                 del self.folders[name]
 
@@ -96,7 +105,7 @@ class Table:
         # Every row remembers the write that set it, so that an older write can never replace it.
         own_id = WRITE_ID in spec.schema.names
         self.write_schema = spec.schema if own_id else struct(spec.schema, write_id=LONG)
-        self._file_schema = struct(self.write_schema, **{_SLICE: TEXT})
+        self._file_schema = struct(self.write_schema, **{_SLICE: DATE if spec.event_time else TEXT})
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -109,7 +118,7 @@ class Table:
         slice by slice: the dataset is never changed, and has to stay where it is.
         """
         if not self.exists():
-            listing = self._current()
+            listing = self._next_listing()
             listing.initial = Files(self.spark, initial).absolute() if initial else None
             self._publish(listing)
         return self
@@ -124,7 +133,9 @@ class Table:
 
     def slices_of(self, rows: DataFrame) -> list[str]:
         """The slices to which these rows belong."""
-        return sorted(rows.agg(F.collect_set(self._slice())).first()[0])
+        if not (self.spec.event_time or self.spec.slice_by):
+            return [_ONLY_SLICE]
+        return sorted(str(name) for (name,) in rows.select(self._slice()).distinct().collect())
 
     def progress(self, source: str) -> int | None:
         """The number on the last receipt from ``source``."""
@@ -137,7 +148,7 @@ class Table:
 
     def folders_in_use(self) -> list[str]:
         """The data folders of the current rows. A retention policy may expire all others."""
-        return [self._folder(name) for name in self._current().folders]
+        return [self._folder(name) for name in self._current().folders if name != _INITIAL]
 
     def lacks_key(self) -> Column:
         """Whether a row has a null in its key, and so cannot be stored."""
@@ -189,7 +200,7 @@ class Table:
         self.check(rows)
         if self.holds(receipt):
             return
-        listing = self._current()
+        listing = self._next_listing()
         listing.retire(slices)
         self._write(listing, rows.withColumn(_SLICE, self._slice()))
         self._publish(listing, receipt)
@@ -203,12 +214,12 @@ class Table:
         """Rewrite the touched slices with what ``resolve`` keeps of their stored and new rows."""
         if self.holds(receipt):
             return
-        listing = self._current()
+        listing = self._next_listing()
         new = durable(rows.withColumn(_SLICE, self._slice()))
-        touched, n_keyless = new.agg(F.collect_set(_SLICE), F.count_if(self.lacks_key())).first()
-        if n_keyless:
-            raise InvalidRowsError(f"{n_keyless} rows for {self.path} have a null key")
-        if touched:
+        keyless = dict(new.groupBy(_SLICE).agg(F.count_if(self.lacks_key())).collect())
+        if any(keyless.values()):
+            raise InvalidRowsError(f"{sum(keyless.values())} rows for {self.path} have a null key")
+        if touched := [str(name) for name in keyless]:
             stored = self._stored(listing, touched).withColumn(_IS_NEW, F.lit(False))
             both = stored.unionByName(new.withColumn(_IS_NEW, F.lit(True)), True)
             # This one shuffle brings equal keys together, splits a crowded day among tasks, and
@@ -223,33 +234,31 @@ class Table:
         columns = [column for column in self._file_schema.names if column in rows.columns]
         ordered = rows.select(*columns).sortWithinPartitions(*self.spec.partition_by, _SLICE)
         ordered.write.partitionBy(*self.spec.partition_by).parquet(self._folder(name))
-        if self.spec.slice_by is None:
-            slices = [_ONLY_SLICE]
-        elif slices is None:
-            slices = self.slices_of(self._scan(name))
-        if slices:
-            listing.folders[name] = {"written": sorted(slices), "replaced": []}
+        listing.add(name, slices or self.slices_of(self._scan(name)))
 
     def _stored(self, listing: _Listing, slices: Collection[str] | None) -> DataFrame:
+        if listing.is_fresh_copy:
+            rows = self._scan_initial(listing)
+            return rows if slices is None else rows.where(self._in_slices(slices))
+        # Folders that are wanted whole share one scan; each of the others needs its own filter.
         whole, parts = [], []
         for name, folder in listing.folders.items():
             wanted = {*folder["written"]} - {*folder["replaced"]}
             if slices is not None:
                 wanted &= {*slices}
-            if len(wanted) == len(folder["written"]):
+            if name != _INITIAL and len(wanted) == len(folder["written"]):
                 whole.append(name)
             elif wanted:
-                parts.append(self._scan(name).where(_in_slices(wanted)))
+                rows = self._scan_initial(listing) if name == _INITIAL else self._scan(name)
+                parts.append(rows.where(self._in_slices(wanted)))
         if whole:
             parts.append(self._scan(*whole))
-        if listing.initial:
-            initial = self.spark.read.schema(self.write_schema).parquet(listing.initial)
-            keep = ~_in_slices(listing.initial_replaced)
-            if slices is not None:
-                keep &= _in_slices(slices)
-            parts.append(initial.withColumn(_SLICE, self._slice()).where(keep))
         return reduce(DataFrame.unionByName, parts or [empty_frame(self.spark, self._file_schema)])
 
+    def _scan_initial(self, listing: _Listing) -> DataFrame:
+        rows = self.spark.read.schema(self.write_schema).parquet(listing.initial)
+        return rows.withColumn(_SLICE, self._slice())
+
     def _scan(self, *names: str) -> DataFrame:
         reader = self.spark.read.schema(self._file_schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*map(self._folder, names)).drop("write")
@@ -258,8 +267,15 @@ class Table:
         return f"{self.path}/data/{name}"
 
     def _slice(self) -> Column:
-        by = self.spec.slice_by
-        return F.lit(_ONLY_SLICE) if by is None else F.expr(by).cast("string")
+        if self.spec.event_time:
+            return F.col(self.spec.event_time).cast("date")
+        return F.expr(self.spec.slice_by) if self.spec.slice_by else F.lit(_ONLY_SLICE)
+
+    def _in_slices(self, slices: Collection[str]) -> Column:
+        if self.spec.event_time and slices:
+            days = ", ".join(f"DATE '{day}'" for day in sorted(slices))
+            return F.expr(f"{_SLICE} IN ({days})")
+        return F.col(_SLICE).isin(sorted(slices))
 
     def _current(self) -> _Listing:
         # Listings are numbered without gaps, so doubling and halving finds the last in few probes.
@@ -277,13 +293,15 @@ class Table:
             raise InvalidRowsError(f"{self.path} was created with other columns; use a new version")
         return listing
 
-    def _publish(self, listing: _Listing, receipt: Receipt | None = None) -> None:
+    def _next_listing(self) -> _Listing:
+        listing = self._current()
+        if listing.is_fresh_copy:
+            listing.add(_INITIAL, self.slices_of(self._scan_initial(listing)))
         listing.number += 1
+        return listing
+
+    def _publish(self, listing: _Listing, receipt: Receipt | None = None) -> None:
         if receipt:
             listing.receipts[receipt.source] = receipt.number
         if not self._listings.create_text(f"{listing.number}.json", json.dumps(asdict(listing))):
             raise ConcurrentWriteError(f"another writer changed {self.path}")
-
-
-def _in_slices(slices: Collection[str]) -> Column:
-    return F.col(_SLICE).isin(sorted(slices))

@@ -13,7 +13,7 @@ from pedalcast.plans.ingest import apply_pending_writes
 from pedalcast.plans.training import run_training
 from pedalcast.runtime import concurrently
 from pedalcast.schemas import CLOCK, DOUBLE, FEATURE_KEY, HOUR, LOCATION, LONG, WRITE_ID, struct
-from pedalcast.storage.store import BY_PICKUP_DAY, Store
+from pedalcast.storage.store import Store
 from pedalcast.storage.table import Receipt, TableSpec
 from pedalcast.streaming.runner import for_each_batch
 
@@ -22,10 +22,10 @@ SCORES = TableSpec(
     "scores",
     struct(location_id=LONG, pickup_hour=CLOCK, write_id=LONG, score=DOUBLE, predicted_rides=LONG),
     ("location_id", HOUR),
-    BY_PICKUP_DAY,
+    event_time=HOUR,
 )
 LIVE_SCORES = TableSpec(
-    "live_scores", struct(SCORES.schema, model_version=LONG), SCORES.key, BY_PICKUP_DAY
+    "live_scores", struct(SCORES.schema, model_version=LONG), SCORES.key, event_time=HOUR
 )
 
 # Scoring waits while a stream retrains, so it fits fewer trees with larger steps.

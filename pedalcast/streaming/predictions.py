@@ -8,10 +8,20 @@ from pedalcast import schemas
 from pedalcast.functions.clock import floor_hour
 from pedalcast.operators.cleaning import valid_trips
 from pedalcast.operators.ranking import first_rows
-from pedalcast.reports.predictions import RIDES, TIME, latest_batch, with_place
+from pedalcast.reports.predictions import latest_batch, with_place
 from pedalcast.runtime import durable
-from pedalcast.schemas import CLOCK, HOUR, LOCATION, LONG, PREDICTION_KEY, WRITE_ID, struct
-from pedalcast.storage.store import BY_PREDICTION_DAY, Store
+from pedalcast.schemas import (
+    CLOCK,
+    HOUR,
+    LOCATION,
+    LONG,
+    PREDICTION_KEY,
+    RIDES,
+    TIME,
+    WRITE_ID,
+    struct,
+)
+from pedalcast.storage.store import Store
 from pedalcast.storage.table import Receipt, TableSpec
 from pedalcast.streaming.runner import for_each_batch
 from pedalcast.streaming.trips import HOURLY_COUNTS
@@ -29,7 +39,7 @@ FORECAST_ERRORS = TableSpec(
         error_rides=LONG,
     ),
     PREDICTION_KEY,
-    BY_PREDICTION_DAY,
+    event_time=TIME,
 )
 
 

@@ -32,3 +32,13 @@ def for_each_batch(
         handle(batch, Receipt(f"stream {name}", number))
 
     return resumable(stream, store, name, every).foreachBatch(handle_numbered).start()
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, the others are stopped."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()

@@ -24,13 +24,13 @@ from pedalcast.schemas import (
     struct,
 )
 from pedalcast.sources.archives import count_archived_pickups
-from pedalcast.storage.store import BY_PICKUP_DAY, Store
+from pedalcast.storage.store import Store
 from pedalcast.storage.table import Receipt, TableSpec
 from pedalcast.streaming.runner import for_each_batch, resumable
 
 
 def _hourly_table(name: str, **measures) -> TableSpec:
-    return TableSpec(name, struct(schemas.HOURLY_COUNTS, **measures), FEATURE_KEY, BY_PICKUP_DAY)
+    return TableSpec(name, struct(schemas.HOURLY_COUNTS, **measures), FEATURE_KEY, event_time=HOUR)
 
 
 HOURLY_COUNTS = _hourly_table("hourly_counts")
@@ -39,7 +39,7 @@ UNIQUE_RIDE_COUNTS = _hourly_table("unique_ride_counts", unique_rides=LONG)
 SEEN_RIDES = TableSpec(
     "seen_rides",
     struct(pickup_location_id=LONG, pickup_hour=CLOCK, ride_id=TEXT),
-    slice_by=BY_PICKUP_DAY,
+    event_time=HOUR,
 )
 ACTIVE_SPANS = TableSpec(
     "active_spans", struct(pickup_location_id=LONG, first=INT, last=INT), (LOCATION,)
