@@ -1,0 +1,21 @@
+"""Reading physical plans."""
+
+import contextlib
+import io
+import re
+
+_UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\((specifiedwindowframe|[^,]* NULLS )")
+
+
+def plan_of(frame):
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_scales(frame):
+    """No all-pairs join, no row-by-row Python and no window over a whole table."""
+    plan = plan_of(frame)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+    assert not _UNPARTITIONED_WINDOW.search(plan)
