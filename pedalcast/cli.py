@@ -30,6 +30,12 @@ from pedalcast.streaming.runner import await_all
 
 log = logging.getLogger(__name__)
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": False,
+    # Without this, the checkpoints of a long-running stream pile up in the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+}
+
 
 def _count_or_all(text: str) -> int | None:
     return None if text == "all" else int(text)
@@ -241,6 +247,13 @@ def stream_errors(store, predictions, trips, every):
     return prediction_streams.start_forecast_errors(store, arriving, actual, every)
 
 
+@command
+def unused_folders(store):
+    """List the folders that the feature and prediction tables no longer need."""
+    for folder in (*store.features.unused_folders(), *store.predictions.unused_folders()):
+        print(folder)
+
+
 @command
 def query(spark, name, data):
     """Run one of the ready-made queries on a data folder."""
@@ -292,7 +305,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("pedalcast").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"pedalcast {args.command}")
     try:
-        run(builder.config("spark.ui.enabled", False).getOrCreate(), args)
+        run(builder.config(map=SESSION_SETTINGS).getOrCreate(), args)
     except PedalcastError as failure:
         log.error("%s", failure)
         return 1

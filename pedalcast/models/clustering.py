@@ -1,5 +1,7 @@
 """Grouping locations by their daily rhythm, so that similar ones can share a model."""
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -16,6 +18,9 @@ CLUSTERS = struct(pickup_location_id=LONG, rides=LONG, cluster_id=INT, distance=
 
 _MAX_ITERATIONS = 2_000
 _MAX_STARTS = 20
+# A centre that moves less than this has kept its members and only met rounding errors.
+_SETTLED = 1e-13
+_TASK_PROFILES = 100_000
 
 
 def daily_profiles(trips: DataFrame, min_rides: int = DAY_HOURS) -> DataFrame:
@@ -37,9 +42,7 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = DEFAULT_SEED)
     ``distance`` is the squared distance of a profile to its cluster's mean, and no other cluster's
     mean is nearer. Clusters are numbered from 1 in the order of their lowest location ids.
     """
-    # The random start draws rows by their place, so a rerun needs them in the same order.
-    ordered = profiles.sortWithinPartitions(LOCATION)
-    profiles = durable(ordered.withColumn("features", array_to_vector(F.col("profile"))))
+    profiles = durable(profiles)
     k = profiles.select("profile").distinct().limit(k).count()
     if k == 0:
         return empty_frame(profiles.sparkSession, CLUSTERS)
@@ -47,8 +50,14 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = DEFAULT_SEED)
         alike = {"cluster_id": F.lit(1), "distance": F.lit(0.0)}
         return profiles.withColumns(alike).select(*CLUSTERS.names)
 
-    model = _settled_k_means(profiles, k, seed)
-    assigned = model.transform(profiles)
+    # The random start draws rows by their place, so a rerun needs them in the same places.
+    points = durable(
+        profiles.repartition(math.ceil(profiles.count() / _TASK_PROFILES), LOCATION)
+        .sortWithinPartitions(LOCATION)
+        .withColumn("features", array_to_vector(F.col("profile")))
+    )
+    model = _settled_k_means(points, k, seed)
+    assigned = model.transform(points)
     lowest = dict(assigned.groupBy("prediction").agg(F.min(LOCATION)).collect())
     in_order = F.lit(sorted(lowest, key=lowest.get))
     centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[F.col("prediction")]
@@ -64,7 +73,7 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = DEFAULT_SEED)
 def _settled_k_means(profiles: DataFrame, k: int, seed: int) -> KMeansModel:
     """Iterate until no profile moves; start anew in the rare case that a cluster ends up empty."""
     for start in range(seed, seed + _MAX_STARTS):
-        k_means = KMeans(k=k, seed=start, tol=0.0, maxIter=_MAX_ITERATIONS)
+        k_means = KMeans(k=k, seed=start, tol=_SETTLED, maxIter=_MAX_ITERATIONS)
         model = k_means.fit(profiles)
         if model.summary.numIter < _MAX_ITERATIONS and all(model.summary.clusterSizes):
             return model

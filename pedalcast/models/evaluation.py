@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pedalcast.functions.metrics import mean_absolute_error
+from pedalcast.functions.metrics import error_summary, mean_absolute_error
 from pedalcast.functions.serving import ride_count
 from pedalcast.models import ensemble
 from pedalcast.models.ensemble import Ensemble, input_matrix, load_ensembles
@@ -132,6 +132,25 @@ def errors_by_week_hour(features: DataFrame, model: Ensemble) -> DataFrame:
     )
 
 
+def skill_by_location(features: DataFrame, model: Ensemble) -> DataFrame:
+    """Per location, the model's error beside that of repeating the last hour.
+
+    ``skill`` is the share of that naive error which the model removes. Where it is negative the
+    shared model does harm; it is null where the naive forecast makes no error.
+    """
+    return (
+        complete_rows(features)
+        .withColumn("score", model.score())
+        .groupBy(LOCATION)
+        .agg(
+            F.count("*").alias("n_rows"),
+            *error_summary(F.col("score") - F.col(LABEL)),
+            mean_absolute_error(F.col(LAGS[-1])).alias("naive_mae"),
+        )
+        .withColumn("skill", 1 - F.try_divide("mae", "naive_mae"))
+    )
+
+
 def naive_errors(features: DataFrame) -> DataFrame:
     """Per location, the errors of three forecasts that need no model, and which is ``best``.
 

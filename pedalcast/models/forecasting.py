@@ -6,22 +6,67 @@ oldest lag drops out and the latest count, real or forecast, becomes the newest.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.functions.clock import DAY_HOURS, hour_number, hour_start
+from pedalcast.functions.metrics import error_summary
 from pedalcast.functions.serving import ride_count
 from pedalcast.models.ensemble import Ensemble, input_matrix, list_per_row
 from pedalcast.operators.ranking import newest_per_location
 from pedalcast.operators.splitting import complete_rows
-from pedalcast.schemas import HOUR, INPUTS, LABEL, LOCATION
+from pedalcast.schemas import HOUR, INPUTS, LABEL, LAGS, LOCATION
 
 
 def forecast_ahead(features: DataFrame, model: Ensemble, hours: int = DAY_HOURS) -> DataFrame:
-    """Forecast ``hours`` steps past each location's newest complete window, without noise.
+    """Forecast ``hours`` steps past each location's newest complete window, without noise."""
+    step = F.col("index") + 1
+    return (
+        newest_per_location(complete_rows(features))
+        .select(LOCATION, HOUR, _scores_ahead(model, hours))
+        .select(
+            F.col(LOCATION).alias("location_id"),
+            step.alias("step"),
+            hour_start(hour_number(HOUR) + step).alias("forecast_hour"),
+            "score",
+            ride_count(F.col("score")).alias("predicted_rides"),
+        )
+    )
+
+
+def errors_by_horizon(features: DataFrame, model: Ensemble) -> DataFrame:
+    """Replay the forecast of the coming day at every midnight, and give its error per hour ahead.
 
-    Each forecast is fed back as the newest lag of the next. Locations do not depend on each other,
-    so all steps of a batch of locations run in one pass.
+    ``naive_mae`` is the error of repeating the day before. A day's last window holds all its
+    counts, so each forecast is checked against one row. Both windows have to be complete.
+    """
+    counts_of_day = F.array(*(*LAGS, LABEL)[-DAY_HOURS:])
+    day_ends = (
+        complete_rows(features)
+        .where(F.hour(HOUR) == DAY_HOURS - 1)
+        .withColumns({"day": F.col(HOUR).cast("date"), "counts": counts_of_day})
+    )
+    outcomes = day_ends.select(
+        LOCATION, F.date_sub("day", 1).alias("day"), F.col("counts").alias("next_counts")
+    )
+    actual = F.col("next_counts")[F.col("index")]
+    return (
+        day_ends.join(outcomes, [LOCATION, "day"])
+        .select("counts", "next_counts", _scores_ahead(model, DAY_HOURS))
+        .groupBy((F.col("index") + 1).alias("step"))
+        .agg(
+            F.count("*").alias("n_forecasts"),
+            *error_summary(ride_count(F.col("score")) - actual),
+            F.avg(F.abs(F.col("counts")[F.col("index")] - actual)).alias("naive_mae"),
+        )
+    )
+
+
+def _scores_ahead(model: Ensemble, hours: int) -> Column:
+    """A generator of ``index`` and ``score`` for the hours after a complete window.
+
+    Each served count is fed back as the newest lag of the next step. Rows do not depend on each
+    other, so all steps of a batch run in one pass.
     """
     if hours < 1:
         raise ValueError("forecast at least one hour ahead")
@@ -36,18 +81,7 @@ def forecast_ahead(features: DataFrame, model: Ensemble, hours: int = DAY_HOURS)
             newest = np.floor(scores[-1].clip(min=0))
         return list_per_row(np.array(scores))
 
-    step = F.col("index") + 1
-    return (
-        newest_per_location(complete_rows(features))
-        .select(LOCATION, HOUR, F.posexplode(scores_ahead(LABEL, *INPUTS)).alias("index", "score"))
-        .select(
-            F.col(LOCATION).alias("location_id"),
-            step.alias("step"),
-            hour_start(hour_number(HOUR) + step).alias("forecast_hour"),
-            "score",
-            ride_count(F.col("score")).alias("predicted_rides"),
-        )
-    )
+    return F.posexplode(scores_ahead(LABEL, *INPUTS)).alias("index", "score")
 
 
 def _one_hour_on(inputs: np.ndarray, newest: np.ndarray) -> np.ndarray:

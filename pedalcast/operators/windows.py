@@ -22,7 +22,7 @@ SEASONAL_WEEKS = 4
 
 
 def lag_windows(demand: HourlyDemand, size: int = WINDOW_HOURS, step: int = 1) -> DataFrame:
-    """Every ``step``-th window of every location, from the first hour with ``size`` hours before it.
+    """Every ``step``-th window of every location, starting ``size`` hours into the span.
 
     A span of ``size`` hours or fewer gives no rows.
     """
@@ -51,7 +51,7 @@ def _windows_from(demand: HourlyDemand, first_target: int, size: int, step: int)
 
 
 def _window_columns(size: int) -> list[Column]:
-    """The window whose target is hour ``number``, read from a block with ``size`` hours of history."""
+    """The window for target hour ``number``, from a block with ``size`` hours of history."""
     *lags, target = (
         F.expr(f"CAST(series[number - block_start + {offset}] AS INT) AS {name}")
         for offset, name in enumerate([*lag_names(size), LABEL])

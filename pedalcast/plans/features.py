@@ -17,9 +17,9 @@ from pedalcast.functions.clock import (
 from pedalcast.operators.series import TOP_LOCATIONS, HourlyDemand
 from pedalcast.operators.windows import lag_windows, last_windows
 from pedalcast.plans.ingest import ARCHIVE_PROBLEMS, delivered_months
-from pedalcast.runtime import durable
+from pedalcast.runtime import concurrently, durable
 from pedalcast.schemas import FEATURE_KEY, HOUR
-from pedalcast.sources.archives import count_archived_pickups
+from pedalcast.sources.archives import count_archived_pickups, named_for
 from pedalcast.storage.store import Store
 from pedalcast.storage.table import Receipt
 
@@ -31,26 +31,31 @@ def run_features(
 ) -> DataFrame:
     """From last month's archives to the newest window of the busiest locations, and store it.
 
-    The month is chosen by file name, and only the first CSV member of each archive is read. Unusable
-    archives are set aside in the table ``archive_problems``; the run fails if none is left. The
-    windows are stored under the hour of the run. Returns them as stored.
+    The month is chosen by file name, and only the first CSV member of each archive is read.
+    Unusable archives are set aside in the table ``archive_problems``; the run fails if none is
+    left. The windows are stored under the hour of the run. Returns them as stored.
     """
-    month = previous_month(utc_reading(run_time))
-    delivery = archives.where(F.col("archive_name").startswith(month))
+    run_time = utc_reading(run_time)
+    month = previous_month(run_time)
+    delivery = named_for(archives, month)
     counts, problems = count_archived_pickups(delivery, first_only=True)
 
-    n_archives, n_set_aside = delivery.count(), problems.count()
-    if n_set_aside:
-        report = store.table(ARCHIVE_PROBLEMS)
-        report.upsert(problems)
-        log.warning("set aside %d of %d archives, see %s", n_set_aside, n_archives, report.path)
-    if n_set_aside == n_archives:
-        raise MissingInputError(f"the month {month} has no usable archive")
-
-    table = store.features
-    windows = durable(_stamped_windows(HourlyDemand.from_counts(counts), n_locations, run_time))
-    table.upsert(windows)
-    return table.read(table.slices_of(windows)).join(windows, list(FEATURE_KEY), "semi")
+    def report_set_aside() -> None:
+        n_archives, n_set_aside = delivery.count(), problems.count()
+        if n_set_aside:
+            report = store.table(ARCHIVE_PROBLEMS)
+            report.upsert(problems)
+            log.warning("set aside %d of %d archives, see %s", n_set_aside, n_archives, report.path)
+        if n_set_aside == n_archives:
+            raise MissingInputError(f"the month {month} has no usable archive")
+
+    def build_windows() -> DataFrame:
+        return durable(_stamped_windows(HourlyDemand.from_counts(counts), n_locations, run_time))
+
+    _, windows = concurrently(store.spark, report_set_aside, build_windows)
+    store.features.upsert(windows)
+    stored = store.features.read([run_time.date().isoformat()])
+    return stored.join(windows, list(FEATURE_KEY), "semi")
 
 
 def catch_up_features(

@@ -11,7 +11,7 @@ from pedalcast.operators.cleaning import rejected_trips
 from pedalcast.operators.series import count_pickups
 from pedalcast.runtime import concurrently
 from pedalcast.schemas import FEATURE_KEY, HOUR, INT, LONG, TEXT, WRITE_ID, struct
-from pedalcast.sources.archives import PROBLEMS, archive_month, list_problems, unpack
+from pedalcast.sources.archives import PROBLEMS, archive_month, list_problems, trip_records
 from pedalcast.storage.store import Store
 from pedalcast.storage.table import Receipt, Table, TableSpec
 
@@ -58,15 +58,9 @@ def land_archives(store: Store, archives: DataFrame) -> DataFrame:
     months = landed.slices_of(archives.withColumn("archive_month", archive_month()))
     known = landed.read(months).select("archive_name").distinct()
     fresh = archives.join(known, "archive_name", "anti")
-    records = (
-        unpack(fresh)
-        .where(F.col("problem").isNull())
-        .withColumn("archive_month", archive_month())
-        .drop("problem")
-    )
     # Problems go first: once its rows are in, an archive is not opened again.
     store.table(ARCHIVE_PROBLEMS).upsert(list_problems(fresh))
-    landed.append(records)
+    landed.append(trip_records(fresh))
     return landed.read()
 
 

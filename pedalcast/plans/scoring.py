@@ -18,7 +18,7 @@ from pedalcast.operators.ranking import newest_per_location
 from pedalcast.operators.series import TOP_LOCATIONS
 from pedalcast.operators.splitting import has_all_inputs
 from pedalcast.runtime import concurrently, durable
-from pedalcast.schemas import CLOCK, HOUR, LABEL, LOCATION, LONG, PREDICTION_KEY, TIME, struct
+from pedalcast.schemas import CLOCK, HOUR, INPUTS, LOCATION, LONG, PREDICTION_KEY, TIME, struct
 from pedalcast.storage.store import Store
 from pedalcast.storage.table import TableSpec
 
@@ -33,6 +33,11 @@ UNSCORED = TableSpec(
 )
 
 
+def serving_inputs(features: DataFrame) -> DataFrame:
+    """Each location's newest window without its target: the hour, then the model's inputs."""
+    return newest_per_location(features.select(HOUR, *INPUTS))
+
+
 def run_inference(
     store: Store,
     run_time: datetime,
@@ -48,7 +53,7 @@ def run_inference(
     scores and noise.
     """
     model = store.models.load(model_name, model_version)
-    newest = durable(newest_per_location(store.features.read().drop(LABEL)))
+    newest = durable(serving_inputs(store.features.read()))
     served = newest.where(has_all_inputs())
     if n_locations is not None:
         served = served.orderBy(LOCATION).limit(n_locations)

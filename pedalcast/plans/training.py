@@ -107,7 +107,7 @@ def challenge_serving_model(
     champion = store.models.load(model_name, serving_version)
     holdout = Holdout.of_recent(store.features.read())
     challenger = fit_boosted_trees(holdout.training, settings)
-    scored, mae = holdout.judge(
+    scored, mae = holdout.score(
         champion_score=champion.score(), challenger_score=challenger.score()
     )
     champion_mae, challenger_mae = mae["champion_score"], mae["challenger_score"]
@@ -141,7 +141,7 @@ def train_on_top_inputs(
 
     holdout = Holdout.of_recent(store.features.read())
     model = fit_boosted_trees(holdout.training, settings, inputs)
-    scored, mae = holdout.judge(score=model.score(), baseline=holdout.baseline)
+    scored, mae = holdout.score(score=model.score(), baseline=holdout.baseline)
     metrics = {"mae": mae["score"], "baseline_mae": mae["baseline"]}
     description = f"The {n_inputs} most used inputs of {model_name} version {version}"
     store.models.publish(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast.functions.clock import hour_number
 from pedalcast.operators import windows
-from pedalcast.operators.series import HourlyDemand, count_pickups, fill_hours
+from pedalcast.operators.series import HourlyDemand, busiest_locations, count_pickups, fill_hours
 from pedalcast.plans import features as jobs
 from pedalcast.queries.trial import trial_store
 from pedalcast.schemas import HOUR
@@ -25,6 +25,16 @@ def hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_hours(_demand(spark, data_dir))
 
 
+def top_locations_by_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three locations with most pickups over all deliveries."""
+    return busiest_locations(hourly_counts(spark, data_dir))
+
+
+def last_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every location's window at the last hour of the span."""
+    return windows.last_windows(_demand(spark, data_dir))
+
+
 def top_location_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the three busiest locations, each hour's demand with the 28 hours before it."""
     return windows.lag_windows(_demand(spark, data_dir).busiest())

@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast.models import evaluation, importance
 from pedalcast.models.ensemble import Ensemble, load_ensemble
-from pedalcast.models.forecasting import forecast_ahead
+from pedalcast.models.forecasting import errors_by_horizon, forecast_ahead
 from pedalcast.plans import scoring
 from pedalcast.queries.trial import MODELS, trial_store
 from pedalcast.reports.registry import list_versions
+from pedalcast.schemas import LOCATION
 from pedalcast.sources.datasets import read_dataset
 
 SCORING_RUN_TIME = datetime(2024, 4, 1, 0, 5, 30, 250_000)
 
 
+def inference_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inputs that a scoring run would see for each location, missing ones included."""
+    inputs = scoring.serving_inputs(read_dataset(spark, data_dir, "hourly_features"))
+    return inputs.withColumnRenamed(LOCATION, "location_id")
+
+
 def inference_job(
     spark: SparkSession, data_dir: str, run_time: datetime = SCORING_RUN_TIME
 ) -> DataFrame:
@@ -39,6 +46,11 @@ def recursive_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFram
     return forecast_ahead(*_features_and_model(spark, data_dir))
 
 
+def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the error of a day-ahead forecast made at midnight develops over its 24 hours."""
+    return errors_by_horizon(*_features_and_model(spark, data_dir))
+
+
 def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published versions of every model, with description and recorded error."""
     return list_versions(read_dataset(spark, data_dir, "model_registry"))
@@ -70,6 +82,11 @@ def model_error_by_week_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.errors_by_week_hour(*_features_and_model(spark, data_dir))
 
 
+def model_skill_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the serving model beats repeating the last hour, and where it does not."""
+    return evaluation.skill_by_location(*_features_and_model(spark, data_dir))
+
+
 def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving model's error after each of its trees."""
     return evaluation.error_curve(*_features_and_model(spark, data_dir))

@@ -2,13 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalcast.reports import quality, sketches
+from pedalcast.operators.series import HourlyDemand
+from pedalcast.reports import feed, quality, sketches
 from pedalcast.sources.datasets import read_dataset
 
 
 def station_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations that rounding merges into each location, and which one dominates."""
-    return quality.merged_stations(read_dataset(spark, data_dir, "trips"))
+    return feed.merged_stations(read_dataset(spark, data_dir, "trips"))
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's demand was known after each delivery."""
+    return feed.arrival_of_months(read_dataset(spark, data_dir, "trips"))
+
+
+def resent_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides that are counted more than once, and whether their copies agree."""
+    return feed.repeated_rides(read_dataset(spark, data_dir, "trips"))
+
+
+def feature_trip_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location, the stored targets against a fresh count of the trips."""
+    demand = HourlyDemand.from_trips(read_dataset(spark, data_dir, "trips"))
+    return quality.targets_against_trips(read_dataset(spark, data_dir, "hourly_features"), demand)
 
 
 def feature_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +49,7 @@ def demand_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and long trip durations per location, to judge the five-hour limit."""
+    """Typical and long trip durations per location, as a check on the five-hour limit."""
     return sketches.duration_quantiles(read_dataset(spark, data_dir, "trips"))
 
 

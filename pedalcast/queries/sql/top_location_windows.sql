@@ -1,5 +1 @@
-SELECT *
-FROM ${lag_windows}
-WHERE pickup_location_id IN (
-    SELECT pickup_location_id FROM ${valid_trips} GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 3
-)
+SELECT * FROM ${lag_windows} SEMI JOIN ${top_locations_by_rides} USING (pickup_location_id)

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.functions.clock import hour_number
@@ -49,7 +49,7 @@ def errors_by_day(
     trailing_days: int = 7,
     tolerance: Fraction = Fraction(5, 4),
 ) -> DataFrame:
-    """The error per day, with an ``alert`` if it exceeds ``tolerance`` times that of the days before.
+    """The error per day, with an ``alert`` if it is over ``tolerance`` times the trailing error.
 
     The comparison is made on whole numbers, so a day exactly at the limit never alerts.
     """
@@ -64,10 +64,12 @@ def errors_by_day(
     )
     # A day's sums count once for itself and once for each later day that looks back on it.
     days_back = F.col("days_back")
-    n, absolute, signed = (
-        F.sum(F.when(days_back == 0, F.col(name))) for name in ("n", "absolute", "signed")
-    )
-    past_n, past_absolute = (F.sum(F.when(days_back > 0, F.col(name))) for name in ("n", "absolute"))
+
+    def totals(days: Column, *names: str) -> list[Column]:
+        return [F.sum(F.when(days, F.col(name))) for name in names]
+
+    n, absolute, signed = totals(days_back == 0, "n", "absolute", "signed")
+    past_n, past_absolute = totals(days_back > 0, "n", "absolute")
     exact = "decimal(38, 0)"
     is_worse = (
         absolute.cast(exact) * past_n * tolerance.denominator

@@ -1,4 +1,4 @@
-"""Checks to run before trusting the feature table or the locations behind it."""
+"""Checks to run before trusting the feature table."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcast.functions.clock import calendar_inputs, hour_number
-from pedalcast.functions.parsing import station_number
-from pedalcast.operators.cleaning import valid_trips
+from pedalcast.operators.series import HourlyDemand
 from pedalcast.operators.splitting import complete_rows
 from pedalcast.schemas import CALENDAR, FEATURE_VALUES, HOUR, LABEL, LAGS, LOCATION
 
@@ -18,25 +17,6 @@ from pedalcast.schemas import CALENDAR, FEATURE_VALUES, HOUR, LABEL, LAGS, LOCAT
 DRIFT_BIN_EDGES = (0, 2, 5, 10, 20)
 
 
-def merged_stations(trips: DataFrame) -> DataFrame:
-    """How many stations rounding merges into each location, and which has most of its trips."""
-    station = station_number(F.col("start_station_id")).alias("station")
-    busiest_then_lowest = F.struct(-F.col("trips"), "station")
-    return (
-        valid_trips(trips)
-        .groupBy(LOCATION, station)
-        .agg(F.count("*").alias("trips"))
-        .groupBy(LOCATION)
-        .agg(
-            F.sum("trips").alias("rides"),
-            F.count("*").alias("n_stations"),
-            F.min_by("station", busiest_then_lowest).alias("main_station"),
-            F.max("trips").alias("main_rides"),
-        )
-        .withColumn("main_share", F.col("main_rides") / F.col("rides"))
-    )
-
-
 def column_profile(features: DataFrame) -> DataFrame:
     """Nulls, zeros, range and spread of every value column, and how many rows training drops.
 
@@ -114,6 +94,27 @@ def restamped_windows(features: DataFrame) -> DataFrame:
     )
 
 
+def targets_against_trips(features: DataFrame, demand: HourlyDemand) -> DataFrame:
+    """Per location, how well the stored targets agree with a fresh count of the trips.
+
+    Only rows with a target and an hour within the span of the trips can be checked. Differences
+    come from late trips, restamped windows, or features built from another feed.
+    """
+    counted = F.coalesce("rides", F.lit(0))
+    return (
+        features.where(F.col(LABEL).isNotNull())
+        .where(hour_number(HOUR).between(demand.first, demand.last))
+        .join(demand.counts, [LOCATION, HOUR], "left")
+        .groupBy(LOCATION)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col(LABEL) != counted).alias("n_different"),
+            F.sum(LABEL).alias("stored_rides"),
+            F.sum(counted).alias("counted_rides"),
+        )
+    )
+
+
 def target_drift(features: DataFrame, edges: Sequence[int] = DRIFT_BIN_EDGES) -> DataFrame:
     """Per location, how far the newest month's targets have moved from all earlier ones.
 

@@ -7,7 +7,7 @@ from pedalcast.schemas import MODEL_KEY
 
 
 def list_versions(registry: DataFrame) -> DataFrame:
-    """Every published version, numbered within its name, with its description and recorded error."""
+    """Every published version, numbered within its name, with description and recorded error."""
     in_order = Window.partitionBy("model_name").orderBy("model_version")
     return registry.select(
         *MODEL_KEY,

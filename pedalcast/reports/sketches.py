@@ -35,10 +35,12 @@ def heavy_locations(trips: DataFrame, percent: int = 1) -> DataFrame:
 
     A task's count per location is already as small as a sketch would be, so the estimate is exact.
     """
-    totals = durable(valid_trips(trips).groupBy(LOCATION).agg(F.count("*").alias("estimated_rides")))
-    return totals.withColumn("total_rides", totals.agg(F.sum("estimated_rides")).scalar()).where(
-        F.col("estimated_rides") * 100 >= F.col("total_rides") * percent
-    )
+    totals = durable(valid_trips(trips).groupBy(LOCATION).count())
+    return totals.select(
+        LOCATION,
+        F.col("count").alias("estimated_rides"),
+        totals.agg(F.sum("count")).scalar().alias("total_rides"),
+    ).where(F.col("estimated_rides") * 100 >= F.col("total_rides") * percent)
 
 
 def distincts_by_period(trips: DataFrame) -> DataFrame:

@@ -1,31 +1,20 @@
 """Zipped deliveries, unpacked on the executors.
 
 An archive is a row of ``archive_name`` and ``zip_bytes``; its name starts with its ``yyyyMM``
-month. A *CSV member* has a name ending in ``.csv``, and is a *trip file* if its header has the two
-times and the start station. A bad archive never stops a job; it is reported with a *problem*:
-
-* ``unreadable``: not a whole ZIP, or a member fails its checksum. It gives no records at all.
-* ``no_csv``: it has no CSV member.
-* ``bad_header``: a CSV member is no trip file.
-
-A ZIP cannot be split, so the work is spread over archives. Members are decoded as streams and
-handed on in batches, so a task holds the compressed bytes but never a whole unpacked file.
+month. A bad archive never stops a job: it is reported with one of the problems that
+:mod:`pedalcast.sources.zipped_csv` describes. Members are decoded as streams and handed on in
+batches, so a task holds an archive's compressed bytes but never a whole unpacked file.
 """
 
-import csv
 import io
-import lzma
-import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from zipfile import BadZipFile, ZipFile, ZipInfo
+from collections.abc import Iterator, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType
 
 from pedalcast.operators.cleaning import broken_rule, parse_trips
-from pedalcast.runtime import durable, map_batches
+from pedalcast.runtime import durable, map_rows
 from pedalcast.schemas import (
     HOUR,
     INT,
@@ -38,8 +27,8 @@ from pedalcast.schemas import (
     struct,
 )
 from pedalcast.sources.datasets import MICRO_BATCH_BYTES
+from pedalcast.sources.zipped_csv import Member, csv_members, cut_into_pieces, pick_columns, records
 
-# ``csv_no`` counts an archive's CSV members from 1 in stored order; 0 stands for the archive.
 PROBLEMS = struct(archive_name=TEXT, csv_no=INT, member_name=TEXT, problem=TEXT)
 MANIFEST = struct(
     archive_name=TEXT,
@@ -52,18 +41,10 @@ MANIFEST = struct(
 )
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_MAX_FIELD_CHARS = 2**31 - 1
-# What the zipfile module and its decompressors raise on damaged or encrypted input.
-_DAMAGE = (
-    BadZipFile,
-    EOFError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-    lzma.LZMAError,
-    zlib.error,
-)
+_PIECES = struct(PROBLEMS, header=ArrayType(TEXT), piece_no=LONG, text=TEXT)
+_PIECE_RECORDS = 10_000
+# Smaller archives are unpacked sooner than they could be shared out.
+_MIN_BYTES_TO_CUT = 2**20
 
 
 def read_zip_files(spark: SparkSession, folder: str, month: str = "") -> DataFrame:
@@ -87,52 +68,90 @@ def archive_month() -> Column:
     return F.substring("archive_name", 1, 6)
 
 
+def named_for(archives: DataFrame, month: str) -> DataFrame:
+    """The archives of one ``yyyyMM`` month, by their names and whatever their rows' dates."""
+    return archives.where(F.col("archive_name").startswith(month))
+
+
 def unpack(
     archives: DataFrame, columns: Sequence[str] = TRIP_COLUMNS, first_only: bool = False
 ) -> DataFrame:
     """One row per record of every trip file, and one row with a ``problem`` for each problem.
 
-    ``columns`` are matched by header name and stay text. Empty fields, absent columns and the rest
-    of a short line are null. ``record_no`` counts a member's records from 1. With ``first_only``,
-    only the first CSV member of each archive is looked at.
+    ``columns`` are matched by header name and stay text. ``record_no`` counts a member's records
+    from 1. With ``first_only``, only the first CSV member of each archive is looked at.
+
+    Archives are unpacked where they lie. One that is well over a core's share of all bytes would
+    hold up the job, so its task only inflates it and cuts it into pieces, which all cores parse.
     """
+    schema = struct(PROBLEMS, record_no=LONG, **dict.fromkeys(columns, TEXT))
 
-    def rows_of(name: str, content: bytes) -> Iterator[tuple]:
-        for csv_no, member, problem, records in _members(content, columns, first_only):
-            if problem:
-                yield name, csv_no, member, problem, None, *[None] * len(columns)
-            for record_no, record in enumerate(records, 1):
-                yield name, csv_no, member, None, record_no, *record
+    def rows_of_member(archive: str, member: Member, first_no: int = 1) -> Iterator[tuple]:
+        origin = archive, member.csv_no, member.name, member.problem
+        if member.problem:
+            yield *origin, None, *[None] * len(columns)
+        for record_no, values in enumerate(pick_columns(member, columns), first_no):
+            yield *origin, record_no, *values
 
-    schema = struct(PROBLEMS, record_no=LONG, **dict.fromkeys(columns, TEXT))
-    return _map_archives(archives, rows_of, schema)
+    def rows_of_archive(archive: str, content: bytes) -> Iterator[tuple]:
+        for member in csv_members(content, first_only):
+            yield from rows_of_member(archive, member)
+
+    def pieces_of_archive(archive: str, content: bytes) -> Iterator[tuple]:
+        for member in csv_members(content, first_only):
+            origin = archive, member.csv_no, member.name, member.problem, member.header
+            texts = [""] if member.problem else cut_into_pieces(member, _PIECE_RECORDS)
+            for piece_no, text in enumerate(texts):
+                yield *origin, piece_no, text
+
+    def rows_of_piece(archive, csv_no, name, problem, header, piece_no, text) -> Iterator[tuple]:
+        piece = Member(csv_no, name, problem, header, io.StringIO(text, newline=""))
+        return rows_of_member(archive, piece, piece_no * _PIECE_RECORDS + 1)
+
+    archives, size = archives.select(*TRIP_ARCHIVES.names), F.octet_length("zip_bytes")
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    total, largest = archives.agg(F.sum(size), F.max(size)).fillna(0).first()
+    limit = max(2 * total // cores, _MIN_BYTES_TO_CUT)
+    if largest <= limit:
+        return map_rows(archives, rows_of_archive, schema)
+
+    pieces = map_rows(archives.where(size > limit), pieces_of_archive, _PIECES, batch_rows=4)
+    shared_out = pieces.repartition(cores, "archive_name", "csv_no", "piece_no")
+    ordinary = map_rows(archives.where(size <= limit), rows_of_archive, schema)
+    return ordinary.unionByName(map_rows(shared_out, rows_of_piece, schema))
+
+
+def trip_records(archives: DataFrame, first_only: bool = False) -> DataFrame:
+    """The records of :func:`unpack` with their ``archive_month``, and without the problems."""
+    rows = unpack(archives, first_only=first_only).where(F.col("problem").isNull())
+    origin = "archive_name", "csv_no", "record_no", "member_name"
+    return rows.select(*origin, archive_month().alias("archive_month"), *TRIP_COLUMNS)
 
 
 def list_problems(archives: DataFrame) -> DataFrame:
     """The problem rows of :func:`unpack`, found without parsing any records."""
 
-    def rows_of(name: str, content: bytes) -> Iterator[tuple]:
-        for csv_no, member, problem, _ in _members(content):
-            if problem:
-                yield name, csv_no, member, problem
+    def problems_of(archive: str, content: bytes) -> Iterator[tuple]:
+        for member in csv_members(content):
+            if member.problem:
+                yield archive, member.csv_no, member.name, member.problem
 
-    return _map_archives(archives, rows_of, PROBLEMS)
+    return map_rows(archives.select(*TRIP_ARCHIVES.names), problems_of, PROBLEMS)
 
 
 def describe_archives(archives: DataFrame) -> DataFrame:
     """One row per archive: whether its first CSV is usable, and the records in it and after it."""
 
-    def rows_of(name: str, content: bytes) -> Iterator[tuple]:
-        members = [(*about, sum(1 for _ in records)) for *about, records in _members(content)]
-        csv_no, first_csv, problem, first_records = members[0]
-        if problem == "unreadable":
-            yield name, len(content), problem, None, None, None, None
-            return
-        n_members = len(members) if csv_no else 0
-        others = sum(records for *_, records in members[1:])
-        yield name, len(content), problem or "ok", n_members, first_csv, first_records, others
+    def describe(archive: str, content: bytes) -> Iterator[tuple]:
+        counted = [(each, sum(1 for _ in records(each.lines))) for each in csv_members(content)]
+        (first, first_records), *others = counted
+        n_members = len(counted) if first.csv_no else 0
+        contents = n_members, first.name, first_records, sum(n for _, n in others)
+        if first.problem == "unreadable":
+            contents = [None] * len(contents)
+        yield archive, len(content), first.problem or "ok", *contents
 
-    return _map_archives(archives, rows_of, MANIFEST)
+    return map_rows(archives.select(*TRIP_ARCHIVES.names), describe, MANIFEST)
 
 
 def count_archived_pickups(
@@ -153,63 +172,3 @@ def count_archived_pickups(
     )
     counts = totals.where(F.col("report").isNull()).drop("report")
     return counts, totals.where(F.col("report").isNotNull()).select("report.*")
-
-
-def _map_archives(
-    archives: DataFrame, rows_of: Callable[[str, bytes], Iterable[tuple]], schema: StructType
-) -> DataFrame:
-    """Replace each archive by the tuples that ``rows_of(name, content)`` yields."""
-
-    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for name, content in zip(*batch.columns):
-                yield from rows_of(name.as_py(), content.as_py() or b"")
-
-    return map_batches(archives.select(*TRIP_ARCHIVES.names), convert, schema)
-
-
-def _members(
-    content: bytes, columns: Sequence[str] = (), first_only: bool = False
-) -> Iterator[tuple[int, str | None, str | None, Iterable[list]]]:
-    """Yield ``(csv_no, member_name, problem, records)``, at least once for any archive."""
-    archive = _open_whole(content)
-    if archive is None:
-        yield 0, None, "unreadable", ()
-        return
-    members = [member for member in archive.infolist() if member.filename.endswith(".csv")]
-    if not members:
-        yield 0, None, "no_csv", ()
-    for csv_no, member in enumerate(members[:1] if first_only else members, 1):
-        lines = _csv_lines(archive, member)
-        header = next(lines, [])
-        if set(REQUIRED_TRIP_COLUMNS) <= set(header):
-            yield csv_no, member.filename, None, _pick(lines, header, columns)
-        else:
-            yield csv_no, member.filename, "bad_header", ()
-
-
-def _open_whole(content: bytes) -> ZipFile | None:
-    """Open an archive only if every member is intact, so that none is ever read in part."""
-    try:
-        archive = ZipFile(io.BytesIO(content))
-        for member in archive.infolist():
-            with archive.open(member) as stream:
-                while stream.read(2**20):
-                    pass
-    except _DAMAGE:
-        return None
-    return archive
-
-
-def _csv_lines(archive: ZipFile, member: ZipInfo) -> Iterator[list[str]]:
-    csv.field_size_limit(_MAX_FIELD_CHARS)
-    with io.TextIOWrapper(archive.open(member), "utf-8-sig", "replace", newline="") as text:
-        yield from filter(None, csv.reader(text))
-
-
-def _pick(lines: Iterable[list[str]], header: list[str], columns: Sequence[str]) -> Iterator[list]:
-    absent = float("inf")
-    places = [header.index(name) if name in header else absent for name in columns]
-    for fields in lines:
-        width = len(fields)
-        yield [(fields[place] or None) if place < width else None for place in places]

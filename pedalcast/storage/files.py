@@ -28,6 +28,11 @@ class Files:
         """Whether the path is a plain file."""
         return self._system.isFile(self._root)
 
+    def names(self) -> list[str]:
+        """What lies directly below the path; nothing if it does not exist."""
+        entries = self._system.listStatus(self._root) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
+
     def read_text(self, name: str) -> str:
         """The whole of a UTF-8 file."""
         stream = self._system.open(self._resolve(name))

@@ -11,6 +11,7 @@ write reads and rewrites only the slices that it touches. A table takes one writ
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -76,6 +77,10 @@ class _Listing:
         """Whether the table still is exactly the dataset that it started from."""
         return self.initial is not None and self.number == 1
 
+    def live(self, folder: str) -> set[str]:
+        """The slices that are still read from a folder."""
+        return {*self.folders[folder]["written"]} - {*self.folders[folder]["replaced"]}
+
     def add(self, folder: str, slices: Collection[str]) -> None:
         """Start reading these slices from a folder."""
         if slices:
@@ -86,7 +91,7 @@ class _Listing:
         for name, folder in list(self.folders.items()):
             gone = folder["written"] if slices is None else [*folder["replaced"], *slices]
             folder["replaced"] = sorted({*gone} & {*folder["written"]})
-            if folder["replaced"] == folder["written"]:
+            if not self.live(name):
                 del self.folders[name]
 
 
@@ -147,9 +152,14 @@ class Table:
         return done is not None and done >= receipt.number
 
     def folders_in_use(self) -> list[str]:
-        """The data folders of the current rows. A retention policy may expire all others."""
+        """The data folders that hold current rows."""
         return [self._folder(name) for name in self._current().folders if name != _INITIAL]
 
+    def unused_folders(self) -> list[str]:
+        """The other data folders. They may be expired once no running job can be using them."""
+        names = Files(self.spark, f"{self.path}/data").names()
+        return sorted({*map(self._folder, names)} - {*self.folders_in_use()})
+
     def lacks_key(self) -> Column:
         """Whether a row has a null in its key, and so cannot be stored."""
         return F.expr(" OR ".join(f"{name} IS NULL" for name in self.spec.key))
@@ -173,7 +183,7 @@ class Table:
         self._merge(rows, lambda both: both.withColumn("_wins", wins).where("_wins"), receipt)
 
     def apply_writes(self, writes: DataFrame) -> None:
-        """Upsert rows that carry a ``write_id``. The highest id of a key wins, whenever it comes."""
+        """Upsert rows that carry a ``write_id``. A key's highest id wins, whenever it comes."""
         self.check(writes, self.write_schema)
         latest = [F.desc(WRITE_ID)]
         self._merge(
@@ -205,6 +215,16 @@ class Table:
         self._write(listing, rows.withColumn(_SLICE, self._slice()))
         self._publish(listing, receipt)
 
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite the slices that appends have spread over more than ``max_folders`` folders."""
+        listing = self._next_listing()
+        spread = Counter(name for folder in listing.folders for name in listing.live(folder))
+        if scattered := [name for name, n_folders in spread.items() if n_folders > max_folders]:
+            rows = self._stored(listing, scattered).hint("rebalance", _SLICE)
+            listing.retire(scattered)
+            self._write(listing, rows, scattered)
+            self._publish(listing)
+
     def _merge(
         self,
         rows: DataFrame,
@@ -243,9 +263,7 @@ class Table:
         # Folders that are wanted whole share one scan; each of the others needs its own filter.
         whole, parts = [], []
         for name, folder in listing.folders.items():
-            wanted = {*folder["written"]} - {*folder["replaced"]}
-            if slices is not None:
-                wanted &= {*slices}
+            wanted = listing.live(name) if slices is None else listing.live(name) & {*slices}
             if name != _INITIAL and len(wanted) == len(folder["written"]):
                 whole.append(name)
             elif wanted:

@@ -1,4 +1,4 @@
-"""Streams over arriving feature writes. The highest ``write_id`` of a key wins, whenever it comes."""
+"""Streams over arriving feature writes. The highest ``write_id`` of a key always wins."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ QUICK_BOOSTING = Boosting(trees=25, learning_rate=0.3)
 def start_online_features(
     store: Store, writes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Apply writes to the feature table, and keep each location's newest row in ``online_features``.
+    """Apply writes to the feature table; keep each location's newest row in ``online_features``.
 
     A later write for an older hour reaches the feature table but does not displace the newest row.
     Writes with a null key go to the feature table's quarantine.
@@ -49,7 +49,9 @@ def start_online_features(
         contenders = online.read().unionByName(batch.dropna(subset=FEATURE_KEY))
         newest = first_rows(contenders, [LOCATION], [F.desc(HOUR), F.desc(WRITE_ID)])
         concurrently(
-            store.spark, lambda: apply_pending_writes(features, batch), lambda: online.replace(newest)
+            store.spark,
+            lambda: apply_pending_writes(features, batch),
+            lambda: online.replace(newest),
         )
 
     return for_each_batch(writes, store, ONLINE_FEATURES.name, every, apply)

@@ -66,9 +66,9 @@ def start_forecast_errors(
 ) -> StreamingQuery:
     """Keep the table ``forecast_errors`` current: each prediction against the rides of its hour.
 
-    Either side may come first, by any delay. Both are read by one query, so a micro-batch first adds
-    its trips to the stored counts, and then settles its new predictions together with the stored
-    ones whose hour has gained trips.
+    Either side may come first, by any delay. Both are read by one query, so a micro-batch first
+    adds its trips to the stored counts, and then settles its new predictions together with the
+    stored ones whose hour has gained trips.
     """
     counts = store.table(HOURLY_COUNTS, "forecast_error_counts").create()
     errors = store.table(FORECAST_ERRORS).create()

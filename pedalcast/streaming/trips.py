@@ -49,6 +49,8 @@ LATEST_WINDOWS = TableSpec("latest_windows", schemas.FEATURES, (LOCATION,))
 CLEAN_TRIPS = "clean_trips"
 QUARANTINED_TRIPS = "quarantined_trips"
 
+_SEEN_FOLDERS_PER_DAY = 32
+
 
 def start_validation(
     store: Store, trips: DataFrame, every: str | None = None
@@ -141,6 +143,7 @@ def start_unique_ride_counts(
         # Counts go first: a replay has to find the ids unseen unless they have been counted.
         counts.accumulate(new, receipt, rides=F.sum("rides"), unique_rides=F.sum("unique_rides"))
         seen.append(checked.where(has_id & is_new).select(ride), receipt)
+        seen.compact(_SEEN_FOLDERS_PER_DAY)
 
     return for_each_batch(_needed(trips, "ride_id"), store, UNIQUE_RIDE_COUNTS.name, every, add)
 

@@ -62,7 +62,8 @@ def write_awkward_folder(folder):
 
 
 def _trips(chance):
-    stations = ["7.07"] * 6 + ["07.070", " 7.4", "1.5", "2.50", "+2e0", "-3.2", "0", "QX1", "", None]
+    busy = ["7.07"] * 6 + ["07.070", " 7.4"]
+    stations = [*busy, "1.5", "2.50", "+2e0", "-3.2", "0", "QX1", "", None]
     rows = []
     for number in range(1500):
         start = START + timedelta(seconds=chance.uniform(0, HOURS * 3600))

@@ -15,7 +15,7 @@ from pedalcast.errors import MissingInputError
 from pedalcast.models import ensemble, importance
 from pedalcast.models.ensemble import Ensemble, load_ensemble
 from pedalcast.models.evaluation import compare_versions
-from pedalcast.models.forecasting import forecast_ahead
+from pedalcast.models.forecasting import errors_by_horizon, forecast_ahead
 from pedalcast.runtime import local_frame
 from pedalcast.schemas import INPUTS, LAGS
 from pedalcast.sources.datasets import read_dataset
@@ -114,6 +114,23 @@ def test_forecasts_feed_back_and_cross_the_end_of_the_week(spark):
     assert tuples(forecast_ahead(features, SMALL_MODEL)) == expected
 
 
+def test_midnight_forecasts_are_checked_against_the_next_day(spark):
+    series = [n % 7 for n in range(100)]
+
+    def window_at(n, location=1):
+        return window(location, hour(n), target=series[n], **dict(zip(LAGS, series[n - 28 :])))
+
+    def frame(*rows):
+        return local_frame(spark, rows, schemas.FEATURES)
+
+    served = [row[-1] for row in tuples(forecast_ahead(frame(window_at(47)), SMALL_MODEL))]
+    stored = frame(window_at(46), window_at(47), window_at(70), window_at(71), window_at(95, 2))
+    assert tuples(errors_by_horizon(stored, SMALL_MODEL).drop("mae", "rmse")) == [
+        (n + 1, 1, served[n] - series[48 + n], abs(series[24 + n] - series[48 + n]))
+        for n in range(24)
+    ]
+
+
 def test_shuffling_an_input_costs_what_all_pairings_cost_on_average(spark, monkeypatch):
     chance = random.Random(5)
     rows = [window(n % 4, hour(n), chance.randint(0, 7)) for n in range(1500)]

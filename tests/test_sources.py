@@ -12,6 +12,7 @@ from pedalcast.plans.ingest import ARCHIVE_PROBLEMS, RAW_TRIPS, land_archives
 from pedalcast.queries import ingest
 from pedalcast.runtime import local_frame
 from pedalcast.schemas import TRIP_COLUMNS
+from pedalcast.sources import archives
 from pedalcast.sources.archives import describe_archives, read_zip_files, unpack
 from pedalcast.sources.datasets import dataset_path
 from pedalcast.sources.monthly_csv import read_previous_month
@@ -20,6 +21,7 @@ from tests.builders import archive_rows, csv_of, hour, stopping_at, trip, tuples
 TWO_TRIPS = csv_of([trip(hour(0), 1), trip(hour(1), 2)])
 ONE_TRIP = csv_of([trip(hour(2), 3)])
 DOCKS = "dock,slots\nQuay,4"
+UNCOMPRESSED = zip_of({"t.csv": TWO_TRIPS, "n.txt": "hello"}, zipfile.ZIP_STORED)
 # The damaged archives are made up for the test; "flipped" has one wrong byte in its last member.
 ARCHIVES = {
     "202401-two.zip": zip_of({"notes.txt": "", "b.csv": TWO_TRIPS, "x/a.csv": ONE_TRIP}),
@@ -27,15 +29,13 @@ ARCHIVES = {
     "202402-header.zip": zip_of({"t.csv": csv_of([])}),
     "202403-cut.zip": zip_of({"t.csv": TWO_TRIPS})[:-9],
     "202403-empty.zip": b"",
-    "202403-flipped.zip": zip_of({"t.csv": TWO_TRIPS, "n.txt": "hello"}, zipfile.ZIP_STORED).replace(
-        b"hello", b"jello"
-    ),
+    "202403-flipped.zip": UNCOMPRESSED.replace(b"hello", b"jello"),
     "202403-upper.zip": zip_of({"T.CSV": TWO_TRIPS}),
 }
 
 
-def archives_of(spark, archives):
-    return local_frame(spark, archive_rows(archives), schemas.TRIP_ARCHIVES)
+def archives_of(spark, contents):
+    return local_frame(spark, archive_rows(contents), schemas.TRIP_ARCHIVES)
 
 
 def test_manifest_names_the_state_of_every_archive(spark):
@@ -68,6 +68,21 @@ def test_fields_are_matched_by_header_and_stay_unchanged(spark):
     ]
 
 
+def test_an_oversized_archive_is_shared_out_without_changing_a_record(spark, monkeypatch):
+    lines = [f'{n},"two\r\n\r\nlines ""{n}""",5" wheel\n\n{n * n}\r' for n in range(3000)]
+    large = zip_of({"a.csv": csv_of([]) + "\n" + "".join(lines), "b.csv": DOCKS, "c.csv": ONE_TRIP})
+    delivery = archives_of(spark, {**ARCHIVES, "202404-large.zip": large})
+    whole = tuples(unpack(delivery))
+
+    monkeypatch.setattr(archives, "_MIN_BYTES_TO_CUT", 1000)
+    monkeypatch.setattr(archives, "_PIECE_RECORDS", 7)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    cut = unpack(delivery)
+    assert tuples(cut) == whole
+    tasks = cut.where("member_name = 'a.csv'").selectExpr("spark_partition_id()").distinct()
+    assert tasks.count() == 8
+
+
 def test_landing_survives_a_stop_and_adds_no_archive_twice(spark, store):
     first = {name: ARCHIVES[name] for name in ["202401-two.zip"]}
     land_archives(store, archives_of(spark, first))
@@ -104,8 +119,8 @@ def test_landed_sample_equals_a_plain_reading_and_its_manifest(spark, sample_dir
         for csv_no, member in enumerate((m for m in archive.namelist() if m.endswith(".csv")), 1):
             text = io.StringIO(archive.read(member).decode("utf-8-sig"), newline="")
             expected += [
-                (name, csv_no, number, member, name[:6], *(line.get(c) or None for c in TRIP_COLUMNS))
-                for number, line in enumerate(csv.DictReader(text), 1)
+                (name, csv_no, n, member, name[:6], *(line.get(c) or None for c in TRIP_COLUMNS))
+                for n, line in enumerate(csv.DictReader(text), 1)
                 if "started_at" in line
             ]
     assert tuples(ingest.land_trip_archives(spark, sample_dir)) == sorted(expected)
@@ -127,7 +142,7 @@ def write_csv(path, lines, line_end="\n"):
 
 
 def test_monthly_csv_round_trips_and_reads_one_folder(spark, tmp_path):
-    texts = [" 007 ", 'a "b", c', "two\nlines", "cr\r\nlf", "Vélø", "back\\", '\\"', "#1", "", "null"]
+    texts = [" 007 ", 'a "b", c', "a\nb", "cr\r\nlf", "Vélø", "back\\", '\\"', "#1", "", "null"]
     lines = [[text] * len(TRIP_COLUMNS) for text in texts]
     write_csv(tmp_path / "202312" / "part.csv", [TRIP_COLUMNS, *lines])
     write_csv(tmp_path / "202401" / "part.csv", [TRIP_COLUMNS[::-1], *lines])

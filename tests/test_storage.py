@@ -70,6 +70,18 @@ def test_a_stopped_write_changes_nothing_and_its_receipt_counts_once(spark, stor
     assert rides_of(table.read()) == [(1, 10)]
 
 
+def test_compaction_gathers_scattered_days_and_frees_their_folders(spark, store):
+    table = store.predictions
+    for row in ((1, 0, 1), (2, 0, 2), (3, 30, 3)):
+        table.append(batch(spark, row), Receipt("feed", row[0]))
+    *scattered, alone = table.folders_in_use()
+    table.compact()
+    assert rides_of(table.read()) == [(1, 1), (2, 2), (3, 3)]
+    assert alone in table.folders_in_use()
+    assert table.unused_folders() == sorted(scattered)
+    assert table.progress("feed") == 3
+
+
 def test_a_copy_never_changes_its_source(spark, store, tmp_path):
     rows = [prediction(1, hour(0), 1), prediction(2, hour(0), 2), prediction(3, hour(30), 3)]
     source = write_parquet(tmp_path / "source.parquet", rows, schemas.PREDICTIONS)
@@ -135,7 +147,8 @@ def test_a_second_writer_is_noticed(spark, store, monkeypatch):
 
 def test_published_versions_count_up_and_never_change(store):
     other = Ensemble([[leaf(3)]])
-    assert [publish(store), publish(store, other), publish(store, other, "Demand_Full")] == [1, 2, 1]
+    assert [publish(store), publish(store, other)] == [1, 2]
+    assert publish(store, other, "Demand_Full") == 1
     models = store.models
     assert models.load("demand_full") == SMALL_MODEL
     models.serve("demand_full", 2)
