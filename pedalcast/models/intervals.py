@@ -4,10 +4,11 @@ from fractions import Fraction
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.errors import NotEnoughDataError
+from pedalcast.functions.counts import from_root, to_root
 from pedalcast.functions.serving import DEFAULT_SEED
 from pedalcast.models.boosting import TrainingSet
 from pedalcast.operators.splitting import complete_rows, random_test_set, recent_test_set
@@ -27,7 +28,7 @@ def forecast_ranges(features: DataFrame, level: float = 0.8, seed: int = DEFAULT
     """
     rows = complete_rows(features)
     is_test = recent_test_set(rows)
-    past = rows.where(~is_test).withColumn(LABEL, F.sqrt(F.greatest(LABEL, F.lit(0))))
+    past = rows.where(~is_test).withColumn(LABEL, to_root(LABEL))
     calibrates = random_test_set(past, _CALIBRATION_SHARE, seed)
     training = TrainingSet.of(past.where(~calibrates))
     if not training.size:
@@ -45,11 +46,10 @@ def forecast_ranges(features: DataFrame, level: float = 0.8, seed: int = DEFAULT
     levels = [(1 - level) / 2, 0.5, (1 + level) / 2]
     (offsets,) = predict(past.where(calibrates)).agg(F.percentile_approx(misses, levels)).first()
 
-    def rides_at(offset: float) -> Column:
-        return F.pow(F.greatest(F.col("prediction") + offset, F.lit(0.0)), 2)
-
-    names = ("lower_rides", "forecast", "upper_rides")
-    bounds = [rides_at(offset).alias(name) for name, offset in zip(names, offsets)]
+    bounds = [
+        from_root(F.col("prediction") + offset).alias(name)
+        for name, offset in zip(("lower_rides", "forecast", "upper_rides"), offsets)
+    ]
     ranges = durable(predict(rows.where(is_test)).select(*FEATURE_KEY, LABEL, *bounds))
     is_covered = F.col(LABEL).between(F.col("lower_rides"), F.col("upper_rides"))
     return ranges.withColumn("coverage", ranges.agg(F.avg(is_covered.cast("int"))).scalar())

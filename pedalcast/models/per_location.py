@@ -1,8 +1,8 @@
 """One small model per location, fitted on that location's rows alone.
 
-Most locations have too little history for trees, so each gets a ridge regression. That fit needs
-only the sums of products of its columns, which add up: each quarter of a location's history is
-summed separately, and the fit sees those sums instead of the rows.
+Most locations have too little history for trees, so each gets a ridge regression on the square
+roots of its counts. That fit needs only the sums of products of its columns, which add up: each
+quarter of a location's history is summed separately, and the fit sees those sums, not the rows.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,11 +11,12 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from pedalcast.functions.clock import WEEK_HOURS, hour_number
+from pedalcast.functions.counts import from_root, to_root
 from pedalcast.functions.metrics import mean_absolute_error
 from pedalcast.models.ensemble import input_matrix
 from pedalcast.operators.splitting import complete_rows, recent_test_set
@@ -39,13 +40,16 @@ _PERIOD_HOURS = 13 * WEEK_HOURS
 _PRIOR_ROWS = 20
 
 
+def _terms() -> list[Column]:
+    return [F.lit(1.0), *map(to_root, LAGS), *map(F.col, CALENDAR)]
+
+
 def fit_per_location(training: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
     """One row of ``LOCATION_MODELS`` per location, with weights if it has ``min_rows`` rows."""
 
     def sum_products(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            values = input_matrix(batch.select([*LOCAL_INPUTS, LABEL]).columns)
-            terms = np.vstack([np.ones(batch.num_rows), values])
+            terms = input_matrix(batch.columns[1:])
             locations, starts = np.unique(batch[LOCATION].to_numpy(), return_index=True)
             for location, own in zip(locations, np.split(terms, starts[1:], axis=1)):
                 yield location, np.einsum("ik,jk->ij", own, own).ravel()
@@ -64,6 +68,7 @@ def fit_per_location(training: DataFrame, min_rows: int = MIN_TRAINING_ROWS) ->
     return (
         training.repartition(LOCATION, F.floor(hour_number(HOUR) / _PERIOD_HOURS))
         .sortWithinPartitions(LOCATION)
+        .select(LOCATION, *_terms(), to_root(LABEL))
         .transform(map_batches, sum_products, _PRODUCTS)
         .repartition(LOCATION)
         .sortWithinPartitions(LOCATION)
@@ -85,15 +90,16 @@ def _ridge(products: np.ndarray) -> np.ndarray:
 
 def score_per_location(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``n_train``, ``own_model`` and ``score``; without a model, the last hour is repeated."""
-    terms = [f"weights[{number}] * {name}" for number, name in enumerate(LOCAL_INPUTS, 1)]
-    fitted = F.expr(" + ".join(["weights[0]", *terms]))
+    products = F.zip_with("weights", F.array(*_terms()), lambda weight, term: weight * term)
+    root = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
     has_model = F.col("weights").isNotNull()
     columns = {
         "n_train": F.coalesce("n_train", F.lit(0)),
         "own_model": has_model,
-        "score": F.when(has_model, fitted).otherwise(F.col(LAGS[-1])),
+        "score": F.when(has_model, from_root(F.col("root"))).otherwise(F.col(LAGS[-1])),
     }
-    return rows.join(models, LOCATION, "left").withColumns(columns).drop("weights")
+    fitted = rows.join(models, LOCATION, "left").withColumn("root", root)
+    return fitted.withColumns(columns).drop("weights", "root")
 
 
 def train_per_location(store: Store) -> DataFrame:

@@ -206,8 +206,9 @@ def test_locations_with_enough_history_get_their_own_model(store):
     assert own[0]["n_train"] == len(history) - len(own)
     assert own[0]["location_mae"] < mae(own, lambda _: mean_target(history.values())) / 2
     saved = store.table(LOCATION_MODELS).read().where("pickup_location_id = 1").first()
-    terms = [1, *(history[own[0]["pickup_hour"]][name] for name in LOCAL_INPUTS)]
-    assert own[0]["score"] == pytest.approx(np.dot(saved["weights"], terms))
+    row = history[own[0]["pickup_hour"]]
+    terms = [1, *(math.sqrt(row[name]) if name in LAGS else row[name] for name in LOCAL_INPUTS)]
+    assert own[0]["score"] == pytest.approx(np.dot(saved["weights"], terms) ** 2)
 
 
 @pytest.mark.parametrize(
