@@ -17,7 +17,6 @@ from pedalcast.models.ensemble import DEMAND_MODEL
 from pedalcast.operators.series import TOP_LOCATIONS
 from pedalcast.plans import cycle, dashboard, features, ingest, scoring, training
 from pedalcast.queries.catalog import all_queries
-from pedalcast.queries.trial import ADOPTABLE, adopt_datasets
 from pedalcast.reports.predictions import TREND_LENGTH
 from pedalcast.sources.archives import read_zip_files, stream_zip_files
 from pedalcast.sources.datasets import stream_parquet
@@ -49,7 +48,7 @@ OPTIONS = {
     "predictions": {"required": True, "help": "Parquet dataset of predictions"},
     "writes": {"required": True, "help": "Parquet dataset of rows with a write_id"},
     "data": {"required": True, "help": "folder of <dataset>.parquet files or directories"},
-    "datasets": {"nargs": "+", "choices": ADOPTABLE, "default": ADOPTABLE},
+    "datasets": {"nargs": "+", "choices": ingest.ADOPTABLE, "default": ingest.ADOPTABLE},
     "name": {"required": True, "choices": sorted(all_queries()), "metavar": "QUERY"},
     "run_time": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it has an offset"},
     "locations": {"type": _count_or_all, "default": TOP_LOCATIONS, "help": "a number, or 'all'"},
@@ -87,7 +86,7 @@ def _arriving_features(store: Store, path: str) -> DataFrame:
 @command
 def adopt(store, data, datasets):
     """Start the store's tables from existing Parquet datasets."""
-    adopt_datasets(store, data, *datasets)
+    ingest.adopt_datasets(store, data, datasets)
 
 
 @command

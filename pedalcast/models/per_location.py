@@ -41,7 +41,8 @@ _PRIOR_ROWS = 20
 
 
 def _terms() -> list[Column]:
-    return [F.lit(1.0), *map(to_root, LAGS), *map(F.col, CALENDAR)]
+    roots = [to_root(name).alias(name) for name in LAGS]
+    return [F.lit(1.0).alias("constant"), *roots, *map(F.col, CALENDAR)]
 
 
 def fit_per_location(training: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
@@ -68,7 +69,7 @@ def fit_per_location(training: DataFrame, min_rows: int = MIN_TRAINING_ROWS) ->
     return (
         training.repartition(LOCATION, F.floor(hour_number(HOUR) / _PERIOD_HOURS))
         .sortWithinPartitions(LOCATION)
-        .select(LOCATION, *_terms(), to_root(LABEL))
+        .select(LOCATION, *_terms(), to_root(LABEL).alias(LABEL))
         .transform(map_batches, sum_products, _PRODUCTS)
         .repartition(LOCATION)
         .sortWithinPartitions(LOCATION)
@@ -102,6 +103,12 @@ def score_per_location(rows: DataFrame, models: DataFrame) -> DataFrame:
     return fitted.withColumns(columns).drop("weights", "root")
 
 
+def load_location_model(store: Store, location: int) -> list[float] | None:
+    """The saved weights of one location, or ``None`` if it had too little history for a model."""
+    saved = store.table(LOCATION_MODELS).read().where(F.col(LOCATION) == location).first()
+    return saved["weights"] if saved else None
+
+
 def train_per_location(store: Store) -> DataFrame:
     """Fit and save a model per location, and score the last two weeks with the saved models."""
     rows = complete_rows(store.features.read())

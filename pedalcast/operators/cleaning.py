@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.functions.clock import floor_hour, seconds
+from pedalcast.functions.clock import floor_hour
 from pedalcast.functions.parsing import parse_time, station_location
 from pedalcast.schemas import CLEAN_TRIPS, HOUR, LOCATION, REJECTED_TRIPS
 
@@ -61,7 +61,8 @@ def typed_trips(trips: DataFrame, *extra_columns: str) -> DataFrame:
     typed = {
         "started_at": F.col("start_time"),
         "ended_at": F.col("end_time"),
-        "duration_us": (seconds("duration") * 1_000_000).cast("long"),
+        # The cast gives whole seconds, so the interval is stretched a millionfold first.
+        "duration_us": (F.col("duration") * 1_000_000).cast("long"),
     }
     return valid_trips(trips).withColumns(typed).select(*CLEAN_TRIPS.names, *extra_columns)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.errors import MissingInputError
-from pedalcast.models.ensemble import DEMAND_MODEL, is_model
+from pedalcast.models.ensemble import DEMAND_MODEL
 from pedalcast.models.importance import top_inputs
 from pedalcast.operators.ranking import with_position
 from pedalcast.reports import predictions as views
@@ -61,8 +61,7 @@ def build_dashboard(
             (version,) = entries.agg(F.min("model_version")).first()
         if version is None:
             raise MissingInputError(f"no version of model {model_name} is registered")
-        store.models.require(model_name, version)
-        trees = store.models.trees.read().where(is_model(model_name, version))
+        trees = store.models.trees_of(model_name, version)
         return _panel("importance", top_inputs(trees), "feature", "importance")
 
     panels = concurrently(store.spark, latest, compare, trend, versions, importance)

@@ -12,11 +12,14 @@ from pedalcast.operators.series import count_pickups
 from pedalcast.runtime import concurrently
 from pedalcast.schemas import FEATURE_KEY, HOUR, INT, LONG, TEXT, WRITE_ID, struct
 from pedalcast.sources.archives import PROBLEMS, archive_month, list_problems, trip_records
+from pedalcast.sources.datasets import dataset_path
 from pedalcast.storage.store import Store
 from pedalcast.storage.table import Receipt, Table, TableSpec
 
 log = logging.getLogger(__name__)
 
+ADOPTABLE = ("hourly_features", "predictions", "model_registry", "model_trees")
+
 RAW_TRIPS = TableSpec(
     "raw_trips",
     struct(
@@ -43,6 +46,14 @@ DELIVERED_COUNTS = TableSpec(
 )
 
 
+def adopt_datasets(store: Store, data_dir: str, datasets: Sequence[str] = ADOPTABLE) -> None:
+    """Start those of the store's tables that are absent as copies of a data folder's datasets."""
+    tables = store.features, store.predictions, store.models.entries, store.models.trees
+    table_for = dict(zip(ADOPTABLE, tables))
+    for name in datasets:
+        table_for[name].create(initial=dataset_path(data_dir, name))
+
+
 def delivered_months(trips: DataFrame) -> list[str]:
     """The monthly deliveries present in ``trips``, oldest first."""
     return sorted(month for (month,) in trips.select("archive_month").distinct().collect())

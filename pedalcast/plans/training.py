@@ -13,7 +13,7 @@ from pedalcast.functions.metrics import mean_absolute_error
 from pedalcast.functions.serving import DEFAULT_SEED
 from pedalcast.models.backtesting import Holdout, with_figures
 from pedalcast.models.boosting import Boosting, TrainingSet, fit_boosted_trees
-from pedalcast.models.ensemble import DEMAND_MODEL, Ensemble, is_model
+from pedalcast.models.ensemble import DEMAND_MODEL, Ensemble
 from pedalcast.models.evaluation import error_curve
 from pedalcast.models.importance import TOP_INPUTS, top_inputs
 from pedalcast.operators.splitting import complete_rows, random_test_set
@@ -51,8 +51,9 @@ def export_split(store: Store, seed: int = DEFAULT_SEED) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """The version that a run published, and every complete row with that model's score."""
+    """What a run read and published, and every complete row with the new model's score."""
 
+    rows_loaded: int
     version: int
     scores: DataFrame
 
@@ -69,7 +70,8 @@ def run_training(
     held-out ``mae``, and as ``baseline_mae`` that of always predicting the mean training target.
     """
     features = store.features.read()
-    log.info("loaded %d rows from %s", features.count(), store.features.path)
+    rows_loaded = features.count()
+    log.info("loaded %d rows from %s", rows_loaded, store.features.path)
     rows = complete_rows(features)
     is_test = random_test_set(rows, seed=settings.seed)
     training = TrainingSet.of(rows.where(~is_test))
@@ -93,7 +95,7 @@ def run_training(
         store.models.load(model_name, version).score().alias("score"),
         F.lit(version).cast("long").alias("model_version"),
     )
-    return TrainingRun(version, with_figures(scores, mae=metrics["mae"]))
+    return TrainingRun(rows_loaded, version, with_figures(scores, mae=metrics["mae"]))
 
 
 def challenge_serving_model(
@@ -135,8 +137,7 @@ def train_on_top_inputs(
     Returns its scores for the last two weeks, which it has not seen.
     """
     version = store.models.serving_version(model_name)
-    store.models.require(model_name, version)
-    ranked = top_inputs(store.models.trees.read().where(is_model(model_name, version)), n_inputs)
+    ranked = top_inputs(store.models.trees_of(model_name, version), n_inputs)
     inputs = [row["feature"] for row in ranked.orderBy(F.desc("position")).take(n_inputs)]
 
     holdout = Holdout.of_recent(store.features.read())

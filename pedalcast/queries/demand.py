@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast.models.clustering import cluster_profiles, daily_profiles
 from pedalcast.models.smoothing import smoothed_next_day
-from pedalcast.operators.series import HourlyDemand
+from pedalcast.queries.inputs import read_demand
 from pedalcast.reports import demand
 from pedalcast.sources.datasets import read_dataset
 
@@ -16,22 +16,22 @@ def top_locations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's typical demand by weekday and hour."""
-    return demand.weekly_profile(_series(spark, data_dir))
+    return demand.weekly_profile(read_demand(spark, data_dir))
 
 
 def daily_demand_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand per location and day, with the peak hour."""
-    return demand.daily_peaks(_series(spark, data_dir))
+    return demand.daily_peaks(read_demand(spark, data_dir))
 
 
 def idle_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of a day or more in which a location had no pickup."""
-    return demand.silences(_series(spark, data_dir))
+    return demand.silences(read_demand(spark, data_dir))
 
 
 def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours far above a location's usual level for that hour of the week."""
-    return demand.spikes(_series(spark, data_dir))
+    return demand.spikes(read_demand(spark, data_dir))
 
 
 def hourly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,18 +41,14 @@ def hourly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each location's demand repeats after 1 to 168 hours."""
-    return demand.autocorrelation(_series(spark, data_dir))
+    return demand.autocorrelation(read_demand(spark, data_dir))
 
 
 def seasonal_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's next day by seasonal exponential smoothing."""
-    return smoothed_next_day(_series(spark, data_dir))
+    return smoothed_next_day(read_demand(spark, data_dir))
 
 
 def cluster_demand_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of locations with a similar daily rhythm."""
     return cluster_profiles(daily_profiles(read_dataset(spark, data_dir, "trips")))
-
-
-def _series(spark: SparkSession, data_dir: str) -> HourlyDemand:
-    return HourlyDemand.from_trips(read_dataset(spark, data_dir, "trips"))

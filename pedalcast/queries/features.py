@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast.functions.clock import hour_number
 from pedalcast.operators import windows
-from pedalcast.operators.series import HourlyDemand, busiest_locations, count_pickups, fill_hours
+from pedalcast.operators.series import busiest_locations, count_pickups, fill_hours
 from pedalcast.plans import features as jobs
-from pedalcast.queries.trial import trial_store
+from pedalcast.queries.inputs import FEATURE_RUN_TIME, read_demand, trial_store
 from pedalcast.schemas import HOUR
 from pedalcast.sources.datasets import read_dataset
 
-FEATURE_RUN_TIME = datetime(2024, 4, 1, 0, 5)
-
 
 def hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per location and hour, for the hours that have any."""
@@ -22,7 +20,7 @@ def hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free hourly series for every location, over the span of all trips."""
-    return fill_hours(_demand(spark, data_dir))
+    return fill_hours(read_demand(spark, data_dir))
 
 
 def top_locations_by_rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,24 +30,24 @@ def top_locations_by_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every location's window at the last hour of the span."""
-    return windows.last_windows(_demand(spark, data_dir))
+    return windows.last_windows(read_demand(spark, data_dir))
 
 
 def top_location_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the three busiest locations, each hour's demand with the 28 hours before it."""
-    return windows.lag_windows(_demand(spark, data_dir).busiest())
+    return windows.lag_windows(read_demand(spark, data_dir).busiest())
 
 
 def strided_windows(spark: SparkSession, data_dir: str, size: int = 24, step: int = 7) -> DataFrame:
     """A thinner training set for all locations; ``is_last`` marks each one's final window."""
-    demand = _demand(spark, data_dir)
+    demand = read_demand(spark, data_dir)
     is_last = hour_number(HOUR) == windows.final_target(demand, size, step)
     return windows.lag_windows(demand, size, step).withColumn("is_last", is_last)
 
 
 def rolling_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly demand with statistics of the day, week and four weeks before."""
-    return windows.rolling_features(_demand(spark, data_dir))
+    return windows.rolling_features(read_demand(spark, data_dir))
 
 
 def late_trip_window_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +75,3 @@ def feature_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = trial_store(spark, data_dir, "hourly_features")
     jobs.backfill_features(store, read_dataset(spark, data_dir, "trips"))
     return store.features.read()
-
-
-def _demand(spark: SparkSession, data_dir: str) -> HourlyDemand:
-    return HourlyDemand.from_trips(read_dataset(spark, data_dir, "trips"))

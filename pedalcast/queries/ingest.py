@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast.operators.cleaning import typed_trips
 from pedalcast.plans import ingest
-from pedalcast.queries.trial import trial_store
+from pedalcast.queries.inputs import trial_store
 from pedalcast.sources.archives import describe_archives
 from pedalcast.sources.datasets import dataset_path, read_dataset
 

@@ -8,13 +8,11 @@ from pedalcast.models import evaluation, importance
 from pedalcast.models.ensemble import Ensemble, load_ensemble
 from pedalcast.models.forecasting import errors_by_horizon, forecast_ahead
 from pedalcast.plans import scoring
-from pedalcast.queries.trial import MODELS, trial_store
+from pedalcast.queries.inputs import MODELS, SCORING_RUN_TIME, trial_store
 from pedalcast.reports.registry import list_versions
 from pedalcast.schemas import LOCATION
 from pedalcast.sources.datasets import read_dataset
 
-SCORING_RUN_TIME = datetime(2024, 4, 1, 0, 5, 30, 250_000)
-
 
 def inference_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs that a scoring run would see for each location, missing ones included."""

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalcast.operators.series import HourlyDemand
 from pedalcast.plans.dashboard import build_dashboard
-from pedalcast.queries.trial import MODELS, trial_store
+from pedalcast.queries.inputs import MODELS, read_demand, trial_store
 from pedalcast.reports import accuracy
 from pedalcast.reports import predictions as views
 from pedalcast.sources.datasets import read_dataset
@@ -58,14 +57,11 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_accuracy_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored predictions against real rides, per location."""
-    return accuracy.errors_by_location(*_predictions_and_demand(spark, data_dir))
+    predictions = read_dataset(spark, data_dir, "predictions")
+    return accuracy.errors_by_location(predictions, read_demand(spark, data_dir))
 
 
 def daily_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served error day by day, with an alert when it is clearly worse than the week before."""
-    return accuracy.errors_by_day(*_predictions_and_demand(spark, data_dir))
-
-
-def _predictions_and_demand(spark: SparkSession, data_dir: str) -> tuple[DataFrame, HourlyDemand]:
-    demand = HourlyDemand.from_trips(read_dataset(spark, data_dir, "trips"))
-    return read_dataset(spark, data_dir, "predictions"), demand
+    predictions = read_dataset(spark, data_dir, "predictions")
+    return accuracy.errors_by_day(predictions, read_demand(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalcast.operators.series import HourlyDemand
+from pedalcast.queries.inputs import read_demand
 from pedalcast.reports import feed, quality, sketches
 from pedalcast.sources.datasets import read_dataset
 
@@ -24,7 +24,7 @@ def resent_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_trip_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location, the stored targets against a fresh count of the trips."""
-    demand = HourlyDemand.from_trips(read_dataset(spark, data_dir, "trips"))
+    demand = read_demand(spark, data_dir)
     return quality.targets_against_trips(read_dataset(spark, data_dir, "hourly_features"), demand)
 
 

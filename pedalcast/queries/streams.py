@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast.models.ensemble import load_ensemble
-from pedalcast.queries.trial import MODELS, trial_store
+from pedalcast.queries.inputs import MODELS, trial_store
 from pedalcast.sources.datasets import read_dataset, stream_dataset
 from pedalcast.streaming import features, predictions, trips
 from pedalcast.streaming.runner import await_all

@@ -33,7 +33,7 @@ def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a dataset as a stream of its files."""
-    return stream_parquet(spark, dataset_path(folder, name), DATASETS[name])
+    return stream_parquet(spark, dataset_path(folder, name), DATASETS[name], MICRO_BATCH_BYTES)
 
 
 def stream_parquet(

@@ -88,12 +88,19 @@ class ModelRegistry:
         """What was measured when a version was published."""
         return self.require(name, version)["metrics"] or {}
 
+    def trees_of(self, name: str, version: int) -> DataFrame:
+        """The saved trees of a registered version. Fails if it is absent or has none."""
+        self.require(name, version)
+        trees = self.trees.read([f"{name}/{version}"])
+        if trees.isEmpty():
+            raise MissingInputError(f"version {version} of model {name} has no saved trees")
+        return trees
+
     def load(self, name: str, version: int | None = None) -> Ensemble:
         """A registered version, by default the one that serves. Fails if it is absent."""
         if version is None:
             version = self.serving_version(name)
-        self.require(name, version)
-        return load_ensemble(self.trees.read(), name, version)
+        return load_ensemble(self.trees_of(name, version), name, version)
 
     def serving_version(self, name: str) -> int:
         """The version that scores by default: the first, until another is promoted."""

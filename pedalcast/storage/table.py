@@ -9,11 +9,10 @@ Rows belong to *slices*, usually the day of their event time, and a key never le
 write reads and rewrites only the slices that it touches. A table takes one writer at a time.
 """
 
-import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
@@ -21,11 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pedalcast.errors import ConcurrentWriteError, InvalidRowsError, MissingInputError
+from pedalcast.errors import InvalidRowsError, MissingInputError
 from pedalcast.operators.ranking import first_rows
 from pedalcast.runtime import durable, empty_frame
 from pedalcast.schemas import DATE, LONG, TEXT, WRITE_ID, struct
 from pedalcast.storage.files import Files
+from pedalcast.storage.listing import Listing
 
 _SLICE = "_slice"
 _ONLY_SLICE = "all"
@@ -60,41 +60,6 @@ class Receipt(NamedTuple):
     number: int = 0
 
 
-@dataclass
-class _Listing:
-    """The content of one numbered JSON file."""
-
-    number: int
-    columns: dict[str, str]
-    # Per folder, the slices that were written to it and those of them replaced since.
-    folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)
-    # The dataset that the table started from. It is entered among the folders by the first write.
-    initial: str | None = None
-    receipts: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def is_fresh_copy(self) -> bool:
-        """Whether the table still is exactly the dataset that it started from."""
-        return self.initial is not None and self.number == 1
-
-    def live(self, folder: str) -> set[str]:
-        """The slices that are still read from a folder."""
-        return {*self.folders[folder]["written"]} - {*self.folders[folder]["replaced"]}
-
-    def add(self, folder: str, slices: Collection[str]) -> None:
-        """Start reading these slices from a folder."""
-        if slices:
-            self.folders[folder] = {"written": sorted(slices), "replaced": []}
-
-    def retire(self, slices: Collection[str] | None) -> None:
-        """Stop reading these slices, or all for ``None``, from the folders listed so far."""
-        for name, folder in list(self.folders.items()):
-            gone = folder["written"] if slices is None else [*folder["replaced"], *slices]
-            folder["replaced"] = sorted({*gone} & {*folder["written"]})
-            if not self.live(name):
-                del self.folders[name]
-
-
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
 
@@ -122,10 +87,15 @@ class Table:
         With ``initial`` it starts as a copy of that Parquet dataset. The copy is made on write,
         slice by slice: the dataset is never changed, and has to stay where it is.
         """
-        if not self.exists():
-            listing = self._next_listing()
-            listing.initial = Files(self.spark, initial).absolute() if initial else None
-            self._publish(listing)
+        if self.exists():
+            return self
+        listing = self._next_listing()
+        if initial:
+            dataset = Files(self.spark, initial)
+            if not dataset.exists():
+                raise MissingInputError(f"there is no dataset at {initial}")
+            listing.initial = dataset.absolute()
+        self._publish(listing)
         return self
 
     def read(self, slices: Collection[str] | None = None, write_ids: bool = False) -> DataFrame:
@@ -241,7 +211,8 @@ class Table:
             raise InvalidRowsError(f"{sum(keyless.values())} rows for {self.path} have a null key")
         if touched := [str(name) for name in keyless]:
             stored = self._stored(listing, touched).withColumn(_IS_NEW, F.lit(False))
-            both = stored.unionByName(new.withColumn(_IS_NEW, F.lit(True)), True)
+            new = new.withColumn(_IS_NEW, F.lit(True))
+            both = stored.unionByName(new, allowMissingColumns=True)
             # This one shuffle brings equal keys together, splits a crowded day among tasks, and
             # leaves each file with a narrow run of days, which later reads can skip.
             merged = resolve(both.repartitionByRange(_SLICE, *self.spec.key))
@@ -249,22 +220,22 @@ class Table:
             self._write(listing, merged, touched)
         self._publish(listing, receipt)
 
-    def _write(self, listing: _Listing, rows: DataFrame, slices: list[str] | None = None) -> None:
+    def _write(self, listing: Listing, rows: DataFrame, slices: list[str] | None = None) -> None:
         name = f"write={uuid.uuid4().hex}"
         columns = [column for column in self._file_schema.names if column in rows.columns]
         ordered = rows.select(*columns).sortWithinPartitions(*self.spec.partition_by, _SLICE)
         ordered.write.partitionBy(*self.spec.partition_by).parquet(self._folder(name))
         listing.add(name, slices or self.slices_of(self._scan(name)))
 
-    def _stored(self, listing: _Listing, slices: Collection[str] | None) -> DataFrame:
+    def _stored(self, listing: Listing, slices: Collection[str] | None) -> DataFrame:
         if listing.is_fresh_copy:
             rows = self._scan_initial(listing)
             return rows if slices is None else rows.where(self._in_slices(slices))
         # Folders that are wanted whole share one scan; each of the others needs its own filter.
         whole, parts = [], []
-        for name, folder in listing.folders.items():
+        for name in listing.folders:
             wanted = listing.live(name) if slices is None else listing.live(name) & {*slices}
-            if name != _INITIAL and len(wanted) == len(folder["written"]):
+            if name != _INITIAL and wanted == listing.written(name):
                 whole.append(name)
             elif wanted:
                 rows = self._scan_initial(listing) if name == _INITIAL else self._scan(name)
@@ -273,7 +244,7 @@ class Table:
             parts.append(self._scan(*whole))
         return reduce(DataFrame.unionByName, parts or [empty_frame(self.spark, self._file_schema)])
 
-    def _scan_initial(self, listing: _Listing) -> DataFrame:
+    def _scan_initial(self, listing: Listing) -> DataFrame:
         rows = self.spark.read.schema(self.write_schema).parquet(listing.initial)
         return rows.withColumn(_SLICE, self._slice())
 
@@ -295,31 +266,21 @@ class Table:
             return F.expr(f"{_SLICE} IN ({days})")
         return F.col(_SLICE).isin(sorted(slices))
 
-    def _current(self) -> _Listing:
-        # Listings are numbered without gaps, so doubling and halving finds the last in few probes.
-        number, stride = 0, 1
-        while stride:
-            if self._listings.exists(f"{number + stride}.json"):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
+    def _current(self) -> Listing:
         columns = _column_types(self.spec.schema)
-        if not number:
-            return _Listing(0, columns)
-        listing = _Listing(**json.loads(self._listings.read_text(f"{number}.json")))
+        listing = Listing.latest(self._listings) or Listing(columns)
         if listing.columns != columns:
             raise InvalidRowsError(f"{self.path} was created with other columns; use a new version")
         return listing
 
-    def _next_listing(self) -> _Listing:
+    def _next_listing(self) -> Listing:
         listing = self._current()
         if listing.is_fresh_copy:
             listing.add(_INITIAL, self.slices_of(self._scan_initial(listing)))
         listing.number += 1
         return listing
 
-    def _publish(self, listing: _Listing, receipt: Receipt | None = None) -> None:
+    def _publish(self, listing: Listing, receipt: Receipt | None = None) -> None:
         if receipt:
             listing.receipts[receipt.source] = receipt.number
-        if not self._listings.create_text(f"{listing.number}.json", json.dumps(asdict(listing))):
-            raise ConcurrentWriteError(f"another writer changed {self.path}")
+        listing.save(self._listings)

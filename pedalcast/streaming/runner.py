@@ -37,8 +37,9 @@ def for_each_batch(
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, the others are stopped."""
     try:
-        while not all([query.awaitTermination(timeout=1) for query in queries]):
-            pass
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

@@ -26,7 +26,8 @@ HOURS = 24 * 42 + 5
 SKIPPED_TIME = datetime(2024, 3, 10, 2, 30)
 
 
-def write_awkward_folder(folder):
+def write_awkward_folder(folder, n_files=1):
+    """Write each dataset as ``n_files`` files, with its rows in a random order."""
     chance = random.Random(11)
     features, predictions = _features(chance), _predictions(chance)
     constant = Ensemble([[leaf(2)]])
@@ -49,7 +50,7 @@ def write_awkward_folder(folder):
             for name, version in versions
         ],
         "model_trees": [
-            *tree_rows("demand_full", 1, SMALL_MODEL)[::-1],
+            *tree_rows("demand_full", 1, SMALL_MODEL),
             *tree_rows("demand_full", 9, constant),
             *tree_rows("demand_full", 10, constant),
             *tree_rows("Demand_Full", 11, SMALL_MODEL),
@@ -57,7 +58,10 @@ def write_awkward_folder(folder):
         ],
     }
     for name, rows in tables.items():
-        write_parquet(dataset_path(folder, name), rows, DATASETS[name])
+        chance.shuffle(rows)
+        for number in range(n_files):
+            path = f"{dataset_path(folder, name)}/{number}.parquet"
+            write_parquet(path, rows[number::n_files], DATASETS[name])
     return str(folder)
 
 

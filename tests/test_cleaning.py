@@ -1,4 +1,6 @@
+import random
 from datetime import UTC, date, datetime, timedelta, timezone
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +82,22 @@ def test_station_ids_round_half_to_even_without_losing_digits(spark):
     assert evaluate(spark, station_location, STATIONS) == STATIONS
 
 
+def test_random_spellings_of_ids_round_like_exact_decimals(spark):
+    chance = random.Random(4)
+
+    def digits(most):
+        return "".join(chance.choices("0004455599", k=chance.randint(1, most)))
+
+    exponents = ["", "", "", "e1", "E-2", "e+7"]
+    texts = [
+        f"{chance.choice(['', '', '-'])}{digits(20)}.{digits(9)}{chance.choice(exponents)}"
+        for _ in range(5000)
+    ]
+    rounded = {text: round(Decimal(text)) for text in texts}
+    expected = {text: n if -(2**63) <= n < 2**63 else None for text, n in rounded.items()}
+    assert evaluate(spark, station_location, texts) == expected
+
+
 def test_each_trip_is_clean_or_rejected_for_the_first_rule_it_breaks(spark):
     start = datetime(2024, 3, 10, 1, 30)
     five_hours = "2024-03-10 06:30:00"

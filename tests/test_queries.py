@@ -4,8 +4,9 @@ import pytest
 
 from pedalcast.errors import PedalcastError
 from pedalcast.queries.catalog import all_queries
+from pedalcast.queries.inputs import MODELS
 from pedalcast.queries.statements import has_statement, statement
-from pedalcast.queries.trial import MODELS
+from pedalcast.sources import datasets
 from pedalcast.sources.datasets import DATASETS, dataset_path
 from tests.awkward import write_awkward_folder
 from tests.builders import write_parquet
@@ -46,11 +47,23 @@ def test_query_returns_what_its_statement_says(spark, request, name, folder):
     assert_same_table(result.toArrow(), expected)
 
 
+@pytest.fixture(scope="module")
+def trickling_dir(tmp_path_factory):
+    return write_awkward_folder(tmp_path_factory.mktemp("trickling"), n_files=3)
+
+
+@pytest.mark.parametrize("name", [name for name in STATED if name.startswith("stream_")])
+def test_streams_give_the_same_for_shuffled_batches(spark, trickling_dir, monkeypatch, name):
+    monkeypatch.setattr(datasets, "MICRO_BATCH_BYTES", 1)
+    result = all_queries()[name](spark, trickling_dir)
+    assert_same_table(result.toArrow(), run_sql(statement(name), trickling_dir))
+
+
 @pytest.fixture(scope="module")
 def models_only_dir(tmp_path_factory):
     folder = write_awkward_folder(tmp_path_factory.mktemp("empty"))
     for name in DATASETS.keys() - MODELS:
-        write_parquet(dataset_path(folder, name), [], DATASETS[name])
+        write_parquet(f"{dataset_path(folder, name)}/0.parquet", [], DATASETS[name])
     return folder
 
 

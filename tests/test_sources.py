@@ -1,5 +1,6 @@
 import csv
 import io
+import itertools
 import zipfile
 from datetime import date
 
@@ -16,6 +17,7 @@ from pedalcast.sources import archives
 from pedalcast.sources.archives import describe_archives, read_zip_files, unpack
 from pedalcast.sources.datasets import dataset_path
 from pedalcast.sources.monthly_csv import read_previous_month
+from pedalcast.sources.zipped_csv import csv_members, pick_columns
 from tests.builders import archive_rows, csv_of, hour, stopping_at, trip, tuples, zip_of
 
 TWO_TRIPS = csv_of([trip(hour(0), 1), trip(hour(1), 2)])
@@ -50,6 +52,19 @@ def test_manifest_names_the_state_of_every_archive(spark):
     ]
 
 
+def test_no_single_damaged_byte_raises_or_changes_a_record():
+    def read(content):
+        return [(m.problem, list(pick_columns(m, TRIP_COLUMNS))) for m in csv_members(content)]
+
+    whole = zip_of({"t.csv": TWO_TRIPS})
+    harmless = (read(whole), [("unreadable", [])], [("no_csv", [])])
+    for position, flip in itertools.product(range(len(whole)), (1, 4, 6, 8, 64, 128, 255)):
+        damaged = bytearray(whole)
+        damaged[position] ^= flip
+        assert read(bytes(damaged)) in harmless
+    assert all(read(whole[:length]) == [("unreadable", [])] for length in range(len(whole)))
+
+
 def test_fields_are_matched_by_header_and_stay_unchanged(spark):
     long_name = "é" * 200_000
     text = (

@@ -18,7 +18,7 @@ from pedalcast.models.clustering import cluster_profiles, daily_profiles
 from pedalcast.models.ensemble import Ensemble
 from pedalcast.models.intervals import forecast_ranges
 from pedalcast.models.linear import fit_lag_weights
-from pedalcast.models.per_location import LOCAL_INPUTS, LOCATION_MODELS, train_per_location
+from pedalcast.models.per_location import LOCAL_INPUTS, load_location_model, train_per_location
 from pedalcast.plans import training
 from pedalcast.runtime import local_frame
 from pedalcast.schemas import INPUTS, LAGS
@@ -92,6 +92,7 @@ def test_training_publishes_the_next_version_from_the_training_rows_only(store):
     test, train = ([row for row in rows if row["is_test"] is side] for side in (True, False))
 
     assert (run.version, len(rows), len(test)) == (2, len(ROWS), math.ceil(len(ROWS) / 10))
+    assert run.rows_loaded == len(ROWS) + 1
     model, entry = store.models.load("demand_full", 2), store.models.require("demand_full", 2)
     assert all(tree[0].train_rows == len(train) for tree in model.trees)
     assert all(row["score"] == walk_trees(model, source_of(row)) for row in rows)
@@ -205,10 +206,10 @@ def test_locations_with_enough_history_get_their_own_model(store):
     history = {r["pickup_hour"]: r for r in long_history if r["pickup_location_id"] == 1}
     assert own[0]["n_train"] == len(history) - len(own)
     assert own[0]["location_mae"] < mae(own, lambda _: mean_target(history.values())) / 2
-    saved = store.table(LOCATION_MODELS).read().where("pickup_location_id = 1").first()
     row = history[own[0]["pickup_hour"]]
     terms = [1, *(math.sqrt(row[name]) if name in LAGS else row[name] for name in LOCAL_INPUTS)]
-    assert own[0]["score"] == pytest.approx(np.dot(saved["weights"], terms) ** 2)
+    assert own[0]["score"] == pytest.approx(np.dot(load_location_model(store, 1), terms) ** 2)
+    assert load_location_model(store, 7) is load_location_model(store, 8) is None
 
 
 @pytest.mark.parametrize(
