@@ -14,7 +14,9 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": 8,
+        "spark.sql.shuffle.partitions": 3,
+        "spark.sql.codegen.cache.maxEntries": 2000,
+        "spark.buffer.pageSize": "1m",
         "spark.python.sql.dataFrameDebugging.enabled": False,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving exposes any step that treats a clock reading as an instant.

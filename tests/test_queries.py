@@ -1,4 +1,7 @@
-"""Every query with a fixed result against its SQL statement."""
+"""Every query against its SQL statement, if it has one, and on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
 
@@ -13,7 +16,8 @@ from tests.builders import write_parquet
 from tests.comparison import assert_same_table, run_sql
 from tests.plans import assert_scales
 
-STATED = [name for name in all_queries() if has_statement(name)]
+QUERIES = all_queries()
+STATED = [name for name in QUERIES if has_statement(name)]
 NEED_DATA = {
     "feature_job",
     "forecast_cycle_job",
@@ -31,47 +35,77 @@ ROWS_WITHOUT_DATA = {
 }
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
+class Runs:
+    """The results on one folder of all queries that the selected tests will ask a fixture for.
 
+    On tiny tables a query mostly waits for Spark's planning, so several run at once.
+    """
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_statement_says(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    result = all_queries()[name](spark, data_dir)
-    assert_scales(result)
-    expected = run_sql(statement(name), data_dir)
-    assert expected.num_rows or folder == "sample_dir"
-    assert_same_table(result.toArrow(), expected)
+    def __init__(self, spark, request, data_dir):
+        def run(name):
+            result = QUERIES[name](spark, data_dir)
+            assert_scales(result)
+            return result.toArrow()
+
+        tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+        names = [test.callspec.params["name"] for test in tests]
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            self._runs = {name: pool.submit(run, name) for name in names}
+        self._data_dir = data_dir
+
+    def actual(self, name):
+        return self._runs[name].result()
+
+    def expected(self, name):
+        return run_sql(statement(name), self._data_dir)
 
 
 @pytest.fixture(scope="module")
-def trickling_dir(tmp_path_factory):
-    return write_awkward_folder(tmp_path_factory.mktemp("trickling"), n_files=3)
+def sample(spark, request, sample_dir):
+    return Runs(spark, request, sample_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if name.startswith("stream_")])
-def test_streams_give_the_same_for_shuffled_batches(spark, trickling_dir, monkeypatch, name):
-    monkeypatch.setattr(datasets, "MICRO_BATCH_BYTES", 1)
-    result = all_queries()[name](spark, trickling_dir)
-    assert_same_table(result.toArrow(), run_sql(statement(name), trickling_dir))
+@pytest.fixture(scope="module")
+def awkward(spark, request, tmp_path_factory):
+    return Runs(spark, request, write_awkward_folder(tmp_path_factory.mktemp("awkward")))
+
+
+@pytest.fixture(scope="module")
+def trickling(spark, request, tmp_path_factory):
+    folder = write_awkward_folder(tmp_path_factory.mktemp("trickling"), n_files=3)
+    with patch.object(datasets, "MICRO_BATCH_BYTES", 1):
+        return Runs(spark, request, folder)
 
 
 @pytest.fixture(scope="module")
-def models_only_dir(tmp_path_factory):
+def models_only(spark, request, tmp_path_factory):
     folder = write_awkward_folder(tmp_path_factory.mktemp("empty"))
     for name in DATASETS.keys() - MODELS:
         write_parquet(f"{dataset_path(folder, name)}/0.parquet", [], DATASETS[name])
-    return folder
+    return Runs(spark, request, folder)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_sample_data_gives_what_the_statement_says(sample, name):
+    assert_same_table(sample.actual(name), sample.expected(name))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_awkward_rows_give_what_the_statement_says(awkward, name):
+    expected = awkward.expected(name)
+    assert expected.num_rows
+    assert_same_table(awkward.actual(name), expected)
+
+
+@pytest.mark.parametrize("name", [name for name in STATED if name.startswith("stream_")])
+def test_streams_give_the_same_for_shuffled_batches(trickling, name):
+    assert_same_table(trickling.actual(name), trickling.expected(name))
 
 
-@pytest.mark.parametrize("name", all_queries())
-def test_empty_tables_give_no_rows_or_a_clear_failure(spark, models_only_dir, name):
-    query = all_queries()[name]
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows_or_a_clear_failure(models_only, name):
     if name in NEED_DATA:
         with pytest.raises(PedalcastError):
-            query(spark, models_only_dir)
+            models_only.actual(name)
     else:
-        assert len(query(spark, models_only_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+        assert models_only.actual(name).num_rows == ROWS_WITHOUT_DATA.get(name, 0)
