@@ -248,8 +248,8 @@ def stream_errors(store, predictions, trips, every):
 
 @command
 def unused_folders(store):
-    """List the folders that the feature and prediction tables no longer need."""
-    for folder in (*store.features.unused_folders(), *store.predictions.unused_folders()):
+    """List the folders that no table reads any more."""
+    for folder in store.unused_folders():
         print(folder)
 
 

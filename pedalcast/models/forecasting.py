@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.functions.arrays import each_element
 from pedalcast.functions.clock import DAY_HOURS, hour_number, hour_start
 from pedalcast.functions.metrics import error_summary
 from pedalcast.functions.serving import ride_count
@@ -81,7 +82,7 @@ def _scores_ahead(model: Ensemble, hours: int) -> Column:
             newest = np.floor(scores[-1].clip(min=0))
         return list_per_row(np.array(scores))
 
-    return F.posexplode(scores_ahead(LABEL, *INPUTS)).alias("index", "score")
+    return each_element(scores_ahead(LABEL, *INPUTS), "index", "score")
 
 
 def _one_hour_on(inputs: np.ndarray, newest: np.ndarray) -> np.ndarray:

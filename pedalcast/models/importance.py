@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.functions.arrays import each_element
 from pedalcast.functions.serving import DEFAULT_SEED, seeded_hash
 from pedalcast.models.ensemble import (
     Ensemble,
@@ -147,7 +148,7 @@ def explain_newest_scores(features: DataFrame, model: Ensemble) -> DataFrame:
         .where(has_all_inputs())
         .repartition(cores, LOCATION, HOUR)
         .select(LOCATION, model.score().alias("score"), contributions(*INPUTS).alias("parts"))
-        .select(LOCATION, "score", F.posexplode("parts").alias("index", "contribution"))
+        .select(LOCATION, "score", each_element("parts", "index", "contribution"))
         .select(
             F.col(LOCATION).alias("location_id"),
             _input_name(F.col("index")),

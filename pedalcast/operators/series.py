@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.functions.arrays import each_element
 from pedalcast.functions.clock import WEEK_HOURS, hour_number, hour_start
 from pedalcast.operators.cleaning import valid_trips
 from pedalcast.runtime import durable
@@ -143,6 +144,6 @@ def fill_hours(demand: HourlyDemand) -> DataFrame:
     """One row per location and hour of the span, with 0 ``rides`` where nothing started."""
     return (
         dense_blocks(demand, Blocks(demand.first, demand.last))
-        .select(LOCATION, "block_start", F.posexplode("series").alias("offset", "rides"))
+        .select(LOCATION, "block_start", each_element("series", "offset", "rides"))
         .select(LOCATION, hour_start(F.col("block_start") + F.col("offset")).alias(HOUR), "rides")
     )

@@ -7,6 +7,7 @@ A *window* describes one target hour of one location: the counts of the hours be
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalcast.functions.arrays import each_element
 from pedalcast.functions.clock import (
     DAY_HOURS,
     WEEK_HOURS,
@@ -111,7 +112,7 @@ def rolling_features(demand: HourlyDemand) -> DataFrame:
 
     hourly = (
         dense_blocks(demand, Blocks(demand.first, demand.last, history, length=4 * history))
-        .select(LOCATION, "block_start", F.posexplode("series").alias("offset", "rides"))
+        .select(LOCATION, "block_start", each_element("series", "offset", "rides"))
         .withColumn("number", F.col("block_start") - history + F.col("offset"))
         .where(number >= demand.first)
         .withColumns(

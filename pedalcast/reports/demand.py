@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalcast.functions.arrays import each_element
 from pedalcast.functions.clock import (
     DAY_HOURS,
     WEEK_HOURS,
@@ -215,7 +216,7 @@ def autocorrelation(demand: HourlyDemand, max_lag: int = WEEK_HOURS) -> DataFram
         .select(
             LOCATION,
             F.col("products")[0].alias("squares"),
-            F.posexplode_outer("products").alias("lag_hours", "product"),
+            each_element("products", "lag_hours", "product"),
         )
         .where(F.col("lag_hours").between(1, demand.hours - 1))
         .groupBy(LOCATION, "lag_hours")

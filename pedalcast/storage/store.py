@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from pedalcast import schemas
+from pedalcast.storage.files import Files
 from pedalcast.storage.registry import ModelRegistry
-from pedalcast.storage.table import Table, TableSpec
+from pedalcast.storage.table import Table, TableSpec, unused_folders
 
 FEATURES = TableSpec("hourly_features", schemas.FEATURES, schemas.FEATURE_KEY, schemas.HOUR)
 PREDICTIONS = TableSpec("predictions", schemas.PREDICTIONS, schemas.PREDICTION_KEY, schemas.TIME)
@@ -38,6 +39,15 @@ class Store:
         """Where a stream keeps its offsets: beside the tables that they have to agree with."""
         return f"{self.root}/_streams/{name}"
 
+    def unused_folders(self) -> list[str]:
+        """What no table reads any more. It may be expired once no running job can be using it."""
+        return sorted(
+            folder
+            for name in Files(self.spark, self.root).names()
+            for version in Files(self.spark, f"{self.root}/{name}").names()
+            for folder in unused_folders(self.spark, f"{self.root}/{name}/{version}")
+        )
+
     @property
     def features(self) -> Table:
         """Lag windows by location and hour."""

@@ -27,6 +27,8 @@ from pedalcast.schemas import DATE, LONG, TEXT, WRITE_ID, struct
 from pedalcast.storage.files import Files
 from pedalcast.storage.listing import Listing
 
+_DATA = "data"
+_LISTINGS = "_listings"
 _SLICE = "_slice"
 _ONLY_SLICE = "all"
 _INITIAL = "initial"
@@ -60,6 +62,13 @@ class Receipt(NamedTuple):
     number: int = 0
 
 
+def unused_folders(spark: SparkSession, table_path: str) -> list[str]:
+    """The data folders of a table that hold no current rows."""
+    listing = Listing.latest(Files(spark, f"{table_path}/{_LISTINGS}"))
+    names = Files(spark, f"{table_path}/{_DATA}").names() if listing else []
+    return [f"{table_path}/{_DATA}/{name}" for name in names if name not in listing.folders]
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
 
@@ -71,7 +80,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.spec = spec
-        self._listings = Files(spark, f"{path}/_listings")
+        self._listings = Files(spark, f"{path}/{_LISTINGS}")
         # Every row remembers the write that set it, so that an older write can never replace it.
         own_id = WRITE_ID in spec.schema.names
         self.write_schema = spec.schema if own_id else struct(spec.schema, write_id=LONG)
@@ -121,15 +130,6 @@ class Table:
         done = self.progress(receipt.source) if receipt else None
         return done is not None and done >= receipt.number
 
-    def folders_in_use(self) -> list[str]:
-        """The data folders that hold current rows."""
-        return [self._folder(name) for name in self._current().folders if name != _INITIAL]
-
-    def unused_folders(self) -> list[str]:
-        """The other data folders. They may be expired once no running job can be using them."""
-        names = Files(self.spark, f"{self.path}/data").names()
-        return sorted({*map(self._folder, names)} - {*self.folders_in_use()})
-
     def lacks_key(self) -> Column:
         """Whether a row has a null in its key, and so cannot be stored."""
         return F.expr(" OR ".join(f"{name} IS NULL" for name in self.spec.key))
@@ -249,11 +249,11 @@ class Table:
         return rows.withColumn(_SLICE, self._slice())
 
     def _scan(self, *names: str) -> DataFrame:
-        reader = self.spark.read.schema(self._file_schema).option("basePath", f"{self.path}/data")
+        reader = self.spark.read.schema(self._file_schema).option("basePath", self._folder(""))
         return reader.parquet(*map(self._folder, names)).drop("write")
 
     def _folder(self, name: str) -> str:
-        return f"{self.path}/data/{name}"
+        return f"{self.path}/{_DATA}/{name}"
 
     def _slice(self) -> Column:
         if self.spec.event_time:

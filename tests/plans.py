@@ -14,8 +14,9 @@ def plan_of(frame):
 
 
 def assert_scales(frame):
-    """No all-pairs join, no row-by-row Python and no window over a whole table."""
+    """No all-pairs join, no row-by-row or repeated Python, and no window over a whole table."""
     plan = plan_of(frame)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
+    assert plan.count(") ArrowEvalPython") <= 1
     assert not _UNPARTITIONED_WINDOW.search(plan)

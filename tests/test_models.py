@@ -20,6 +20,7 @@ from pedalcast.runtime import local_frame
 from pedalcast.schemas import INPUTS, LAGS
 from pedalcast.sources.datasets import read_dataset
 from tests.builders import SMALL_MODEL, hour, leaf, split, tuples, walk_trees, window
+from tests.plans import assert_scales
 
 FEW_INPUTS = LAGS[:5]
 
@@ -88,7 +89,9 @@ def test_newest_scores_are_explained_unless_an_input_is_missing(spark):
     explained = {1: window(1, hour(5), 4, target=None), 3: window(3, hour(40), 9)}
     others = [window(1, hour(0)), window(2, hour(0)), window(2, hour(1), feature_1=None)]
     features = local_frame(spark, [*explained.values(), *others], schemas.FEATURES)
-    rows = importance.explain_newest_scores(features, SMALL_MODEL).collect()
+    explanations = importance.explain_newest_scores(features, SMALL_MODEL)
+    assert_scales(explanations)
+    rows = explanations.collect()
 
     assert len(rows) == 2 * len(INPUTS)
     for location, stored in explained.items():

@@ -12,7 +12,7 @@ from pedalcast.runtime import local_frame
 from pedalcast.schemas import CLOCK, LONG, struct
 from pedalcast.sources.datasets import read_dataset
 from tests.builders import hour, prediction, tuples, window
-from tests.plans import plan_of
+from tests.plans import assert_scales, plan_of
 
 
 def test_positions_run_on_across_partitions(spark, many_partitions):
@@ -88,6 +88,12 @@ def test_the_split_depends_only_on_rows_and_seed(spark, monkeypatch):
     assert chosen(rows.repartition(7)) == first
 
 
+def test_the_plan_check_notices_a_window_over_a_whole_table(spark):
+    for window_function in ("row_number() OVER (ORDER BY id)", "sum(id) OVER ()"):
+        with pytest.raises(AssertionError):
+            assert_scales(spark.range(9).selectExpr(window_function))
+
+
 def test_counting_reads_three_columns_and_reduces_before_its_only_shuffle(spark, sample_dir):
     plan = plan_of(count_pickups(read_dataset(spark, sample_dir, "trips")))
     assert "struct<started_at:string,ended_at:string,start_station_id:string>" in plan

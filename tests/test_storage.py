@@ -40,15 +40,19 @@ def rides_of(frame):
     return tuples(frame, "location_id", "predicted_rides")
 
 
+def folders_of(table):
+    return {path.removeprefix("file://").rpartition("/")[0] for path in table.read().inputFiles()}
+
+
 def test_upsert_rewrites_only_the_days_it_touches(spark, store):
     table = store.predictions
     table.upsert(batch(spark, (1, 0, 1), (2, 0, 2), (3, 30, 3)))
-    before, (first_folder,) = table.read(), table.folders_in_use()
+    before, (first_folder,) = table.read(), folders_of(table)
     for _ in range(2):
         table.upsert(batch(spark, (2, 0, 9), (4, 1, 4)))
         assert rides_of(table.read()) == [(1, 1), (2, 9), (3, 3), (4, 4)]
 
-    (new_folder,) = set(table.folders_in_use()) - {first_folder}
+    (new_folder,) = folders_of(table) - {first_folder}
     assert rides_of(spark.read.parquet(new_folder)) == [(1, 1), (2, 9), (4, 4)]
     assert rides_of(table.read(["2024-01-02", "2030-01-01"])) == [(3, 3)]
     assert rides_of(before) == [(1, 1), (2, 2), (3, 3)]
@@ -74,11 +78,12 @@ def test_compaction_gathers_scattered_days_and_frees_their_folders(spark, store)
     table = store.predictions
     for row in ((1, 0, 1), (2, 0, 2), (3, 30, 3)):
         table.append(batch(spark, row), Receipt("feed", row[0]))
-    *scattered, alone = table.folders_in_use()
+    before = folders_of(table)
     table.compact()
     assert rides_of(table.read()) == [(1, 1), (2, 2), (3, 3)]
-    assert alone in table.folders_in_use()
-    assert table.unused_folders() == sorted(scattered)
+    after = folders_of(table)
+    assert (len(before), len(after), len(before & after)) == (3, 2, 1)
+    assert store.unused_folders() == sorted(before - after)
     assert table.progress("feed") == 3
 
 
