@@ -21,8 +21,8 @@ from pedalcast.models.ensemble import (
 from pedalcast.models.evaluation import ERROR_SUMS, error_sums, pool_errors
 from pedalcast.operators.ranking import first_rows, newest_per_location
 from pedalcast.operators.splitting import complete_rows, has_all_inputs
-from pedalcast.runtime import durable
-from pedalcast.schemas import FEATURE_KEY, HOUR, INPUTS, LABEL, LOCATION, MODEL_KEY
+from pedalcast.runtime import durable, spread
+from pedalcast.schemas import FEATURE_KEY, INPUTS, LABEL, LOCATION, MODEL_KEY
 
 TOP_INPUTS = 10
 # The expected size of the random groups within which rows trade values.
@@ -141,12 +141,10 @@ def explain_newest_scores(features: DataFrame, model: Ensemble) -> DataFrame:
     def contributions(*columns: pa.Array) -> pa.Array:
         return list_per_row(shapley_values(model, input_matrix(columns)))
 
-    # The rows are few but costly; going by their size alone, Spark would give them to one task.
-    cores = features.sparkSession.sparkContext.defaultParallelism
     return (
         newest_per_location(features)
         .where(has_all_inputs())
-        .repartition(cores, LOCATION, HOUR)
+        .transform(spread, *FEATURE_KEY)
         .select(LOCATION, model.score().alias("score"), contributions(*INPUTS).alias("parts"))
         .select(LOCATION, "score", each_element("parts", "index", "contribution"))
         .select(

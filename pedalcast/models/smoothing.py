@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from pedalcast.functions.clock import DAY_HOURS, hour_start
 from pedalcast.operators.series import Blocks, HourlyDemand, dense_blocks
-from pedalcast.runtime import map_batches
+from pedalcast.runtime import map_batches, spread
 from pedalcast.schemas import DOUBLE, LOCATION, LONG, struct
 
 _SMOOTHED = struct(pickup_location_id=LONG, next_day=ArrayType(DOUBLE), mae=DOUBLE)
@@ -43,7 +43,7 @@ def smoothed_next_day(
     return (
         dense_blocks(demand, Blocks(demand.first, demand.last))
         .where(F.lit(demand.hours > DAY_HOURS))
-        .repartition(LOCATION)
+        .transform(spread, LOCATION)
         .sortWithinPartitions(LOCATION, "block_start")
         .transform(map_batches, smooth, _SMOOTHED)
         .select(LOCATION, F.posexplode("next_day").alias("ahead", "forecast"), "mae")

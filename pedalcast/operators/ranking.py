@@ -50,6 +50,7 @@ def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     for index, first_serial, size in ranges:
         shifts[index] = position - first_serial
         position += size
+    # One JSON literal is far cheaper to build than a literal for each of thousands of ranges.
     shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_range")]
     return ranged.withColumn(name, F.col("_serial") + shift).drop(*numbers)
 

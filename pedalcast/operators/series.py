@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pedalcast.functions.arrays import each_element
 from pedalcast.functions.clock import WEEK_HOURS, hour_number, hour_start
 from pedalcast.operators.cleaning import valid_trips
-from pedalcast.runtime import durable
+from pedalcast.runtime import durable, spread
 from pedalcast.schemas import HOUR, LOCATION
 
 BLOCK_HOURS = 4 * WEEK_HOURS
@@ -113,14 +113,15 @@ def dense_blocks(demand: HourlyDemand, blocks: Blocks, only: DataFrame | None =
     readings = demand.counts.select(LOCATION, hour_number(HOUR).alias("number"), "rides").select(
         "*", blocks.starts(F.greatest(number, first), F.least(number + blocks.history, last))
     )
-    packed = readings.groupBy(block).agg(
-        F.sort_array(F.collect_list(F.struct("number", "rides"))).alias("readings")
-    )
+    # A block has at most one reading per hour that it sees, which bounds the list.
+    in_order = F.sort_array(F.collect_list(F.struct("number", "rides")))
+    packed = spread(readings, *block).groupBy(block).agg(in_order.alias("readings"))
     wanted = demand.locations.select(LOCATION, blocks.starts(first, last)) if only is None else only
     block_end = F.least(F.col("block_start") + (blocks.length - 1), last)
     series = _zero_filled(F.col("readings"), F.col("block_start") - blocks.history, block_end)
     return (
-        wanted.join(packed, block, "left")
+        spread(wanted, *block)
+        .join(packed.hint("merge"), block, "left")
         .withColumns({"block_end": block_end, "series": series})
         .drop("readings")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pedalcast import schemas
 from pedalcast.operators.cleaning import rejected_trips
 from pedalcast.operators.series import count_pickups
-from pedalcast.runtime import concurrently
+from pedalcast.runtime import broadcast_if_small, concurrently, durable
 from pedalcast.schemas import FEATURE_KEY, HOUR, INT, LONG, TEXT, WRITE_ID, struct
 from pedalcast.sources.archives import PROBLEMS, archive_month, list_problems, trip_records
 from pedalcast.sources.datasets import dataset_path
@@ -65,13 +65,14 @@ def land_archives(store: Store, archives: DataFrame) -> DataFrame:
     Archives that have rows there already are skipped. Unreadable archives and CSV members that are
     no trip files are listed in the table ``archive_problems``.
     """
-    landed = store.table(RAW_TRIPS).create()
-    months = landed.slices_of(archives.withColumn("archive_month", archive_month()))
-    known = landed.read(months).select("archive_name").distinct()
-    fresh = archives.join(known, "archive_name", "anti")
+    landed = store.table(RAW_TRIPS)
+    if landed.exists():
+        months = landed.slices_of(archives.withColumn("archive_month", archive_month()))
+        known = durable(landed.read(months).select("archive_name").distinct())
+        archives = archives.join(broadcast_if_small(known, known.count()), "archive_name", "anti")
     # Problems go first: once its rows are in, an archive is not opened again.
-    store.table(ARCHIVE_PROBLEMS).upsert(list_problems(fresh))
-    landed.append(trip_records(fresh))
+    store.table(ARCHIVE_PROBLEMS).upsert(list_problems(archives))
+    landed.append(trip_records(archives))
     return landed.read()
 
 

@@ -30,7 +30,7 @@ from pedalcast.operators.series import (
     location_totals,
 )
 from pedalcast.operators.windows import SEASONAL_WEEKS
-from pedalcast.runtime import broadcast_if_small, durable
+from pedalcast.runtime import broadcast_if_small, durable, spread
 from pedalcast.schemas import HOUR, LOCATION
 
 
@@ -82,7 +82,8 @@ def weekly_profile(demand: HourlyDemand) -> DataFrame:
     first_week = F.sequence(F.lit(demand.first), F.lit(demand.first + WEEK_HOURS - 1))
     n_hours = F.floor((demand.last - F.col("number")) / WEEK_HOURS) + 1
     slots = (
-        demand.locations.select(LOCATION, F.explode(first_week).alias("number"))
+        spread(demand.locations, LOCATION)
+        .select(LOCATION, F.explode(first_week).alias("number"))
         .where(F.col("number") <= demand.last)
         .select(LOCATION, hour_of_week("number").alias("slot"), n_hours.alias("n_hours"))
     )

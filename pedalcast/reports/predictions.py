@@ -9,7 +9,7 @@ from pedalcast.functions.clock import hour_number, hour_start, seconds, to_secon
 from pedalcast.operators.as_of import as_of_join
 from pedalcast.operators.ranking import first_rows, with_position, with_previous_standing
 from pedalcast.operators.series import TOP_LOCATIONS
-from pedalcast.runtime import broadcast_if_small, durable
+from pedalcast.runtime import broadcast_if_small, durable, spread
 from pedalcast.schemas import FEATURE_VALUES, HOUR, LOCATION, RIDES, TIME
 
 TREND_LENGTH = 24
@@ -124,9 +124,9 @@ def last_per_hour(predictions: DataFrame) -> DataFrame:
 def hourly_series(predictions: DataFrame) -> DataFrame:
     """One forecast per location and clock hour, carried over missed runs up to the table's end."""
     in_order = Window.partitionBy("location_id").orderBy("number")
-    table_end = hour_number(_latest_time(predictions))
+    table_end = predictions.agg(hour_number(F.max(TIME))).scalar()
     return (
-        last_per_hour(predictions)
+        spread(last_per_hour(predictions), "location_id")
         .withColumn("until", F.lead("number").over(in_order) - 1)
         .withColumn("until", F.coalesce("until", table_end))
         .withColumn("served", F.explode(F.sequence("number", "until")))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcast.functions.clock import calendar_inputs, hour_number
-from pedalcast.operators.series import HourlyDemand
+from pedalcast.operators.series import BLOCK_HOURS, HourlyDemand
 from pedalcast.operators.splitting import complete_rows
 from pedalcast.schemas import CALENDAR, FEATURE_VALUES, HOUR, LABEL, LAGS, LOCATION
 
@@ -52,10 +52,11 @@ def column_profile(features: DataFrame) -> DataFrame:
 def window_consistency(features: DataFrame) -> DataFrame:
     """Per location, the hours missing and the windows that contradict a neighbour or their time.
 
-    A window should be its predecessor moved on by one hour. Nulls never count as a difference. The
-    table's key allows a location one row per hour, which bounds what a task has to put in order.
+    A window should be its predecessor moved on by one hour. Nulls never count as a difference. Rows
+    are put in order block by block; a block's last hour is also sent to the next, as a predecessor.
     """
-    in_order = Window.partitionBy(LOCATION).orderBy("number")
+    own_block, next_hours_block = (F.floor((F.col("number") + n) / BLOCK_HOURS) for n in (0, 1))
+    in_order = Window.partitionBy(LOCATION, "block").orderBy("number")
     before = {
         "follows": F.lag("number").over(in_order) == F.col("number") - 1,
         "expected": F.lag(F.array(*LAGS[1:], LABEL)).over(in_order),
@@ -64,10 +65,13 @@ def window_consistency(features: DataFrame) -> DataFrame:
     hour, weekday = (F.col(name) != value for name, value in calendar_inputs(HOUR).items())
     span = F.max("number") - F.min("number") + 1
     return (
-        features.repartition(LOCATION)
-        .withColumn("number", hour_number(HOUR))
-        .sortWithinPartitions(LOCATION, "number")
+        features.withColumn("number", hour_number(HOUR))
+        .withColumn("block", F.explode(F.sequence(own_block, next_hours_block)))
+        # Shuffling and sorting first keeps the array of expected values out of both.
+        .repartition(LOCATION, "block")
+        .sortWithinPartitions(LOCATION, "block", "number")
         .withColumns(before)
+        .where(F.col("block") == own_block)
         .groupBy(LOCATION)
         .agg(
             F.count("*").alias("n_rows"),

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from pedalcast.errors import PedalcastError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# Lookup rows are a few numbers wide, so this many take some tens of megabytes.
+# Lookup rows are a few short values wide, so this many take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
 _OUTPUT_BATCH_ROWS = 2_000
@@ -56,6 +56,14 @@ def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(lookup) if n_rows <= MAX_BROADCAST_ROWS else lookup
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Share rows among all cores by their key, ahead of a step that is costly or multiplies them.
+
+    Going by their size alone, adaptive execution would hand such rows to one or two tasks.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+
+
 def local_frame(spark: SparkSession, rows: Sequence[dict], schema: StructType) -> DataFrame:
     """A frame of a few literal rows. Going through Arrow starts no Python workers."""
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from pedalcast.operators.cleaning import broken_rule, parse_trips
-from pedalcast.runtime import durable, map_rows
+from pedalcast.runtime import durable, map_rows, spread
 from pedalcast.schemas import (
     HOUR,
     INT,
@@ -116,7 +116,7 @@ def unpack(
         return map_rows(archives, rows_of_archive, schema)
 
     pieces = map_rows(archives.where(size > limit), pieces_of_archive, _PIECES, batch_rows=4)
-    shared_out = pieces.repartition(cores, "archive_name", "csv_no", "piece_no")
+    shared_out = spread(pieces, "archive_name", "csv_no", "piece_no")
     ordinary = map_rows(archives.where(size <= limit), rows_of_archive, schema)
     return ordinary.unionByName(map_rows(shared_out, rows_of_piece, schema))
 
