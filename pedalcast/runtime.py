@@ -91,22 +91,6 @@ def map_batches(
     return rows.mapInArrow(in_batches, schema)
 
 
-def map_rows(
-    files: DataFrame,
-    expand: Callable[..., Iterable[tuple]],
-    schema: StructType,
-    batch_rows: int = _OUTPUT_BATCH_ROWS,
-) -> DataFrame:
-    """Replace each row, a whole file, by the tuples that ``expand`` yields for its values."""
-
-    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for row in zip(*batch.columns):
-                yield from expand(*(value.as_py() for value in row))
-
-    return map_batches(files, convert, schema, batch_rows)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

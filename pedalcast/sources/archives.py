@@ -2,19 +2,22 @@
 
 An archive is a row of ``archive_name`` and ``zip_bytes``; its name starts with its ``yyyyMM``
 month. A bad archive never stops a job: it is reported with one of the problems that
-:mod:`pedalcast.sources.zipped_csv` describes. Members are decoded as streams and handed on in
-batches, so a task holds an archive's compressed bytes but never a whole unpacked file.
+:mod:`pedalcast.sources.zipped_csv` describes. Members are inflated and handed on piece by
+piece, so a task holds an archive's compressed bytes but never a whole unpacked file.
 """
 
-import io
-from collections.abc import Iterator, Sequence
+from collections import namedtuple
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BinaryType
 
 from pedalcast.operators.cleaning import broken_rule, parse_trips
-from pedalcast.runtime import durable, map_rows, spread
+from pedalcast.runtime import durable, map_batches, spread
 from pedalcast.schemas import (
     HOUR,
     INT,
@@ -27,7 +30,9 @@ from pedalcast.schemas import (
     struct,
 )
 from pedalcast.sources.datasets import MICRO_BATCH_BYTES
-from pedalcast.sources.zipped_csv import Member, csv_members, cut_into_pieces, pick_columns, records
+from pedalcast.sources.zipped_csv import Member, Piece, csv_members, parse_records
+
+Batches = Iterable[pa.RecordBatch]
 
 PROBLEMS = struct(archive_name=TEXT, csv_no=INT, member_name=TEXT, problem=TEXT)
 MANIFEST = struct(
@@ -41,8 +46,14 @@ MANIFEST = struct(
 )
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_PIECES = struct(PROBLEMS, header=ArrayType(TEXT), piece_no=LONG, text=TEXT)
-_PIECE_RECORDS = 10_000
+_PARCELS = struct(
+    PROBLEMS, header=ArrayType(TEXT), first_no=LONG, n_records=LONG, text=BinaryType()
+)
+# A piece with all that another task needs to parse it.
+_Parcel = namedtuple("_Parcel", _PARCELS.names)
+# A member with a problem is carried as one record without values.
+_NO_PIECE = Piece(0, 1, b",")
+_BATCH_ROWS = 5_000
 # Smaller archives are unpacked sooner than they could be shared out.
 _MIN_BYTES_TO_CUT = 2**20
 
@@ -85,40 +96,66 @@ def unpack(
     hold up the job, so its task only inflates it and cuts it into pieces, which all cores parse.
     """
     schema = struct(PROBLEMS, record_no=LONG, **dict.fromkeys(columns, TEXT))
+    arrow_schema = to_arrow_schema(schema)
 
-    def rows_of_member(archive: str, member: Member, first_no: int = 1) -> Iterator[tuple]:
-        origin = archive, member.csv_no, member.name, member.problem
-        if member.problem:
-            yield *origin, None, *[None] * len(columns)
-        for record_no, values in enumerate(pick_columns(member, columns), first_no):
-            yield *origin, record_no, *values
-
-    def rows_of_archive(archive: str, content: bytes) -> Iterator[tuple]:
-        for member in csv_members(content, first_only):
-            yield from rows_of_member(archive, member)
+    def cut(batches: Batches) -> Iterator[_Parcel]:
+        for archive, content in _rows(batches):
+            for member in csv_members(content, first_only):
+                origin = archive, member.csv_no, member.name, member.problem
+                for piece in [_NO_PIECE] if member.problem else member.pieces:
+                    yield _Parcel(*origin, member.header, *piece)
 
-    def pieces_of_archive(archive: str, content: bytes) -> Iterator[tuple]:
-        for member in csv_members(content, first_only):
-            origin = archive, member.csv_no, member.name, member.problem, member.header
-            texts = [""] if member.problem else cut_into_pieces(member, _PIECE_RECORDS)
-            for piece_no, text in enumerate(texts):
-                yield *origin, piece_no, text
+    def parse(parcels: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+        for group in _batch_sized(map(_Parcel._make, parcels)):
+            yield pa.record_batch(_parse_group(group, columns), schema=arrow_schema)
 
-    def rows_of_piece(archive, csv_no, name, problem, header, piece_no, text) -> Iterator[tuple]:
-        piece = Member(csv_no, name, problem, header, io.StringIO(text, newline=""))
-        return rows_of_member(archive, piece, piece_no * _PIECE_RECORDS + 1)
+    def in_place(some: DataFrame) -> DataFrame:
+        return some.mapInArrow(lambda batches: parse(cut(batches)), schema)
 
     archives, size = archives.select(*TRIP_ARCHIVES.names), F.octet_length("zip_bytes")
     cores = archives.sparkSession.sparkContext.defaultParallelism
     total, largest = archives.agg(F.sum(size), F.max(size)).fillna(0).first()
     limit = max(2 * total // cores, _MIN_BYTES_TO_CUT)
     if largest <= limit:
-        return map_rows(archives, rows_of_archive, schema)
-
-    pieces = map_rows(archives.where(size > limit), pieces_of_archive, _PIECES, batch_rows=4)
-    shared_out = spread(pieces, "archive_name", "csv_no", "piece_no")
-    ordinary = map_rows(archives.where(size <= limit), rows_of_archive, schema)
-    return ordinary.unionByName(map_rows(shared_out, rows_of_piece, schema))
+        return in_place(archives)
+    pieces = map_batches(archives.where(size > limit), cut, _PARCELS, batch_rows=4)
+    shared_out = spread(pieces, "archive_name", "csv_no", "first_no")
+    oversized = shared_out.mapInArrow(lambda batches: parse(_rows(batches)), schema)
+    return in_place(archives.where(size <= limit)).unionByName(oversized)
+
+
+def _rows(batches: Batches) -> Iterator[tuple]:
+    """The rows of Arrow batches, converted one at a time because each holds a file."""
+    for batch in batches:
+        for row in zip(*batch.columns):
+            yield tuple(value.as_py() for value in row)
+
+
+def _batch_sized(parcels: Iterable[_Parcel]) -> Iterator[list[_Parcel]]:
+    """Group the pieces of small members, since every Arrow batch has a fixed cost."""
+    group, n_records = [], 0
+    for parcel in parcels:
+        group.append(parcel)
+        n_records += parcel.n_records
+        if n_records >= _BATCH_ROWS:
+            yield group
+            group, n_records = [], 0
+    if group:
+        yield group
+
+
+def _parse_group(parcels: list[_Parcel], columns: Sequence[str]) -> list[pa.Array]:
+    """The columns of :func:`unpack` for these pieces, without the members' header records."""
+    values = pa.concat_tables(parse_records(each.text, each.header, columns) for each in parcels)
+    numbers = np.concatenate([each.first_no + np.arange(each.n_records) for each in parcels])
+    owners = np.repeat(np.arange(len(parcels)), [each.n_records for each in parcels])
+    keep = (numbers > 0) | np.array([bool(each.problem) for each in parcels])[owners]
+    origins = [pa.array([getattr(each, name) for each in parcels]) for name in PROBLEMS.names]
+    return [
+        *(origin.take(owners[keep]) for origin in origins),
+        pa.array(numbers[keep]),
+        *(column.combine_chunks().filter(keep) for column in values.columns),
+    ]
 
 
 def trip_records(archives: DataFrame, first_only: bool = False) -> DataFrame:
@@ -131,27 +168,31 @@ def trip_records(archives: DataFrame, first_only: bool = False) -> DataFrame:
 def list_problems(archives: DataFrame) -> DataFrame:
     """The problem rows of :func:`unpack`, found without parsing any records."""
 
-    def problems_of(archive: str, content: bytes) -> Iterator[tuple]:
-        for member in csv_members(content):
-            if member.problem:
-                yield archive, member.csv_no, member.name, member.problem
+    def problems(batches: Batches) -> Iterator[tuple]:
+        for archive, content in _rows(batches):
+            for member in csv_members(content):
+                if member.problem:
+                    yield archive, member.csv_no, member.name, member.problem
 
-    return map_rows(archives.select(*TRIP_ARCHIVES.names), problems_of, PROBLEMS)
+    return map_batches(archives.select(*TRIP_ARCHIVES.names), problems, PROBLEMS)
 
 
 def describe_archives(archives: DataFrame) -> DataFrame:
     """One row per archive: whether its first CSV is usable, and the records in it and after it."""
 
-    def describe(archive: str, content: bytes) -> Iterator[tuple]:
-        counted = [(each, sum(1 for _ in records(each.lines))) for each in csv_members(content)]
-        (first, first_records), *others = counted
-        n_members = len(counted) if first.csv_no else 0
-        contents = n_members, first.name, first_records, sum(n for _, n in others)
-        if first.problem == "unreadable":
-            contents = [None] * len(contents)
-        yield archive, len(content), first.problem or "ok", *contents
+    def n_trips(member: Member) -> int:
+        return 0 if member.problem else sum(piece.n_records for piece in member.pieces) - 1
+
+    def describe(batches: Batches) -> Iterator[tuple]:
+        for archive, content in _rows(batches):
+            (first, n_first), *others = [(each, n_trips(each)) for each in csv_members(content)]
+            n_members = 1 + len(others) if first.csv_no else 0
+            contents = n_members, first.name, n_first, sum(n for _, n in others)
+            if first.problem == "unreadable":
+                contents = [None] * len(contents)
+            yield archive, len(content), first.problem or "ok", *contents
 
-    return map_rows(archives.select(*TRIP_ARCHIVES.names), describe, MANIFEST)
+    return map_batches(archives.select(*TRIP_ARCHIVES.names), describe, MANIFEST)
 
 
 def count_archived_pickups(

@@ -3,21 +3,24 @@ import io
 import itertools
 import zipfile
 from datetime import date
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pedalcast import schemas
 from pedalcast.errors import MissingInputError
 from pedalcast.plans.ingest import ARCHIVE_PROBLEMS, RAW_TRIPS, land_archives
 from pedalcast.queries import ingest
 from pedalcast.runtime import local_frame
-from pedalcast.schemas import TRIP_COLUMNS
-from pedalcast.sources import archives
+from pedalcast.schemas import REQUIRED_TRIP_COLUMNS, TRIP_COLUMNS
+from pedalcast.sources import archives, zipped_csv
 from pedalcast.sources.archives import describe_archives, read_zip_files, unpack
 from pedalcast.sources.datasets import dataset_path
 from pedalcast.sources.monthly_csv import read_previous_month
-from pedalcast.sources.zipped_csv import csv_members, pick_columns
+from pedalcast.sources.zipped_csv import csv_members, parse_records
 from tests.builders import archive_rows, csv_of, hour, stopping_at, trip, tuples, zip_of
 
 TWO_TRIPS = csv_of([trip(hour(0), 1), trip(hour(1), 2)])
@@ -52,10 +55,36 @@ def test_manifest_names_the_state_of_every_archive(spark):
     ]
 
 
-def test_no_single_damaged_byte_raises_or_changes_a_record():
-    def read(content):
-        return [(m.problem, list(pick_columns(m, TRIP_COLUMNS))) for m in csv_members(content)]
+def read(content):
+    """Each member's problem and its records after the header, read without Spark."""
+    members = []
+    for member in csv_members(content):
+        records = []
+        for piece in member.pieces:
+            table = parse_records(piece.text, member.header, REQUIRED_TRIP_COLUMNS)
+            assert (piece.first_no, piece.n_records) == (len(records), table.num_rows)
+            records += [list(row.values()) for row in table.to_pylist()]
+        members.append((member.problem, records[1:]))
+    return members
+
+
+# Made-up text that is mostly not well-formed CSV; "\udcff" becomes a byte that is not UTF-8.
+SCRAPS = ["a", "é", " ", '"', '"', ",", "\r", "\n", "\0", "\ufeff", "\udcff", '"x\r\n,""y"']
+FIELDS = st.lists(st.sampled_from(SCRAPS), max_size=3).map("".join)
+LINES = st.lists(FIELDS, min_size=3, max_size=3).map(",".join)
+
 
+@settings(deadline=None, max_examples=600, database=None, derandomize=True)
+@given(st.lists(LINES, max_size=5), st.sampled_from(["\n", "\r\n", "\r"]), st.integers(1, 90))
+def test_pieces_read_like_the_whole_file_wherever_they_are_cut(lines, line_end, piece_bytes):
+    content = line_end.join([csv_of([]), *lines]).encode(errors="surrogateescape")
+    whole = csv.reader(io.StringIO(content.decode(errors="replace"), newline=""))
+    expected = [[field or None for field in [*fields, "", ""][:3]] for fields in whole if fields]
+    with patch.object(zipped_csv, "_PIECE_BYTES", piece_bytes):
+        assert read(zip_of({"t.csv": content})) == [(None, expected[1:])]
+
+
+def test_no_single_damaged_byte_raises_or_changes_a_record():
     whole = zip_of({"t.csv": TWO_TRIPS})
     harmless = (read(whole), [("unreadable", [])], [("no_csv", [])])
     for position, flip in itertools.product(range(len(whole)), (1, 4, 6, 8, 64, 128, 255)):
@@ -90,7 +119,7 @@ def test_an_oversized_archive_is_shared_out_without_changing_a_record(spark, mon
     whole = tuples(unpack(delivery))
 
     monkeypatch.setattr(archives, "_MIN_BYTES_TO_CUT", 1000)
-    monkeypatch.setattr(archives, "_PIECE_RECORDS", 7)
+    monkeypatch.setattr(zipped_csv, "_PIECE_BYTES", 301)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
     cut = unpack(delivery)
     assert tuples(cut) == whole
