@@ -2,7 +2,7 @@
 
 A model's size is set by its training settings, not by the data, so it travels to the tasks and rows
 are scored where they lie. Scoring works on Arrow batches: thousands of nested ``CASE`` branches
-would be too large for Spark's generated code.
+take Spark seconds to compile for each query, and then run little faster.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
