@@ -1,11 +1,14 @@
 """Taking deliveries in: archives, cleaning and pending writes."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pedalcast.functions.clock import previous_month
 from pedalcast.operators.cleaning import typed_trips
 from pedalcast.plans import ingest
-from pedalcast.queries.inputs import trial_store
-from pedalcast.sources.archives import describe_archives
+from pedalcast.queries.inputs import FEATURE_RUN_TIME, trial_store
+from pedalcast.sources.archives import describe_archives, named_for, trip_records
 from pedalcast.sources.datasets import dataset_path, read_dataset
 
 
@@ -14,6 +17,14 @@ def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_archives(read_dataset(spark, data_dir, "trip_archives"))
 
 
+def scan_previous_month(
+    spark: SparkSession, data_dir: str, run_time: datetime = FEATURE_RUN_TIME
+) -> DataFrame:
+    """The raw records that the feature run reads: last month's archives, first CSV member only."""
+    delivery = named_for(read_dataset(spark, data_dir, "trip_archives"), previous_month(run_time))
+    return trip_records(delivery, first_only=True)
+
+
 def land_trip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every archived trip file, as landed in the raw trip table."""
     archives = read_dataset(spark, data_dir, "trip_archives")

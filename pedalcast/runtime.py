@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -35,9 +36,11 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise PedalcastError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="pedalcast-")
-    if not in_use:
+    folder = folder.rstrip("/")
+    # Spark reports the folder with its file system spelled out and a subfolder of its own added.
+    if not in_use or f"{urlsplit(folder).path}/" not in f"{in_use}/":
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,4 +1,4 @@
-from unittest.mock import Mock
+from unittest.mock import Mock, call
 
 import pytest
 
@@ -6,19 +6,24 @@ from pedalcast import runtime
 from pedalcast.errors import PedalcastError
 
 
-def cluster_session(folder):
+def cluster_session(folder, in_use=None):
     """A stand-in for a session on a cluster, with a made-up address."""
     session = Mock()
     session.sparkContext.master = "spark://cluster.example:7077"
-    session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.getCheckpointDir.return_value = in_use
     session.conf.get.return_value = folder
     return session
 
 
-def test_scratch_space_lies_in_the_folder_that_the_session_names():
-    session = cluster_session("hdfs:///shared/")
+@pytest.mark.parametrize(
+    ("in_use", "switches"),
+    [(None, True), ("hdfs://name/shared-old/1", True), ("hdfs://name/shared/1", False)],
+)
+def test_scratch_space_and_checkpoints_lie_in_the_folder_that_the_session_names(in_use, switches):
+    session = cluster_session("hdfs:///shared/", in_use)
     assert runtime.scratch_folder(session, "job").startswith("hdfs:///shared/job-")
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
+    expected = [call("hdfs:///shared")] if switches else []
+    assert session.sparkContext.setCheckpointDir.call_args_list == expected
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

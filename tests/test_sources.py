@@ -168,6 +168,8 @@ def test_landed_sample_equals_a_plain_reading_and_its_manifest(spark, sample_dir
                 if "started_at" in line
             ]
     assert tuples(ingest.land_trip_archives(spark, sample_dir)) == sorted(expected)
+    march_firsts = [row for row in expected if row[1] == 1 and row[4] == "202403"]
+    assert tuples(ingest.scan_previous_month(spark, sample_dir)) == sorted(march_firsts)
     manifest = ingest.archive_manifest(spark, sample_dir)
     assert manifest.selectExpr("sum(first_records + other_records)").first()[0] == len(expected)
 

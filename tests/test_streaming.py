@@ -40,7 +40,11 @@ class Feed:
         self.stream = stream_parquet(spark, str(folder), schema, batch_bytes=1)
 
     def deliver(self, *rows):
-        return write_parquet(next(self._paths), list(rows), self._schema)
+        """Make a file appear whole; Spark skips it while its name starts with an underscore."""
+        path = next(self._paths)
+        draft = path.with_name(f"_{path.name}")
+        write_parquet(draft, list(rows), self._schema)
+        draft.rename(path)
 
 
 @pytest.fixture
@@ -73,6 +77,19 @@ def test_trips_that_are_months_late_still_count(store, trip_feed):
     assert tuples(store.table(trips.HOURLY_COUNTS).read()) == [(1, hour(0), 2), (1, hour(3000), 1)]
 
 
+def test_a_stream_with_an_interval_keeps_running(store, trip_feed):
+    query = trips.start_hourly_counts(store, trip_feed.stream, every="100 milliseconds")
+    try:
+        for n_deliveries in (1, 2):
+            trip_feed.deliver(trip(hour(0), 1))
+            # The first wait may end with a look at the folder that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert tuples(store.table(trips.HOURLY_COUNTS).read()) == [(1, hour(0), n_deliveries)]
+    finally:
+        query.stop()
+
+
 def test_each_archive_counts_once(spark, store, tmp_path):
     folder = tmp_path / "downloads"
     folder.mkdir()
