@@ -1,30 +1,24 @@
 -- The leaf that each distinct list of inputs reaches in each tree of its model. The including
 -- statement defines to_score (model_name, model_version, inputs).
-WITH RECURSIVE asked AS (
-    SELECT *, row_number() OVER (ORDER BY model_name, model_version, inputs) AS question
-    FROM (SELECT DISTINCT model_name, model_version, inputs FROM to_score)
-),
-cells AS (SELECT question, unnest(range(31)) AS input_index, unnest(inputs) AS cell FROM asked),
-trees AS (
-    SELECT *, row_number() OVER (ORDER BY model_name, model_version, tree_index) AS tree
-    FROM model_trees
-),
-nodes AS (
-    SELECT tree, unnest(range(len(nodes)))::INT AS node_no, unnest(nodes, recursive := true)
-    FROM trees
-),
-walk AS (
-    SELECT question, tree, 0 AS node_no FROM asked JOIN trees USING (model_name, model_version)
-    UNION ALL
-    SELECT question, tree, CASE WHEN cell <= threshold THEN left_child ELSE right_child END
-    FROM walk JOIN nodes USING (tree, node_no) JOIN cells USING (question, input_index)
-    WHERE leaf_value IS NULL
-)
-SELECT model_name, model_version, inputs, leaves, list_sum(leaves) AS score
+SELECT model_name, model_version, inputs, list(leaf ORDER BY tree_index) AS leaves,
+       sum(leaf) AS score
 FROM (
-    SELECT question, list(leaf_value ORDER BY tree) AS leaves
-    FROM walk JOIN nodes USING (tree, node_no)
-    WHERE leaf_value IS NOT NULL
-    GROUP BY question
+    -- No path has more steps than its tree has splits; a walk that has reached a leaf stays there.
+    SELECT model_name, model_version, inputs, tree_index,
+           leaf_values[list_reduce(range(len(leaf_values) // 2), lambda node, _: CASE
+               WHEN leaf_values[node] IS NOT NULL THEN node
+               WHEN inputs[input_nos[node]] <= thresholds[node] THEN lefts[node]
+               ELSE rights[node]
+           END, 1::BIGINT)] AS leaf
+    FROM (SELECT DISTINCT model_name, model_version, inputs FROM to_score)
+    JOIN (
+        SELECT model_name, model_version, tree_index,
+               [n.leaf_value FOR n IN nodes] AS leaf_values,
+               [n.input_index + 1 FOR n IN nodes] AS input_nos,
+               [n.threshold FOR n IN nodes] AS thresholds,
+               [n.left_child + 1 FOR n IN nodes] AS lefts,
+               [n.right_child + 1 FOR n IN nodes] AS rights
+        FROM model_trees
+    ) USING (model_name, model_version)
 )
-JOIN asked USING (question)
+GROUP BY 1, 2, 3
