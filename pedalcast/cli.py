@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast import schemas
 from pedalcast.errors import PedalcastError
-from pedalcast.functions.clock import previous_month, utc_reading
+from pedalcast.functions.clock import DAY_HOURS, previous_month, utc_reading
 from pedalcast.functions.serving import NOISE_AMPLITUDE
 from pedalcast.models.boosting import Boosting
 from pedalcast.models.ensemble import DEMAND_MODEL
+from pedalcast.models.forecasting import forecast_ahead
+from pedalcast.models.per_location import train_per_location
 from pedalcast.operators.series import TOP_LOCATIONS
 from pedalcast.plans import cycle, dashboard, features, ingest, scoring, training
 from pedalcast.queries.catalog import all_queries
@@ -53,6 +55,7 @@ OPTIONS = {
     "run_time": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it has an offset"},
     "locations": {"type": _count_or_all, "default": TOP_LOCATIONS, "help": "a number, or 'all'"},
     "step": {"type": int, "default": 1, "help": "hours between windows"},
+    "hours": {"type": int, "default": DAY_HOURS, "help": "how far to look ahead"},
     "model": {"default": DEMAND_MODEL, "help": "registered model name"},
     "model_version": {"type": int},
     "trees": {"type": int, "default": Boosting.trees},
@@ -156,12 +159,42 @@ def promote(store, model, trees):
     return training.challenge_serving_model(store, model, Boosting(trees=trees))
 
 
+@command
+def tune(store):
+    """Try four tree sizes and learning rates, and publish the best model."""
+    return training.tune(store)
+
+
+@command
+def train_light(store, model, trees):
+    """Publish a model on only the serving model's ten most used inputs."""
+    return training.train_on_top_inputs(store, model, settings=Boosting(trees=trees))
+
+
+@command
+def train_locations(store):
+    """Fit and save a separate model for every location with enough history."""
+    return train_per_location(store)
+
+
+@command
+def export_split(store):
+    """Write the training and the test matrix as two tables."""
+    return training.export_split(store)
+
+
 @command
 def score(store, run_time, model, model_version, locations, noise):
     """Add one batch of predictions."""
     return scoring.run_inference(store, run_time, model_version, locations, model, noise)
 
 
+@command
+def forecast(store, hours, model, model_version):
+    """Forecast the hours after each location's newest complete window."""
+    return forecast_ahead(store.features.read(), store.models.load(model, model_version), hours)
+
+
 @command
 def backfill_predictions(store, model, model_version, noise):
     """Score every stored window into the prediction table."""

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pedalcast.errors import NotEnoughDataError
 from pedalcast.functions.clock import clock_literal, utc_reading
+from pedalcast.functions.metrics import with_figures
 from pedalcast.functions.serving import ride_count
-from pedalcast.models.backtesting import with_figures
 from pedalcast.models.boosting import Boosting
 from pedalcast.models.ensemble import DEMAND_MODEL
 from pedalcast.operators.ranking import newest_per_location

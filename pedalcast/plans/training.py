@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pedalcast.functions.metrics import mean_absolute_error
+from pedalcast.functions.metrics import mean_absolute_error, with_figures
 from pedalcast.functions.serving import DEFAULT_SEED
-from pedalcast.models.backtesting import Holdout, with_figures
+from pedalcast.models.backtesting import Holdout
 from pedalcast.models.boosting import Boosting, TrainingSet, fit_boosted_trees
 from pedalcast.models.ensemble import DEMAND_MODEL, Ensemble
 from pedalcast.models.evaluation import error_curve

@@ -26,6 +26,8 @@ def test_from_zip_files_to_the_dashboard(spark, store, sample_dir, tmp_path):
     assert run("build-features", "--archives", tmp_path, *at) == 0
     assert run("score", "--locations", "all", *at) == 0
     assert run("report", "--output", tmp_path / "page") == 0
+    assert run("forecast", "--hours", 3, "--output", tmp_path / "ahead") == 0
+    assert spark.read.parquet(str(tmp_path / "ahead")).count() == 2 * 3
     latest = spark.read.parquet(str(tmp_path / "page")).where("panel = 'latest'")
     assert tuples(latest, "item", "prediction_time") == [("1", hour(744, 5)), ("2", hour(744, 5))]
 

@@ -20,7 +20,7 @@ from pedalcast.runtime import local_frame
 from pedalcast.schemas import INPUTS, LAGS
 from pedalcast.sources.datasets import read_dataset
 from tests.builders import SMALL_MODEL, hour, leaf, split, tuples, walk_trees, window
-from tests.plans import assert_scales
+from tests.physical_plans import assert_scales
 
 FEW_INPUTS = LAGS[:5]
 

@@ -12,7 +12,7 @@ from pedalcast.runtime import local_frame
 from pedalcast.schemas import CLOCK, LONG, struct
 from pedalcast.sources.datasets import read_dataset
 from tests.builders import hour, prediction, tuples, window
-from tests.plans import assert_scales, plan_of
+from tests.physical_plans import assert_scales, plan_of
 
 
 def test_positions_run_on_across_partitions(spark, many_partitions):

@@ -14,7 +14,7 @@ from pedalcast.sources.datasets import DATASETS, dataset_path
 from tests.awkward import write_awkward_folder
 from tests.builders import write_parquet
 from tests.comparison import assert_same_table, run_sql
-from tests.plans import assert_scales
+from tests.physical_plans import assert_scales
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_statement(name)]

@@ -1,3 +1,4 @@
+from pathlib import Path
 from unittest.mock import Mock, call
 
 import pytest
@@ -31,6 +32,16 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         runtime.shared_folder(cluster_session(None))
 
 
+def test_durable_rows_are_read_from_the_shared_folder_and_never_recomputed(spark):
+    def parts():
+        return set(Path(runtime.shared_folder(spark)).glob("*/rdd-*/part-*"))
+
+    before = parts()
+    rows = runtime.durable(spark.range(9).selectExpr("reflect('java.util.UUID', 'randomUUID')"))
+    assert parts() - before
+    assert rows.select("*").collect() == rows.select("*").collect()
+
+
 def test_parallel_actions_keep_their_order_and_pass_on_failures(spark):
     assert runtime.concurrently(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
