@@ -49,7 +49,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def durable(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    Spark removes the files once the frame is out of use, if the session was started with
+    ``spark.cleaner.referenceTracking.cleanCheckpoints``. Long-running streams need that.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -59,12 +63,18 @@ def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(lookup) if n_rows <= MAX_BROADCAST_ROWS else lookup
 
 
+def task_count(spark: SparkSession) -> int:
+    """The session's shuffle partitions, or its cores if those are more."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Share rows among all cores by their key, ahead of a step that is costly or multiplies them.
+    """Share rows among all tasks by their key, ahead of a step that is costly or multiplies them.
 
     Going by their size alone, adaptive execution would hand such rows to one or two tasks.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+    return rows.repartition(task_count(rows.sparkSession), *key)
 
 
 def local_frame(spark: SparkSession, rows: Sequence[dict], schema: StructType) -> DataFrame:
