@@ -5,6 +5,7 @@ the counts of all vote patterns, which turns votes into probabilities. These tra
 hashed features, which also judges the texts on which the labellers abstain or disagree.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -75,13 +76,19 @@ def fit_quality(
     sample = texts.join(broadcast_if_small(sample, max_examples), "doc_id", "left_semi")
     schema = StructType().add("good", "double").add("features", VectorUDT())
     examples = durable(map_texts(sample, partial(_examples, labels, n_buckets), schema))
-    # A probable label is two weighted examples, one of each class.
-    both = F.expr("stack(2, 1D, good, 0D, 1 - good) AS (label, weight)")
+    # A probable label is two weighted examples, one of each class. With the classes balanced, the
+    # weights hold only evidence, and a text that offers little stays near the share of good ones.
+    good, share = F.col("good"), float(labels.good_share)
+    both = F.stack(F.lit(2), F.lit(1.0), good / share, F.lit(0.0), (1 - good) / (1 - share))
     n_tasks = min(n_documents, max_examples) // _EXAMPLES_PER_TASK + 1
     fitted = LogisticRegression(
-        weightCol="weight", regParam=_RIDGE, standardization=False, maxIter=_ITERATIONS
-    ).fit(examples.coalesce(n_tasks).select("features", both))
-    return QualityModel(labels, fitted.coefficients.toArray(), fitted.intercept)
+        weightCol="weight",
+        fitIntercept=False,
+        standardization=False,
+        regParam=_RIDGE,
+        maxIter=_ITERATIONS,
+    ).fit(examples.coalesce(n_tasks).select("features", both.alias("label", "weight")))
+    return QualityModel(labels, fitted.coefficients.toArray(), math.log(share / (1 - share)))
 
 
 def _vote(batch: pa.RecordBatch) -> Columns:
