@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.llm import ragged
-from pedalcast.llm.tasks import Columns, map_texts
+from pedalcast.llm.tasks import WIDE_SLICE_BYTES, Columns, map_texts
 from pedalcast.llm.words import ALPHANUMERIC, Words
 from pedalcast.runtime import durable
 
 # A word also counts as its beginnings, so that unseen forms of a known stem are recognised.
 _STEM_LENGTHS = (4, 5, 6, 7)
 _LEAST_DRIFT = 1e-3
+_COUNTS = "token string, clean long, toxic long"
 
 
 @dataclass(frozen=True)
@@ -25,13 +26,14 @@ class Prior:
 
     The Dirichlet prior adds ``strength`` documents to every token, shared between the classes as
     all tokens are. A token tells of toxicity if its log-odds are then at least ``least_log_odds``
-    and its counts have a log-likelihood ratio of ``least_evidence`` against being neutral. At most
-    ``max_tokens`` are kept, those of most toxic documents first.
+    and its counts have a log-likelihood ratio of ``least_evidence`` against being neutral, which
+    by default one neutral token in 100,000 has by chance. At most ``max_tokens`` are kept, those of
+    most toxic documents first.
     """
 
-    strength: float = 2.0
-    least_log_odds: float = 2.0
-    least_evidence: float = 6.0
+    strength: float = 1.0
+    least_log_odds: float = 3.0
+    least_evidence: float = 9.0
     max_tokens: int = 100_000
 
 
@@ -51,7 +53,7 @@ class Lexicon:
     def fit(cls, labelled: DataFrame, prior: Prior) -> "Lexicon":
         """Learn from ``text`` and ``toxic`` (0 or 1). A token counts once per document."""
         counts = durable(
-            map_texts(labelled, _count_tokens, "token string, clean long, toxic long")
+            map_texts(labelled, _count_tokens, _COUNTS, WIDE_SLICE_BYTES)
             .groupBy("token")
             .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
 from pedalcast.llm import corpus, ragged
-from pedalcast.llm.tasks import SLICE_BYTES, Batches, Columns, map_partitions, text_slices
+from pedalcast.llm.tasks import WIDE_SLICE_BYTES, Batches, Columns, map_partitions, text_slices
 
 _CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
@@ -30,7 +30,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     def cut_partition(batches: Batches) -> Iterator[Columns]:
         encoder = _WordEncoder(*vocabulary.value)
-        for batch in text_slices(batches, 2 * SLICE_BYTES):
+        for batch in text_slices(batches, WIDE_SLICE_BYTES):
             ids, bounds = encoder.encode(batch["text"])
             ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             n_pieces = -(-totals // capacity)

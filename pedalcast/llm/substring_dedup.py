@@ -20,8 +20,9 @@ from pyspark.sql.types import StructType
 
 from pedalcast.llm import corpus, ragged
 from pedalcast.llm.count_min import CountMin
-from pedalcast.llm.tasks import Columns, columns_of, map_texts, task_count
+from pedalcast.llm.tasks import Columns, columns_of, map_texts
 from pedalcast.llm.words import Words, rolling_hashes
+from pedalcast.runtime import task_count
 
 # Only for sizing the sketch: a word of prose with its space.
 _BYTES_PER_WORD = 6

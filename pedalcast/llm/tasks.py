@@ -5,17 +5,20 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pedalcast.llm.ragged import portions
+from pedalcast.runtime import spread
 
 Columns = Mapping[str, Any]
 Batches = Iterable[pa.RecordBatch]
 
-# Steps on words hold some thirty times the size of their text in temporary arrays.
-SLICE_BYTES = 2 * 2**20
+# Steps on words hold some thirty times the size of their text in temporary arrays, and run fastest
+# while those fit the processor's caches. Steps that gain from repeats within a slice take more.
+SLICE_BYTES = 2**19
+WIDE_SLICE_BYTES = 2**22
 
 
 def map_partitions(
@@ -30,10 +33,13 @@ def map_partitions(
 
 
 def map_texts(
-    rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str | StructType
+    rows: DataFrame,
+    step: Callable[[pa.RecordBatch], Columns],
+    schema: str | StructType,
+    limit: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Apply ``step`` to slices of the rows that hold a bounded amount of ``text``."""
-    return map_partitions(rows, lambda batches: map(step, text_slices(batches)), schema)
+    """Apply ``step`` to slices of the rows that hold about ``limit`` bytes of ``text``."""
+    return map_partitions(rows, lambda batches: map(step, text_slices(batches, limit)), schema)
 
 
 def map_groups(
@@ -46,14 +52,7 @@ def map_groups(
         columns = step(pa.concat_batches(group.to_batches()))
         return pa.Table.from_batches([_to_batch(columns, arrow_schema)])
 
-    spread = rows.repartition(task_count(rows.sparkSession), *key)
-    return spread.groupBy(*key).applyInArrow(apply, spark_schema)
-
-
-def task_count(spark: SparkSession) -> int:
-    """The session's shuffle partitions, or its cores if those are more."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    return spread(rows, *key).groupBy(*key).applyInArrow(apply, spark_schema)
 
 
 def text_slices(batches: Batches, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
