@@ -15,11 +15,14 @@ translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrs
 NEAR_COPY_GROUPS = rf"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM worded
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
-    )) AS shingle
-    FROM worded WHERE len(words) > 0
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    ) AS shingle
+    FROM placed QUALIFY place = 0 OR place + 5 <= n
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY ALL
 ), shared AS (
@@ -39,11 +42,14 @@ WORDS_OUTSIDE_REPEATED_WINDOWS = r"""
 WITH worded AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), windows AS (
-    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, unnest(list_transform(
-        range(1, len(words) - 48), lambda i: array_to_string(words[i:i + 49], ' ')
-    )) AS passage
+), placed AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place
     FROM worded
+), windows AS (
+    SELECT *, CASE WHEN place + 50 <= n THEN string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING
+    ) END AS passage
+    FROM placed
 ), judged AS (
     SELECT doc_id, word, place,
            passage IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeated
@@ -61,19 +67,22 @@ BASE_LICENSE_PHRASES = rf"""
 WITH worded AS (
     SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded
 ), places AS (
-    SELECT doc_id, unnest(range(len(words))) AS place, unnest(list_transform(
-        range(1, len(words) + 1), lambda i: CASE
-            WHEN words[i:i + 1] = ['cc', 'by'] THEN 'cc-by'
-            WHEN words[i:i + 2] = ['general', 'public', 'license'] THEN 'gpl'
-            WHEN words[i:i + 2] = ['all', 'rights', 'reserved'] THEN 'reserved' END
-    )) AS label
-    FROM worded
+    SELECT doc_id, place, CASE
+        WHEN [word, lead(word) OVER text] = ['cc', 'by'] THEN 'cc-by'
+        ELSE CASE concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text)
+            WHEN 'general public license' THEN 'gpl' WHEN 'all rights reserved' THEN 'reserved' END
+    END AS label
+    FROM placed WINDOW text AS (PARTITION BY doc_id ORDER BY place)
 )
-SELECT doc_id, any_value(len(words)) AS n_words, count(label) AS n_base,
+SELECT doc_id, n_words, count(label) AS n_base,
        min(place) AS first_word, max(place) AS last_word,
        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
-FROM worded LEFT JOIN (FROM places WHERE label IS NOT NULL) USING (doc_id) GROUP BY doc_id
+FROM (SELECT doc_id, len(words) AS n_words FROM worded)
+LEFT JOIN (FROM places WHERE label IS NOT NULL) USING (doc_id)
+GROUP BY doc_id, n_words
 """
 
 CLOSE_VECTOR_GROUPS = """
