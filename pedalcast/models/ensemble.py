@@ -14,13 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.errors import MissingInputError, PedalcastError
+from pedalcast.errors import MissingInputError
 from pedalcast.schemas import INPUTS, MODEL_KEY
 
 DEMAND_MODEL = "demand_full"
 FIRST_VERSION = 1
-# The most trees that are loaded and sent to tasks at once: some tens of megabytes.
-MAX_TREES = 10_000
 
 
 class Node(NamedTuple):
@@ -112,9 +110,7 @@ def is_model(name: str, version: int) -> Column:
 
 def load_ensembles(trees: DataFrame) -> dict[tuple[str, int], Ensemble]:
     """The models that these rows of the tree table make up, by name and version."""
-    rows = trees.select(*MODEL_KEY, "tree_index", "nodes").limit(MAX_TREES + 1).toArrow()
-    if rows.num_rows > MAX_TREES:
-        raise PedalcastError(f"cannot load more than {MAX_TREES} trees at once")
+    rows = trees.select(*MODEL_KEY, "tree_index", "nodes").toArrow()
     models: dict[tuple[str, int], list[Tree]] = {}
     for row in rows.sort_by("tree_index").to_pylist():
         tree = [Node(**node) for node in row["nodes"]]

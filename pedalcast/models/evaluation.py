@@ -15,7 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pedalcast.functions.metrics import error_summary, mean_absolute_error
 from pedalcast.functions.serving import ride_count
-from pedalcast.models import ensemble
 from pedalcast.models.ensemble import Ensemble, input_matrix, load_ensembles
 from pedalcast.operators.splitting import complete_rows
 from pedalcast.runtime import durable, local_frame
@@ -32,6 +31,9 @@ from pedalcast.schemas import (
     struct,
 )
 
+# Models share a pass over the features up to this many trees: some tens of megabytes.
+TREES_PER_PASS = 10_000
+
 ERROR_SUMS = struct(forecast_no=INT, n_rows=LONG, absolute=DOUBLE, squared=DOUBLE, signed=DOUBLE)
 _NUMBERED_MODELS = struct(forecast_no=INT, model_name=TEXT, model_version=LONG)
 
@@ -98,7 +100,7 @@ def _shipments(sizes: Iterable[tuple[str, int, int]]) -> Iterator[list[tuple[str
     """Group models so that each pass over the features carries a bounded number of trees."""
     keys, load = [], 0
     for name, version, n_trees in sizes:
-        if keys and load + n_trees > ensemble.MAX_TREES:
+        if keys and load + n_trees > TREES_PER_PASS:
             yield keys
             keys, load = [], 0
         keys.append((name, version))

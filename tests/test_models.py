@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from pedalcast import schemas
 from pedalcast.errors import MissingInputError
-from pedalcast.models import ensemble, importance
+from pedalcast.models import evaluation, importance
 from pedalcast.models.ensemble import Ensemble, load_ensemble
 from pedalcast.models.evaluation import compare_versions
 from pedalcast.models.forecasting import errors_by_horizon, forecast_ahead
@@ -161,5 +161,5 @@ def test_models_too_large_for_one_pass_are_compared_in_several(spark, sample_dir
     names = ("hourly_features", "model_registry", "model_trees")
     tables = [read_dataset(spark, sample_dir, name) for name in names]
     together = tuples(compare_versions(*tables))
-    monkeypatch.setattr(ensemble, "MAX_TREES", 120)
+    monkeypatch.setattr(evaluation, "TREES_PER_PASS", 120)
     assert tuples(compare_versions(*tables)) == together
