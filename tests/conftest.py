@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from pedalcast.storage.store import Store
+from tests.physical_plans import assert_scales, watching_plans
 
 
 @pytest.fixture(scope="session")
@@ -30,9 +31,18 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the shared data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session", autouse=True)
+def intermediate_plans_scale():
+    """A result's plan ends at the last checkpoint or write, so every one of those is checked too."""
+    with watching_plans(assert_scales):
+        yield
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -1,16 +1,25 @@
 """Reading physical plans."""
 
-import contextlib
-import io
 import re
+from contextlib import contextmanager
+from unittest.mock import patch
+
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 _UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\((specifiedwindowframe|[^,]* NULLS )")
 
 
 def plan_of(frame):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    """What ``explain`` prints. Capturing that output would mix up the plans of parallel threads."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
+
+
+def pushed_filters(plan):
+    """The filters of each file scan in a plan; empty for a scan of everything."""
+    scans = re.findall(r"\) Scan parquet.*?ReadSchema", plan, re.DOTALL)
+    return ["".join(re.findall(r"PushedFilters: (.*)", scan)) for scan in scans]
 
 
 def assert_scales(frame):
@@ -20,3 +29,29 @@ def assert_scales(frame):
         assert operator not in plan
     assert plan.count(") ArrowEvalPython") <= 1
     assert not _UNPARTITIONED_WINDOW.search(plan)
+
+
+@contextmanager
+def watching_plans(look):
+    """Call ``look`` with every frame just before it is checkpointed or written as Parquet."""
+    checkpoint, parquet = DataFrame.checkpoint, DataFrameWriter.parquet
+
+    def watched_checkpoint(frame):
+        look(frame)
+        return checkpoint(frame)
+
+    def watched_parquet(writer, *arguments, **options):
+        look(writer._df)
+        return parquet(writer, *arguments, **options)
+
+    with patch.object(DataFrame, "checkpoint", watched_checkpoint):
+        with patch.object(DataFrameWriter, "parquet", watched_parquet):
+            yield
+
+
+def all_plans(job):
+    """The plans of all that a job checkpoints, writes and returns, as one text."""
+    plans = []
+    with watching_plans(lambda frame: plans.append(plan_of(frame))):
+        result = job()
+    return "\n".join([*plans, plan_of(result)] if isinstance(result, DataFrame) else plans)
