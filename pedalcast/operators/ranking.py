@@ -10,10 +10,8 @@ from pedalcast.schemas import HOUR, LOCATION
 
 Order = Sequence[Column | str]
 
-# Up to this many periods of over a million rows are each spread over _SALTS tasks.
-_MAX_CROWDED_PERIODS = 200
-_CROWDED_ROWS = 1_000_000
-_SALTS = 256
+# A period is shared among as many tasks as it has this many rows.
+_ROWS_PER_SALT = 1_000_000
 
 
 def first_rows(
@@ -62,8 +60,8 @@ def with_previous_standing(
 
     ``standings`` has one row per period and item; places go by value descending, then by item.
     Both results are null if the item was absent then. A place is found by counting the items ahead
-    instead of sorting the period. If the leaders, which should be checkpointed, are too many to
-    broadcast, that join is salted for crowded periods, which are then shared among tasks.
+    instead of sorting the period. That join is salted in proportion to each period's size, so
+    crowded periods are shared among tasks. The leaders should be checkpointed.
     """
     n_leaders = leaders.count()
     earlier = standings.select(
@@ -72,26 +70,27 @@ def with_previous_standing(
     key = ["previous_period", item]
     found = earlier.join(runtime.broadcast_if_small(leaders.select(key), n_leaders), key, "semi")
 
-    salts = _salts_per_period(earlier) if n_leaders > runtime.MAX_BROADCAST_ROWS else F.lit(1)
-    salted = found.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    rivals = earlier.select(
+    salts = F.ceil(F.count("*") / _ROWS_PER_SALT).alias("_salts")
+    crowded = runtime.durable(earlier.groupBy("previous_period").agg(salts).where("_salts > 1"))
+    n_crowded, most_salts = crowded.agg(F.count("*"), F.max("_salts")).first()
+
+    def with_salts(rows: DataFrame) -> DataFrame:
+        lookup = runtime.broadcast_if_small(crowded, n_crowded)
+        return rows.join(lookup, "previous_period", "left").fillna({"_salts": 1})
+
+    salted = with_salts(found).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    salted = runtime.broadcast_if_small(salted, n_leaders * (most_salts or 1))
+    rivals = with_salts(earlier).select(
         "previous_period",
-        F.pmod(F.hash(item), salts).alias("_salt"),
+        F.pmod(F.hash(item), "_salts").alias("_salt"),
         F.col(item).alias("_rival"),
         F.col("previous_value").alias("_rival_value"),
     )
     rival_value, own_value = F.col("_rival_value"), F.col("previous_value")
     wins_tie = (rival_value == own_value) & (F.col("_rival") < F.col(item))
     places = (
-        rivals.join(runtime.broadcast_if_small(salted, n_leaders), ["previous_period", "_salt"])
+        rivals.join(salted, ["previous_period", "_salt"])
         .groupBy(*key, "previous_value")
         .agg((F.count_if((rival_value > own_value) | wins_tie) + 1).alias("previous_place"))
     )
     return leaders.join(places, key, "left")
-
-
-def _salts_per_period(earlier: DataFrame) -> Column:
-    period = F.hash("previous_period")
-    sizes = earlier.groupBy(period).count().where(F.col("count") > _CROWDED_ROWS)
-    crowded = [digest for digest, _ in sizes.orderBy(F.desc("count")).take(_MAX_CROWDED_PERIODS)]
-    return F.when(period.isin(crowded), _SALTS).otherwise(1)

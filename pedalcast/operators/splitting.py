@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.functions.clock import WEEK_HOURS, clock_literal, hour_number
+from pedalcast.functions.clock import WEEK_HOURS, clock_literal, hour_number, hour_start
 from pedalcast.functions.serving import DEFAULT_SEED, seeded_hash
 from pedalcast.schemas import FEATURE_KEY, HOUR, INPUTS, LOCATION
 
@@ -74,12 +74,17 @@ def random_test_set(
     )
 
 
-def hours_before_end(rows: DataFrame) -> Column:
-    """How many hours a row lies before the newest of ``rows``."""
+def end_hour(rows: DataFrame) -> int:
+    """The number of the hour after the newest of ``rows``."""
     (newest,) = rows.agg(hour_number(F.max(HOUR))).first()
-    return F.lit(newest).cast("int") - hour_number(HOUR)
+    return (newest or 0) + 1
+
+
+def from_hour(number: int) -> Column:
+    """Whether a row lies in the hour of this number or later. Parquet can skip rows by this."""
+    return F.col(HOUR) >= hour_start(F.lit(number))
 
 
 def recent_test_set(rows: DataFrame, hours: int = HOLDOUT_HOURS) -> Column:
     """A condition that holds for the rows of the last ``hours`` hours: a test on the future."""
-    return hours_before_end(rows) < hours
+    return from_hour(end_hour(rows) - hours)

@@ -17,7 +17,7 @@ from pedalcast.models.ensemble import DEMAND_MODEL, Ensemble
 from pedalcast.models.evaluation import error_curve
 from pedalcast.models.importance import TOP_INPUTS, top_inputs
 from pedalcast.operators.splitting import complete_rows, random_test_set
-from pedalcast.runtime import concurrently
+from pedalcast.runtime import concurrently, durable
 from pedalcast.schemas import FEATURE_KEY, FEATURES, HOUR, INPUTS, LABEL
 from pedalcast.storage.store import Store
 from pedalcast.storage.table import TableSpec
@@ -169,6 +169,7 @@ def tune(
     are stored among its metrics. Returns every candidate's scores for the held-out rows.
     """
     holdout = Holdout.of_recent(store.features.read())
+    holdout = replace(holdout, test=durable(holdout.test))
 
     def try_out(settings: Boosting) -> _Candidate:
         model = fit_boosted_trees(holdout.training, settings)

@@ -12,7 +12,7 @@ from pedalcast.runtime import local_frame
 from pedalcast.schemas import CLOCK, LONG, struct
 from pedalcast.sources.datasets import read_dataset
 from tests.builders import hour, prediction, tuples, window
-from tests.physical_plans import assert_scales, plan_of
+from tests.physical_plans import assert_scales, plan_of, pushed_filters
 
 
 def test_positions_run_on_across_partitions(spark, many_partitions):
@@ -30,8 +30,9 @@ def test_salted_and_broadcast_previous_places_agree(spark, monkeypatch):
     broadcast = tuples(batch_leaders(predictions))
     assert [row[2:] for row in broadcast[3:]] == [(0, 1, 46, 0), (3, 1, 1, 3), (77, 1, None, None)]
 
+    monkeypatch.setattr(ranking, "_ROWS_PER_SALT", 10)
+    assert tuples(batch_leaders(predictions)) == broadcast
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(ranking, "_CROWDED_ROWS", 10)
     assert tuples(batch_leaders(predictions)) == broadcast
 
 
@@ -105,3 +106,15 @@ def test_counting_reads_three_columns_and_reduces_before_its_only_shuffle(spark,
 def test_newest_rows_are_picked_before_the_shuffle(spark, sample_dir):
     features = read_dataset(spark, sample_dir, "hourly_features")
     assert "row_number(), 1, Partial" in plan_of(ranking.newest_per_location(features))
+
+
+def test_the_time_holdout_reaches_the_parquet_scan(spark, sample_dir):
+    rows = read_dataset(spark, sample_dir, "hourly_features")
+    (pushed,) = pushed_filters(plan_of(rows.where(splitting.recent_test_set(rows))))
+    assert "GreaterThanOrEqual(pickup_hour" in pushed
+
+
+def test_spread_rows_follow_the_shuffle_partitions_of_a_large_session(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 999)
+    assert ", 999)" in plan_of(runtime.spread(session.range(9), "id"))
