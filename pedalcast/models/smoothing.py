@@ -1,20 +1,23 @@
 """Seasonal exponential smoothing: a benchmark forecast that needs no trained model."""
 
 from collections.abc import Iterable, Iterator
-from itertools import chain, cycle, groupby, islice
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pedalcast.functions.clock import DAY_HOURS, hour_start
-from pedalcast.operators.series import Blocks, HourlyDemand, dense_blocks
-from pedalcast.runtime import map_batches, spread
-from pedalcast.schemas import DOUBLE, LOCATION, LONG, struct
+from pedalcast.functions.clock import DAY_HOURS, hour_number, hour_start
+from pedalcast.models.ensemble import list_per_row
+from pedalcast.operators.series import HourlyDemand
+from pedalcast.runtime import spread
+from pedalcast.schemas import DOUBLE, HOUR, LOCATION, LONG, struct
 
 _SMOOTHED = struct(pickup_location_id=LONG, next_day=ArrayType(DOUBLE), mae=DOUBLE)
+# A task fills in zeros for as many locations at a time as have this many hours between them.
+_MATRIX_CELLS = 2**23
 
 
 def smoothed_next_day(
@@ -25,44 +28,44 @@ def smoothed_next_day(
     The first day sets both. Every later hour moves them by their rate times its error, and ``mae``
     is the mean size of those errors. Spans of a day or less give no rows.
 
-    The recurrence is sequential in time but not across locations. A task walks through its
-    locations' blocks in order and keeps 25 numbers, however long the series is.
+    The recurrence is sequential in time but not across locations. Only the hours with rides are
+    shuffled, and a task then steps through time for many locations at once.
     """
+    n_hours = demand.hours
 
-    def smooth(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        blocks = (
-            (location.as_py(), series.values.to_numpy().tolist())
-            for batch in batches
-            for location, series in zip(batch[LOCATION], batch["series"])
-        )
-        for location, own in groupby(blocks, itemgetter(0)):
-            counts = chain.from_iterable(series for _, series in own)
-            yield location, *_smooth(counts, level_rate, season_rate)
+    def smooth(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in pa.table(batch).to_batches(max(_MATRIX_CELLS // n_hours, 1)):
+                offsets, rides = some["readings"].flatten().flatten()
+                counts = np.zeros((n_hours, some.num_rows))
+                counts[offsets, pc.list_parent_indices(some["readings"])] = rides
+                next_day, mae = _smooth(counts, level_rate, season_rate)
+                columns = [some[LOCATION], list_per_row(next_day), mae]
+                yield pa.record_batch(columns, _SMOOTHED.names)
 
+    # A location has at most one reading per hour of the span, which bounds its list.
+    reading = F.struct((hour_number(HOUR) - demand.first).alias("offset"), "rides")
     forecast_hour = hour_start(F.col("ahead") + (demand.last + 1)).alias("forecast_hour")
     return (
-        dense_blocks(demand, Blocks(demand.first, demand.last))
-        .where(F.lit(demand.hours > DAY_HOURS))
-        .transform(spread, LOCATION)
-        .sortWithinPartitions(LOCATION, "block_start")
-        .transform(map_batches, smooth, _SMOOTHED)
+        spread(demand.counts.where(F.lit(n_hours > DAY_HOURS)), LOCATION)
+        .groupBy(LOCATION)
+        .agg(F.collect_list(reading).alias("readings"))
+        .mapInArrow(smooth, _SMOOTHED)
         .select(LOCATION, F.posexplode("next_day").alias("ahead", "forecast"), "mae")
         .select(LOCATION, forecast_hour, "forecast", "mae")
     )
 
 
 def _smooth(
-    counts: Iterator[int], level_rate: float, season_rate: float
-) -> tuple[list[float], float]:
-    first_day = list(islice(counts, DAY_HOURS))
-    level = sum(first_day) / DAY_HOURS
-    season = [count - level for count in first_day]
-    hours = cycle(range(DAY_HOURS))
-    total_error, n_errors = 0.0, 0
-    for count, hour in zip(counts, hours):
-        error = count - level - season[hour]
+    counts: np.ndarray, level_rate: float, season_rate: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The next day and the mean error, from a row of ``counts`` per hour and a column per series."""
+    level = counts[:DAY_HOURS].mean(axis=0)
+    season = counts[:DAY_HOURS] - level
+    total_error = np.zeros_like(level)
+    for hour in range(DAY_HOURS, len(counts)):
+        error = counts[hour] - level - season[hour % DAY_HOURS]
         level += level_rate * error
-        season[hour] += season_rate * error
-        total_error += abs(error)
-        n_errors += 1
-    return [level + season[hour] for hour in islice(hours, DAY_HOURS)], total_error / n_errors
+        season[hour % DAY_HOURS] += season_rate * error
+        total_error += np.abs(error)
+    return level + np.roll(season, -len(counts), axis=0), total_error / (len(counts) - DAY_HOURS)
