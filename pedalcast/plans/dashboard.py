@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.errors import MissingInputError
+from pedalcast.functions.clock import clock_literal
 from pedalcast.models.ensemble import DEMAND_MODEL
 from pedalcast.models.importance import top_inputs
 from pedalcast.operators.ranking import with_position
+from pedalcast.operators.series import TOP_LOCATIONS
 from pedalcast.reports import predictions as views
 from pedalcast.reports.predictions import TREND_LENGTH
 from pedalcast.reports.registry import list_versions
-from pedalcast.runtime import concurrently
+from pedalcast.runtime import concurrently, durable
 from pedalcast.schemas import RIDES, TIME
 from pedalcast.storage.store import Store
 
@@ -36,21 +38,10 @@ def build_dashboard(
     """
     if trend_length not in TREND_LENGTHS:
         raise ValueError("the trend length must be 6 to 168 in steps of 6")
-    predictions = store.predictions.read()
     entries = store.models.entries.read().where(F.col("model_name") == model_name)
 
-    def latest() -> DataFrame:
-        ranked = views.with_place(views.latest_batch(predictions))
-        return _prediction_panel("latest", ranked.withColumnRenamed("place", "position"))
-
-    def compare() -> DataFrame:
-        rows = views.histories(predictions, views.most_predicted(predictions))
-        return _prediction_panel("compare", with_position(rows, [TIME, "location_id"], "position"))
-
-    def trend() -> DataFrame:
-        chosen = predictions.agg(F.min("location_id")).scalar() if location is None else location
-        own = predictions.where(F.col("location_id") == chosen)
-        return _prediction_panel("trend", views.trends(own, trend_length))
+    def predicted() -> DataFrame:
+        return _prediction_panels(store.predictions.read(), location, trend_length)
 
     def versions() -> DataFrame:
         return _panel("versions", list_versions(entries), "description", "model_version")
@@ -64,7 +55,32 @@ def build_dashboard(
         trees = store.models.trees_of(model_name, version)
         return _panel("importance", top_inputs(trees), "feature", "importance")
 
-    panels = concurrently(store.spark, latest, compare, trend, versions, importance)
+    panels = concurrently(store.spark, predicted, versions, importance)
+    return reduce(DataFrame.unionByName, panels)
+
+
+def _prediction_panels(predictions: DataFrame, location: int | None, length: int) -> DataFrame:
+    """One pass over the table finds the newest run and the locations; the panels read just those."""
+    summary = durable(
+        predictions.groupBy("location_id").agg(F.count("*").alias("n"), F.max(TIME).alias(TIME))
+    )
+    newest, lowest = summary.agg(F.max(TIME), F.min("location_id")).first()
+
+    def latest() -> DataFrame:
+        batch = predictions.where(F.col(TIME) == (newest and clock_literal(newest)))
+        ranked = views.with_place(batch).withColumnRenamed("place", "position")
+        return _prediction_panel("latest", ranked)
+
+    def compare() -> DataFrame:
+        top = summary.orderBy(F.desc("n"), "location_id").take(TOP_LOCATIONS)
+        rows = views.histories(predictions, [row["location_id"] for row in top])
+        return _prediction_panel("compare", with_position(rows, [TIME, "location_id"], "position"))
+
+    def trend() -> DataFrame:
+        own = predictions.where(F.col("location_id") == (lowest if location is None else location))
+        return _prediction_panel("trend", views.trends(own, length))
+
+    panels = concurrently(predictions.sparkSession, latest, compare, trend)
     return reduce(DataFrame.unionByName, panels)
 
 
