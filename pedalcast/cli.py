@@ -54,6 +54,9 @@ OPTIONS = {
     "name": {"required": True, "choices": sorted(all_queries()), "metavar": "QUERY"},
     "run_time": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it has an offset"},
     "locations": {"type": _count_or_all, "default": TOP_LOCATIONS, "help": "a number, or 'all'"},
+    "months": {"nargs": "+", "metavar": "YYYYMM", "help": "by default all"},
+    "window_size": {"type": int, "default": schemas.WINDOW_HOURS, "help": "lags per window"},
+    "new_version": {"type": int, "required": True, "help": "version of the feature table to write"},
     "step": {"type": int, "default": 1, "help": "hours between windows"},
     "hours": {"type": int, "default": DAY_HOURS, "help": "how far to look ahead"},
     "model": {"default": DEMAND_MODEL, "help": "registered model name"},
@@ -104,6 +107,12 @@ def load_month(spark, csv_root, run_time):
     return read_previous_month(spark, csv_root, run_time)
 
 
+@command
+def load_folders(store, csv_root, months):
+    """Load monthly folders of CSV files into a clean table and a quarantine."""
+    return ingest.load_csv_folders(store, csv_root, months)
+
+
 @command
 def quarantine(store, trips):
     """Store the trips that cleaning drops."""
@@ -129,10 +138,10 @@ def write_predictions(store, writes):
 
 
 @command
-def build_features(store, archives, run_time, locations):
+def build_features(store, archives, run_time, locations, window_size, step):
     """Store the newest window of last month's busiest locations."""
     delivery = read_zip_files(store.spark, archives, previous_month(run_time))
-    return features.run_features(store, delivery, run_time, locations)
+    return features.run_features(store, delivery, run_time, locations, window_size, step)
 
 
 @command
@@ -142,9 +151,22 @@ def catch_up(store, trips, locations):
 
 
 @command
-def backfill_features(store, trips, step):
+def backfill_features(store, trips, window_size, step):
     """Store every window of every location."""
-    features.backfill_features(store, _trips(store, trips), step)
+    features.backfill_features(store, _trips(store, trips), window_size, step)
+
+
+@command
+def repair_features(store, new_version):
+    """Recover incomplete and missing windows into another version of the feature table."""
+    return features.repair_features(store, new_version)
+
+
+@command
+def compact(store):
+    """Fold the feature and prediction tables, so that reading them has nothing to resolve."""
+    store.features.compact()
+    store.predictions.compact()
 
 
 @command
@@ -258,10 +280,10 @@ def stream_scores(store, writes, model, model_version, every):
 
 
 @command
-def stream_retraining(store, writes, retrain_after, model, every):
+def stream_retraining(store, writes, retrain_after, model, trees, every):
     """Score arriving feature writes with a regularly retrained model."""
-    arriving = _arriving_features(store, writes)
-    return feature_streams.start_model_refresh(store, arriving, retrain_after, model, every=every)
+    feed, settings = _arriving_features(store, writes), Boosting(trees=trees)
+    return feature_streams.start_model_refresh(store, feed, retrain_after, model, settings, every)
 
 
 @command

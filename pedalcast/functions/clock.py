@@ -74,6 +74,12 @@ def clock_literal(moment: datetime) -> Column:
     return F.lit(utc_reading(moment).isoformat(" ")).cast("timestamp_ntz")
 
 
+def within_days(time: Column | str, first: str, last: str) -> Column:
+    """Whether ``time`` lies on the ``yyyy-MM-dd`` days ``first`` to ``last``, as a plain range."""
+    start, end = datetime.fromisoformat(first), datetime.fromisoformat(f"{last} 23:59:59.999999")
+    return _as_column(time).between(clock_literal(start), clock_literal(end))
+
+
 def previous_month(day: date) -> str:
     """The last full calendar month before ``day``, as ``yyyyMM``."""
     return (day.replace(day=1) - timedelta(days=1)).strftime(MONTH_FORMAT)

@@ -5,13 +5,14 @@ weight off busy stations. From there on only those counts move between tasks. Th
 hours are filled in after the last shuffle, one block of hours at a time.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.functions.arrays import each_element
-from pedalcast.functions.clock import WEEK_HOURS, hour_number, hour_start
+from pedalcast.functions.clock import WEEK_HOURS, days_of_hours, hour_number, hour_start
 from pedalcast.operators.cleaning import valid_trips
 from pedalcast.runtime import durable, spread
 from pedalcast.schemas import HOUR, LOCATION
@@ -20,11 +21,11 @@ BLOCK_HOURS = 4 * WEEK_HOURS
 TOP_LOCATIONS = 3
 
 
-def count_pickups(trips: DataFrame, *measures: Column) -> DataFrame:
-    """Count valid trips per location and start hour as ``rides``, beside any further measures."""
+def count_pickups(trips: DataFrame, *measures: Column, per: Sequence[str] = ()) -> DataFrame:
+    """Count valid trips per location, start hour and ``per`` as ``rides``, beside any measures."""
     return (
         valid_trips(trips)
-        .groupBy(LOCATION, hour_number("start_time").alias(HOUR))
+        .groupBy(*per, LOCATION, hour_number("start_time").alias(HOUR))
         .agg(F.count("*").alias("rides"), *measures)
         .withColumn(HOUR, hour_start(HOUR))
     )
@@ -71,6 +72,11 @@ class HourlyDemand:
         """The length of the span."""
         return self.last - self.first + 1
 
+    @property
+    def days(self) -> list[str]:
+        """The dates that the span touches."""
+        return days_of_hours(self.first, self.last)
+
     def busiest(self, n: int | None = TOP_LOCATIONS) -> "HourlyDemand":
         """Keep the ``n`` busiest locations, or all for ``None``. The span stays that of all."""
         if n is None:
@@ -101,11 +107,14 @@ class Blocks:
         return F.explode(F.when(low <= high, starts)).alias("block_start")
 
 
-def dense_blocks(demand: HourlyDemand, blocks: Blocks, only: DataFrame | None = None) -> DataFrame:
+def dense_blocks(
+    demand: HourlyDemand, blocks: Blocks, only: DataFrame | None = None, gap: int | None = 0
+) -> DataFrame:
     """One row per location and block: ``block_start``, ``block_end`` and the array ``series``.
 
-    ``series`` has a count for every hour from ``block_start - history`` to ``block_end``. ``only``
-    narrows the result to the distinct pairs of location and ``block_start`` that it lists.
+    ``series`` has a count for every hour from ``block_start - history`` to ``block_end``, and
+    ``gap`` where there is none. ``only`` narrows the result to the distinct pairs of location and
+    ``block_start`` that it lists.
     """
     block = [LOCATION, "block_start"]
     first, last = F.lit(blocks.first), F.lit(blocks.last)
@@ -118,7 +127,7 @@ def dense_blocks(demand: HourlyDemand, blocks: Blocks, only: DataFrame | None =
     packed = spread(readings, *block).groupBy(block).agg(in_order.alias("readings"))
     wanted = demand.locations.select(LOCATION, blocks.starts(first, last)) if only is None else only
     block_end = F.least(F.col("block_start") + (blocks.length - 1), last)
-    series = _zero_filled(F.col("readings"), F.col("block_start") - blocks.history, block_end)
+    series = _filled(F.col("readings"), F.col("block_start") - blocks.history, block_end, gap)
     return (
         spread(wanted, *block)
         .join(packed.hint("merge"), block, "left")
@@ -127,18 +136,18 @@ def dense_blocks(demand: HourlyDemand, blocks: Blocks, only: DataFrame | None =
     )
 
 
-def _zero_filled(readings: Column, first: Column, last: Column) -> Column:
+def _filled(readings: Column, first: Column, last: Column, value: int | None) -> Column:
     """Expand sorted readings, or null, into one count for each hour from ``first`` to ``last``."""
-    zero = F.lit(0).cast("long")
+    filler = F.lit(value).cast("long")
 
     def after_its_gap(reading: Column, index: Column) -> Column:
         before = F.coalesce(F.get(readings, index - 1)["number"], first - 1)
-        gap = F.array_repeat(zero, reading["number"] - before - 1)
+        gap = F.array_repeat(filler, reading["number"] - before - 1)
         return F.array_append(gap, reading["rides"])
 
     head = F.coalesce(F.flatten(F.transform(readings, after_its_gap)), F.array())
     final = F.coalesce(F.try_element_at(readings, F.lit(-1))["number"], first - 1)
-    return F.concat(head, F.array_repeat(zero, last - final))
+    return F.concat(head, F.array_repeat(filler, last - final))
 
 
 def fill_hours(demand: HourlyDemand) -> DataFrame:

@@ -17,6 +17,7 @@ from pedalcast.functions.clock import (
     month_name,
 )
 from pedalcast.operators.series import BLOCK_HOURS, Blocks, HourlyDemand, dense_blocks
+from pedalcast.runtime import durable, spread
 from pedalcast.schemas import HOUR, LABEL, LOCATION, WINDOW_HOURS, lag_names
 
 SEASONAL_WEEKS = 4
@@ -89,6 +90,40 @@ def repair_late_windows(trips: DataFrame, size: int = WINDOW_HOURS) -> DataFrame
     )
 
 
+def has_wrong_calendar() -> Column:
+    """Whether a window's hour of day or weekday is not that of its hour. A null never differs."""
+    by_hour, by_day = (F.col(name) != value for name, value in calendar_inputs(HOUR).items())
+    return F.coalesce(by_hour | by_day, F.lit(False))
+
+
+def recovered_windows(features: DataFrame, size: int = WINDOW_HOURS) -> DataFrame:
+    """Every window whose counts are all known from the stored windows that overlap it.
+
+    Each stored window reports the counts of its own hour and the ``size`` before; a null reports
+    nothing. Of several reports for an hour, the latest window's wins. An unreported hour is
+    unknown, never 0. Windows that were stored under another hour than their own report nothing.
+    """
+    values = F.posexplode(F.array(*lag_names(size), LABEL)).alias("offset", "rides")
+    # With a location's windows in one task, its reports are reduced where they are made.
+    counts = durable(
+        spread(features.where(~has_wrong_calendar()), LOCATION)
+        .select(LOCATION, hour_number(HOUR).alias("reporter"), values)
+        .where(F.col("rides").isNotNull())
+        .groupBy(LOCATION, (F.col("reporter") - size + F.col("offset")).alias(HOUR))
+        .agg(F.max_by("rides", "reporter").cast("long").alias("rides"))
+        .withColumn(HOUR, hour_start(HOUR))
+    )
+    demand = HourlyDemand.from_counts(counts)
+    blocks = Blocks(demand.first, demand.last, size)
+    reported = counts.select(LOCATION, blocks.start_of(hour_number(HOUR)).alias("block_start"))
+    return (
+        dense_blocks(demand, blocks, only=reported.distinct(), gap=None)
+        .withColumn("number", F.explode(F.sequence("block_start", "block_end")))
+        .select(_window_columns(size))
+        .dropna()
+    )
+
+
 def rolling_features(demand: HourlyDemand) -> DataFrame:
     """Each hour's count beside statistics of the day, the week and the four weeks before it.
 

@@ -41,7 +41,7 @@ def run_forecast_cycle(
         demand = HourlyDemand.from_trips(trips)
         if demand.hours <= WINDOW_HOURS:
             raise NotEnoughDataError(f"the valid trips span {demand.hours} hours: no window exists")
-        store.features.upsert(lag_windows(demand), run)
+        store.features.upsert(lag_windows(demand), run, fold=demand.days)
 
     version = store.models.published_by(model_name, run.source)
     if version is None:

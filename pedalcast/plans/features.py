@@ -3,10 +3,9 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.errors import MissingInputError
 from pedalcast.functions.clock import (
     clock_literal,
     floor_hour,
@@ -15,47 +14,67 @@ from pedalcast.functions.clock import (
     utc_reading,
 )
 from pedalcast.operators.series import TOP_LOCATIONS, HourlyDemand
-from pedalcast.operators.windows import lag_windows, last_windows
-from pedalcast.plans.ingest import ARCHIVE_PROBLEMS, delivered_months
-from pedalcast.runtime import concurrently, durable
-from pedalcast.schemas import FEATURE_KEY, HOUR
+from pedalcast.operators.windows import (
+    has_wrong_calendar,
+    lag_windows,
+    last_windows,
+    recovered_windows,
+)
+from pedalcast.plans.ingest import count_by_delivery, delivered_months, require_usable_archive
+from pedalcast.runtime import concurrently
+from pedalcast.schemas import (
+    CLOCK,
+    FEATURE_KEY,
+    FEATURE_VALUES,
+    HOUR,
+    LOCATION,
+    LONG,
+    TEXT,
+    WINDOW_HOURS,
+    struct,
+)
 from pedalcast.sources.archives import count_archived_pickups, named_for
 from pedalcast.storage.store import Store
-from pedalcast.storage.table import Receipt
+from pedalcast.storage.table import Receipt, TableSpec
 
 log = logging.getLogger(__name__)
 
+REPAIR_PROBLEMS = TableSpec(
+    "feature_repair_problems", struct(pickup_location_id=LONG, pickup_hour=CLOCK, problem=TEXT)
+)
+
 
 def run_features(
-    store: Store, archives: DataFrame, run_time: datetime, n_locations: int | None = TOP_LOCATIONS
+    store: Store,
+    archives: DataFrame,
+    run_time: datetime,
+    n_locations: int | None = TOP_LOCATIONS,
+    window_size: int = WINDOW_HOURS,
+    step: int = 1,
+    table_version: int | None = None,
 ) -> DataFrame:
-    """From last month's archives to the newest window of the busiest locations, and store it.
+    """From last month's archives to the last window of the busiest locations, and store it.
 
     The month is chosen by file name, and only the first CSV member of each archive is read.
     Unusable archives are set aside in the table ``archive_problems``; the run fails if none is
     left. The windows are stored under the hour of the run. Returns them as stored.
+
+    A version of the feature table, by default the store's, holds windows of one size only.
     """
+    table = store.feature_windows(window_size, table_version)
     run_time = utc_reading(run_time)
     month = previous_month(run_time)
     delivery = named_for(archives, month)
     counts, problems = count_archived_pickups(delivery, first_only=True)
-
-    def report_set_aside() -> None:
-        n_archives, n_set_aside = delivery.count(), problems.count()
-        if n_set_aside:
-            report = store.table(ARCHIVE_PROBLEMS)
-            report.upsert(problems)
-            log.warning("set aside %d of %d archives, see %s", n_set_aside, n_archives, report.path)
-        if n_set_aside == n_archives:
-            raise MissingInputError(f"the month {month} has no usable archive")
-
-    def build_windows() -> DataFrame:
-        return durable(_stamped_windows(HourlyDemand.from_counts(counts), n_locations, run_time))
-
-    _, windows = concurrently(store.spark, report_set_aside, build_windows)
-    store.features.upsert(windows)
-    stored = store.features.read([run_time.date().isoformat()])
-    return stored.join(windows, list(FEATURE_KEY), "semi")
+    _, demand = concurrently(
+        store.spark,
+        lambda: require_usable_archive(store, delivery, problems, month),
+        lambda: HourlyDemand.from_counts(counts).busiest(n_locations),
+    )
+    day = [run_time.date().isoformat()]
+    table.upsert(_stamped(last_windows(demand, window_size, step), run_time), fold=day)
+    is_new = (F.col(HOUR) == _hour_of(run_time)) & F.lit(demand.hours > window_size)
+    return table.read(day).where(is_new).join(demand.locations, LOCATION, "semi")
 
 
 def catch_up_features(
@@ -70,18 +89,58 @@ def catch_up_features(
     table = store.features.create()
     receipts = {month: Receipt(f"month {month}") for month in delivered_months(trips)}
     missing = [month for month, receipt in receipts.items() if not table.holds(receipt)]
-    for month in missing:
-        demand = HourlyDemand.from_trips(trips.where(F.col("archive_month") == month))
-        table.upsert(_stamped_windows(demand, n_locations, month_end(month)), receipts[month])
+    for month, counts in count_by_delivery(trips, missing).items():
+        windows = last_windows(HourlyDemand.from_counts(counts).busiest(n_locations))
+        table.upsert(_stamped(windows, month_end(month)), receipts[month])
         log.info("stored the windows of %s", month)
     return missing
 
 
-def backfill_features(store: Store, trips: DataFrame, step: int = 1) -> None:
-    """Store every window of every location under its true target hour, replacing stored ones."""
-    store.features.upsert(lag_windows(HourlyDemand.from_trips(trips), step=step))
+def backfill_features(
+    store: Store,
+    trips: DataFrame,
+    window_size: int = WINDOW_HOURS,
+    step: int = 1,
+    table_version: int | None = None,
+) -> None:
+    """Store every ``step``-th window of every location under its true target hour.
+
+    They replace stored windows in a version of the feature table, by default the store's.
+    """
+    demand = HourlyDemand.from_trips(trips)
+    table = store.feature_windows(window_size, table_version)
+    table.upsert(lag_windows(demand, window_size, step), fold=demand.days)
+
+
+def repair_features(store: Store, table_version: int) -> DataFrame:
+    """Rebuild the store's feature table from its own overlapping windows, as another version.
+
+    The new version has no nulls, and its windows agree wherever they overlap. The same version of
+    the table ``feature_repair_problems`` lists the stored rows that were ``set_aside`` for their
+    wrong calendar inputs, and the stored keys that stay ``unrecovered``. Returns the new windows
+    with their ``status``: ``added``, ``mended`` or ``kept``.
+    """
+    if table_version == store.feature_version:
+        raise ValueError("the repaired windows need another version than the one they come from")
+    stored, table = store.features.read(), store.feature_windows(version=table_version)
+    table.replace(recovered_windows(stored))
+    repaired, key = table.read(), list(FEATURE_KEY)
+
+    set_aside = stored.where(has_wrong_calendar()).select(*key, F.lit("set_aside").alias("problem"))
+    unrecovered = stored.join(repaired, key, "anti").select(*key, F.lit("unrecovered"))
+    report = store.table(REPAIR_PROBLEMS, version=table_version)
+    report.replace(set_aside.union(unrecovered))
+    log.info("repaired windows are in %s, and what was left out in %s", table.path, report.path)
+
+    values = F.array(*FEATURE_VALUES)
+    status = F.when(F.isnull("before"), "added").when(F.col("before") == values, "kept")
+    compared = repaired.join(stored.select(*key, values.alias("before")), key, "left")
+    return compared.select(*repaired.columns, status.otherwise("mended").alias("status"))
+
+
+def _hour_of(time: datetime) -> Column:
+    return floor_hour(clock_literal(time))
 
 
-def _stamped_windows(demand: HourlyDemand, n_locations: int | None, time: datetime) -> DataFrame:
-    windows = last_windows(demand.busiest(n_locations))
-    return windows.withColumn(HOUR, floor_hour(clock_literal(time)))
+def _stamped(windows: DataFrame, time: datetime) -> DataFrame:
+    return windows.withColumn(HOUR, _hour_of(time))

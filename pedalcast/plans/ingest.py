@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast import schemas
-from pedalcast.operators.cleaning import rejected_trips
+from pedalcast.errors import MissingInputError
+from pedalcast.operators.cleaning import broken_rule, parse_trips, rejected_trips
 from pedalcast.operators.series import count_pickups
 from pedalcast.runtime import broadcast_if_small, concurrently, durable
-from pedalcast.schemas import FEATURE_KEY, HOUR, INT, LONG, TEXT, WRITE_ID, struct
-from pedalcast.sources.archives import PROBLEMS, archive_month, list_problems, trip_records
+from pedalcast.schemas import CLOCK, FEATURE_KEY, HOUR, INT, LOCATION, LONG, TEXT, WRITE_ID, struct
+from pedalcast.sources.archives import PROBLEMS, archive_month, named_for, trip_records
 from pedalcast.sources.datasets import dataset_path
+from pedalcast.sources.monthly_csv import month_folders, read_months
+from pedalcast.sources.zipped_csv import UNCLOSED_QUOTE
 from pedalcast.storage.store import Store
 from pedalcast.storage.table import Receipt, Table, TableSpec
 
@@ -43,6 +46,24 @@ DELIVERED_COUNTS = TableSpec(
     struct(schemas.HOURLY_COUNTS, first_rides=LONG, first_month=TEXT, last_month=TEXT),
     FEATURE_KEY,
     event_time=HOUR,
+    totals={
+        "rides": "sum(rides)",
+        "first_rides": "min_by(first_rides, first_month)",
+        "first_month": "min(first_month)",
+        "last_month": "max(last_month)",
+    },
+)
+LOADED_TRIPS, SET_ASIDE_TRIPS = (
+    TableSpec(
+        name,
+        struct(schemas.TRIPS, outcome=TEXT, pickup_location_id=LONG, pickup_hour=CLOCK),
+        slice_by="archive_month",
+        partition_by=("archive_month",),
+    )
+    for name in ("loaded_trips", "set_aside_trips")
+)
+SET_ASIDE_FILES = TableSpec(
+    "set_aside_files", struct(archive_month=TEXT, file_name=TEXT), slice_by="archive_month"
 )
 
 
@@ -70,12 +91,74 @@ def land_archives(store: Store, archives: DataFrame) -> DataFrame:
         months = landed.slices_of(archives.withColumn("archive_month", archive_month()))
         known = durable(landed.read(months).select("archive_name").distinct())
         archives = archives.join(broadcast_if_small(known, known.count()), "archive_name", "anti")
+    records, problems = trip_records(archives)
     # Problems go first: once its rows are in, an archive is not opened again.
-    store.table(ARCHIVE_PROBLEMS).upsert(list_problems(archives))
-    landed.append(trip_records(archives))
+    store.table(ARCHIVE_PROBLEMS).upsert(problems)
+    landed.append(records)
     return landed.read()
 
 
+def require_usable_archive(
+    store: Store, delivery: DataFrame, problems: DataFrame, month: str
+) -> None:
+    """List the problems of a month's first CSV members, and fail if no archive is left."""
+    is_lost = F.col("problem") != UNCLOSED_QUOTE
+    n_archives = delivery.count()
+    n_problems, n_set_aside = problems.agg(F.count("*"), F.count_if(is_lost)).first()
+    if n_problems:
+        report = store.table(ARCHIVE_PROBLEMS)
+        report.upsert(problems)
+        log.warning("%d of %d archives have problems, see %s", n_problems, n_archives, report.path)
+    if n_set_aside == n_archives:
+        raise MissingInputError(f"the month {month} has no usable archive")
+
+
+def scan_month(store: Store, archives: DataFrame, month: str) -> DataFrame:
+    """The records in the first CSV members of the archives that are named for a month.
+
+    Unusable archives are set aside in the table ``archive_problems``; it fails if none is left.
+    """
+    delivery = named_for(archives, month)
+    records, problems = trip_records(delivery, first_only=True)
+    require_usable_archive(store, delivery, problems, month)
+    return records
+
+
+def load_csv_folders(store: Store, root: str, months: Sequence[str] | None = None) -> DataFrame:
+    """Load monthly folders of CSV files, by default all under ``root``, and return what is stored.
+
+    Valid records go to the table ``loaded_trips``, with their pickup location and hour. The others
+    go to ``set_aside_trips``, with the first rule they break as their ``outcome``. Files that are no
+    trip files are listed in ``set_aside_files``. A month that is loaded again replaces its rows.
+    """
+    months = sorted(month_folders(store.spark, root) if months is None else months)
+    clean, quarantine = store.table(LOADED_TRIPS).create(), store.table(SET_ASIDE_TRIPS).create()
+    if months:
+        delivery = read_months(store.spark, root, months)
+        is_valid = F.col("outcome") == "valid"
+        judged = durable(
+            parse_trips(delivery.trips)
+            .withColumn("outcome", F.coalesce(broken_rule(), F.lit("valid")))
+            .withColumns({name: F.when(is_valid, F.col(name)) for name in (LOCATION, HOUR)})
+            .select(*LOADED_TRIPS.schema.names)
+        )
+        concurrently(
+            store.spark,
+            lambda: store.table(SET_ASIDE_FILES).replace(delivery.set_aside, months),
+            lambda: clean.replace(judged.where(is_valid), months),
+            lambda: quarantine.replace(judged.where(~is_valid), months),
+        )
+    stored = clean.read(months).union(quarantine.read(months))
+    return stored.select("archive_month", *stored.drop("archive_month").columns)
+
+
+def count_by_delivery(trips: DataFrame, months: Sequence[str]) -> dict[str, DataFrame]:
+    """The hourly counts of each of these deliveries, all from one scan of the trips."""
+    month = F.col("archive_month")
+    counts = durable(count_pickups(trips.where(month.isin(*months)), per=["archive_month"]))
+    return {name: counts.where(month == name).drop("archive_month") for name in months}
+
+
 def quarantine_trips(store: Store, trips: DataFrame) -> DataFrame:
     """Store the trips that cleaning drops, with the reason, and return the quarantine table.
 
@@ -97,17 +180,12 @@ def merge_monthly_counts(
     ``first_rides`` is what an hour's earliest delivery knew of it.
     """
     table = store.table(DELIVERED_COUNTS).create()
-    for month in sorted(delivered_months(trips) if months is None else months):
+    offered = sorted(set(delivered_months(trips) if months is None else months))
+    missing = [month for month in offered if not table.holds(Receipt(f"month {month}"))]
+    for month, counts in count_by_delivery(trips, missing).items():
         origin = {"first_month": F.lit(month), "last_month": F.lit(month)}
-        counts = count_pickups(trips.where(F.col("archive_month") == month))
-        table.accumulate(
-            counts.withColumns({"first_rides": F.col("rides"), **origin}),
-            Receipt(f"month {month}"),
-            rides=F.sum("rides"),
-            first_rides=F.min_by("first_rides", "first_month"),
-            first_month=F.min("first_month"),
-            last_month=F.max("last_month"),
-        )
+        added = counts.withColumns({"first_rides": F.col("rides"), **origin})
+        table.upsert(added, Receipt(f"month {month}"))
     return table.read()
 
 

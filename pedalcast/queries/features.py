@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pedalcast.functions.clock import hour_number
 from pedalcast.operators import windows
@@ -75,3 +76,27 @@ def feature_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = trial_store(spark, data_dir, "hourly_features")
     jobs.backfill_features(store, read_dataset(spark, data_dir, "trips"))
     return store.features.read()
+
+
+def feature_version_job(
+    spark: SparkSession,
+    data_dir: str,
+    size: int = 24,
+    step: int = 7,
+    run_time: datetime = FEATURE_RUN_TIME,
+) -> DataFrame:
+    """Windows of another size and step: the feature run's as version 2, the backfill's as 3."""
+    store = trial_store(spark, data_dir, "hourly_features")
+    archives, trips = (read_dataset(spark, data_dir, name) for name in ("trip_archives", "trips"))
+    jobs.run_features(store, archives, run_time, window_size=size, step=step, table_version=2)
+    jobs.backfill_features(store, trips, window_size=size, step=step, table_version=3)
+    monthly, history = (
+        store.feature_windows(size, n).read().select(F.lit(n).alias("table_version"), "*")
+        for n in (2, 3)
+    )
+    return monthly.union(history)
+
+
+def feature_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A consistent feature table, recovered from the stored windows that overlap each other."""
+    return jobs.repair_features(trial_store(spark, data_dir, "hourly_features"), table_version=2)

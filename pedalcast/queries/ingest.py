@@ -8,7 +8,7 @@ from pedalcast.functions.clock import previous_month
 from pedalcast.operators.cleaning import typed_trips
 from pedalcast.plans import ingest
 from pedalcast.queries.inputs import FEATURE_RUN_TIME, trial_store
-from pedalcast.sources.archives import describe_archives, named_for, trip_records
+from pedalcast.sources.archives import describe_archives
 from pedalcast.sources.datasets import dataset_path, read_dataset
 
 
@@ -21,8 +21,8 @@ def scan_previous_month(
     spark: SparkSession, data_dir: str, run_time: datetime = FEATURE_RUN_TIME
 ) -> DataFrame:
     """The raw records that the feature run reads: last month's archives, first CSV member only."""
-    delivery = named_for(read_dataset(spark, data_dir, "trip_archives"), previous_month(run_time))
-    return trip_records(delivery, first_only=True)
+    archives = read_dataset(spark, data_dir, "trip_archives")
+    return ingest.scan_month(trial_store(spark, data_dir), archives, previous_month(run_time))
 
 
 def land_trip_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalcast.functions.clock import calendar_inputs, hour_number
+from pedalcast.functions.clock import hour_number
 from pedalcast.operators.series import BLOCK_HOURS, HourlyDemand
 from pedalcast.operators.splitting import complete_rows
+from pedalcast.operators.windows import has_wrong_calendar
 from pedalcast.schemas import CALENDAR, FEATURE_VALUES, HOUR, LABEL, LAGS, LOCATION
 
 # Upper ends of the demand bins; one more bin takes everything above the last.
@@ -62,7 +63,6 @@ def window_consistency(features: DataFrame) -> DataFrame:
         "expected": F.lag(F.array(*LAGS[1:], LABEL)).over(in_order),
     }
     differs = F.expr(" OR ".join(f"{name} != expected[{at}]" for at, name in enumerate(LAGS)))
-    hour, weekday = (F.col(name) != value for name, value in calendar_inputs(HOUR).items())
     span = F.max("number") - F.min("number") + 1
     return (
         features.withColumn("number", hour_number(HOUR))
@@ -78,7 +78,7 @@ def window_consistency(features: DataFrame) -> DataFrame:
             (span - F.count("*")).alias("missing_hours"),
             F.count_if("follows").alias("n_pairs"),
             F.count_if(F.col("follows") & differs).alias("n_broken"),
-            F.count_if(hour | weekday).alias("n_wrong_calendar"),
+            F.count_if(has_wrong_calendar()).alias("n_wrong_calendar"),
         )
     )
 

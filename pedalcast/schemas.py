@@ -59,6 +59,12 @@ def struct(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(*column) for column in columns.items()])
 
 
+def feature_schema(size: int = WINDOW_HOURS) -> T.StructType:
+    """The columns of a feature table whose windows hold ``size`` lags."""
+    values = dict.fromkeys((*lag_names(size), *CALENDAR, LABEL), INT)
+    return struct(pickup_location_id=LONG, pickup_hour=CLOCK, **values)
+
+
 TRIP_FILE = struct(**dict.fromkeys(TRIP_COLUMNS, TEXT))
 TRIPS = struct(TRIP_FILE, archive_month=TEXT)
 TRIP_ARCHIVES = struct(archive_name=TEXT, zip_bytes=T.BinaryType())
@@ -82,7 +88,7 @@ REJECTED_TRIPS = struct(
 )
 
 HOURLY_COUNTS = struct(pickup_location_id=LONG, pickup_hour=CLOCK, rides=LONG)
-FEATURES = struct(pickup_location_id=LONG, pickup_hour=CLOCK, **dict.fromkeys(FEATURE_VALUES, INT))
+FEATURES = feature_schema()
 FEATURE_WRITES = struct(FEATURES, write_id=LONG)
 
 PREDICTIONS = struct(location_id=LONG, predicted_rides=LONG, prediction_time=CLOCK)

@@ -6,7 +6,7 @@ month. A bad archive never stops a job: it is reported with one of the problems
 piece, so a task holds an archive's compressed bytes but never a whole unpacked file.
 """
 
-from collections import namedtuple
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -14,10 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType
 
 from pedalcast.operators.cleaning import broken_rule, parse_trips
-from pedalcast.runtime import durable, map_batches, spread
+from pedalcast.runtime import durable, map_batches
 from pedalcast.schemas import (
     HOUR,
     INT,
@@ -30,7 +29,7 @@ from pedalcast.schemas import (
     struct,
 )
 from pedalcast.sources.datasets import MICRO_BATCH_BYTES
-from pedalcast.sources.zipped_csv import Member, Piece, csv_members, parse_records
+from pedalcast.sources.zipped_csv import UNCLOSED_QUOTE, Piece, read_archive
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -46,16 +45,7 @@ MANIFEST = struct(
 )
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_PARCELS = struct(
-    PROBLEMS, header=ArrayType(TEXT), first_no=LONG, n_records=LONG, text=BinaryType()
-)
-# A piece with all that another task needs to parse it.
-_Parcel = namedtuple("_Parcel", _PARCELS.names)
-# A member with a problem is carried as one record without values.
-_NO_PIECE = Piece(0, 1, b",")
 _BATCH_ROWS = 5_000
-# Smaller archives are unpacked sooner than they could be shared out.
-_MIN_BYTES_TO_CUT = 2**20
 
 
 def read_zip_files(spark: SparkSession, folder: str, month: str = "") -> DataFrame:
@@ -91,37 +81,27 @@ def unpack(
 
     ``columns`` are matched by header name and stay text. ``record_no`` counts a member's records
     from 1. With ``first_only``, only the first CSV member of each archive is looked at.
-
-    Archives are unpacked where they lie. One that is well over a core's share of all bytes would
-    hold up the job, so its task only inflates it and cuts it into pieces, which all cores parse.
     """
     schema = struct(PROBLEMS, record_no=LONG, **dict.fromkeys(columns, TEXT))
     arrow_schema = to_arrow_schema(schema)
+    # A problem is carried as one record without values.
+    no_values = pa.table({name: pa.nulls(1, pa.string()) for name in columns})
 
-    def cut(batches: Batches) -> Iterator[_Parcel]:
+    def read(batches: Batches) -> Iterator[pa.RecordBatch]:
+        # Every Arrow batch has a fixed cost, so the pieces of small members share one.
+        waiting, n_rows = [], 0
         for archive, content in _rows(batches):
-            for member in csv_members(content, first_only):
-                origin = archive, member.csv_no, member.name, member.problem
-                for piece in [_NO_PIECE] if member.problem else member.pieces:
-                    yield _Parcel(*origin, member.header, *piece)
-
-    def parse(parcels: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
-        for group in _batch_sized(map(_Parcel._make, parcels)):
-            yield pa.record_batch(_parse_group(group, columns), schema=arrow_schema)
-
-    def in_place(some: DataFrame) -> DataFrame:
-        return some.mapInArrow(lambda batches: parse(cut(batches)), schema)
-
-    archives, size = archives.select(*TRIP_ARCHIVES.names), F.octet_length("zip_bytes")
-    cores = archives.sparkSession.sparkContext.defaultParallelism
-    total, largest = archives.agg(F.sum(size), F.max(size)).fillna(0).first()
-    limit = max(2 * total // cores, _MIN_BYTES_TO_CUT)
-    if largest <= limit:
-        return in_place(archives)
-    pieces = map_batches(archives.where(size > limit), cut, _PARCELS, batch_rows=4)
-    shared_out = spread(pieces, "archive_name", "csv_no", "first_no")
-    oversized = shared_out.mapInArrow(lambda batches: parse(_rows(batches)), schema)
-    return in_place(archives.where(size <= limit)).unionByName(oversized)
+            for piece in read_archive(content, columns, first_only):
+                piece = piece._replace(records=no_values) if piece.problem else piece
+                waiting.append((archive, piece))
+                n_rows += piece.records.num_rows
+                if n_rows >= _BATCH_ROWS:
+                    yield _with_origins(waiting, arrow_schema)
+                    waiting, n_rows = [], 0
+        if n_rows:
+            yield _with_origins(waiting, arrow_schema)
+
+    return archives.select(*TRIP_ARCHIVES.names).mapInArrow(read, schema)
 
 
 def _rows(batches: Batches) -> Iterator[tuple]:
@@ -131,66 +111,43 @@ def _rows(batches: Batches) -> Iterator[tuple]:
             yield tuple(value.as_py() for value in row)
 
 
-def _batch_sized(parcels: Iterable[_Parcel]) -> Iterator[list[_Parcel]]:
-    """Group the pieces of small members, since every Arrow batch has a fixed cost."""
-    group, n_records = [], 0
-    for parcel in parcels:
-        group.append(parcel)
-        n_records += parcel.n_records
-        if n_records >= _BATCH_ROWS:
-            yield group
-            group, n_records = [], 0
-    if group:
-        yield group
-
-
-def _parse_group(parcels: list[_Parcel], columns: Sequence[str]) -> list[pa.Array]:
-    """The columns of :func:`unpack` for these pieces, without the members' header records."""
-    values = pa.concat_tables(parse_records(each.text, each.header, columns) for each in parcels)
-    numbers = np.concatenate([each.first_no + np.arange(each.n_records) for each in parcels])
-    owners = np.repeat(np.arange(len(parcels)), [each.n_records for each in parcels])
-    keep = (numbers > 0) | np.array([bool(each.problem) for each in parcels])[owners]
-    origins = [pa.array([getattr(each, name) for each in parcels]) for name in PROBLEMS.names]
-    return [
-        *(origin.take(owners[keep]) for origin in origins),
-        pa.array(numbers[keep]),
-        *(column.combine_chunks().filter(keep) for column in values.columns),
+def _with_origins(pieces: list[tuple[str, Piece]], schema: pa.Schema) -> pa.RecordBatch:
+    """The records of pieces of named archives, in the layout of :func:`unpack`."""
+    origins = zip(*((archive, p.csv_no, p.member_name, p.problem) for archive, p in pieces))
+    numbers = [piece.first_no + np.arange(piece.records.num_rows) for _, piece in pieces]
+    owners = np.repeat(np.arange(len(pieces)), list(map(len, numbers)))
+    values = pa.concat_tables(piece.records for _, piece in pieces)
+    columns = [
+        *(pa.array(origin).take(owners) for origin in origins),
+        np.concatenate(numbers),
+        *(column.combine_chunks() for column in values.columns),
     ]
+    return pa.record_batch(columns, schema=schema)
 
 
-def trip_records(archives: DataFrame, first_only: bool = False) -> DataFrame:
-    """The records of :func:`unpack` with their ``archive_month``, and without the problems."""
-    rows = unpack(archives, first_only=first_only).where(F.col("problem").isNull())
+def trip_records(archives: DataFrame, first_only: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The archives' records with their ``archive_month``, and the problems, from one unpacking."""
+    rows, has_problem = durable(unpack(archives, first_only=first_only)), F.isnotnull("problem")
     origin = "archive_name", "csv_no", "record_no", "member_name"
-    return rows.select(*origin, archive_month().alias("archive_month"), *TRIP_COLUMNS)
-
-
-def list_problems(archives: DataFrame) -> DataFrame:
-    """The problem rows of :func:`unpack`, found without parsing any records."""
-
-    def problems(batches: Batches) -> Iterator[tuple]:
-        for archive, content in _rows(batches):
-            for member in csv_members(content):
-                if member.problem:
-                    yield archive, member.csv_no, member.name, member.problem
-
-    return map_batches(archives.select(*TRIP_ARCHIVES.names), problems, PROBLEMS)
+    columns = *origin, archive_month().alias("archive_month"), *TRIP_COLUMNS
+    return rows.where(~has_problem).select(*columns), rows.where(has_problem).select(PROBLEMS.names)
 
 
 def describe_archives(archives: DataFrame) -> DataFrame:
     """One row per archive: whether its first CSV is usable, and the records in it and after it."""
 
-    def n_trips(member: Member) -> int:
-        return 0 if member.problem else sum(piece.n_records for piece in member.pieces) - 1
-
     def describe(batches: Batches) -> Iterator[tuple]:
         for archive, content in _rows(batches):
-            (first, n_first), *others = [(each, n_trips(each)) for each in csv_members(content)]
-            n_members = 1 + len(others) if first.csv_no else 0
-            contents = n_members, first.name, n_first, sum(n for _, n in others)
+            first, n_records = None, Counter()
+            for piece in read_archive(content, REQUIRED_TRIP_COLUMNS[:1], first_only=False):
+                first = first or piece
+                n_records[piece.csv_no] += 0 if piece.problem else piece.records.num_rows
+            n_first = n_records[1]
+            contents = max(n_records), first.member_name, n_first, n_records.total() - n_first
             if first.problem == "unreadable":
                 contents = [None] * len(contents)
-            yield archive, len(content), first.problem or "ok", *contents
+            status = "ok" if first.problem in (None, UNCLOSED_QUOTE) else first.problem
+            yield archive, len(content), status, *contents
 
     return map_batches(archives.select(*TRIP_ARCHIVES.names), describe, MANIFEST)
 

@@ -52,8 +52,16 @@ class ModelRegistry:
         ``example`` has the model's input columns; its schema and first five rows are recorded. The
         entry is written last, so a run that stops earlier has registered nothing, and the trees it
         left are replaced by the next run's. ``run_id`` is for :meth:`published_by`.
+
+        Of publications that overlap, at most one succeeds; the others raise
+        :class:`~pedalcast.errors.ConcurrentWriteError` and change no registered version.
         """
-        named = self.entries.create().read().where(F.col("model_name") == name)
+        example_rows = [row.asDict() for row in example.take(EXAMPLE_ROWS)]
+        # The order matters. The claim stops a rival that has saved its trees but not its entry, and
+        # whoever is stopped by a later claim has pinned the trees too early to replace that rival's.
+        tree_table, entries = self.trees.pinned(), self.entries.create().pinned()
+        entries.claim()
+        named = entries.read().where(F.col("model_name") == name)
         version = (named.agg(F.max("model_version")).first()[0] or 0) + 1
         key = {"model_name": name, "model_version": version}
         inputs = [{"name": f.name, "type": _TYPE_NAMES[f.dataType]} for f in example.schema]
@@ -62,15 +70,15 @@ class ModelRegistry:
             "description": description,
             "metrics": [(metric, float(value)) for metric, value in metrics.items()],
             "input_schema": json.dumps(inputs),
-            "input_example": json.dumps([row.asDict() for row in example.take(EXAMPLE_ROWS)]),
+            "input_example": json.dumps(example_rows),
         }
         trees = [
             {**key, "tree_index": index, "nodes": [node._asdict() for node in nodes]}
             for index, nodes in enumerate(model.trees)
         ]
-        self.trees.replace(local_frame(self._spark, trees, TREES.schema), [f"{name}/{version}"])
+        tree_table.replace(local_frame(self._spark, trees, TREES.schema), [f"{name}/{version}"])
         receipt = Receipt(f"{name}/{run_id}", version) if run_id else None
-        self.entries.append(local_frame(self._spark, [entry], ENTRIES.schema), receipt)
+        entries.append(local_frame(self._spark, [entry], ENTRIES.schema), receipt)
         return version
 
     def published_by(self, name: str, run_id: str) -> int | None:

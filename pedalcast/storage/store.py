@@ -1,6 +1,6 @@
 """The tables through which the jobs talk to each other."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -50,8 +50,13 @@ class Store:
 
     @property
     def features(self) -> Table:
-        """Lag windows by location and hour."""
-        return self.table(FEATURES, self.feature_table, self.feature_version)
+        """The lag windows that models are trained on and score, by location and hour."""
+        return self.feature_windows()
+
+    def feature_windows(self, size: int = schemas.WINDOW_HOURS, version: int | None = None) -> Table:
+        """A version of the feature table, by default the store's, with windows of ``size`` lags."""
+        spec = replace(FEATURES, schema=schemas.feature_schema(size))
+        return self.table(spec, self.feature_table, version or self.feature_version)
 
     @property
     def predictions(self) -> Table:

@@ -3,16 +3,16 @@
 Overwriting partitions in place loses rows if a job dies halfway. Here a write only ever adds one
 folder of Parquet files, and then one small numbered JSON file that lists the folders to read. Until
 that file exists the write has not happened. Nothing is deleted, so a frame that was read earlier
-stays valid.
+stays valid. A table takes one writer at a time.
 
 Rows belong to *slices*, usually the day of their event time, and a key never leaves its slice. A
-write reads and rewrites only the slices that it touches. A table takes one writer at a time.
+write stores just its own rows, so it costs what it holds however late they are. Where it lands on
+stored rows, reading resolves them by key, until the slice is next folded into one folder.
 """
 
 import uuid
-from collections import Counter
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
@@ -21,18 +21,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pedalcast.errors import InvalidRowsError, MissingInputError
+from pedalcast.functions.clock import within_days
 from pedalcast.operators.ranking import first_rows
-from pedalcast.runtime import durable, empty_frame
+from pedalcast.runtime import empty_frame
 from pedalcast.schemas import DATE, LONG, TEXT, WRITE_ID, struct
 from pedalcast.storage.files import Files
 from pedalcast.storage.listing import Listing
 
+# A slice is folded once writes have spread it over more folders than this.
+FOLD_AFTER = 32
+
 _DATA = "data"
 _LISTINGS = "_listings"
 _SLICE = "_slice"
 _ONLY_SLICE = "all"
 _INITIAL = "initial"
-_IS_NEW = "_is_new"
+# Folders are named ``write=<value>``. The values sort by age, and all come before that of new rows.
+_WRITE = "write"
+_NEW = "~"
 
 
 @dataclass(frozen=True)
@@ -41,7 +47,8 @@ class TableSpec:
 
     A row's slice is the day of its ``event_time`` column, or else the text that the SQL expression
     ``slice_by`` gives; either must follow from the key. With neither, the table is one slice.
-    ``partition_by`` names columns that become directories.
+    ``partition_by`` names columns that become directories. With ``totals``, a SQL aggregate for
+    each column outside the key, the rows of a key add up instead of replacing each other.
     """
 
     name: str
@@ -50,6 +57,7 @@ class TableSpec:
     event_time: str | None = None
     slice_by: str | None = None
     partition_by: tuple[str, ...] = ()
+    totals: Mapping[str, str] = field(default_factory=dict)
 
 
 class Receipt(NamedTuple):
@@ -81,7 +89,8 @@ class Table:
         self.path = path
         self.spec = spec
         self._listings = Files(spark, f"{path}/{_LISTINGS}")
-        # Every row remembers the write that set it, so that an older write can never replace it.
+        self._pinned_at: int | None = None
+        # Every key remembers its highest write, so that an older write can never replace its row.
         own_id = WRITE_ID in spec.schema.names
         self.write_schema = spec.schema if own_id else struct(spec.schema, write_id=LONG)
         self._file_schema = struct(self.write_schema, **{_SLICE: DATE if spec.event_time else TEXT})
@@ -93,8 +102,8 @@ class Table:
     def create(self, initial: str | None = None) -> "Table":
         """Create the table if it is absent.
 
-        With ``initial`` it starts as a copy of that Parquet dataset. The copy is made on write,
-        slice by slice: the dataset is never changed, and has to stay where it is.
+        With ``initial`` it starts as a copy of that Parquet dataset. The copy is made only as
+        slices are folded: the dataset is never changed, and has to stay where it is.
         """
         if self.exists():
             return self
@@ -107,13 +116,30 @@ class Table:
         self._publish(listing)
         return self
 
+    def pinned(self) -> "Table":
+        """The same table, whose writes fail once anyone else has written since this call."""
+        table = Table(self.spark, self.path, self.spec)
+        table._pinned_at = self._current().number
+        return table
+
+    def claim(self) -> None:
+        """Write nothing, which is enough to stop everyone else who has pinned the table."""
+        self._publish(self._next_listing())
+
     def read(self, slices: Collection[str] | None = None, write_ids: bool = False) -> DataFrame:
         """The current rows, of all slices or of some, and on request their ``write_id``."""
         listing = self._current()
         if not listing.number:
             raise MissingInputError(f"there is no table at {self.path}")
+        if listing.is_fresh_copy:
+            parts = [self._scan_initial(listing, slices)]
+        else:
+            wanted = set(listing.folders_per_slice() if slices is None else slices)
+            parts = [self._stored(listing, wanted.difference(listing.unfolded))]
+            if unfolded := wanted.intersection(listing.unfolded):
+                parts.append(self._resolve(self._stored(listing, unfolded)))
         schema = self.write_schema if write_ids else self.spec.schema
-        return self._stored(listing, slices).select(*schema.names)
+        return reduce(DataFrame.union, (part.select(*schema.names) for part in parts))
 
     def slices_of(self, rows: DataFrame) -> list[str]:
         """The slices to which these rows belong."""
@@ -132,7 +158,7 @@ class Table:
 
     def lacks_key(self) -> Column:
         """Whether a row has a null in its key, and so cannot be stored."""
-        return F.expr(" OR ".join(f"{name} IS NULL" for name in self.spec.key))
+        return F.expr(" OR ".join(["false", *(f"{name} IS NULL" for name in self.spec.key)]))
 
     def check(self, rows: DataFrame, schema: StructType | None = None) -> None:
         """Refuse rows whose columns or types are not the table's. Column order does not matter."""
@@ -143,34 +169,27 @@ class Table:
                 f"unexpected {sorted(found.items() - expected.items())}"
             )
 
-    def upsert(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
-        """Replace the stored row of each key, or add it. Fails if ``rows`` repeat a key."""
+    def upsert(
+        self, rows: DataFrame, receipt: Receipt | None = None, fold: Collection[str] = ()
+    ) -> None:
+        """Replace the stored row of each key, or add to its totals. Fails if ``rows`` repeat a key.
+
+        A job that writes about as much as is stored names its slices in ``fold``. They are then
+        folded in the same pass, and later reads have nothing to resolve.
+        """
         self.check(rows)
-        by_key = Window.partitionBy(_SLICE, *self.spec.key).orderBy(_IS_NEW)
-        follower = F.lead(_IS_NEW).over(by_key)
-        repeated = F.raise_error(F.lit(f"rows for {self.path} repeat a key"))
-        wins = F.when(F.col(_IS_NEW) & follower, repeated).otherwise(follower.isNull())
-        self._merge(rows, lambda both: both.withColumn("_wins", wins).where("_wins"), receipt)
+        if not self.holds(receipt):
+            self._merge(rows, fold, receipt)
+            self.compact(FOLD_AFTER)
 
     def apply_writes(self, writes: DataFrame) -> None:
-        """Upsert rows that carry a ``write_id``. A key's highest id wins, whenever it comes."""
+        """Upsert rows that carry a ``write_id``, unless their key has had that id or a higher."""
         self.check(writes, self.write_schema)
-        latest = [F.desc(WRITE_ID)]
-        self._merge(
-            first_rows(writes, self.spec.key, latest),
-            lambda both: first_rows(both, [_SLICE, *self.spec.key], [*latest, F.desc(_IS_NEW)]),
-        )
-
-    def accumulate(self, rows: DataFrame, receipt: Receipt | None, **totals: Column) -> None:
-        """Combine rows with the stored ones of their key, by one aggregate per other column."""
-        self.check(rows)
-        aggregates = [total.alias(name) for name, total in totals.items()]
-        self._merge(
-            rows, lambda both: both.groupBy(_SLICE, *self.spec.key).agg(*aggregates), receipt
-        )
+        self._merge(first_rows(writes, self.spec.key, [F.desc(WRITE_ID)]))
+        self.compact(FOLD_AFTER)
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
-        """Add rows that are known to be new, without reading the stored ones."""
+        """Add rows that are known to be new, and so never need to be resolved."""
         self.replace(rows, slices=(), receipt=receipt)
 
     def replace(
@@ -186,71 +205,88 @@ class Table:
         self._publish(listing, receipt)
 
     def compact(self, max_folders: int = 1) -> None:
-        """Rewrite the slices that appends have spread over more than ``max_folders`` folders."""
-        listing = self._next_listing()
-        spread = Counter(name for folder in listing.folders for name in listing.live(folder))
+        """Fold the slices that writes have spread over more than ``max_folders`` folders."""
+        spread = self._current().folders_per_slice()
         if scattered := [name for name, n_folders in spread.items() if n_folders > max_folders]:
-            rows = self._stored(listing, scattered).hint("rebalance", _SLICE)
-            listing.retire(scattered)
-            self._write(listing, rows, scattered)
-            self._publish(listing)
+            self._merge(empty_frame(self.spark, self.spec.schema), scattered)
 
     def _merge(
-        self,
-        rows: DataFrame,
-        resolve: Callable[[DataFrame], DataFrame],
-        receipt: Receipt | None = None,
+        self, rows: DataFrame, fold: Collection[str] = (), receipt: Receipt | None = None
     ) -> None:
-        """Rewrite the touched slices with what ``resolve`` keeps of their stored and new rows."""
-        if self.holds(receipt):
-            return
         listing = self._next_listing()
-        new = durable(rows.withColumn(_SLICE, self._slice()))
-        keyless = dict(new.groupBy(_SLICE).agg(F.count_if(self.lacks_key())).collect())
-        if any(keyless.values()):
-            raise InvalidRowsError(f"{sum(keyless.values())} rows for {self.path} have a null key")
-        if touched := [str(name) for name in keyless]:
-            stored = self._stored(listing, touched).withColumn(_IS_NEW, F.lit(False))
-            new = new.withColumn(_IS_NEW, F.lit(True))
-            both = stored.unionByName(new, allowMissingColumns=True)
-            # This one shuffle brings equal keys together, splits a crowded day among tasks, and
-            # leaves each file with a narrow run of days, which later reads can skip.
-            merged = resolve(both.repartitionByRange(_SLICE, *self.spec.key))
-            listing.retire(touched)
-            self._write(listing, merged, touched)
+        new = rows.withColumns({_SLICE: self._slice(), _WRITE: F.lit(_NEW)})
+        both = self._stored(listing, set(fold)).unionByName(new, allowMissingColumns=True)
+        # This one shuffle brings equal keys together, splits a crowded day among tasks, and leaves
+        # each file with a narrow run of days, which later reads can skip.
+        ranged = both.repartitionByRange(_SLICE, *(self.spec.key or self.spec.schema.names))
+        listing.retire(fold)
+        occupied = listing.folders_per_slice().keys()
+        written = self._write(listing, self._resolve(ranged) if self.spec.key else ranged)
+        listing.unfolded = sorted({*listing.unfolded, *(occupied & written)})
         self._publish(listing, receipt)
 
-    def _write(self, listing: Listing, rows: DataFrame, slices: list[str] | None = None) -> None:
-        name = f"write={uuid.uuid4().hex}"
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        """One row per key, from the rows of several writes."""
+        key = [_SLICE, *self.spec.key]
+        is_new = F.col(_WRITE) == _NEW
+        repeated = F.raise_error(F.lit(f"rows for {self.path} repeat a key"))
+        if self.spec.totals:
+            totals = [F.expr(total).alias(name) for name, total in self.spec.totals.items()]
+            is_sound = F.when(F.count_if(is_new) > 1, repeated).otherwise(True).alias("_is_sound")
+            return rows.groupBy(key).agg(*totals, is_sound).where("_is_sound")
+        by_age = Window.partitionBy(key).orderBy(_WRITE)
+        highest = F.max(WRITE_ID).over(by_age.rowsBetween(Window.unboundedPreceding, -1))
+        is_last = F.lead(_WRITE).over(by_age).isNull()
+        return (
+            rows.withColumn("_highest", highest)
+            .where(F.coalesce(F.col(WRITE_ID) > F.col("_highest"), F.lit(True)))
+            .withColumn("_wins", F.when(is_new & ~is_last, repeated).otherwise(is_last))
+            .where("_wins")
+            .withColumn(WRITE_ID, F.coalesce(WRITE_ID, "_highest"))
+        )
+
+    def _write(self, listing: Listing, rows: DataFrame) -> set[str]:
+        """Add the rows to the listing as a new folder, and return their slices."""
+        name = f"{_WRITE}=n{listing.number:010d}-{uuid.uuid4().hex}"
         columns = [column for column in self._file_schema.names if column in rows.columns]
         ordered = rows.select(*columns).sortWithinPartitions(*self.spec.partition_by, _SLICE)
         ordered.write.partitionBy(*self.spec.partition_by).parquet(self._folder(name))
-        listing.add(name, slices or self.slices_of(self._scan(name)))
-
-    def _stored(self, listing: Listing, slices: Collection[str] | None) -> DataFrame:
-        if listing.is_fresh_copy:
-            rows = self._scan_initial(listing)
-            return rows if slices is None else rows.where(self._in_slices(slices))
-        # Folders that are wanted whole share one scan; each of the others needs its own filter.
-        whole, parts = [], []
-        for name in listing.folders:
-            wanted = listing.live(name) if slices is None else listing.live(name) & {*slices}
-            if name != _INITIAL and wanted == listing.written(name):
-                whole.append(name)
-            elif wanted:
-                rows = self._scan_initial(listing) if name == _INITIAL else self._scan(name)
-                parts.append(rows.where(self._in_slices(wanted)))
-        if whole:
-            parts.append(self._scan(*whole))
-        return reduce(DataFrame.unionByName, parts or [empty_frame(self.spark, self._file_schema)])
-
-    def _scan_initial(self, listing: Listing) -> DataFrame:
+        keyless = dict(self._scan(name).groupBy(_SLICE).agg(F.count_if(self.lacks_key())).collect())
+        if any(keyless.values()):
+            raise InvalidRowsError(f"{sum(keyless.values())} rows for {self.path} have a null key")
+        listing.add(name, slices := set(map(str, keyless)))
+        return slices
+
+    def _stored(self, listing: Listing, slices: set[str]) -> DataFrame:
+        """The unresolved rows of some slices. However many folders hold them, they take one scan."""
+        parts = []
+        folders = [name for name in listing.folders if listing.live(name) & slices]
+        if _INITIAL in folders:
+            folders.remove(_INITIAL)
+            parts.append(self._scan_initial(listing, listing.live(_INITIAL) & slices))
+        if folders:
+            conditions = [
+                f"NOT ({_WRITE} = '{name.partition('=')[2]}' AND {self._in_slices(replaced)})"
+                for name in folders
+                if (replaced := (listing.written(name) - listing.live(name)) & slices)
+            ]
+            wanted = " AND ".join([self._in_slices(slices), *conditions])
+            parts.append(self._scan(*folders).where(wanted))
+        if not parts:
+            return empty_frame(self.spark, struct(self._file_schema, **{_WRITE: TEXT}))
+        return reduce(DataFrame.unionByName, parts)
+
+    def _scan_initial(self, listing: Listing, slices: Collection[str] | None = None) -> DataFrame:
         rows = self.spark.read.schema(self.write_schema).parquet(listing.initial)
-        return rows.withColumn(_SLICE, self._slice())
+        rows = rows.withColumns({_SLICE: self._slice(), _WRITE: F.lit("")})
+        if slices and self.spec.event_time:
+            # Parquet can skip rows by their time, but not by a day computed from it.
+            rows = rows.where(within_days(self.spec.event_time, min(slices), max(slices)))
+        return rows if slices is None else rows.where(self._in_slices(slices))
 
     def _scan(self, *names: str) -> DataFrame:
-        reader = self.spark.read.schema(self._file_schema).option("basePath", self._folder(""))
-        return reader.parquet(*map(self._folder, names)).drop("write")
+        reader = self.spark.read.schema(struct(self._file_schema, **{_WRITE: TEXT}))
+        return reader.option("basePath", self._folder("")).parquet(*map(self._folder, names))
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/{_DATA}/{name}"
@@ -260,11 +296,11 @@ class Table:
             return F.col(self.spec.event_time).cast("date")
         return F.expr(self.spec.slice_by) if self.spec.slice_by else F.lit(_ONLY_SLICE)
 
-    def _in_slices(self, slices: Collection[str]) -> Column:
-        if self.spec.event_time and slices:
-            days = ", ".join(f"DATE '{day}'" for day in sorted(slices))
-            return F.expr(f"{_SLICE} IN ({days})")
-        return F.col(_SLICE).isin(sorted(slices))
+    def _in_slices(self, slices: Collection[str]) -> str:
+        kind = "DATE" if self.spec.event_time else ""
+        texts = (name.replace("\\", r"\\").replace("'", r"\'") for name in sorted(slices))
+        values = ", ".join(f"{kind} '{text}'" for text in texts)
+        return f"{_SLICE} IN ({values or 'NULL'})"
 
     def _current(self) -> Listing:
         columns = _column_types(self.spec.schema)
@@ -277,10 +313,13 @@ class Table:
         listing = self._current()
         if listing.is_fresh_copy:
             listing.add(_INITIAL, self.slices_of(self._scan_initial(listing)))
-        listing.number += 1
+        # If anyone has written since the table was pinned, this number is taken and saving fails.
+        listing.number = 1 + (listing.number if self._pinned_at is None else self._pinned_at)
         return listing
 
     def _publish(self, listing: Listing, receipt: Receipt | None = None) -> None:
         if receipt:
             listing.receipts[receipt.source] = receipt.number
         listing.save(self._listings)
+        if self._pinned_at is not None:
+            self._pinned_at = listing.number

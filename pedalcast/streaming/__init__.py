@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep the tables current as files arrive.
 
 Trips can be months late and still have to count, so no watermark could ever release streaming
-state. The stored tables are the state instead: a micro-batch is reduced first and then merged into
-the days that it touches. A merge either gives the same table when repeated, or carries the batch's
-number as a receipt, so a batch that is replayed after a stop counts once.
+state. The stored tables are the state instead: a micro-batch is reduced and added to them as it is,
+so it writes no more than it holds. A write either gives the same table when repeated, or carries
+the batch's number as a receipt, so a batch that is replayed after a stop counts once.
 """

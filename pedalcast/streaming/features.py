@@ -11,7 +11,7 @@ from pedalcast.models.ensemble import DEMAND_MODEL, Ensemble
 from pedalcast.operators.ranking import first_rows, newest_per_location
 from pedalcast.plans.ingest import apply_pending_writes
 from pedalcast.plans.training import run_training
-from pedalcast.runtime import concurrently
+from pedalcast.runtime import concurrently, local_frame
 from pedalcast.schemas import CLOCK, DOUBLE, FEATURE_KEY, HOUR, LOCATION, LONG, WRITE_ID, struct
 from pedalcast.storage.store import Store
 from pedalcast.storage.table import Receipt, TableSpec
@@ -27,9 +27,8 @@ SCORES = TableSpec(
 LIVE_SCORES = TableSpec(
     "live_scores", struct(SCORES.schema, model_version=LONG), SCORES.key, event_time=HOUR
 )
-
-# Scoring waits while a stream retrains, so it fits fewer trees with larger steps.
-QUICK_BOOSTING = Boosting(trees=25, learning_rate=0.3)
+# One row: how many complete feature rows have arrived since the stream last published a version.
+UNTRAINED_ROWS = TableSpec("untrained_rows", struct(n_rows=LONG))
 
 
 def start_online_features(
@@ -81,33 +80,39 @@ def start_model_refresh(
     writes: DataFrame,
     retrain_after: int,
     model_name: str = DEMAND_MODEL,
-    settings: Boosting = QUICK_BOOSTING,
+    settings: Boosting = Boosting(),
     every: str | None = None,
 ) -> StreamingQuery:
     """Store and score arriving feature rows, and retrain after every ``retrain_after`` of them.
 
+    Complete rows count, corrections included, from the batch after the last retraining onwards.
     Each new version is trained on the whole feature table, published, and made the serving one. It
     scores from the batch that called for it onwards; ``live_scores`` tells which version scored a
     row. A batch that is replayed after a stop finds its version and publishes no second one.
     """
     features = store.features.create()
     scores = store.table(LIVE_SCORES).create()
+    untrained = store.table(UNTRAINED_ROWS).create()
     models = store.models
 
-    def version_for(batch: DataFrame, run_id: str) -> int:
-        version = models.published_by(model_name, run_id)
-        if version is None:
-            serving = models.serving_version(model_name)
-            n_served = scores.read().where(F.col("model_version") == serving).count()
-            if n_served + batch.dropna().count() < retrain_after:
-                return serving
-            version = run_training(store, model_name, settings, run_id).version
-        models.serve(model_name, version)
-        return version
+    def retrain_if_due(batch: DataFrame, receipt: Receipt) -> None:
+        (n_before,) = untrained.read().first() or [0]
+        n_rows = n_before + batch.dropna().select(WRITE_ID).distinct().count()
+        if n_rows >= retrain_after:
+            run_id = f"{receipt.source} batch {receipt.number}"
+            version = models.published_by(model_name, run_id)
+            if version is None:
+                version = run_training(store, model_name, settings, run_id).version
+            models.serve(model_name, version)
+            n_rows = 0
+        left = local_frame(store.spark, [{"n_rows": n_rows}], UNTRAINED_ROWS.schema)
+        untrained.replace(left, receipt=receipt)
 
     def refresh(batch: DataFrame, receipt: Receipt) -> None:
         apply_pending_writes(features, batch)
-        version = version_for(batch, f"{receipt.source} batch {receipt.number}")
+        if not untrained.holds(receipt):
+            retrain_if_due(batch, receipt)
+        version = models.serving_version(model_name)
         scored = score_writes(batch, models.load(model_name, version))
         scores.apply_writes(scored.withColumn("model_version", F.lit(version).cast("long")))
 

@@ -24,7 +24,7 @@ from pedalcast.schemas import (
 from pedalcast.storage.store import Store
 from pedalcast.storage.table import Receipt, TableSpec
 from pedalcast.streaming.runner import for_each_batch
-from pedalcast.streaming.trips import HOURLY_COUNTS
+from pedalcast.streaming.trips import HOURLY_COUNTS, cells_of
 
 LEADERBOARD = TableSpec(
     "leaderboard", struct(schemas.PREDICTION_WRITES, place=LONG), ("location_id",)
@@ -82,14 +82,15 @@ def start_forecast_errors(
         arrivals = durable(batch.groupBy(batch.columns).agg(F.count("*").alias("rides")))
         is_trip = F.col(TIME).isNull()
         pickups = arrivals.where(is_trip).select(*cell, "rides")
-        counts.accumulate(pickups, receipt, rides=F.sum("rides"))
+        counts.upsert(pickups, receipt)
 
         days = counts.slices_of(arrivals)
         new = arrivals.where(~is_trip).drop("rides")
-        outdated = with_cell(errors.read(days)).join(pickups, cell, "semi")
+        outdated = with_cell(errors.read(days)).join(cells_of(pickups), cell, "semi")
         due = new.unionByName(outdated.join(new, list(PREDICTION_KEY), "anti"))
+        actual = counts.read(days).join(cells_of(arrivals), cell, "semi")
         settled = (
-            due.join(counts.read(days), cell, "left")
+            due.join(actual, cell, "left")
             .withColumn("actual_rides", F.coalesce("rides", F.lit(0)))
             .withColumn("error_rides", F.col(RIDES) - F.col("actual_rides"))
         )

@@ -10,7 +10,7 @@ from pedalcast.operators.cleaning import rejected_trips, typed_trips, valid_trip
 from pedalcast.operators.series import HourlyDemand, count_pickups
 from pedalcast.operators.windows import last_windows
 from pedalcast.plans.ingest import ARCHIVE_PROBLEMS
-from pedalcast.runtime import concurrently, durable
+from pedalcast.runtime import broadcast_if_small, concurrently, durable
 from pedalcast.schemas import (
     CLOCK,
     FEATURE_KEY,
@@ -25,12 +25,14 @@ from pedalcast.schemas import (
 )
 from pedalcast.sources.archives import count_archived_pickups
 from pedalcast.storage.store import Store
-from pedalcast.storage.table import Receipt, TableSpec
+from pedalcast.storage.table import FOLD_AFTER, Receipt, TableSpec
 from pedalcast.streaming.runner import for_each_batch, resumable
 
 
 def _hourly_table(name: str, **measures) -> TableSpec:
-    return TableSpec(name, struct(schemas.HOURLY_COUNTS, **measures), FEATURE_KEY, event_time=HOUR)
+    schema = struct(schemas.HOURLY_COUNTS, **measures)
+    totals = {measure: f"sum({measure})" for measure in ("rides", *measures)}
+    return TableSpec(name, schema, FEATURE_KEY, event_time=HOUR, totals=totals)
 
 
 HOURLY_COUNTS = _hourly_table("hourly_counts")
@@ -42,15 +44,16 @@ SEEN_RIDES = TableSpec(
     event_time=HOUR,
 )
 ACTIVE_SPANS = TableSpec(
-    "active_spans", struct(pickup_location_id=LONG, first=INT, last=INT), (LOCATION,)
+    "active_spans",
+    struct(pickup_location_id=LONG, first=INT, last=INT),
+    (LOCATION,),
+    totals={"first": "min(first)", "last": "max(last)"},
 )
 LATEST_WINDOWS = TableSpec("latest_windows", schemas.FEATURES, (LOCATION,))
 
 CLEAN_TRIPS = "clean_trips"
 QUARANTINED_TRIPS = "quarantined_trips"
 
-_SEEN_FOLDERS_PER_DAY = 32
-
 
 def start_validation(
     store: Store, trips: DataFrame, every: str | None = None
@@ -90,7 +93,7 @@ def start_hourly_counts(store: Store, trips: DataFrame, every: str | None = None
     counts = store.table(HOURLY_COUNTS).create()
 
     def add(batch: DataFrame, receipt: Receipt) -> None:
-        counts.accumulate(count_pickups(batch), receipt, rides=F.sum("rides"))
+        counts.upsert(count_pickups(batch), receipt)
 
     return for_each_batch(_needed(trips), store, HOURLY_COUNTS.name, every, add)
 
@@ -109,10 +112,9 @@ def start_archive_counts(
     def add(batch: DataFrame, receipt: Receipt) -> None:
         n_archives = F.count_distinct("archive_name").alias("n_archives")
         new, problems = count_archived_pickups(batch, n_archives)
-        sums = {"rides": F.sum("rides"), "n_archives": F.sum("n_archives")}
         concurrently(
             store.spark,
-            lambda: counts.accumulate(new, receipt, **sums),
+            lambda: counts.upsert(new, receipt),
             lambda: report.upsert(problems),
         )
 
@@ -125,7 +127,7 @@ def start_unique_ride_counts(
     """Keep the table ``unique_ride_counts`` current: pickups with and without resent rides.
 
     A ride is a repeat if its id was seen before at the same location and hour; rows without an id
-    never are. Seen ids are appended to a table, of which a batch reads only its own days.
+    never are. Seen ids are appended to a table, of which a batch joins only its own cells.
     """
     counts = store.table(UNIQUE_RIDE_COUNTS).create()
     seen = store.table(SEEN_RIDES).create()
@@ -133,17 +135,17 @@ def start_unique_ride_counts(
 
     def add(batch: DataFrame, receipt: Receipt) -> None:
         arrivals = durable(valid_trips(batch).groupBy(ride).agg(F.count("*").alias("copies")))
-        known = seen.read(seen.slices_of(arrivals)).withColumn("is_known", F.lit(True))
-        checked = durable(arrivals.join(known, ride, "left"))
+        known = seen.read(seen.slices_of(arrivals)).join(cells_of(arrivals), [*FEATURE_KEY], "semi")
+        checked = durable(arrivals.join(known.withColumn("is_known", F.lit(True)), ride, "left"))
         has_id, is_new = F.col("ride_id").isNotNull(), F.col("is_known").isNull()
         unique = F.when(has_id, is_new.cast("long")).otherwise(F.col("copies"))
         new = checked.groupBy(*FEATURE_KEY).agg(
             F.sum("copies").alias("rides"), F.sum(unique).alias("unique_rides")
         )
         # Counts go first: a replay has to find the ids unseen unless they have been counted.
-        counts.accumulate(new, receipt, rides=F.sum("rides"), unique_rides=F.sum("unique_rides"))
+        counts.upsert(new, receipt)
         seen.append(checked.where(has_id & is_new).select(ride), receipt)
-        seen.compact(_SEEN_FOLDERS_PER_DAY)
+        seen.compact(FOLD_AFTER)
 
     return for_each_batch(_needed(trips, "ride_id"), store, UNIQUE_RIDE_COUNTS.name, every, add)
 
@@ -167,8 +169,8 @@ def start_latest_windows(
         )
         concurrently(
             store.spark,
-            lambda: counts.accumulate(new, receipt, rides=F.sum("rides")),
-            lambda: spans.accumulate(active, receipt, first=F.min("first"), last=F.max("last")),
+            lambda: counts.upsert(new, receipt),
+            lambda: spans.upsert(active, receipt),
         )
         locations = spans.read()
         first, last = locations.agg(F.min("first"), F.max("last")).first()
@@ -180,6 +182,12 @@ def start_latest_windows(
     return for_each_batch(_needed(trips), store, LATEST_WINDOWS.name, every, refresh)
 
 
+def cells_of(arrivals: DataFrame) -> DataFrame:
+    """The locations and hours of a checkpointed batch, to narrow stored rows before any shuffle."""
+    cells = arrivals.select(*FEATURE_KEY).distinct()
+    return broadcast_if_small(cells, cells.count())
+
+
 def _needed(trips: DataFrame, *extra_columns: str) -> DataFrame:
     """Narrow the stream itself: what a batch handler leaves unused would still be read."""
     return trips.select(*REQUIRED_TRIP_COLUMNS, *extra_columns)

@@ -1,17 +1,20 @@
 """The scheduled jobs: what they store, how they fail, and how they restart."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
 from pedalcast import schemas
-from pedalcast.errors import MissingInputError, NotEnoughDataError
+from pedalcast.errors import InvalidRowsError, MissingInputError, NotEnoughDataError
 from pedalcast.models.boosting import Boosting
 from pedalcast.models.ensemble import Ensemble
 from pedalcast.plans import features, ingest, scoring
 from pedalcast.plans.cycle import run_forecast_cycle
 from pedalcast.plans.dashboard import build_dashboard
+from pedalcast.queries.features import feature_version_job, strided_windows
 from pedalcast.runtime import local_frame
+from pedalcast.sources.datasets import read_dataset
 from tests.builders import (
     SMALL_MODEL,
     archive_rows,
@@ -29,6 +32,7 @@ from tests.builders import (
     window,
     zip_of,
 )
+from tests.physical_plans import all_plans, pushed_filters
 
 RUN_TIME = datetime(2024, 1, 9, 7, 5, 30, 250_000)
 RUN_HOUR = datetime(2024, 1, 9, 7)
@@ -191,3 +195,84 @@ def test_a_restarted_cycle_skips_finished_stages(spark, store):
         assert row["mae"] < row["baseline_mae"]
     assert store.models.entries.read().count() == 1
     assert tuples(store.predictions.read()) == tuples(board, *schemas.PREDICTIONS.names)
+
+
+def test_a_stopped_backfill_changes_nothing_and_its_restart_replaces_stored_windows(spark, store):
+    stored = [window(1, hour(28), 7), window(2, hour(28), 7)]
+    fill_features(store, stored)
+    trips = trips_of(spark, [trip(hour(0), 1), trip(hour(29), 1)])
+    with stopping_at("hourly_features"):
+        features.backfill_features(store, trips)
+    assert tuples(store.features.read()) == [tuple(row.values()) for row in stored]
+
+    expected = [window(1, hour(28), 0, feature_1=1), window(1, hour(29), 0, target=1), stored[1]]
+    for _ in range(2):
+        features.backfill_features(store, trips)
+        assert tuples(store.features.read()) == [tuple(row.values()) for row in expected]
+
+
+def test_other_window_sizes_and_steps_go_to_versions_of_their_own(spark, store):
+    fill_features(store, [window(1, hour(0))])
+    rides = [trip(hour(n), 1) for n in (0, 7, 31, 31, 37)]
+    archives = archives_of(spark, {"202312.zip": zip_of({"t.csv": csv_of(rides)})})
+    shape = {"window_size": 24, "step": 7}
+    columns = "pickup_hour", "feature_1", "hour_of_day", "target"
+
+    written = features.run_features(store, archives, RUN_TIME, table_version=2, **shape)
+    assert tuples(written, *columns) == [(RUN_HOUR, 1, 7, 2)]
+    features.backfill_features(store, trips_of(spark, rides), table_version=3, **shape)
+    history = store.feature_windows(24, 3).read()
+    assert tuples(history, *columns) == [(hour(24), 1, 0, 0), (hour(31), 1, 7, 2)]
+    with pytest.raises(InvalidRowsError, match="other columns"):
+        features.backfill_features(store, trips_of(spark, rides), **shape)
+    assert store.features.read().count() == 1
+
+
+def test_the_backfilled_version_agrees_with_the_strided_windows(spark, sample_dir):
+    stored = tuples(feature_version_job(spark, sample_dir))
+    assert [row[0] for row in stored[:4]] == [2, 2, 2, 3]
+    strided = tuples(strided_windows(spark, sample_dir).drop("is_last"))
+    assert [row[1:] for row in stored[3:]] == strided
+
+
+def test_repair_recovers_overlapped_windows_and_reports_the_others(store):
+    fill_features(
+        store,
+        [
+            window(1, hour(28), 5, feature_28=None),
+            window(1, hour(30), 5, feature_27=6),
+            window(1, hour(31), 9, hour_of_day=0),
+            window(2, hour(28), feature_1=None),
+        ],
+    )
+    with stopping_at(features.REPAIR_PROBLEMS.name):
+        features.repair_features(store, 2)
+    expected = [
+        window(1, hour(28), 5, target=6, status="mended"),
+        window(1, hour(29), 5, feature_28=6, status="added"),
+        window(1, hour(30), 5, feature_27=6, status="kept"),
+    ]
+    assert tuples(features.repair_features(store, 2)) == [tuple(row.values()) for row in expected]
+    assert tuples(store.table(features.REPAIR_PROBLEMS, version=2).read()) == [
+        (1, hour(31), "set_aside"),
+        (1, hour(31), "unrecovered"),
+        (2, hour(28), "unrecovered"),
+    ]
+    assert store.features.read().count() == 4
+    again = features.repair_features(replace(store, feature_version=2), 3)
+    assert tuples(again) == [tuple({**row, "status": "kept"}.values()) for row in expected]
+    with pytest.raises(ValueError):
+        features.repair_features(store, 1)
+
+
+@pytest.mark.parametrize("job", [features.catch_up_features, ingest.merge_monthly_counts])
+def test_all_missing_months_are_counted_in_one_scan(spark, store, sample_dir, job):
+    trips = read_dataset(spark, sample_dir, "trips")
+    assert all_plans(lambda: job(store, trips)).count("started_at:string") == 1
+
+
+def test_the_dashboard_makes_one_unfiltered_scan(store, sample_dir):
+    ingest.adopt_datasets(store, sample_dir)
+    plans = all_plans(lambda: build_dashboard(store)).split("\n\n")
+    scans = pushed_filters("".join(step for step in plans if "prediction_time:" in step))
+    assert len(scans) == 4 and scans.count("") == 1

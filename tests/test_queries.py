@@ -20,9 +20,11 @@ QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
 NEED_DATA = {
     "feature_job",
+    "feature_version_job",
     "forecast_cycle_job",
     "forecast_intervals",
     "retrain_and_promote",
+    "scan_previous_month",
     "top_feature_model",
     "training_job",
     "tune_regressor",

@@ -7,21 +7,30 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
 from pedalcast import schemas
 from pedalcast.errors import MissingInputError
-from pedalcast.plans.ingest import ARCHIVE_PROBLEMS, RAW_TRIPS, land_archives
+from pedalcast.plans.ingest import (
+    ARCHIVE_PROBLEMS,
+    LOADED_TRIPS,
+    RAW_TRIPS,
+    SET_ASIDE_FILES,
+    land_archives,
+    load_csv_folders,
+    scan_month,
+)
 from pedalcast.queries import ingest
 from pedalcast.runtime import local_frame
 from pedalcast.schemas import REQUIRED_TRIP_COLUMNS, TRIP_COLUMNS
-from pedalcast.sources import archives, zipped_csv
+from pedalcast.sources import zipped_csv
 from pedalcast.sources.archives import describe_archives, read_zip_files, unpack
 from pedalcast.sources.datasets import dataset_path
 from pedalcast.sources.monthly_csv import read_previous_month
-from pedalcast.sources.zipped_csv import csv_members, parse_records
+from pedalcast.sources.zipped_csv import UNCLOSED_QUOTE, read_archive
 from tests.builders import archive_rows, csv_of, hour, stopping_at, trip, tuples, zip_of
+from tests.physical_plans import all_plans
 
 TWO_TRIPS = csv_of([trip(hour(0), 1), trip(hour(1), 2)])
 ONE_TRIP = csv_of([trip(hour(2), 3)])
@@ -56,16 +65,13 @@ def test_manifest_names_the_state_of_every_archive(spark):
 
 
 def read(content):
-    """Each member's problem and its records after the header, read without Spark."""
-    members = []
-    for member in csv_members(content):
-        records = []
-        for piece in member.pieces:
-            table = parse_records(piece.text, member.header, REQUIRED_TRIP_COLUMNS)
-            assert (piece.first_no, piece.n_records) == (len(records), table.num_rows)
-            records += [list(row.values()) for row in table.to_pylist()]
-        members.append((member.problem, records[1:]))
-    return members
+    """The records of an archive with one member, and its problem, read without Spark."""
+    records = []
+    for piece in read_archive(content, REQUIRED_TRIP_COLUMNS, first_only=False):
+        if not piece.problem:
+            assert piece.first_no == len(records) + 1
+            records += [list(row.values()) for row in piece.records.to_pylist()]
+    return records, piece.problem
 
 
 # Made-up text that is mostly not well-formed CSV; "\udcff" becomes a byte that is not UTF-8.
@@ -75,23 +81,33 @@ LINES = st.lists(FIELDS, min_size=3, max_size=3).map(",".join)
 
 
 @settings(deadline=None, max_examples=600, database=None, derandomize=True)
-@given(st.lists(LINES, max_size=5), st.sampled_from(["\n", "\r\n", "\r"]), st.integers(1, 90))
-def test_pieces_read_like_the_whole_file_wherever_they_are_cut(lines, line_end, piece_bytes):
+@given(st.lists(LINES, max_size=25), st.sampled_from(["\n", "\r\n", "\r"]), st.integers(120, 160))
+def test_blocks_read_like_the_whole_file_wherever_they_are_cut(lines, line_end, block_chars):
     content = line_end.join([csv_of([]), *lines]).encode(errors="surrogateescape")
-    whole = csv.reader(io.StringIO(content.decode(errors="replace"), newline=""))
+    *whole, last = csv.reader(io.StringIO(content.decode(errors="replace") + "\nend", newline=""))
     expected = [[field or None for field in [*fields, "", ""][:3]] for fields in whole if fields]
-    with patch.object(zipped_csv, "_PIECE_BYTES", piece_bytes):
-        assert read(zip_of({"t.csv": content})) == [(None, expected[1:])]
+    assume(all(len(",".join(fields)) < 50 for fields in whole))
+    with patch.object(zipped_csv, "_BLOCK_CHARS", block_chars):
+        found = read(zip_of({"t.csv": content}))
+    assert found == (expected[1:], None if last == ["end"] else UNCLOSED_QUOTE)
+
+
+@pytest.mark.parametrize("n_after", [0, 3, 200_000])
+def test_a_quote_that_never_closes_is_reported_after_the_records_before_it(n_after):
+    text = f'{csv_of([])}\n1,2,3\n4\n5,"open' + "\n6,7,8" * n_after
+    with patch.object(zipped_csv, "_BLOCK_CHARS", 1000):
+        found = read(zip_of({"t.csv": text}))
+    assert found == ([["1", "2", "3"], ["4", None, None]], UNCLOSED_QUOTE)
 
 
 def test_no_single_damaged_byte_raises_or_changes_a_record():
     whole = zip_of({"t.csv": TWO_TRIPS})
-    harmless = (read(whole), [("unreadable", [])], [("no_csv", [])])
+    harmless = (read(whole), ([], "unreadable"), ([], "no_csv"))
     for position, flip in itertools.product(range(len(whole)), (1, 4, 6, 8, 64, 128, 255)):
         damaged = bytearray(whole)
         damaged[position] ^= flip
         assert read(bytes(damaged)) in harmless
-    assert all(read(whole[:length]) == [("unreadable", [])] for length in range(len(whole)))
+    assert all(read(whole[:length]) == ([], "unreadable") for length in range(len(whole)))
 
 
 def test_fields_are_matched_by_header_and_stay_unchanged(spark):
@@ -112,19 +128,30 @@ def test_fields_are_matched_by_header_and_stay_unchanged(spark):
     ]
 
 
-def test_an_oversized_archive_is_shared_out_without_changing_a_record(spark, monkeypatch):
+def test_a_member_of_many_blocks_keeps_its_records_and_their_numbers(spark, monkeypatch):
     lines = [f'{n},"two\r\n\r\nlines ""{n}""",5" wheel\n\n{n * n}\r' for n in range(3000)]
     large = zip_of({"a.csv": csv_of([]) + "\n" + "".join(lines), "b.csv": DOCKS, "c.csv": ONE_TRIP})
     delivery = archives_of(spark, {**ARCHIVES, "202404-large.zip": large})
     whole = tuples(unpack(delivery))
 
-    monkeypatch.setattr(archives, "_MIN_BYTES_TO_CUT", 1000)
-    monkeypatch.setattr(zipped_csv, "_PIECE_BYTES", 301)
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
-    cut = unpack(delivery)
-    assert tuples(cut) == whole
-    tasks = cut.where("member_name = 'a.csv'").selectExpr("spark_partition_id()").distinct()
-    assert tasks.count() == 8
+    monkeypatch.setattr(zipped_csv, "_BLOCK_CHARS", 301)
+    assert tuples(unpack(delivery)) == whole
+    numbered = tuples(unpack(delivery).where("member_name = 'a.csv'"), "record_no", "started_at")
+    assert numbered == list(enumerate((str(n**power) for n in range(3000) for power in (1, 2)), 1))
+
+
+def test_scanning_a_month_reports_bad_archives_and_needs_a_good_one(spark, store):
+    delivery = archives_of(spark, ARCHIVES)
+    assert scan_month(store, delivery, "202402").count() == 0
+    assert tuples(store.table(ARCHIVE_PROBLEMS).read(), "archive_name") == [("202402-docks.zip",)]
+    for month in ("202403", "203001"):
+        with pytest.raises(MissingInputError, match=month):
+            scan_month(store, delivery, month)
+
+
+def test_landing_reads_the_archives_once(spark, sample_dir):
+    plans = all_plans(lambda: ingest.land_trip_archives(spark, sample_dir))
+    assert plans.count("zip_bytes:binary") == 1
 
 
 def test_landing_survives_a_stop_and_adds_no_archive_twice(spark, store):
@@ -181,29 +208,50 @@ def test_zip_files_are_picked_by_month(spark, tmp_path):
     assert found == {name: ARCHIVES[name] for name in ("202402-docks.zip", "202402-header.zip")}
 
 
-def write_csv(path, lines, line_end="\n"):
-    path.parent.mkdir()
-    with path.open("w", newline="", encoding="utf-8") as file:
+def write_csv(path, lines, line_end="\n", encoding="utf-8"):
+    path.parent.mkdir(exist_ok=True)
+    with path.open("w", newline="", encoding=encoding) as file:
         csv.writer(file, lineterminator=line_end).writerows(lines)
 
 
-def test_monthly_csv_round_trips_and_reads_one_folder(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_monthly_csv_round_trips_and_reads_one_folder(spark, tmp_path, line_end):
     texts = [" 007 ", 'a "b", c', "a\nb", "cr\r\nlf", "Vélø", "back\\", '\\"', "#1", "", "null"]
+    texts += ["\r\nfirst", "last\r\n", "cr\r", '"\r\n"']
     lines = [[text] * len(TRIP_COLUMNS) for text in texts]
-    write_csv(tmp_path / "202312" / "part.csv", [TRIP_COLUMNS, *lines])
-    write_csv(tmp_path / "202401" / "part.csv", [TRIP_COLUMNS[::-1], *lines])
+    write_csv(tmp_path / "202312" / "part.csv", [TRIP_COLUMNS, *lines], line_end)
+    write_csv(tmp_path / "202401" / "part.csv", [TRIP_COLUMNS, *lines])
 
     december = read_previous_month(spark, str(tmp_path), date(2024, 1, 31))
-    expected = {(*[text or None] * len(TRIP_COLUMNS), "202312") for text in texts}
-    assert set(tuples(december)) == expected
-    with pytest.raises(Exception, match="header does not conform"):
-        read_previous_month(spark, str(tmp_path), date(2024, 2, 1)).collect()
+    expected = [(*[text or None] * len(TRIP_COLUMNS), "202312") for text in sorted(texts)]
+    assert tuples(december) == expected
+    assert all("202312" in path for path in december.inputFiles())
     with pytest.raises(MissingInputError, match="202402"):
         read_previous_month(spark, str(tmp_path), date(2024, 3, 1))
 
 
-def test_crlf_files_are_read_with_their_quoted_line_breaks_as_lf(spark, tmp_path):
-    lines = [[text] * len(TRIP_COLUMNS) for text in ("a\r\nb", "plain")]
-    write_csv(tmp_path / "202312" / "part.csv", [TRIP_COLUMNS, *lines], line_end="\r\n")
-    december = read_previous_month(spark, str(tmp_path), date(2024, 1, 31))
-    assert tuples(december, TRIP_COLUMNS[-1]) == [("a\nb",), ("plain",)]
+def test_each_file_is_loaded_by_its_own_header_and_a_month_only_once(spark, store, tmp_path):
+    start, end = str(hour(0, 5)), str(hour(0, 15))
+    header = ["start_station_id", "a,b", "ended_at", "started_at"]
+    reordered = [header, ["2.5", "x", end, start, *"surplus"], [], ["7"]]
+    write_csv(tmp_path / "202401" / "a.csv", reordered, "\r\n", "utf-8-sig")
+    write_csv(tmp_path / "202401" / "docks 1+1.csv", [["dock", "started_at"], ["Quay", start]])
+    write_csv(tmp_path / "202402" / "empty.csv", [])
+    usual = [[], ["ride_id", *REQUIRED_TRIP_COLUMNS], ["r", start, end, "x"]]
+    write_csv(tmp_path / "202402" / "a.csv", usual)
+
+    with stopping_at(LOADED_TRIPS.name):
+        load_csv_folders(store, str(tmp_path), ["202401"])
+    loaded = load_csv_folders(store, str(tmp_path))
+    columns = "archive_month", "start_station_id", "ride_id", "started_at", "outcome"
+    assert tuples(loaded, *columns, *schemas.FEATURE_KEY) == [
+        ("202401", "2.5", None, start, "valid", 2, hour(0)),
+        ("202401", "7", None, None, "missing_time", None, None),
+        ("202402", "x", "r", start, "bad_station", None, None),
+    ]
+    assert load_csv_folders(store, str(tmp_path), ["202401"]).count() == 2
+    assert store.table(LOADED_TRIPS).read().count() == 1
+    set_aside = tuples(store.table(SET_ASIDE_FILES).read())
+    assert set_aside == [("202401", "docks 1+1.csv"), ("202402", "empty.csv")]
+    with pytest.raises(MissingInputError, match="202403"):
+        load_csv_folders(store, str(tmp_path), ["202402", "202403"])

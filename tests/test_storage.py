@@ -10,8 +10,9 @@ from pedalcast.errors import ConcurrentWriteError, InvalidRowsError, MissingInpu
 from pedalcast.models.ensemble import Ensemble
 from pedalcast.plans.ingest import apply_pending_writes, quarantine_of
 from pedalcast.runtime import local_frame
-from pedalcast.storage.store import FEATURES
-from pedalcast.storage.table import Receipt
+from pedalcast.sources.datasets import dataset_path
+from pedalcast.storage.store import FEATURES, PREDICTIONS
+from pedalcast.storage.table import Receipt, Table
 from tests.builders import (
     SMALL_MODEL,
     hour,
@@ -22,6 +23,7 @@ from tests.builders import (
     tuples,
     write_parquet,
 )
+from tests.physical_plans import plan_of, pushed_filters
 
 
 def batch(spark, *rows):
@@ -44,26 +46,51 @@ def folders_of(table):
     return {path.removeprefix("file://").rpartition("/")[0] for path in table.read().inputFiles()}
 
 
-def test_upsert_rewrites_only_the_days_it_touches(spark, store):
+def test_an_upsert_stores_only_its_own_rows_until_its_days_are_folded(spark, store):
     table = store.predictions
     table.upsert(batch(spark, (1, 0, 1), (2, 0, 2), (3, 30, 3)))
     before, (first_folder,) = table.read(), folders_of(table)
-    for _ in range(2):
-        table.upsert(batch(spark, (2, 0, 9), (4, 1, 4)))
-        assert rides_of(table.read()) == [(1, 1), (2, 9), (3, 3), (4, 4)]
-
+    table.upsert(batch(spark, (2, 0, 9), (4, 1, 4)))
     (new_folder,) = folders_of(table) - {first_folder}
-    assert rides_of(spark.read.parquet(new_folder)) == [(1, 1), (2, 9), (4, 4)]
+    assert rides_of(spark.read.parquet(new_folder)) == [(2, 9), (4, 4)]
+    assert rides_of(table.read()) == [(1, 1), (2, 9), (3, 3), (4, 4)]
+
+    table.upsert(batch(spark, (2, 0, 9), (4, 1, 4)), fold=["2024-01-01"])
+    (folded,) = folders_of(table) - {first_folder}
+    assert rides_of(spark.read.parquet(folded)) == [(1, 1), (2, 9), (4, 4)]
+    assert rides_of(table.read()) == [(1, 1), (2, 9), (3, 3), (4, 4)]
+    assert "Exchange" not in plan_of(table.read())
     assert rides_of(table.read(["2024-01-02", "2030-01-01"])) == [(3, 3)]
     assert rides_of(before) == [(1, 1), (2, 2), (3, 3)]
 
 
-def test_a_stopped_write_changes_nothing_and_its_receipt_counts_once(spark, store):
+def test_scans_do_not_grow_with_upserts_and_crowded_days_are_folded(spark, store, monkeypatch):
+    monkeypatch.setattr("pedalcast.storage.table.FOLD_AFTER", 2)
     table = store.predictions
+    for day in range(5):
+        table.upsert(batch(spark, *[(1, 24 * (day + ahead), day) for ahead in range(3)]))
+        assert len(pushed_filters(plan_of(table.read()))) <= 2
+    assert tuples(table.read(), "prediction_time", "predicted_rides") == [
+        (hour(24 * day), min(day, 4)) for day in range(7)
+    ]
+    assert max(table._current().folders_per_slice().values()) == 2
+
+
+def test_reading_some_days_bounds_every_scan(spark, store, sample_dir):
+    table = store.predictions.create(initial=dataset_path(sample_dir, "predictions"))
+    days = ["2024-01-01", "2024-01-02"]
+    (adopted,) = pushed_filters(plan_of(table.read(days)))
+    assert "GreaterThanOrEqual(prediction_time" in adopted
+    table.upsert(batch(spark, (1, 0, 1), (1, 900, 1)))
+    for pushed in pushed_filters(plan_of(table.read(days))):
+        assert "GreaterThanOrEqual(prediction_time" in pushed or "EqualTo(_slice" in pushed
+
+
+def test_a_stopped_write_changes_nothing_and_its_receipt_counts_once(spark, store):
+    table = store.table(replace(PREDICTIONS, totals={"predicted_rides": "sum(predicted_rides)"}))
 
     def add(number):
-        total = F.sum("predicted_rides")
-        table.accumulate(batch(spark, (1, 0, 5)), Receipt("feed", number), predicted_rides=total)
+        table.upsert(batch(spark, (1, 0, 5)), Receipt("feed", number))
 
     add(0)
     with stopping_at(table.spec.name):
@@ -97,6 +124,7 @@ def test_a_copy_never_changes_its_source(spark, store, tmp_path):
     table.upsert(batch(spark, (1, 0, 7)))
     assert rides_of(table.create(initial=source).read()) == [(1, 7), (2, 2), (3, 3)]
     table.upsert(batch(spark, (3, 30, 8)))
+    table.compact()
     assert rides_of(table.read()) == [(1, 7), (2, 2), (3, 8)]
     assert not any("source.parquet" in path for path in table.read().inputFiles())
     assert Path(source).read_bytes() == original
@@ -136,6 +164,16 @@ def test_the_highest_write_wins_whenever_it_comes(spark, store):
     assert tuples(quarantine_of(table).read(), "write_id") == [(9,)]
 
 
+@pytest.mark.parametrize("fold", [(), ["2024-01-01"]])
+def test_older_and_repeated_writes_do_not_undo_an_upsert(spark, store, fold):
+    table = store.predictions
+    table.apply_writes(writes(spark, (9, 1, 90), (9, 2, 90), (9, 3, 90)))
+    table.upsert(batch(spark, (1, 0, 7), (2, 0, 7), (3, 0, 7)), fold=fold)
+    table.apply_writes(writes(spark, (1, 1, 10), (9, 2, 90), (10, 3, 100)))
+    stored = tuples(table.read(write_ids=True), "location_id", "predicted_rides", "write_id")
+    assert stored == [(1, 7, 9), (2, 7, 9), (3, 100, 10)]
+
+
 def test_a_second_writer_is_noticed(spark, store, monkeypatch):
     slow = store.predictions.create()
     write_files = slow._write
@@ -174,3 +212,25 @@ def test_a_stopped_publication_registers_nothing_and_leaves_no_stray_trees(store
     shorter = Ensemble([[leaf(3)]])
     assert publish(store, shorter) == 1
     assert store.models.load("demand_full", 1) == shorter
+
+
+@pytest.mark.parametrize("overtaken_at", ["model_trees", "model_registry"])
+def test_of_two_overlapping_publications_one_fails(store, monkeypatch, overtaken_at):
+    rival, real_replace = Ensemble([[leaf(3)]]), Table.replace
+
+    def replace_after_the_rival(table, *arguments, **options):
+        if table.spec.name == overtaken_at:
+            monkeypatch.undo()
+            assert publish(store, rival) == 1
+        real_replace(table, *arguments, **options)
+
+    monkeypatch.setattr(Table, "replace", replace_after_the_rival)
+    with pytest.raises(ConcurrentWriteError):
+        publish(store)
+    assert store.models.entries.read().count() == 1
+    assert store.models.load("demand_full", 1) == rival
+
+
+def test_a_model_of_any_size_and_name_loads(store):
+    large, name = Ensemble([[leaf(1)]] * 10_001), "it's \\ large"
+    assert store.models.load(name, publish(store, large, name)) == large

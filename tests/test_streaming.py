@@ -1,6 +1,7 @@
 """Streams fed out of order, in several batches, and stopped between their writes."""
 
 import itertools
+from inspect import signature
 
 import pytest
 
@@ -77,6 +78,21 @@ def test_trips_that_are_months_late_still_count(store, trip_feed):
     assert tuples(store.table(trips.HOURLY_COUNTS).read()) == [(1, hour(0), 2), (1, hour(3000), 1)]
 
 
+def test_a_batch_of_late_trips_writes_only_what_it_holds(spark, store, trip_feed):
+    counts = store.table(trips.HOURLY_COUNTS)
+
+    def files_after(locations):
+        trip_feed.deliver(*[trip(hour(24 * day), n) for day in range(90) for n in locations])
+        await_all(trips.start_hourly_counts(store, trip_feed.stream))
+        return set(counts.read().inputFiles())
+
+    before = files_after(range(20))
+    assert spark.read.parquet(*files_after([7]) - before).count() == 90
+    assert tuples(counts.read()) == [
+        (n, hour(24 * day), 1 + (n == 7)) for n in range(20) for day in range(90)
+    ]
+
+
 def test_a_stream_with_an_interval_keeps_running(store, trip_feed):
     query = trips.start_hourly_counts(store, trip_feed.stream, every="100 milliseconds")
     try:
@@ -185,6 +201,19 @@ def test_scoring_switches_to_a_retrained_version_published_once(store, feature_f
     ]
 
 
+def test_rows_count_towards_one_retraining_only(store, feature_feed):
+    def versions_after(*write_ids):
+        feature_feed.deliver(*[window(1, hour(1000), write_id=n) for n in write_ids])
+        settings = Boosting(trees=1, max_leaves=2)
+        await_all(features.start_model_refresh(store, feature_feed.stream, 5, settings=settings))
+        return store.models.entries.read().count()
+
+    fill_features(store, learnable_windows())
+    publish(store)
+    assert [versions_after(*range(5)), versions_after(5), versions_after(6, 7, 8, 9)] == [2, 2, 3]
+    assert signature(features.start_model_refresh).parameters["settings"].default == Boosting()
+
+
 def test_leaderboard_takes_retries_and_drops_older_batches(spark, store, tmp_path):
     feed = Feed(spark, tmp_path / "writes", schemas.PREDICTION_WRITES)
     stored = [prediction(1, hour(1), 5), prediction(2, hour(1), 4), prediction(3, hour(0), 9)]
