@@ -18,9 +18,10 @@ from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from pedalcast.llm import corpus, ragged
@@ -31,6 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _CACHED_PIECES = 2**17
 _DECODED_AT_ONCE = 2**20
+_ENCODED = "doc_id long, ids array<int>"
 
 Merge = Callable[[bytes], tuple[int, ...]]
 
@@ -41,67 +43,80 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
-def encode(
-    docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, leaf_bytes: int = 1024
-) -> DataFrame:
-    """Every document's ``doc_id`` and token ``ids``. There are no special tokens.
+class Codec:
+    """Encodes and decodes with one vocabulary, which is sent to the executors once.
 
-    A null or empty text has no ids. Rows without an id are ignored, and a repeated id counts once.
-    ``leaf_bytes``, the longest span that is not halved, does not change the result.
+    There are no special tokens. ``leaf_size``, the most bytes or ids that are not halved further,
+    does not change any result.
     """
-    sizes = {rank: len(token) for token, rank in ranks.items()}
-    vocabulary = docs.sparkSession.sparkContext.broadcast((_piece_merger(ranks), sizes))
 
-    def encode_partition(batches: Batches) -> Iterator[Columns]:
-        split = regex.compile(pattern).findall
-        merger, token_sizes = vocabulary.value
+    def __init__(
+        self,
+        spark: SparkSession,
+        ranks: dict[bytes, int],
+        pattern: str = SPLIT_PATTERN,
+        leaf_size: int = 1024,
+    ):
+        tokens = np.full(max(ranks.values()) + 1, None)
+        tokens[list(ranks.values())] = np.array(list(ranks), object)
+        self._tokens = spark.sparkContext.broadcast(tokens)
+        self._merger = spark.sparkContext.broadcast(_piece_merger(ranks))
+        self._pattern, self._leaf_size = pattern, leaf_size
 
-        @lru_cache(_CACHED_PIECES)
-        def merge(piece: bytes) -> tuple[int, ...]:
-            return tuple(merger.encode_ordinary(piece.decode("latin-1")))
+    def encode(self, docs: DataFrame) -> DataFrame:
+        """Every document's ``doc_id`` and token ``ids``.
 
-        for batch in text_slices(batches):
-            ids = [
-                SpanTree(split(text, concurrent=False), merge, token_sizes, leaf_bytes).encode()
-                for text in batch["text"].to_pylist()
-            ]
-            yield {"doc_id": batch["doc_id"], "ids": ids}
+        A null or empty text has no ids. Rows without an id are ignored; a repeated id counts once.
+        """
+        return map_partitions(corpus.texts(docs), self._encode, _ENCODED)
 
-    return map_partitions(corpus.texts(docs), encode_partition, "doc_id long, ids array<int>")
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """Add the bytes that each row's ``ids`` stand for, as ``decoded``.
 
+        Null ids give no bytes. An id that is not in the vocabulary fails the job.
+        """
+        encoded = encoded.drop("decoded")
+        schema = StructType([*encoded.schema, StructField("decoded", BinaryType())])
+        return map_partitions(encoded, self._decode, schema)
 
-def decode(encoded: DataFrame, ranks: dict[bytes, int], leaf_tokens: int = 1024) -> DataFrame:
-    """Add the bytes that each row's ``ids`` stand for, as ``decoded``; null ids give no bytes.
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """The same as decoding the encoded documents, with one Python worker per task."""
 
-    An id that is not in the vocabulary fails the job.
-    """
-    vocabulary = np.full(max(ranks.values()) + 1, None)
-    vocabulary[list(ranks.values())] = np.array(list(ranks), object)
-    tokens = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+        def both(batches: Batches) -> Iterator[Columns]:
+            return self._decode(map(pa.record_batch, self._encode(batches)))
+
+        return map_partitions(corpus.texts(docs), both, f"{_ENCODED}, decoded binary")
 
-    def concatenated(ids: np.ndarray) -> bytes:
-        if len(ids) <= leaf_tokens:
-            return b"".join(tokens.value[ids].tolist())
-        return concatenated(ids[: len(ids) // 2]) + concatenated(ids[len(ids) // 2 :])
+    def _encode(self, batches: Batches) -> Iterator[Columns]:
+        split, merger = regex.compile(self._pattern).findall, self._merger.value
+        token_sizes = [len(token or b"") for token in self._tokens.value]
 
-    def decode_partition(batches: Batches) -> Iterator[Columns]:
+        @lru_cache(_CACHED_PIECES)
+        def merge(piece: bytes) -> tuple[int, ...]:
+            return tuple(merger.encode_ordinary(piece.decode("latin-1")))
+
+        for batch in text_slices(batches):
+            pieces = (split(text, concurrent=False) for text in batch["text"].to_pylist())
+            ids = [SpanTree(own, merge, token_sizes, self._leaf_size).encode() for own in pieces]
+            yield {"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.list_(pa.int32()))}
+
+    def _decode(self, batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for part in ragged.portions(ragged.from_lists(batch["ids"])[1], _DECODED_AT_ONCE):
                 ids, lengths = ragged.from_lists(batch["ids"][part])
                 each = np.split(ids.cast("uint32").to_numpy(), np.cumsum(lengths)[:-1])
-                yield columns_of(batch[part]) | {"decoded": list(map(concatenated, each))}
+                yield columns_of(batch[part]) | {"decoded": list(map(self._concatenated, each))}
 
-    encoded = encoded.drop("decoded")
-    schema = StructType([*encoded.schema, StructField("decoded", BinaryType())])
-    return map_partitions(encoded, decode_partition, schema)
+    def _concatenated(self, ids: np.ndarray) -> bytes:
+        if len(ids) <= self._leaf_size:
+            return b"".join(self._tokens.value[ids].tolist())
+        return self._concatenated(ids[: len(ids) // 2]) + self._concatenated(ids[len(ids) // 2 :])
 
 
 class SpanTree:
     """The encodings of byte spans of one text. Spans may cut through pieces and characters."""
 
-    def __init__(
-        self, pieces: list[str], merge: Merge, token_sizes: dict[int, int], leaf_bytes: int
-    ):
+    def __init__(self, pieces: list[str], merge: Merge, token_sizes: list[int], leaf_bytes: int):
         self._pieces = list(map(str.encode, pieces))
         self._borders = [0, *accumulate(map(len, self._pieces))]
         self._data = b"".join(self._pieces)

@@ -57,8 +57,8 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoding."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), ranks)
-    return bpe.decode(encoded, ranks).select(
+    both_ways = bpe.Codec(spark, ranks).round_trip(read_table(spark, data_dir, "documents"))
+    return both_ways.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -67,14 +67,15 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, sample_dir, tmp_pat
 
 def test_another_vocabulary_round_trips_through_tiny_leaves(spark):
     ranks = bpe.read_ranks(queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = bpe.encode(docs_of(spark, ODD_TEXTS), ranks, leaf_bytes=3)
-    decoded = tuples(bpe.decode(encoded, ranks, leaf_tokens=1), "doc_id", "decoded")
+    codec = bpe.Codec(spark, ranks, leaf_size=2)
+    decoded = tuples(codec.decode(codec.encode(docs_of(spark, ODD_TEXTS))), "doc_id", "decoded")
     assert decoded == [(n, (text or "").encode()) for n, text in enumerate(ODD_TEXTS)]
 
 
 def test_null_ids_decode_to_nothing_and_unknown_ones_fail(spark, ranks):
     def decoded(ids):
-        return bpe.decode(spark.sql(f"SELECT {ids}::array<int> AS ids"), ranks).first().decoded
+        encoded = spark.sql(f"SELECT {ids}::array<int> AS ids")
+        return bpe.Codec(spark, ranks).decode(encoded).first().decoded
 
     assert decoded("NULL") == b""
     with pytest.raises(Exception, match="-1"):
