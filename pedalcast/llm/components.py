@@ -25,10 +25,12 @@ def connected_components(links: DataFrame, links_per_task: int = 250_000) -> Dat
     while True:
         n_tasks = max(math.ceil(n_links / links_per_task), 1)
         stars = durable(_contract(links.coalesce(n_tasks), links_per_task))
-        links = durable(_hook(stars))
+        # Read from a checkpoint, this is an ordinary join side, so a hub's links can be split.
+        least = durable(stars.groupBy("node").agg(F.min("parent").alias("least")))
+        links = durable(_hook(stars, least))
         n_links, n_moved = links.agg(F.count("*"), F.count_if("moved")).first()
         if not n_moved:
-            return stars.groupBy("node").agg(F.min("parent").alias("component_id"))
+            return least.withColumnRenamed("least", "component_id")
 
 
 def with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
@@ -60,9 +62,8 @@ def _contract(links: DataFrame, links_per_task: int) -> DataFrame:
     return map_partitions(links.select("node", "parent"), contract, LINKS)
 
 
-def _hook(stars: DataFrame) -> DataFrame:
+def _hook(stars: DataFrame, least: DataFrame) -> DataFrame:
     """Move a node's least link up to its grandparent, and its other links over to that parent."""
-    least = stars.groupBy("node").agg(F.min("parent").alias("least"))
     joined = stars.join(least, "node").join(least.toDF("parent", "above"), "parent", "left")
     is_least = F.col("parent") == F.col("least")
     return joined.select(
