@@ -60,6 +60,25 @@ def pack(
     return pieces.join(reduce(DataFrame.union, final, placed).select(*_KEY, *_RESULT), _KEY)
 
 
+def sequences(packed: DataFrame) -> DataFrame:
+    """The training sequences themselves, from packed pieces that still have their ``ids``.
+
+    Each ``sequence_id`` comes with its ``ids``, in the pieces' binary form and without padding, and
+    with the ``offset``, ``doc_id`` and ``piece`` of its ``pieces``, for masking attention.
+    """
+    # A sequence has at most as many pieces as tokens.
+    in_order = F.sort_array(F.collect_list(F.struct("offset", *_KEY, "ids"))).alias("pieces")
+    return (
+        packed.groupBy("sequence_id")
+        .agg(in_order)
+        .select(
+            "sequence_id",
+            F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
+            F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"),
+        )
+    )
+
+
 def _pack(capacity: int, partition: pa.RecordBatch) -> Columns:
     """Pack one partition. Exchanged sequences stay as they came unless repacking saves one."""
     partition = partition.sort_by([(name, "ascending") for name in _KEY])

@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 from pedalcast.errors import InvalidRowsError
 from pedalcast.llm import pieces, queries
 from pedalcast.llm.bin_packing import best_fit_decreasing, lower_bound
-from pedalcast.llm.packing import pack
-from tests.llm.builders import ODD_TEXTS, sample_texts, table_of, text, write_tables
+from pedalcast.llm.packing import pack, sequences
+from tests.llm.builders import ODD_TEXTS, docs_of, sample_texts, table_of, text, write_tables
 from tests.llm.test_bpe import SCRAPS
 
 
@@ -42,14 +42,14 @@ def fewest_bins(lengths, capacity, loads=()):
 
 def count_sequences(rows, capacity):
     """The number of sequences, each of which has to be gapless and within its capacity."""
-    sequences = defaultdict(list)
+    contents = defaultdict(list)
     for row in rows:
-        sequences[row.sequence_id].append((row.offset, row.length))
-    for placed in sequences.values():
+        contents[row.sequence_id].append((row.offset, row.length))
+    for placed in contents.values():
         offsets, lengths = zip(*sorted(placed))
         *starts, end = accumulate(lengths, initial=0)
         assert list(offsets) == starts and end <= capacity
-    return len(sequences)
+    return len(contents)
 
 
 def pieces_of(spark, lengths):
@@ -97,6 +97,15 @@ def test_pieces_hold_every_token_once_and_fill_their_sequences(spark, sample_dir
     assert count_sequences(rows, 1024) <= 1.02 * sum(row.length for row in rows) / 1024
 
 
+def test_sequences_hold_the_ids_of_their_pieces_in_order(spark):
+    docs, tokenizer = docs_of(spark, [" a" * 5, None]), queries.tokenizer_file("byte_bpe_50k.json")
+    found = sequences(pack(pieces.token_pieces(docs, tokenizer, 4, 50256), 4)).collect()
+    assert sorted((np.frombuffer(row.ids, "<u4").tolist(), row.pieces) for row in found) == [
+        ([257, 257, 257, 50256], [(0, 0, 1)]),
+        ([257, 257, 50256], [(0, 0, 0), (2, 1, 0)]),
+    ]
+
+
 def test_partitions_with_gaps_save_sequences_by_exchanging(spark):
     lengths = np.random.default_rng(0).integers(20, 45, 1200)
     alone, exchanged = (
