@@ -5,9 +5,12 @@ All but the last return them with the columns they came with. In every stage, ro
 go, a repeated id counts once, a null text is an empty one, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalcast.cli import SESSION_SETTINGS
 from pedalcast.llm import corpus
 from pedalcast.llm.exact_dedup import exact_duplicates
 from pedalcast.llm.near_dedup import near_duplicates
@@ -72,6 +75,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    args = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus pipeline").config(map=SESSION_SETTINGS)
+    run(builder.getOrCreate(), args.data, args.output)
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """Id and text beside a ``row`` of the other columns, safe from the names of any results."""
     return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
@@ -87,3 +100,7 @@ def _only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     dropped = broadcast_if_small(dropped, dropped.count())
     kept = corpus.documents(_boxed(docs)).join(dropped, "doc_id", "left_anti")
     return _unboxed(kept, docs.columns)
+
+
+if __name__ == "__main__":
+    main()

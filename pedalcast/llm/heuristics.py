@@ -1,6 +1,7 @@
 """Rules of thumb that tell prose from junk, and hashed features of the same texts.
 
-No rule knows a language. Each is unreliable alone, and several look at the same flaw.
+No rule knows any words, but all expect spaces between them. Each is unreliable alone, and several
+look at the same flaw.
 """
 
 from collections.abc import Callable

@@ -95,3 +95,7 @@ def test_every_rule_finds_its_own_examples(spark, examples):
     for text, row in zip(texts, by_id(scan_licenses(docs_of(spark, texts))).values()):
         first = next(rule for rule in RULES if re.fullmatch(rule.pattern, text))
         assert row.detections == [(0, len(text.split()), first.label)], text
+
+
+def test_the_rule_tables_are_parsed_once_and_not_for_each_row(spark):
+    assert "from_json" not in plan_of(scan_licenses(docs_of(spark, ["cc by"])))
