@@ -59,7 +59,7 @@ def smoothed_next_day(
 def _smooth(
     counts: np.ndarray, level_rate: float, season_rate: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The next day and the mean error, from a row of ``counts`` per hour and a column per series."""
+    """The next day and the mean error of each column of ``counts``, which has a row per hour."""
     level = counts[:DAY_HOURS].mean(axis=0)
     season = counts[:DAY_HOURS] - level
     total_error = np.zeros_like(level)

@@ -60,7 +60,7 @@ def build_dashboard(
 
 
 def _prediction_panels(predictions: DataFrame, location: int | None, length: int) -> DataFrame:
-    """One pass over the table finds the newest run and the locations; the panels read just those."""
+    """One pass finds the newest run and the locations to show; the panels read just those."""
     summary = durable(
         predictions.groupBy("location_id").agg(F.count("*").alias("n"), F.max(TIME).alias(TIME))
     )

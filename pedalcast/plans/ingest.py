@@ -128,8 +128,8 @@ def load_csv_folders(store: Store, root: str, months: Sequence[str] | None = Non
     """Load monthly folders of CSV files, by default all under ``root``, and return what is stored.
 
     Valid records go to the table ``loaded_trips``, with their pickup location and hour. The others
-    go to ``set_aside_trips``, with the first rule they break as their ``outcome``. Files that are no
-    trip files are listed in ``set_aside_files``. A month that is loaded again replaces its rows.
+    go to ``set_aside_trips``, with the first rule they break as their ``outcome``. Files that are
+    no trip files are listed in ``set_aside_files``. A month that is loaded again replaces its rows.
     """
     months = sorted(month_folders(store.spark, root) if months is None else months)
     clean, quarantine = store.table(LOADED_TRIPS).create(), store.table(SET_ASIDE_TRIPS).create()

@@ -58,7 +58,7 @@ class ModelRegistry:
         """
         example_rows = [row.asDict() for row in example.take(EXAMPLE_ROWS)]
         # The order matters. The claim stops a rival that has saved its trees but not its entry, and
-        # whoever is stopped by a later claim has pinned the trees too early to replace that rival's.
+        # whoever a later claim stops has pinned the trees too early to replace that rival's.
         tree_table, entries = self.trees.pinned(), self.entries.create().pinned()
         entries.claim()
         named = entries.read().where(F.col("model_name") == name)

@@ -53,7 +53,9 @@ class Store:
         """The lag windows that models are trained on and score, by location and hour."""
         return self.feature_windows()
 
-    def feature_windows(self, size: int = schemas.WINDOW_HOURS, version: int | None = None) -> Table:
+    def feature_windows(
+        self, size: int = schemas.WINDOW_HOURS, version: int | None = None
+    ) -> Table:
         """A version of the feature table, by default the store's, with windows of ``size`` lags."""
         spec = replace(FEATURES, schema=schemas.feature_schema(size))
         return self.table(spec, self.feature_table, version or self.feature_version)

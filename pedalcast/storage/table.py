@@ -258,7 +258,7 @@ class Table:
         return slices
 
     def _stored(self, listing: Listing, slices: set[str]) -> DataFrame:
-        """The unresolved rows of some slices. However many folders hold them, they take one scan."""
+        """The unresolved rows of some slices. All folders that hold them share one scan."""
         parts = []
         folders = [name for name in listing.folders if listing.live(name) & slices]
         if _INITIAL in folders:

@@ -38,7 +38,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session", autouse=True)
 def intermediate_plans_scale():
-    """A result's plan ends at the last checkpoint or write, so every one of those is checked too."""
+    """A result's plan ends at the last checkpoint or write, so each of those is checked too."""
     with watching_plans(assert_scales):
         yield
 
