@@ -125,9 +125,11 @@ def _tiles(index: DataFrame, block_size: int) -> DataFrame:
     def dealt(rows: DataFrame, side: str, other: str) -> DataFrame:
         others = F.sequence(F.lit(0), F.col(f"n_{other}_blocks") - 1)
         own = F.pmod(F.xxhash64("node", "list"), f"n_{side}_blocks")
-        return rows.withColumns(
-            {"held": F.lit(side == "held"), f"{side}_block": own, f"{other}_block": F.explode(others)}
-        ).drop("rank", "n_query_blocks", "n_held_blocks")
+        return (
+            rows.withColumns({f"{side}_block": own, f"{other}_block": F.explode(others)})
+            .withColumn("held", F.lit(side == "held"))
+            .drop("rank", "n_query_blocks", "n_held_blocks")
+        )
 
     held = dealt(visits.where("rank = 0"), "held", "query")
     return held.unionByName(dealt(visits, "query", "held"))

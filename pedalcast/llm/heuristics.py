@@ -72,7 +72,7 @@ class Traits:
 
 
 class Labeller(NamedTuple):
-    """Votes by the mean of ``measure``: good from ``good`` outwards, junk from ``junk`` outwards."""
+    """Votes by the mean of ``measure``, and abstains between the limits ``good`` and ``junk``."""
 
     name: str
     measure: Callable[[Traits], np.ndarray]

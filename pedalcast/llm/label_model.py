@@ -1,4 +1,4 @@
-"""Estimating how accurate labellers are from their agreement alone, after Dawid and Skene (1979)."""
+"""The accuracy of labellers, estimated from their agreement alone, after Dawid and Skene (1979)."""
 
 from dataclasses import dataclass
 

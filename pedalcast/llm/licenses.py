@@ -81,7 +81,7 @@ def _gated(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _matches(gated: DataFrame) -> DataFrame:
-    """A row for each match, from word ``start`` to before word ``end``; null where there is none."""
+    """A row for each match, from word ``start`` to before word ``end``, or a row of nulls."""
 
     def word_counts(stretches: Column) -> Column:
         return F.transform(stretches, lambda s: F.length(s) - F.length(F.replace(s, F.lit(" "))))

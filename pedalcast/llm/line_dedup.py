@@ -47,7 +47,7 @@ def remove_repeated_lines(docs: DataFrame, overlap: Overlap = Overlap()) -> Data
     """
     texts = corpus.texts(docs)
     outlines = durable(_outlines(texts))
-    earlier = outlines.select(F.col("doc_id").alias("earlier_id"), F.col("digests").alias("earlier"))
+    earlier = outlines.selectExpr("doc_id AS earlier_id", "digests AS earlier")
     pairs = _overlapping(outlines, overlap).join(outlines, "doc_id").join(earlier, "earlier_id")
     align = partial(_aligned_lines, min_block_chars=overlap.min_block_chars)
     deletions = (

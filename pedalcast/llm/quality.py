@@ -1,8 +1,8 @@
 """A quality classifier that needs no labels.
 
 Heuristic labellers vote on every document. Expectation-maximisation estimates their accuracies from
-the counts of all vote patterns, which turns votes into probabilities. These train a linear scorer on
-hashed features, which also judges the texts on which the labellers abstain or disagree.
+the counts of all vote patterns, which turns votes into probabilities. These train a linear scorer
+on hashed features, which also rates the texts on which the labellers abstain or disagree.
 """
 
 import math

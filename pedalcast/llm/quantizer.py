@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -36,7 +37,7 @@ class Quantizer:
     n_probes: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, group_size: int, cosine: float, plan: IndexPlan) -> "Quantizer":
+    def fit(cls, sample: np.ndarray, group_size: int, cosine: float, plan: IndexPlan) -> Self:
         """Learn from unit vectors whose width is a multiple of that of a subspace."""
         random = np.random.default_rng(plan.seed)
         sample = sample.astype(np.float32)
@@ -63,7 +64,8 @@ class Quantizer:
     def squared_distances(self, queries: np.ndarray, in_list: int, codes: np.ndarray) -> np.ndarray:
         """From each coded vector of a list to each query, by one table lookup per subspace."""
         total = np.zeros((len(codes), len(queries)), np.float32)
-        for part, book, code in zip(self._residual_parts(queries, in_list), self.codebooks, codes.T):
+        parts = self._residual_parts(queries, in_list)
+        for part, book, code in zip(parts, self.codebooks, codes.T):
             table = _offset_distances(book, part) + np.square(book).sum(axis=1, keepdims=True)
             total += table[code]
         return total

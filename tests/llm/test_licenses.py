@@ -24,7 +24,7 @@ from tests.physical_plans import plan_of
 NOTICES = {
     "Licensed under CC BY-NC 4.0.": ("cc-by,cc-by-nc", ["cc-by-nc"], 1.0),
     "GNU Lesser General Public License, version 2.1": ("gpl,lgpl-2.1", ["lgpl-2.1"], 1.0),
-    "Apache License,\nVersion 2.0 or the MIT licence": ("apache-2.0,mit", ["apache-2.0", "mit"], 1.0),
+    "Apache License,\nVersion 2.0 / MIT licence": ("apache-2.0,mit", ["apache-2.0", "mit"], 1.0),
     "SPDX-License-Identifier: GPL-2.0-or-later": (
         "gpl-2.0-or-later,spdx",
         ["spdx", "gpl-2.0-or-later"],
