@@ -4,6 +4,9 @@ Every vector is held, as short codes, in the inverted list of its nearest centro
 lists nearest to it. Distances to the codes come from table lookups. Each code is stored with its
 error, so by the triangle inequality the lookups rule out only vectors that are truly too far. The
 rest are ranked by their exact cosine. Tasks report counts and spanning links, never pairs.
+
+Large groups cost no comparisons among themselves. Equal vectors are represented by one. Vectors
+within half the linking distance of one centroid, its *core*, are all linked, and are only counted.
 """
 
 from functools import partial
@@ -21,7 +24,7 @@ from pedalcast.llm.tasks import Columns, columns_of, map_groups, map_partitions
 from pedalcast.runtime import broadcast_if_small, durable, empty_frame
 
 _LIST = ["label", "width", "list"]
-_CODED = "probes array<int>, codes binary, error float"
+_CODED = "probes array<int>, codes binary, error float, core int"
 _FOUND = f"{LINKS}, n_links long"
 # Covers the rounding of single-precision lookups.
 _ROUNDING = 1e-4
@@ -93,12 +96,14 @@ def _search(distinct: DataFrame, cosine: float, plan: IndexPlan, block_size: int
     quantizer = Quantizer.fit(sample, largest, cosine, plan)
 
     schema = StructType([*distinct.schema, *StructType.fromDDL(_CODED)])
-    index = durable(map_partitions(distinct, partial(map, partial(_code, quantizer)), schema))
+    code = partial(_code, quantizer, cosine)
+    index = durable(map_partitions(distinct, partial(map, code), schema))
     tile = [*_LIST, "query_block", "held_block"]
-    return map_groups(_tiles(index, block_size), tile, partial(_compare, quantizer, cosine), _FOUND)
+    compare = partial(_compare, quantizer, cosine)
+    return map_groups(_tiles(index, block_size), tile, compare, _FOUND).union(_core_links(index))
 
 
-def _code(quantizer: Quantizer, batch: pa.RecordBatch) -> Columns:
+def _code(quantizer: Quantizer, cosine: float, batch: pa.RecordBatch) -> Columns:
     vectors = _unit_vectors(batch["embedding"], quantizer.centroids.shape[1])
     probes = quantizer.probes(vectors.astype(np.float32))
     codes, errors = quantizer.encode(vectors, probes[:, 0])
@@ -106,40 +111,64 @@ def _code(quantizer: Quantizer, batch: pa.RecordBatch) -> Columns:
         "probes": ragged.to_lists(probes.ravel(), np.full(len(probes), probes.shape[1])),
         "codes": ragged.to_binaries(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1]),
         "error": errors,
+        "core": quantizer.cores(vectors, cosine),
     }
 
 
+def _core_links(index: DataFrame) -> DataFrame:
+    core = ["label", "width", "core"]
+    members = index.where("core >= 0").select(*core, "node", "n_copies")
+    cores = members.groupBy(core).agg(F.min("node").alias("parent"), F.sum("n_copies").alias("n"))
+    return members.join(durable(cores), core).selectExpr("node", "parent", "n - n_copies")
+
+
 def _tiles(index: DataFrame, block_size: int) -> DataFrame:
-    """Cut each list's queries and held vectors into blocks, and let all blocks of the two meet."""
+    """Cut each list's queries and held vectors into blocks, and let the blocks of the two meet.
+
+    A core that crowds a list gets blocks of its own, numbered from -1 down, which never meet.
+    """
     visits = index.select("*", F.posexplode("probes").alias("rank", "list"))
-    lists = durable(
-        visits.groupBy(*_LIST)
-        .agg(
-            F.ceil(F.count("*") / block_size).alias("n_query_blocks"),
-            F.ceil(F.count_if(F.col("rank") == 0) / block_size).alias("n_held_blocks"),
-        )
-        .where("n_held_blocks > 0")
-    )
+    lists = durable(_block_counts(visits, block_size))
     visits = visits.join(broadcast_if_small(lists, lists.count()), _LIST)
+    in_crowd = F.col("core").eqNullSafe(F.col("crowd"))
 
     def dealt(rows: DataFrame, side: str, other: str) -> DataFrame:
-        others = F.sequence(F.lit(0), F.col(f"n_{other}_blocks") - 1)
-        own = F.pmod(F.xxhash64("node", "list"), f"n_{side}_blocks")
-        return (
-            rows.withColumns({f"{side}_block": own, f"{other}_block": F.explode(others)})
-            .withColumn("held", F.lit(side == "held"))
-            .drop("rank", "n_query_blocks", "n_held_blocks")
+        draw = F.xxhash64("node", "list")
+        own = F.when(in_crowd, -1 - F.pmod(draw, f"crowd_{side}_blocks"))
+        first = F.when(in_crowd, 0).otherwise(-F.col(f"crowd_{other}_blocks"))
+        last = F.col(f"{other}_blocks") - 1
+        return rows.where(first <= last).select(
+            *index.columns,
+            "list",
+            F.lit(side == "held").alias("held"),
+            own.otherwise(F.pmod(draw, f"{side}_blocks")).alias(f"{side}_block"),
+            F.explode(F.sequence(first, last)).alias(f"{other}_block"),
         )
 
     held = dealt(visits.where("rank = 0"), "held", "query")
     return held.unionByName(dealt(visits, "query", "held"))
 
 
+def _block_counts(visits: DataFrame, block_size: int) -> DataFrame:
+    """Per list, the core that is its ``crowd`` if any, and the blocks inside and outside that."""
+    by_core = visits.groupBy(*_LIST, "core").agg(
+        F.count_if(F.col("rank") == 0).alias("held"), F.count("*").alias("query")
+    )
+    is_large = (F.col("core") >= 0) & (F.col("query") > block_size)
+    crowd = F.max(F.when(is_large, F.struct("query", "held", "core")))
+    counts = []
+    for side in ("held", "query"):
+        inside = F.coalesce(crowd[side], F.lit(0))
+        counts.append(F.ceil(inside / block_size).alias(f"crowd_{side}_blocks"))
+        counts.append(F.ceil((F.sum(side) - inside) / block_size).alias(f"{side}_blocks"))
+    return by_core.groupBy(*_LIST).agg(crowd["core"].alias("crowd"), *counts)
+
+
 def _compare(quantizer: Quantizer, cosine: float, tile: pa.RecordBatch) -> Columns:
     """The links within a tile: as stars, and as a count for each vector that has any."""
     is_held = tile["held"].to_numpy(zero_copy_only=False)
     held, queries = np.flatnonzero(is_held), np.flatnonzero(~is_held)
-    ids, n_copies = tile["node"].to_numpy(), tile["n_copies"].to_numpy()
+    ids, n_copies, cores = (tile[name].to_numpy() for name in ("node", "n_copies", "core"))
     vectors = _unit_vectors(tile["embedding"], quantizer.centroids.shape[1])
     codes = ragged.from_binaries(tile["codes"])[0].reshape(len(ids), -1)
     probes = tile["probes"].flatten().to_numpy().reshape(len(ids), -1)
@@ -150,6 +179,7 @@ def _compare(quantizer: Quantizer, cosine: float, tile: pa.RecordBatch) -> Colum
     searches = np.zeros((len(held), len(quantizer.centroids)), bool)
     np.put_along_axis(searches, probes[held], True, axis=1)
     counted = ~searches[:, probes[queries, 0]] | np.greater.outer(ids[held], ids[queries])
+    counted &= np.not_equal.outer(cores[held], cores[queries]) | (cores[queries] < 0)
     candidates = counted & (distances <= np.square(reach) + _ROUNDING)
 
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)

@@ -10,6 +10,7 @@ _N_CODES = 256
 _N_ITERATIONS = 8
 _SAMPLE_ROWS_PER_LIST = 16
 _N_TRIAL_PAIRS = 5_000
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,8 @@ class Quantizer:
         sample = sample.astype(np.float32)
         n_lists = min(math.isqrt(group_size), len(sample) // _SAMPLE_ROWS_PER_LIST) or 1
         centroids = _k_means(sample, n_lists, random)
+        core_sizes = _in_core(sample, centroids, cosine).sum(axis=0)
+        centroids = centroids[np.argsort(-core_sizes, kind="stable")]
         residuals = sample - centroids[_offset_distances(sample, centroids).argmin(axis=1)]
         subspaces = np.split(residuals, sample.shape[1] // plan.subspace_width, axis=1)
         codebooks = np.array([_k_means(part, _N_CODES, random) for part in subspaces])
@@ -53,6 +56,14 @@ class Quantizer:
         """Each vector's nearest lists. The first is the one that holds it."""
         return _offset_distances(vectors, self.centroids).argsort(axis=1)[:, : self.n_probes]
 
+    def cores(self, vectors: np.ndarray, cosine: float) -> np.ndarray:
+        """The fullest core that holds each vector, or -1.
+
+        A centroid's core is the ball around it in which any two vectors have at least that cosine.
+        """
+        in_core = _in_core(vectors, self.centroids, cosine)
+        return np.where(in_core.any(axis=1), in_core.argmax(axis=1), -1)
+
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The codes of the vectors' residuals, and how far each vector is from its coded form."""
         codes, squared_error = [], 0.0
@@ -82,6 +93,11 @@ def _offset_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return distances
 
 
+def _in_core(vectors: np.ndarray, centroids: np.ndarray, cosine: float) -> np.ndarray:
+    squared_radius = (1 - cosine) / 2 - _ROUNDING
+    return _offset_distances(vectors, centroids.astype(vectors.dtype)) <= squared_radius - 1
+
+
 def _k_means(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     centres = points[random.permutation(len(points))[:k]]
     for _ in range(_N_ITERATIONS):

@@ -53,7 +53,16 @@ def test_recall_at_the_threshold_beside_a_cluster_of_a_third_of_the_rows(spark):
     exact = (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
     assert (n_links <= exact).all()
     assert n_links[:1200].sum() >= 0.98 * exact[:1200].sum()
-    assert n_links[1200:].sum() >= 0.98 * exact[1200:].sum()
+    assert (n_links[1200:] == exact[1200:]).all()
+
+
+def test_a_cluster_with_a_tight_core_and_a_loose_fringe_counts_each_link_once(spark):
+    centre = np.repeat(random_vectors(1, 0), 60, axis=0)
+    shells = [turned(centre, cosine, n) for n, cosine in enumerate((0.999, 0.99, 0.98, 0.96), 1)]
+    embeddings = embeddings_of(np.vstack(shells), [0] * 240)
+    one_list = IndexPlan(sample_rows=31)
+    found = embedding_duplicates(spark.createDataFrame(embeddings), plan=one_list, block_size=25)
+    assert_same_table(found.toArrow(), run_sql(CLOSE_VECTOR_GROUPS, embeddings=embeddings))
 
 
 def test_lookups_are_off_by_at_most_the_stored_error_and_rule_out_most():
