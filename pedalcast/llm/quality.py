@@ -28,7 +28,7 @@ _EXAMPLES_PER_TASK = 2_500
 # Labellers overlap, so their joint verdict is never as sure as independent votes would be.
 _DOUBT = 1e-3
 _RIDGE = 1e-4
-_ITERATIONS = 25
+_ITERATIONS = 60
 
 
 @dataclass(frozen=True)
@@ -59,9 +59,13 @@ class QualityModel:
 
 
 def fit_quality(
-    docs: DataFrame, max_examples: int = 20_000, n_buckets: int = 2**16
+    docs: DataFrame, max_examples: int = 20_000, n_buckets: int = 2**12
 ) -> QualityModel:
-    """Fit the label model on all documents, and the scorer on at most ``max_examples`` of them."""
+    """Fit the label model on all documents, and the scorer on at most ``max_examples`` of them.
+
+    Spark ML rescales each feature by its spread, and then converges slowly on buckets that few
+    examples use. More buckets therefore need more examples.
+    """
     texts = corpus.texts(docs)
     # However large the corpus, there are no more rows than possible patterns of votes.
     tally = sorted(map_texts(texts, _vote, "votes binary").groupBy("votes").count().collect())
