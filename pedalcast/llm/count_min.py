@@ -1,8 +1,8 @@
 """A count-min sketch that is cut into shards, so that it can grow with the data.
 
 A key picks a shard, and in it one counter of each row. Tasks sketch their own rows and send the
-counters they touched to the shards, where the sketches are added up and then consulted. Neither
-the driver nor any task ever holds more than one shard. Counters stop at two.
+counters they touched to the shards, where the sketches are added up and then consulted. Nothing
+is collected, and no task holds more than one shard at a time. Counters stop at two.
 """
 
 import math
@@ -51,6 +51,8 @@ class CountMin:
             map_partitions(in_order, self._sketch_partition, schema)
             .repartition("shard")
             .sortWithinPartitions("shard", F.col("cells").isNull())
+            # Arrow's Java writer takes quadratic time over a run of null lists.
+            .withColumns({name: F.coalesce(name, F.array()) for name in ("cells", "counts")})
         )
         return map_partitions(sketches_first, self._merge_and_estimate, rows.drop("key").schema)
 
@@ -91,7 +93,7 @@ class CountMin:
                 if shards[start] != shard:
                     shard, counters = shards[start], np.zeros(self.depth * self.width, np.int8)
                 part = batch[start:stop]
-                n_sketches = part.num_rows - part["cells"].null_count
+                n_sketches = np.count_nonzero(part["cells"].value_lengths())
                 for cells, counts in zip(part["cells"][:n_sketches], part["counts"]):
                     cells = cells.values.to_numpy()
                     counters[cells] = np.minimum(counters[cells] + counts.values.to_numpy(), 2)

@@ -9,6 +9,7 @@ The second pass groups only the windows that are estimated to repeat, each by a
 of all its words, and finds the first document of every group.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,14 +21,23 @@ from pyspark.sql.types import StructType
 
 from pedalcast.llm import corpus, ragged
 from pedalcast.llm.count_min import CountMin
-from pedalcast.llm.tasks import Columns, columns_of, map_texts
+from pedalcast.llm.tasks import (
+    Batches,
+    Columns,
+    columns_of,
+    map_partitions,
+    map_texts,
+    regrouped,
+    text_slices,
+)
 from pedalcast.llm.words import Words, rolling_hashes
 from pedalcast.runtime import task_count
 
 # Only for sizing the sketch: a word of prose with its space.
 _BYTES_PER_WORD = 6
+_WINDOWS_AT_ONCE = 500_000
 _RUNS = "key long, doc_id long, start int, n_windows int"
-_WINDOWS = "high long, low long, doc_id long, start int"
+_WINDOWS = "high long, low long, doc_id long, starts array<int>"
 _REPORT = "n_words long, n_removed long, removed array<struct<start: long, n_words: long>>"
 
 
@@ -54,10 +64,10 @@ def remove_repeated_passages(
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "n_windows")).alias("removed"))
     )
-    # Both joins take whole rows, so that they share one shuffle of the texts. In a fixed order, a
-    # task that is run again settles the same windows by itself.
+    # Both joins take whole rows, so that they share one shuffle of the texts. In order of id, a
+    # task meets each window's first document first, and settles the same windows when run again.
     suspected = docs.join(suspects, "doc_id").sortWithinPartitions("doc_id")
-    windows = map_texts(suspected, partial(_suspect_windows, window=window), _WINDOWS)
+    windows = map_partitions(suspected, partial(_first_uses, window=window), _WINDOWS)
     marked = docs.join(_repeated_starts(windows), "doc_id", "left")
     return map_texts(marked, partial(_cut, window=window), StructType([*docs.schema, *report]))
 
@@ -90,32 +100,41 @@ def _anchored_runs(batch: pa.RecordBatch, window: int) -> Columns:
     }
 
 
-def _suspect_windows(batch: pa.RecordBatch, window: int) -> Columns:
-    """A fingerprint, ``high`` and ``low``, for each window of the suspect runs.
-
-    A window that an earlier document of this batch holds is settled here. It gets a null ``high``
-    and stays out of its group, which thus holds one document per batch however many copies exist.
-    """
+def _suspect_windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """A fingerprint, ``high`` and ``low``, for each window of the suspect runs."""
     words = Words(batch["text"])
     runs, n_runs = ragged.from_lists(batch["removed"])
     lengths = runs.field("n_windows").to_numpy()
     owners = np.repeat(ragged.owners(n_runs), lengths)
     starts = ragged.ranges(runs.field("start").to_numpy(), lengths)
-    high, low = (
-        rolling_hashes(words.hashes(seed), window)[words.bounds[owners] + starts].view(np.int64)
-        for seed in (1, 2)
-    )
-    doc_ids = batch["doc_id"].to_numpy()[owners]
-    groups = ragged.dense_ids(ragged.dense_ids(high) << 32 | ragged.dense_ids(low))
-    first = np.full(len(groups), np.iinfo(np.int64).max)
-    np.minimum.at(first, groups, doc_ids)
-    settled = doc_ids > first[groups]
-    return {
-        "high": pa.array(high, mask=settled),
-        "low": np.where(settled, doc_ids, low),
-        "doc_id": doc_ids,
-        "start": starts,
+    places = words.bounds[owners] + starts
+    halves = {
+        half: rolling_hashes(words.hashes(seed), window)[places].view(np.int64)
+        for seed, half in enumerate(("high", "low"), 1)
     }
+    return pa.record_batch({**halves, "doc_id": batch["doc_id"].take(owners), "start": starts})
+
+
+def _first_uses(batches: Batches, window: int) -> Iterator[Columns]:
+    """Group a task's windows before the shuffle, so that a common one cannot crowd its group.
+
+    Only a window's first document is sent there, with all its ``starts``. The windows of later
+    documents are known to go; each document gets one row for these, with a null ``high``.
+    """
+    fingerprinted = (_suspect_windows(batch, window) for batch in text_slices(batches))
+    for batch in regrouped(fingerprinted, _WINDOWS_AT_ONCE):
+        high, low, doc_ids, starts = (column.to_numpy() for column in batch.columns)
+        order = np.lexsort((low, high))
+        heads = ragged.run_heads(high[order], low[order])
+        first = np.repeat(doc_ids[order[heads]], np.diff(heads, append=len(order)))
+        is_later = doc_ids[order] > first
+        for places, key in (
+            (order[~is_later], {"high": high, "low": low, "doc_id": doc_ids}),
+            (np.sort(order[is_later]), {"low": doc_ids, "doc_id": doc_ids}),
+        ):
+            heads = ragged.run_heads(*(values[places] for values in key.values()))
+            own = ragged.to_lists(starts[places], np.diff(heads, append=len(places)))
+            yield {name: values[places[heads]] for name, values in key.items()} | {"starts": own}
 
 
 def _repeated_starts(windows: DataFrame) -> DataFrame:
@@ -123,6 +142,7 @@ def _repeated_starts(windows: DataFrame) -> DataFrame:
     return (
         windows.withColumn("first", first)
         .where("high IS NULL OR doc_id > first")
+        .select("doc_id", F.explode("starts").alias("start"))
         .groupBy("doc_id")
         .agg(F.collect_list("start").alias("removed"))
     )
@@ -145,10 +165,10 @@ def _cut(batch: pa.RecordBatch, window: int) -> Columns:
     n_spans = np.bincount(owners, minlength=batch.num_rows)
     texts = pc.binary_join(ragged.to_lists(staying.cast(pa.string()), n_spans + 1), "")
 
-    spans = [first - words.bounds[owners], end - first]
+    spans = pa.record_batch({"start": first - words.bounds[owners], "n_words": end - first})
     return columns_of(batch) | {
         "text": pc.if_else(batch["text"].is_null(), None, texts),
         "n_words": words.counts,
         "n_removed": np.bincount(owners, end - first, batch.num_rows).astype(np.int64),
-        "removed": ragged.to_lists(pa.StructArray.from_arrays(spans, ["start", "n_words"]), n_spans),
+        "removed": ragged.to_lists(spans.to_struct_array(), n_spans),
     }
