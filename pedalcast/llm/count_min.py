@@ -6,7 +6,7 @@ is collected, and no task holds more than one shard at a time. Counters stop at
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -14,15 +14,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pedalcast.llm import ragged
 from pedalcast.llm.tasks import Batches, Columns, columns_of, map_partitions, regrouped
 from pedalcast.llm.words import mix
 
 _KEYS_PER_SHARD = 1_000_000
-_ROWS_PER_SKETCH = 250_000
-_SKETCH_COLUMNS = "shard int, cells array<int>, counts array<byte>"
+_ITEMS_PER_SKETCH = 250_000
+_SKETCH_COLUMNS = "key long, shard int, cells array<int>, counts array<byte>"
 
 
 @dataclass(frozen=True)
@@ -39,22 +38,24 @@ class CountMin:
         n_shards = max(math.ceil(n_keys / _KEYS_PER_SHARD), least_shards)
         return cls(n_shards, counters_per_key * (n_keys // n_shards + 1))
 
-    def estimated_repeats(self, rows: DataFrame) -> DataFrame:
-        """The rows, less their long ``key``, whose key is estimated to occur more than once.
+    def estimated_repeats(
+        self, source: DataFrame, items_of: Callable[[Batches], Batches], columns: str
+    ) -> DataFrame:
+        """The ``columns`` of those items whose long ``key`` is estimated to occur more than once.
 
-        Estimates are never too low, so every row with a repeated key is among them.
+        ``items_of`` makes the items of a partition of ``source``. Both must keep a fixed order, so
+        that a task which is run again sends every item the same way. Estimates are never too low,
+        so every item with a repeated key is returned.
         """
-        # In a fixed order, a task that is run again sends every row the same way.
-        in_order = rows.sortWithinPartitions("key", *rows.drop("key").columns)
-        schema = StructType([*rows.schema, *StructType.fromDDL(_SKETCH_COLUMNS)])
+        schema = f"{columns}, {_SKETCH_COLUMNS}"
         sketches_first = (
-            map_partitions(in_order, self._sketch_partition, schema)
+            map_partitions(source, lambda rows: self._sketch_partition(items_of(rows)), schema)
             .repartition("shard")
             .sortWithinPartitions("shard", F.col("cells").isNull())
             # Arrow's Java writer takes quadratic time over a run of null lists.
             .withColumns({name: F.coalesce(name, F.array()) for name in ("cells", "counts")})
         )
-        return map_partitions(sketches_first, self._merge_and_estimate, rows.drop("key").schema)
+        return map_partitions(sketches_first, self._merge_and_estimate, columns)
 
     def _cells(self, keys: np.ndarray) -> np.ndarray:
         """Within its shard, each key's counter in each row."""
@@ -62,13 +63,13 @@ class CountMin:
         return np.array(rows).view(np.int64)
 
     def _sketch_partition(self, batches: Batches) -> Iterator[Columns]:
-        """The partition's sketch, shard by shard, and its rows, addressed to their shards.
+        """The partition's sketch, shard by shard, and its items, addressed to their shards.
 
-        Rows that this sketch already shows as repeated lose their key and are dealt out evenly,
+        Items that this sketch already shows as repeated lose their key and are dealt out evenly,
         so that a very common key does not crowd its shard.
         """
         shard_size = self.depth * self.width
-        for batch in regrouped(batches, _ROWS_PER_SKETCH):
+        for batch in regrouped(batches, _ITEMS_PER_SKETCH):
             keys = batch["key"].to_numpy()
             shards = (mix(keys) % self.n_shards).view(np.int64)
             cells = (shards * shard_size + self._cells(keys)).ravel()

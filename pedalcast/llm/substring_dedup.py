@@ -36,7 +36,7 @@ from pedalcast.runtime import task_count
 # Only for sizing the sketch: a word of prose with its space.
 _BYTES_PER_WORD = 6
 _WINDOWS_AT_ONCE = 500_000
-_RUNS = "key long, doc_id long, start int, n_windows int"
+_RUNS = "doc_id long, start int, n_windows int"
 _WINDOWS = "high long, low long, doc_id long, starts array<int>"
 _REPORT = "n_words long, n_removed long, removed array<struct<start: long, n_words: long>>"
 
@@ -57,10 +57,14 @@ def remove_repeated_passages(
     """
     report = StructType.fromDDL(_REPORT)
     docs = corpus.documents(docs.drop(*report.names))
-    runs = map_texts(docs.select("doc_id", "text"), partial(_anchored_runs, window=window), _RUNS)
+    texts = docs.select("doc_id", "text").sortWithinPartitions("doc_id")
+
+    def runs(batches: Batches) -> Batches:
+        return (_anchored_runs(batch, window) for batch in text_slices(batches))
+
     suspects = (
         (sketch or _sketch_for(docs, window))
-        .estimated_repeats(runs)
+        .estimated_repeats(texts, runs, _RUNS)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "n_windows")).alias("removed"))
     )
@@ -78,7 +82,7 @@ def _sketch_for(docs: DataFrame, window: int) -> CountMin:
     return CountMin.sized_for(2 * n_words // (window // 2 + 2), task_count(docs.sparkSession))
 
 
-def _anchored_runs(batch: pa.RecordBatch, window: int) -> Columns:
+def _anchored_runs(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """All windows, as runs of neighbours with the same anchor."""
     words = Words(batch["text"])
     anchors = rolling_hashes(words.hashes(), covered := (window + 1) // 2)
@@ -92,12 +96,13 @@ def _anchored_runs(batch: pa.RecordBatch, window: int) -> Columns:
     owners, starts = ragged.owners(n_windows), ragged.ranges(0, n_windows)
     anchors = anchors[words.bounds[owners] + starts]
     heads = ragged.run_heads(owners, anchors)
-    return {
+    runs = {
         "key": anchors[heads].view(np.int64),
         "doc_id": batch["doc_id"].take(owners[heads]),
         "start": starts[heads],
         "n_windows": np.diff(heads, append=len(anchors)),
     }
+    return pa.record_batch(runs)
 
 
 def _suspect_windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -128,13 +133,15 @@ def _first_uses(batches: Batches, window: int) -> Iterator[Columns]:
         heads = ragged.run_heads(high[order], low[order])
         first = np.repeat(doc_ids[order[heads]], np.diff(heads, append=len(order)))
         is_later = doc_ids[order] > first
-        for places, key in (
-            (order[~is_later], {"high": high, "low": low, "doc_id": doc_ids}),
-            (np.sort(order[is_later]), {"low": doc_ids, "doc_id": doc_ids}),
-        ):
-            heads = ragged.run_heads(*(values[places] for values in key.values()))
-            own = ragged.to_lists(starts[places], np.diff(heads, append=len(places)))
-            yield {name: values[places[heads]] for name, values in key.items()} | {"starts": own}
+        yield _starts_by({"high": high, "low": low, "doc_id": doc_ids}, starts, order[~is_later])
+        yield _starts_by({"low": doc_ids, "doc_id": doc_ids}, starts, np.sort(order[is_later]))
+
+
+def _starts_by(key: dict[str, np.ndarray], starts: np.ndarray, chosen: np.ndarray) -> Columns:
+    """One row per ``key`` of the ``chosen`` windows, among which equal keys are neighbours."""
+    heads = ragged.run_heads(*(values[chosen] for values in key.values()))
+    lists = ragged.to_lists(starts[chosen], np.diff(heads, append=len(chosen)))
+    return {name: values[chosen[heads]] for name, values in key.items()} | {"starts": lists}
 
 
 def _repeated_starts(windows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ Batches = Iterable[pa.RecordBatch]
 # Steps on words hold some thirty times the size of their text in temporary arrays, and run fastest
 # while those fit the processor's caches. Steps that gain from repeats within a slice take more.
 SLICE_BYTES = 2**19
-WIDE_SLICE_BYTES = 2**22
+WIDE_SLICE_BYTES = 2**21
 
 
 def map_partitions(
@@ -26,10 +26,14 @@ def map_partitions(
 ) -> DataFrame:
     """Replace each partition by the columns that ``step`` yields. Those it leaves out are null."""
     spark_schema, arrow_schema = _schemas(schema)
-    return rows.mapInArrow(
-        lambda batches: (_to_batch(columns, arrow_schema) for columns in step(batches)),
-        spark_schema,
-    )
+
+    def apply(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from (_to_batch(columns, arrow_schema) for columns in step(batches))
+        # A Python worker outlives its task, and would hold on to its peak memory while idle.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, spark_schema)
 
 
 def map_texts(

@@ -46,7 +46,8 @@ def test_the_sketch_finds_every_repeated_key_and_few_others(spark, many_partitio
     key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 = 1 THEN id % 15000 ELSE id END AS key"
     rows = spark.range(0, 30_000, 1, 4).selectExpr(key, "id")
     repeated = {n for n in range(30_000) if n % 3 == 0 or n % 300 == 1}
-    found = [n for (n,) in tuples(CountMin.sized_for(20_000, 5).estimated_repeats(rows))]
+    sketch = CountMin.sized_for(20_000, 5)
+    found = [n for (n,) in tuples(sketch.estimated_repeats(rows, iter, "id long"))]
     assert len(found) == len({*found}) < len(repeated) + 100
     assert repeated <= {*found}
 
