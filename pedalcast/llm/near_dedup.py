@@ -4,15 +4,20 @@ A document's sketch is the k smallest values of one hash function over its shing
 retain the same value meet in that value's inverted list. There the sketch of their union estimates
 their similarity, and the pairs it cannot rule out are verified on their whole shingle sets.
 
-No list is cut short, and none is expanded into pairs. Three things keep long lists cheap:
+No list is cut short, and none is expanded into pairs. Four things keep long lists cheap:
 
 - Identical texts are represented by one of them.
 - Near copies share many retained values, so they also share one that is not among their commonest.
   Documents therefore stay out of the lists of those, which is where boilerplate would put them.
 - A list's members are first compared with its leader only, which settles groups of near copies in
   linear time. Members that are still apart are then compared in tiles of bounded size.
+- A sketch is too coarse to keep out texts that are half boilerplate. Where many of them crowd a
+  list, they are listed anew with their whole sets as sketches, which leave no such doubt.
 """
 
+import sys
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +31,8 @@ from pedalcast.runtime import broadcast_if_small, durable
 
 # In a tile, a document weighs one, and one more for this many shingles.
 _SHINGLES_PER_WEIGHT = 1_000
+_SHORT_LISTS_PER_BLOCK = 4
+_CROWDED_BLOCKS = 4
 _SKETCHES = "doc_id long, digest binary, n_shingles long, least_shared int, sketch array<long>"
 
 
@@ -47,9 +54,8 @@ def near_duplicates(
 
     listed = durable(postings.select("doc_id").distinct())
     texts = durable(texts.join(broadcast_if_small(listed, listed.count()), "doc_id", "left_semi"))
-    led = durable(connected_components(_links_to_leaders(postings, texts, similarity)))
-    tiles = _tiles(with_component(postings, led, "doc_id"), block_size)
-    remaining = _links_in_tiles(tiles.join(texts, "doc_id"), similarity)
+    led = connected_components(_links_to_leaders(postings, texts, similarity))
+    remaining = _remaining_links(postings, led, texts, similarity, block_size)
     components = connected_components(remaining.union(led))
 
     represented = sketches.join(copies, "doc_id", "left").select(
@@ -75,7 +81,9 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _copies(sketches: DataFrame) -> DataFrame:
     """The documents with words whose very text an earlier one has, and that ``original``."""
     worded = sketches.where("n_shingles > 0").select("doc_id", "digest")
-    groups = worded.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    groups = worded.groupBy("digest").agg(
+        F.min("doc_id").alias("original"), F.count("*").alias("n")
+    )
     copied = worded.join(durable(groups.where("n > 1")), "digest")
     return durable(copied.where("doc_id > original").select("doc_id", "original"))
 
@@ -126,45 +134,72 @@ def _links_to_leaders(postings: DataFrame, texts: DataFrame, similarity: Similar
     return map_texts(pairs, verify, LINKS)
 
 
-def _tiles(postings: DataFrame, block_size: int) -> DataFrame:
-    """Deal out the lists that still hold several components, so that all such members meet.
+def _remaining_links(
+    postings: DataFrame, led: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int
+) -> DataFrame:
+    """Links between the components ``led`` that still meet in a list."""
+    block_weight = block_size * _SHINGLES_PER_WEIGHT
+    members, lists = _unsettled_lists(with_component(postings, led, "doc_id"))
+
+    is_crowded = F.col("weight") - F.col("largest_weight") > _CROWDED_BLOCKS * block_weight
+    if lists.where(is_crowded).count():
+        crowd = members.join(lists.where(is_crowded), "value").select("doc_id").distinct()
+        whole_sets = replace(similarity, sketch_size=sys.maxsize)
+        relisted = _postings(durable(_sketches(texts.join(crowd, "doc_id"), whole_sets)))
+        relisted = with_component(relisted.drop("slack"), led, "doc_id")
+        others = members.join(lists.where(~is_crowded), "value", "left_semi")
+        members, lists = _unsettled_lists(others.unionByName(relisted))
+
+    return _links_in_tiles(_tiles(members, lists, block_weight).join(texts, "doc_id"), similarity)
+
+
+def _unsettled_lists(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of the lists that hold several components, and the weights of these lists.
 
-    A list's largest component and its other members are cut into blocks separately. A tile is two
-    blocks, ``low`` and ``high``, and never two of the largest component.
+    A family of similar texts meets in dozens of lists, most of which have the same first document.
+    Such lists are merged, under that document's id as their ``value``, and so compared only once.
     """
     postings = durable(postings)
-    outside = F.col("component_id") != F.col("largest")
-    draw = F.xxhash64("doc_id")
-    block = F.when(outside, F.pmod(draw, "n_outer")).otherwise(
-        F.col("n_outer") + F.pmod(draw, "n_inner")
-    )
-    n_partners = F.col("n_outer") + F.when(outside, F.col("n_inner")).otherwise(0)
-    return (
-        postings.join(durable(_unsettled_lists(postings, block_size)), "value")
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select("value", "low", "high", "block", "doc_id", "component_id")
+    is_mixed = (F.min("component_id") < F.max("component_id")).alias("is_mixed")
+    firsts = postings.groupBy("value").agg(F.min("doc_id").alias("first"), is_mixed)
+    members = durable(
+        postings.join(durable(firsts.where("is_mixed")), "value")
+        .select(F.col("first").alias("value"), "doc_id", "n_shingles", "component_id")
+        .distinct()
     )
-
-
-def _unsettled_lists(postings: DataFrame, block_size: int) -> DataFrame:
-    """Lists with several components, and their numbers of blocks; one of any that are equal."""
-    parts = postings.groupBy("value", "component_id").agg(
-        F.sum(F.col("n_shingles") + _SHINGLES_PER_WEIGHT).alias("weight"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("members"),
+    parts = members.groupBy("value", "component_id").agg(
+        F.sum(F.col("n_shingles") + _SHINGLES_PER_WEIGHT).alias("weight")
     )
-    block_weight = block_size * _SHINGLES_PER_WEIGHT
     lists = parts.groupBy("value").agg(
         F.max(F.struct("weight", "component_id"))["component_id"].alias("largest"),
-        F.ceil(F.max("weight") / block_weight).alias("n_inner"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("n_outer"),
-        F.bit_xor("members").alias("members"),
+        F.max("weight").alias("largest_weight"),
+        F.sum("weight").alias("weight"),
     )
+    return members, durable(lists)
+
+
+def _tiles(members: DataFrame, lists: DataFrame, block_weight: int) -> DataFrame:
+    """Deal out the unsettled lists, so that all members of different components meet.
+
+    A tile is two blocks of a list, ``low`` and ``high``. The list's largest component gets blocks
+    of its own, which never meet each other. Short lists are pooled into tiles of one block, -1.
+    """
+    is_short = F.col("weight") <= block_weight // _SHORT_LISTS_PER_BLOCK
+    n_pools = (lists.where(is_short).agg(F.sum("weight")).first()[0] or 0) // block_weight + 1
+    pool = F.when(is_short, F.pmod(F.xxhash64("value"), n_pools)).otherwise(F.col("value"))
+
+    outside, draw = F.col("component_id") != F.col("largest"), F.xxhash64("doc_id")
+    n_outer = F.ceil((F.col("weight") - F.col("largest_weight")) / block_weight)
+    n_inner = F.ceil(F.col("largest_weight") / block_weight)
+    block = F.when(is_short, -1).when(outside, F.pmod(draw, n_outer))
+    block = block.otherwise(n_outer + F.pmod(draw, n_inner))
+    partners = F.sequence(F.lit(0), n_outer + F.when(outside, n_inner).otherwise(0) - 1)
+    partners = F.when(is_short, F.array(block)).otherwise(partners)
     return (
-        lists.where("n_outer > 0")
-        .groupBy("members", "largest", "n_inner", "n_outer")
-        .agg(F.min("value").alias("value"))
+        members.join(lists, "value")
+        .withColumns({"block": block, "partner": F.explode(partners)})
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select(pool.alias("value"), "low", "high", "block", "doc_id", "component_id")
     )
 
 

@@ -46,6 +46,16 @@ def dense_ids(values: np.ndarray | pa.Array) -> np.ndarray:
     return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
+def common_counts(values: np.ndarray, lists: np.ndarray, n_lists: int) -> np.ndarray:
+    """How many values each two of a few hundred lists share. No list may repeat a value."""
+    values = dense_ids(values)
+    shared = np.bincount(values)[values] > 1
+    columns = dense_ids(values[shared])
+    holds = np.zeros((n_lists, columns.max(initial=0) + 1), np.float32)
+    holds[lists[shared], columns] = 1
+    return holds @ holds.T
+
+
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """The Arrow form of the lists."""
     return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), values)

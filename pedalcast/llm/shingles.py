@@ -11,7 +11,7 @@ from pedalcast.llm.words import GOLDEN, Words, mix
 
 # Fills the sketch of a set with fewer values than a sketch can hold. Hashes have 62 bits.
 _UNUSED = np.iinfo(np.int64).max
-# The most set members that are compared in one step.
+# The most sketch values that are compared in one step.
 _STEP_VALUES = 1_000_000
 
 
@@ -61,12 +61,9 @@ class ShingleSets:
 
     def overlaps(self) -> np.ndarray:
         """For each two sets, whether their sketches share enough values to pass the estimate."""
-        values = ragged.dense_ids(self.retained)
-        shared = np.bincount(values)[values] > 1
-        columns = ragged.dense_ids(values[shared])
-        holds = np.zeros((len(self.sizes), columns.max(initial=0) + 1), np.float32)
-        holds[ragged.owners(self.n_retained)[shared], columns] = 1
-        return holds @ holds.T >= np.maximum.outer(self.least_shared, self.least_shared)
+        owners = ragged.owners(self.n_retained)
+        shared = ragged.common_counts(self.retained, owners, len(self.sizes))
+        return shared >= np.maximum.outer(self.least_shared, self.least_shared)
 
     def near_copies(self, pairs: np.ndarray) -> np.ndarray:
         """Those pairs of set numbers that pass on sizes, then on sketches, then on whole sets."""
@@ -100,15 +97,16 @@ class ShingleSets:
             names = ragged.dense_ids(names << 32 | word_ids[place])
         members, sizes = _sorted_sets(names, counts)
 
-        starts, totals = ragged.bounds_of(sizes), sizes[pairs].sum(axis=1)
-        intersection = np.zeros(len(pairs), np.int64)
-        for part in ragged.portions(totals, _STEP_VALUES):
-            sets = pairs[part].ravel()
-            both = members[ragged.ranges(starts[sets], sizes[sets])]
-            both = np.sort(ragged.owners(totals[part]) << 32 | both)
-            twice = both[1:][both[1:] == both[:-1]]
-            intersection[part] = np.bincount(twice >> 32, minlength=len(sets) // 2)
-        return intersection, totals - intersection
+        bounds, is_member = ragged.bounds_of(sizes), np.zeros(len(names), bool)
+        intersection, order = np.zeros(len(pairs), np.int64), np.argsort(pairs[:, 0])
+        for own in np.split(order, ragged.run_heads(pairs[order, 0]))[1:]:
+            left, rights = pairs[own[0], 0], pairs[own, 1]
+            marked = members[bounds[left] : bounds[left + 1]]
+            is_member[marked] = True
+            hits = is_member[members[ragged.ranges(bounds[rights], sizes[rights])]]
+            intersection[own] = np.add.reduceat(hits, ragged.bounds_of(sizes[rights])[:-1])
+            is_member[marked] = False
+        return intersection, sizes[pairs].sum(axis=1) - intersection
 
 
 def _shingle_places(words: Words, width: int) -> tuple[list[np.ndarray], np.ndarray]:
