@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import batched, chain
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,15 @@ from tokenizers import Tokenizer, pre_tokenizers
 from pedalcast.llm import corpus, ragged
 from pedalcast.llm.tasks import WIDE_SLICE_BYTES, Batches, Columns, map_partitions, text_slices
 
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 500_000
 _WORDS_PER_CALL = 256
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
+_OTHER, _SPACE, _BREAK, _MARK, _ALPHANUMERIC = range(5)
+_MEMBERS = ("", " ", "\t\n\v\f\r", punctuation, ascii_letters + digits)
+_KIND_OF = {ord(char): kind for kind, members in enumerate(_MEMBERS) for char in members}
+_KINDS = bytes(_KIND_OF.get(byte, _OTHER) for byte in range(256))
+
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Encode each document with a byte-level BPE, append ``end_id``, and cut what is too long.
@@ -61,12 +67,28 @@ def _load(path: str) -> tuple[Tokenizer, np.ndarray]:
     return tokenizer, np.array([len(token) for token in tokens])
 
 
-class _WordEncoder:
-    """Encodes texts word by word, and asks the tokenizer only about words it has not met.
+def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Places where the tokenizer always splits, and neither side's tokens depend on the other.
 
-    Texts are cut before each space that has a visible ASCII character on either side. The
-    tokenizer always splits there too, and neither side's tokens depend on the other.
+    Only ASCII is looked at. They lie before white space that touches a visible character, after
+    white space other than a space that precedes one, and between a letter or digit and a mark.
     """
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+    before, at, after = kinds[:-2], kinds[1:-1], kinds[2:]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-2] = (
+        ((at == _SPACE) | (at == _BREAK)) & ((before >= _MARK) | (after >= _MARK))
+        | (before == _BREAK) & (at >= _MARK)
+        | (before == _ALPHANUMERIC) & (at == _MARK)
+    )
+    # What follows a text's last byte belongs to another text, and proves nothing.
+    is_cut[text_bounds - 1] = False
+    is_cut[text_bounds] = True
+    return np.flatnonzero(is_cut)
+
+
+class _WordEncoder:
+    """Encodes texts word by word, and asks the tokenizer only about words it has not met."""
 
     def __init__(self, tokenizer: Tokenizer, token_bytes: np.ndarray):
         tokenizer.encode_special_tokens = True
@@ -77,12 +99,7 @@ class _WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and the bounds of each text among them."""
         data, text_bounds = ragged.from_binaries(texts)
-        visible = (data > ord(" ")) & (data <= ord("~"))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = _safe_cuts(data, text_bounds)
         words = ragged.to_binaries(data, cuts).dictionary_encode()
         entries = self._entries(words.dictionary)[words.indices.to_numpy()]
         starts = self._bounds[entries]

@@ -5,7 +5,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -77,6 +77,7 @@ def test_an_item_goes_where_it_leaves_least_room():
 
 @settings(deadline=None, max_examples=300, database=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(SCRAPS)).map("".join), min_size=1))
+@example(["one\n\n", "two\n\nthree's."])
 def test_encoding_word_by_word_equals_encoding_whole_texts(forgetful_encoder, ids_of, texts):
     ids, bounds = forgetful_encoder.encode(pa.array(texts))
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
