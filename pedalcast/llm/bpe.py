@@ -19,12 +19,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from pedalcast.llm import corpus, ragged
+from pedalcast.llm.splitting import Splitter
 from pedalcast.llm.tasks import Batches, Columns, columns_of, map_partitions, text_slices
 
 # Cuts a text into the pieces that no token may span, as the GPT-2 vocabulary expects.
@@ -61,7 +61,7 @@ class Codec:
         tokens[list(ranks.values())] = np.array(list(ranks), object)
         self._tokens = spark.sparkContext.broadcast(tokens)
         self._merger = spark.sparkContext.broadcast(_piece_merger(ranks))
-        self._pattern, self._leaf_size = pattern, leaf_size
+        self._splitter, self._leaf_size = Splitter(pattern), leaf_size
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Every document's ``doc_id`` and token ``ids``.
@@ -88,7 +88,7 @@ class Codec:
         return map_partitions(corpus.texts(docs), both, f"{_ENCODED}, decoded binary")
 
     def _encode(self, batches: Batches) -> Iterator[Columns]:
-        split, merger = regex.compile(self._pattern).findall, self._merger.value
+        merger = self._merger.value
         token_sizes = [len(token or b"") for token in self._tokens.value]
 
         @lru_cache(_CACHED_PIECES)
@@ -96,7 +96,7 @@ class Codec:
             return tuple(merger.encode_ordinary(piece.decode("latin-1")))
 
         for batch in text_slices(batches):
-            pieces = (split(text, concurrent=False) for text in batch["text"].to_pylist())
+            pieces = self._splitter.split(batch["text"])
             ids = [SpanTree(own, merge, token_sizes, self._leaf_size).encode() for own in pieces]
             yield {"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.list_(pa.int32()))}
 

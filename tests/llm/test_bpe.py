@@ -1,4 +1,6 @@
+import sys
 from hashlib import sha256
+from itertools import batched
 
 import pytest
 import regex
@@ -65,6 +67,15 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, sample_dir, tmp_pat
     ]
 
 
+def test_characters_of_every_unicode_version_split_as_in_the_library(spark, ranks, encode_whole):
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    assigned = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", everything)
+    # A contraction stays one token after a letter or number, and falls apart after anything else.
+    texts = ["'s".join(some) for some in batched(assigned, 5_000)]
+    found = tuples(bpe.Codec(spark, ranks).encode(docs_of(spark, texts)))
+    assert [n for n, ids in found if ids == encode_whole(texts[n])] == list(range(len(texts)))
+
+
 def test_another_vocabulary_round_trips_through_tiny_leaves(spark):
     ranks = bpe.read_ranks(queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     codec = bpe.Codec(spark, ranks, leaf_size=2)
