@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.sql.codegen.cache.maxEntries": 2000,
         "spark.buffer.pageSize": "1m",
         "spark.python.sql.dataFrameDebugging.enabled": False,
+        # Tests that lose shuffle outputs on purpose may hit several inputs of one stage in a row.
+        "spark.stage.maxConsecutiveAttempts": 20,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving exposes any step that treats a clock reading as an instant.
         "spark.sql.session.timeZone": "America/New_York",
