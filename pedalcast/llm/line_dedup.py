@@ -1,6 +1,6 @@
 """Removing blocks of lines that an earlier document already holds, by pairwise alignment.
 
-A rare line that two documents share shows that they overlap. Each holder of a line is paired with
+A line that two documents share shows that they overlap. Each holder of a line is paired with
 its first holder only, so pairs grow with the lines and not with the square of their frequency. The
 pairs are aligned by patience diff on digests of their lines; texts are needed only for the cut.
 """
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.llm import corpus, ragged
@@ -24,13 +24,10 @@ _ALIGNED = "doc_id long, earlier_id long, positions array<int>"
 class Overlap:
     """What counts as evidence of an overlap, and as a block worth deleting.
 
-    A line of at least ``min_line_chars`` characters pairs documents if it is rare. It is rare if it
-    occurs at most ``rare_count`` times, or no more often than the repeated lines next to it. Every
-    repeated passage thus has a rare line, even one that a third of the corpus holds.
+    A line of at least ``min_line_chars`` characters pairs documents, however many hold it.
     """
 
     min_line_chars: int = 20
-    rare_count: int = 100
     min_block_chars: int = 50
 
 
@@ -77,19 +74,16 @@ def _outlines(texts: DataFrame) -> DataFrame:
 
 
 def _overlapping(outlines: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each ``doc_id`` with the ``earlier_id`` of the first holder of each of its rare lines."""
+    """Each ``doc_id`` with the ``earlier_id`` of the first holder of each of its long lines."""
     telling = F.filter("digests", lambda _, i: F.col("lengths")[i] >= overlap.min_line_chars)
-    postings = outlines.select("doc_id", F.posexplode(telling).alias("place", "line"))
+    postings = outlines.select("doc_id", F.explode(telling).alias("line"))
     postings = postings.withColumn("line", F.xxhash64("line"))
     holders = postings.groupBy("line").agg(
         F.min("doc_id").alias("earlier_id"), F.count("*").alias("count")
     )
-    neighbours = Window.partitionBy("doc_id").orderBy("place").rangeBetween(-1, 1)
     return (
         postings.join(durable(holders.where("count > 1")), "line")
         .where("doc_id > earlier_id")
-        .withColumn("least", F.min("count").over(neighbours))
-        .where(F.col("count") <= F.greatest("least", F.lit(overlap.rare_count)))
         .select("doc_id", "earlier_id")
         .distinct()
     )

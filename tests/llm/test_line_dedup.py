@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pedalcast.llm import queries
-from pedalcast.llm.line_dedup import Overlap, remove_repeated_lines
+from pedalcast.llm.line_dedup import remove_repeated_lines
 from pedalcast.llm.patience import common_blocks
 from tests.builders import tuples
 from tests.llm.builders import ODD_TEXTS, docs_of, sample_texts, table_of, text, write_tables
@@ -55,13 +55,19 @@ def test_aligned_blocks_leave_the_later_document(spark):
     ]
 
 
-def test_a_block_that_most_documents_hold_goes_by_its_rarest_line(spark):
+def test_a_block_that_most_documents_hold_stays_only_in_its_first_holders(spark):
     texts = [E, *(f"own {n}\n{E}\n{A}\n{B}" for n in range(30))]
-    found = remove_repeated_lines(docs_of(spark, texts), Overlap(rare_count=3))
+    found = remove_repeated_lines(docs_of(spark, texts))
     left = [E, f"own 0\n{A}\n{B}", *(f"own {n}" for n in range(1, 30))]
     assert tuples(found, "doc_id", "text") == list(enumerate(left))
 
 
+def test_a_frequent_line_goes_beside_a_rarer_one_of_another_first_holder(spark):
+    texts = [A, B, *(f"own {n}\n{A}" for n in range(120)), f"last\n{A}\n{B}"]
+    found = remove_repeated_lines(docs_of(spark, texts))
+    assert tuples(found, "doc_id", "text", "earlier_ids")[-1] == (122, "last", [0, 1])
+
+
 def test_the_sample_equals_aligning_each_document_with_all_first_holders(
     spark, sample_dir, tmp_path
 ):
