@@ -1,13 +1,16 @@
 """Removing blocks of lines that an earlier document already holds, by pairwise alignment.
 
-A line that two documents share shows that they overlap. Each holder of a line is paired with
-its first holder only, so pairs grow with the lines and not with the square of their frequency. The
-pairs are aligned by patience diff on digests of their lines; texts are needed only for the cut.
+A *run* of lines that two documents share shows that they overlap: just enough consecutive lines to
+make a block, or one line of boilerplate. Each holder of a run is paired with its first holder, so
+pairs grow with the lines and not with the square of their frequency. The pairs are aligned by
+patience diff on digests of their lines. An alignment keeps one order and uses each line once, so
+the runs that it passes over are compared directly. Texts are needed only for the cut.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,24 +18,28 @@ from pyspark.sql import functions as F
 from pedalcast.llm import corpus, ragged
 from pedalcast.llm.patience import common_blocks
 from pedalcast.llm.tasks import Columns, columns_of, map_partitions
+from pedalcast.llm.words import GOLDEN
 from pedalcast.runtime import durable
 
+_POSTINGS = "doc_id long, run long, start int, stop int, is_block boolean"
 _ALIGNED = "doc_id long, earlier_id long, positions array<int>"
 
 
 @dataclass(frozen=True)
 class Overlap:
-    """What counts as evidence of an overlap, and as a block worth deleting.
+    """What counts as a block worth deleting.
 
-    A line of at least ``min_line_chars`` characters pairs documents, however many hold it.
+    Consecutive lines that two documents share do if they have ``min_block_chars`` characters in
+    all. Less may be equal by chance, unless ``boilerplate_holders`` documents or more hold the
+    line: then it goes whatever its length. Blank lines go only as a part of a block.
     """
 
-    min_line_chars: int = 20
     min_block_chars: int = 50
+    boilerplate_holders: int = 10
 
 
 def remove_repeated_lines(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """Delete from each document the blocks of lines that align with a document of a smaller id.
+    """Delete from each document the blocks of lines that a document of a smaller id holds.
 
     Lines end at line feeds, and are compared without the white space around them. All alignments
     are made on the input, so the first holder of a line keeps it. Returns every document:
@@ -74,36 +81,82 @@ def _outlines(texts: DataFrame) -> DataFrame:
 
 
 def _overlapping(outlines: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each ``doc_id`` with the ``earlier_id`` of the first holder of each of its long lines."""
-    telling = F.filter("digests", lambda _, i: F.col("lengths")[i] >= overlap.min_line_chars)
-    postings = outlines.select("doc_id", F.explode(telling).alias("line"))
-    postings = postings.withColumn("line", F.xxhash64("line"))
-    holders = postings.groupBy("line").agg(
-        F.min("doc_id").alias("earlier_id"), F.count("*").alias("count")
+    """Each ``doc_id`` with each ``earlier_id`` that is the first holder of some of its ``runs``."""
+    post = partial(_postings, min_block_chars=overlap.min_block_chars)
+    postings = map_partitions(outlines, partial(map, post), _POSTINGS)
+    holders = (
+        postings.groupBy("run", "is_block", "doc_id")
+        .agg(F.min("start").alias("start"))
+        .groupBy("run", "is_block")
+        .agg(
+            F.min("doc_id").alias("earlier_id"),
+            F.min_by("start", "doc_id").alias("earlier_start"),
+            F.count("*").alias("count"),
+        )
     )
+    needed = F.when(F.col("is_block"), 2).otherwise(overlap.boilerplate_holders)
     return (
-        postings.join(durable(holders.where("count > 1")), "line")
+        postings.join(durable(holders.where(F.col("count") >= needed)), ["run", "is_block"])
         .where("doc_id > earlier_id")
-        .select("doc_id", "earlier_id")
-        .distinct()
+        .groupBy("doc_id", "earlier_id")
+        .agg(F.collect_list(F.array("start", "stop", "earlier_start")).alias("runs"))
     )
 
 
+def _postings(outlines: pa.RecordBatch, min_block_chars: int) -> Columns:
+    """A hash of each run of each document, with the positions at which it starts and stops."""
+    lengths, n_lines = ragged.from_lists(outlines["lengths"])
+    chars_before = ragged.bounds_of(lengths.to_numpy())
+    starts, stops = _runs(chars_before, min_block_chars)
+    owners, bounds = ragged.owners(n_lines)[starts], ragged.bounds_of(n_lines)
+    in_one_document = stops <= bounds[owners + 1]
+    starts, stops, owners = (values[in_one_document] for values in (starts, stops, owners))
+    return {
+        "doc_id": outlines["doc_id"].take(owners),
+        "run": _run_hashes(outlines["digests"].flatten(), starts, stops),
+        "start": starts - bounds[owners],
+        "stop": stops - bounds[owners],
+        "is_block": chars_before[stops] - chars_before[starts] >= min_block_chars,
+    }
+
+
+def _runs(chars_before: np.ndarray, min_block_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and stops of the shortest block from each line, and of each short line alone."""
+    lines = np.arange(len(chars_before) - 1)
+    stops = np.searchsorted(chars_before, chars_before[:-1] + max(min_block_chars, 1))
+    short = lines[(stops > lines + 1) & (np.diff(chars_before) > 0)]
+    return np.r_[lines, short], np.r_[stops, short + 1]
+
+
+def _run_hashes(digests: pa.Array, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Polynomial hashes from running sums, so that a long run costs no more than a short one."""
+    values = ragged.from_binaries(digests)[0].view(np.uint64)[::2]
+    powers = np.cumprod(np.full(len(values), GOLDEN))
+    inverses = np.cumprod(np.full(len(values), pow(int(GOLDEN), -1, 2**64), np.uint64))
+    sums = np.r_[np.uint64(0), np.cumsum(values * powers)]
+    return ((sums[stops] - sums[starts]) * inverses[starts]).view(np.int64)
+
+
 def _aligned_lines(pairs: pa.RecordBatch, min_block_chars: int) -> Columns:
-    """For each pair, the later document's lines that lie in common blocks of enough length."""
+    """For each pair, the later document's lines that lie in common blocks worth deleting."""
     digests, n_lines = ragged.from_lists(pa.concat_arrays([pairs["digests"], pairs["earlier"]]))
     lines, bounds = ragged.dense_ids(digests), ragged.bounds_of(n_lines)
-    chars_before = ragged.bounds_of(pairs["lengths"].flatten().to_numpy())
+    lengths = pairs["lengths"].flatten().to_numpy()
 
     def deleted(pair: int) -> list[int]:
-        later, earlier = (lines[bounds[i] : bounds[i + 1]] for i in (pair, pair + pairs.num_rows))
-        chars = chars_before[bounds[pair] :]
-        return [
-            position
-            for block in common_blocks(earlier.tolist(), later.tolist())
-            if chars[block.stop] - chars[block.start] >= min_block_chars
-            for position in block
-        ]
+        own, other = (slice(bounds[i], bounds[i + 1]) for i in (pair, pair + pairs.num_rows))
+        later, earlier, chars = lines[own].tolist(), lines[other].tolist(), lengths[own].tolist()
+        runs = pairs["runs"][pair].as_py()
+        alone = {start for start, stop, _ in runs if stop == start + 1}
+        gone = np.zeros(len(later), bool)
+        for block in common_blocks(earlier, later):
+            filled = {at for at in block if chars[at]}
+            if filled and (filled <= alone or sum(chars[at] for at in filled) >= min_block_chars):
+                gone[block.start : block.stop] = True
+        for start, stop, at in runs:
+            if not gone[start:stop].all() and later[start:stop] == earlier[at : at + stop - start]:
+                gone[start:stop] = True
+        return np.flatnonzero(gone).tolist()
 
     return columns_of(pairs) | {"positions": [deleted(pair) for pair in range(pairs.num_rows)]}
 

@@ -1,3 +1,4 @@
+from collections import Counter, defaultdict
 from itertools import combinations
 
 from hypothesis import given, settings
@@ -17,6 +18,24 @@ def is_subsequence(part, whole):
     return all(item in rest for item in part)
 
 
+def repeated_lines(documents):
+    """Each document's lines to delete, by following every match in every earlier document."""
+    n_holders = Counter(line for lines in documents for line in set(lines) if line)
+    places = defaultdict(list)
+    for doc_id, lines in enumerate(documents):
+        gone, starts = set(), {}
+        for at, line in enumerate(lines):
+            starts = {(other, n): starts.get((other, n - 1), at) for other, n in places[line]}
+            block = range(min(starts.values(), default=at + 1), at + 1)
+            if sum(len(lines[n]) for n in block) >= 50:
+                gone.update(block)
+            elif block and n_holders[line] >= 10:
+                gone.add(at)
+        for at, line in enumerate(lines):
+            places[line].append((doc_id, at))
+        yield gone
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.permutations("abcdefg"), st.permutations("cdefghi"))
 def test_unique_lines_align_as_a_longest_common_subsequence(earlier, later):
@@ -68,17 +87,35 @@ def test_a_frequent_line_goes_beside_a_rarer_one_of_another_first_holder(spark):
     assert tuples(found, "doc_id", "text", "earlier_ids")[-1] == (122, "last", [0, 1])
 
 
-def test_the_sample_equals_aligning_each_document_with_all_first_holders(
+def test_a_short_line_goes_once_ten_documents_hold_it(spark):
+    texts = [f"Log in\nown {n}\nLog in\nend {n}" for n in range(10)]
+    texts += [f"Maybe\nother {n}\nMaybe" for n in range(9)]
+    found = remove_repeated_lines(docs_of(spark, texts))
+    left = [texts[0], *(f"own {n}\nend {n}" for n in range(1, 10)), *texts[10:]]
+    assert tuples(found, "doc_id", "text") == list(enumerate(left))
+
+
+def test_blank_lines_go_only_with_the_block_that_they_are_aligned_in(spark):
+    texts = [f"\nown {n}\n\nmore {n}\n\nLog in\n" for n in range(12)]
+    found = remove_repeated_lines(docs_of(spark, texts))
+    left = [texts[0], *(f"\nown {n}\n\nmore {n}" for n in range(1, 12))]
+    assert tuples(found, "doc_id", "text") == list(enumerate(left))
+
+
+def test_a_block_made_only_of_short_lines_goes(spark):
+    menu = "\n".join(f"item {n}" for n in range(12))
+    found = remove_repeated_lines(docs_of(spark, [f"one\n{menu}", f"two\n{menu}\nend"]))
+    assert tuples(found, "doc_id", "text") == [(0, f"one\n{menu}"), (1, "two\nend")]
+
+
+def test_the_sample_equals_comparing_each_document_with_all_earlier_ones(
     spark, sample_dir, tmp_path
 ):
     long = [text(12, f"line {n}") for n in range(5000)]
     texts = [*sample_texts(sample_dir), *ODD_TEXTS, "\n".join(long), "\n".join(long[::2])]
     documents = [[line.strip(" \t\v\f\r") for line in (t or "").split("\n")] for t in texts]
-    holders, expected = {}, []
-    for doc_id, lines in enumerate(documents):
-        earlier = {holders.setdefault(line, doc_id) for line in lines if len(line) >= 20} - {doc_id}
-        blocks = [block for other in earlier for block in common_blocks(documents[other], lines)]
-        gone = {at for block in blocks if sum(len(lines[n]) for n in block) >= 50 for at in block}
+    expected = []
+    for doc_id, gone in enumerate(repeated_lines(documents)):
         own = texts[doc_id].split("\n") if texts[doc_id] else []
         left = "\n".join(line for at, line in enumerate(own) if at not in gone)
         expected.append((doc_id, len(own), len(gone), left))
