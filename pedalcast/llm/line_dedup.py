@@ -121,11 +121,17 @@ def _postings(outlines: pa.RecordBatch, min_block_chars: int) -> Columns:
 
 
 def _runs(chars_before: np.ndarray, min_block_chars: int) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and stops of the shortest block from each line, and of each short line alone."""
-    lines = np.arange(len(chars_before) - 1)
-    stops = np.searchsorted(chars_before, chars_before[:-1] + max(min_block_chars, 1))
+    """The starts and stops of the shortest blocks from and up to each line, and of short lines.
+
+    Any block is covered by the shortest ones inside it. Those that start at a line would not be
+    enough, as they miss a short tail.
+    """
+    lines, enough = np.arange(len(chars_before) - 1), max(min_block_chars, 1)
+    stops = np.searchsorted(chars_before, chars_before[:-1] + enough)
+    starts = np.searchsorted(chars_before, chars_before[1:] - enough, "right") - 1
+    tails = lines[(starts >= 0) & (stops[starts] <= lines)]
     short = lines[(stops > lines + 1) & (np.diff(chars_before) > 0)]
-    return np.r_[lines, short], np.r_[stops, short + 1]
+    return np.r_[lines, starts[tails], short], np.r_[stops, tails + 1, short + 1]
 
 
 def _run_hashes(digests: pa.Array, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:

@@ -1,3 +1,4 @@
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -5,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pedalcast.llm import queries
-from pedalcast.llm.line_dedup import remove_repeated_lines
+from pedalcast.llm.line_dedup import Overlap, remove_repeated_lines
 from pedalcast.llm.patience import common_blocks
 from tests.builders import tuples
 from tests.llm.builders import ODD_TEXTS, docs_of, sample_texts, table_of, text, write_tables
@@ -18,7 +19,7 @@ def is_subsequence(part, whole):
     return all(item in rest for item in part)
 
 
-def repeated_lines(documents):
+def repeated_lines(documents, boilerplate_holders=10):
     """Each document's lines to delete, by following every match in every earlier document."""
     n_holders = Counter(line for lines in documents for line in set(lines) if line)
     places = defaultdict(list)
@@ -29,7 +30,7 @@ def repeated_lines(documents):
             block = range(min(starts.values(), default=at + 1), at + 1)
             if sum(len(lines[n]) for n in block) >= 50:
                 gone.update(block)
-            elif block and n_holders[line] >= 10:
+            elif block and n_holders[line] >= boilerplate_holders:
                 gone.add(at)
         for at, line in enumerate(lines):
             places[line].append((doc_id, at))
@@ -108,6 +109,38 @@ def test_a_block_made_only_of_short_lines_goes(spark):
     assert tuples(found, "doc_id", "text") == [(0, f"one\n{menu}"), (1, "two\nend")]
 
 
+def test_a_block_goes_whole_although_its_lines_first_appeared_apart(spark):
+    head, tail = "a line too short for a block", "and one more of that kind"
+    texts = [head, tail, A, "ok", f"{head}\n{tail}", f"{A}\nok"]
+    texts += [f"one\n{head}\n{tail}\ntwo", f"three\n{A}\nok\nfour"]
+    found = remove_repeated_lines(docs_of(spark, texts))
+    assert tuples(found, "doc_id", "text", "earlier_ids")[-2:] == [
+        (6, "one\ntwo", [4]),
+        (7, "three\nfour", [2, 5]),
+    ]
+
+
+def test_no_line_stays_that_aligning_with_any_earlier_document_deletes(spark):
+    chance = random.Random(0)
+    pool = ["", *(f"{n:02}".ljust(chance.choice([2, 19, 25, 31, 49, 50]), "x") for n in range(90))]
+    documents = [chance.choices(pool, k=6) for _ in range(20)]
+    for _ in range(80):
+        pieces = [lines[chance.randrange(5) :][:3] for lines in chance.choices(documents, k=2)]
+        documents.append([*pieces[0], *chance.choices(pool, k=2), *pieces[1]])
+    no_boilerplate = Overlap(boilerplate_holders=len(documents) + 1)
+    found = remove_repeated_lines(docs_of(spark, map("\n".join, documents)), no_boilerplate)
+    removed = [set(gone) for _, gone in tuples(found, "doc_id", "removed_lines")]
+    assert removed == list(repeated_lines(documents, no_boilerplate.boilerplate_holders))
+    for (_, earlier), (doc_id, lines) in combinations(enumerate(documents), 2):
+        for block in common_blocks(earlier, lines):
+            assert sum(len(lines[at]) for at in block) < 50 or removed[doc_id].issuperset(block)
+
+
+def test_documents_without_lines_come_back_empty(spark):
+    found = remove_repeated_lines(docs_of(spark, [None, ""]))
+    assert tuples(found, "doc_id", "text", "n_lines") == [(0, "", 0), (1, "", 0)]
+
+
 def test_the_sample_equals_comparing_each_document_with_all_earlier_ones(
     spark, sample_dir, tmp_path
 ):
