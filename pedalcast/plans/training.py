@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from pedalcast.functions.metrics import mean_absolute_error, with_figures
 from pedalcast.functions.serving import DEFAULT_SEED
 from pedalcast.models.backtesting import Holdout
-from pedalcast.models.boosting import Boosting, TrainingSet, fit_boosted_trees
+from pedalcast.models.boosting import Boosting, TrainingSet, fit_boosted_trees, fit_candidates
 from pedalcast.models.ensemble import DEMAND_MODEL, Ensemble
 from pedalcast.models.evaluation import error_curve
 from pedalcast.models.importance import TOP_INPUTS, top_inputs
@@ -171,14 +171,14 @@ def tune(
     holdout = Holdout.of_recent(store.features.read())
     holdout = replace(holdout, test=durable(holdout.test))
 
-    def try_out(settings: Boosting) -> _Candidate:
-        model = fit_boosted_trees(holdout.training, settings)
+    def try_out(settings: Boosting, model: Ensemble) -> _Candidate:
         best = error_curve(holdout.test, model).where("is_best").first()
         n_trees = best["n_trees"]
         shortened = Ensemble(model.trees[:n_trees])
         return _Candidate(replace(settings, trees=n_trees), shortened, best["mae"])
 
-    candidates = concurrently(store.spark, *[partial(try_out, settings) for settings in grid])
+    fitted = zip(grid, fit_candidates(holdout.training, grid))
+    candidates = concurrently(store.spark, *[partial(try_out, *fit) for fit in fitted])
     winner = min(candidates, key=lambda c: (c.mae, c.settings.max_leaves, c.settings.learning_rate))
     (baseline_mae,) = holdout.test.agg(mean_absolute_error(holdout.baseline)).first()
     metrics = {"mae": winner.mae, "baseline_mae": baseline_mae, **asdict(winner.settings)}
