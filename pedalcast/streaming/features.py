@@ -95,6 +95,14 @@ def start_model_refresh(
     untrained = store.table(UNTRAINED_ROWS).create()
     models = store.models
 
+    def retrain(run_id: str) -> int:
+        # Training reads the table several times, and each read would resolve its writes anew.
+        resolved = features.read().persist()
+        try:
+            return run_training(store, model_name, settings, run_id).version
+        finally:
+            resolved.unpersist()
+
     def retrain_if_due(batch: DataFrame, receipt: Receipt) -> None:
         (n_before,) = untrained.read().first() or [0]
         n_rows = n_before + batch.dropna().select(WRITE_ID).distinct().count()
@@ -102,7 +110,7 @@ def start_model_refresh(
             run_id = f"{receipt.source} batch {receipt.number}"
             version = models.published_by(model_name, run_id)
             if version is None:
-                version = run_training(store, model_name, settings, run_id).version
+                version = retrain(run_id)
             models.serve(model_name, version)
             n_rows = 0
         left = local_frame(store.spark, [{"n_rows": n_rows}], UNTRAINED_ROWS.schema)

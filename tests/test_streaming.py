@@ -2,11 +2,12 @@
 
 import itertools
 from inspect import signature
+from unittest.mock import patch
 
 import pytest
 
 from pedalcast import schemas
-from pedalcast.models.boosting import Boosting
+from pedalcast.models.boosting import Boosting, fit_boosted_trees
 from pedalcast.plans.ingest import ARCHIVE_PROBLEMS, quarantine_of
 from pedalcast.runtime import local_frame
 from pedalcast.sources.archives import stream_zip_files
@@ -29,6 +30,7 @@ from tests.builders import (
     write_parquet,
     zip_of,
 )
+from tests.physical_plans import plan_of
 
 
 class Feed:
@@ -201,6 +203,29 @@ def test_scoring_switches_to_a_retrained_version_published_once(store, feature_f
     ]
 
 
+def test_retraining_resolves_the_written_features_once(store, feature_feed):
+    plans = []
+
+    def watched_fit(training, settings):
+        plans.append(plan_of(training.rows))
+        return fit_boosted_trees(training, settings)
+
+    stored = learnable_windows()
+    fill_features(store, stored)
+    publish(store)
+    feature_feed.deliver({**stored[0], "target": 1, "write_id": 1})
+    settings = Boosting(trees=1, max_leaves=2)
+    with (
+        patch("pedalcast.plans.training.fit_boosted_trees", watched_fit),
+        patch("pedalcast.models.boosting.MAX_SPARK_ML_ROWS", 0),
+    ):
+        await_all(features.start_model_refresh(store, feature_feed.stream, 1, settings=settings))
+
+    assert len(plans) == 1 and "InMemoryTableScan" in plans[0]
+    assert "InMemoryTableScan" not in plan_of(store.features.read())
+    assert tuples(store.table(features.LIVE_SCORES).read(), "model_version") == [(2,)]
+
+
 def test_rows_count_towards_one_retraining_only(store, feature_feed):
     def versions_after(*write_ids):
         feature_feed.deliver(*[window(1, hour(1000), write_id=n) for n in write_ids])
