@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.errors import NotEnoughDataError
-from pedalcast.functions.clock import clock_literal, utc_reading
+from pedalcast.functions.clock import clock_literal, hour_number, utc_reading
 from pedalcast.functions.metrics import with_figures
 from pedalcast.functions.serving import ride_count
 from pedalcast.models.boosting import Boosting
 from pedalcast.models.ensemble import DEMAND_MODEL
 from pedalcast.operators.ranking import newest_per_location
 from pedalcast.operators.series import HourlyDemand
-from pedalcast.operators.splitting import has_all_inputs
+from pedalcast.operators.splitting import from_hour, has_all_inputs
 from pedalcast.operators.windows import lag_windows
 from pedalcast.plans.training import run_training
 from pedalcast.reports.predictions import with_place
 from pedalcast.runtime import durable
-from pedalcast.schemas import LABEL, LOCATION, RIDES, TIME, WINDOW_HOURS
+from pedalcast.schemas import HOUR, LABEL, LOCATION, RIDES, TIME, WINDOW_HOURS
 from pedalcast.storage.store import Store
 from pedalcast.storage.table import Receipt
 
@@ -48,7 +48,7 @@ def run_forecast_cycle(
         version = run_training(store, model_name, settings, run.source).version
 
     score = store.models.load(model_name, version).score().alias("score")
-    newest = newest_per_location(store.features.read()).where(has_all_inputs())
+    newest = _newest_windows(store.features.read()).where(has_all_inputs())
     scored = durable(newest.select(F.col(LOCATION).alias("location_id"), LABEL, score))
     time = clock_literal(run_time)
     batch = scored.select("location_id", ride_count(F.col("score")).alias(RIDES), time.alias(TIME))
@@ -66,3 +66,10 @@ def run_forecast_cycle(
     )
     metrics = store.models.metrics(model_name, version)
     return with_figures(ranked, mae=metrics["mae"], baseline_mae=metrics["baseline_mae"])
+
+
+def _newest_windows(features: DataFrame) -> DataFrame:
+    """Each location's newest window. The keys tell how much history need not be read and sorted."""
+    ends = features.groupBy(LOCATION).agg(F.max(HOUR).alias(HOUR))
+    (earliest_end,) = ends.agg(hour_number(F.min(HOUR))).first()
+    return newest_per_location(features.where(from_hour(earliest_end or 0)))
