@@ -17,7 +17,7 @@ from pedalcast.models.ensemble import DEMAND_MODEL, Ensemble
 from pedalcast.models.evaluation import error_curve
 from pedalcast.models.importance import TOP_INPUTS, top_inputs
 from pedalcast.operators.splitting import complete_rows, random_test_set
-from pedalcast.runtime import concurrently, durable
+from pedalcast.runtime import cached, concurrently, durable
 from pedalcast.schemas import FEATURE_KEY, FEATURES, HOUR, INPUTS, LABEL
 from pedalcast.storage.store import Store
 from pedalcast.storage.table import TableSpec
@@ -73,8 +73,10 @@ def run_training(
     rows_loaded = features.count()
     log.info("loaded %d rows from %s", rows_loaded, store.features.path)
     rows = complete_rows(features)
-    is_test = random_test_set(rows, seed=settings.seed)
-    training = TrainingSet.of(rows.where(~is_test))
+    # Telling which rows are complete reads every column; the passes of the split need only three.
+    with cached(rows.select(*FEATURE_KEY, LABEL)) as targets:
+        is_test = random_test_set(targets, seed=settings.seed)
+        training = replace(TrainingSet.of(targets.where(~is_test)), rows=rows.where(~is_test))
     model = fit_boosted_trees(training, settings)
 
     errors = rows.where(is_test).agg(
