feature_repair_job: shuffle the stored windows only once

Symptom: Repairing a 13 MB feature table shuffled 155 MB.
Evidence: 106 MB came from joining the whole repaired table to the whole stored one just to label rows added, kept or mended, and 12 MB from looking up every stored key for the report.
Fix: Judge each window in the sort that settles its counts, by location and four-week block, and cut the labelled windows from the checkpointed blocks; only damaged windows are looked up for the report.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1079 -> 692 s, shuffle 1.91 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.32 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 235 -> 118 MB; at 6 GB of input CPU 4182 -> 1990 s, shuffle 11.53 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 1.74 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 503 -> 338 MB; with hot keys, at 1 GB of input CPU 1047 -> 1049 s, shuffle 1.95 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.32 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 201 -> 118 MB.

@@ -12,16 +12,22 @@ from pedalcast.functions.clock import (
     DAY_HOURS,
     WEEK_HOURS,
     calendar_inputs,
+    floor_hour,
     hour_number,
     hour_start,
     month_name,
 )
 from pedalcast.operators.series import BLOCK_HOURS, Blocks, HourlyDemand, dense_blocks
 from pedalcast.runtime import durable, spread
-from pedalcast.schemas import HOUR, LABEL, LOCATION, WINDOW_HOURS, lag_names
+from pedalcast.schemas import HOUR, LABEL, LOCATION, WINDOW_HOURS, feature_schema, lag_names
 
 SEASONAL_WEEKS = 4
 
+_STATUSES = ("added", "kept", "mended")
+_BLOCK = (LOCATION, "block_start")
+# Blocks that count from hour number 0, for use before the span is known.
+_FIXED_BLOCKS = Blocks(first=0, last=0)
+
 
 def lag_windows(demand: HourlyDemand, size: int = WINDOW_HOURS, step: int = 1) -> DataFrame:
     """Every ``step``-th window of every location, starting ``size`` hours into the span.
@@ -96,31 +102,94 @@ def has_wrong_calendar() -> Column:
     return F.coalesce(by_hour | by_day, F.lit(False))
 
 
+def is_intact(size: int = WINDOW_HOURS) -> Column:
+    """Whether a window has no null and is stored under the whole hour that it describes."""
+    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in feature_schema(size).names))
+    return is_complete & ~has_wrong_calendar() & (F.col(HOUR) == floor_hour(HOUR))
+
+
 def recovered_windows(features: DataFrame, size: int = WINDOW_HOURS) -> DataFrame:
     """Every window whose counts are all known from the stored windows that overlap it.
 
     Each stored window reports the counts of its own hour and the ``size`` before; a null reports
     nothing. Of several reports for an hour, the latest window's wins. An unreported hour is
     unknown, never 0. Windows that were stored under another hour than their own report nothing.
+
+    ``status`` is ``added`` for a new key, ``kept`` if the stored window is equal, else ``mended``.
     """
-    values = F.posexplode(F.array(*lag_names(size), LABEL)).alias("offset", "rides")
-    # With a location's windows in one task, its reports are reduced where they are made.
-    counts = durable(
-        spread(features.where(~has_wrong_calendar()), LOCATION)
-        .select(LOCATION, hour_number(HOUR).alias("reporter"), values)
-        .where(F.col("rides").isNotNull())
-        .groupBy(LOCATION, (F.col("reporter") - size + F.col("offset")).alias(HOUR))
-        .agg(F.max_by("rides", "reporter").cast("long").alias("rides"))
-        .withColumn(HOUR, hour_start(HOUR))
-    )
+    number, status = F.col("number"), F.col("status")
+    hours = durable(_reported_hours(_settled_windows(features, size), size))
+    counts = hours.select(LOCATION, hour_start(number).alias(HOUR), "rides").dropna(subset="rides")
     demand = HourlyDemand.from_counts(counts)
     blocks = Blocks(demand.first, demand.last, size)
-    reported = counts.select(LOCATION, blocks.start_of(hour_number(HOUR)).alias("block_start"))
+    wanted = (
+        hours.where(number.between(blocks.first, blocks.last))
+        .groupBy(LOCATION, blocks.start_of(number).alias("block_start"))
+        .agg(*(F.collect_list(F.when(status == name, number)).alias(name) for name in _STATUSES))
+    )
+    # Nulls sort first, so a window's least count is null if any is unknown.
+    least = F.sort_array(F.slice("series", number - F.col("block_start") + 1, size + 1))[0]
+    # Blocks hold each count about once, and windows can be cut from them again without a shuffle.
+    return (
+        durable(dense_blocks(demand, blocks, only=wanted, gap=None))
+        .unpivot([*_BLOCK, "series"], _STATUSES, "status", "targets")
+        .withColumn("number", F.explode("targets"))
+        .where(least.isNotNull())
+        .select(*_window_columns(size), "status")
+    )
+
+
+def _settled_windows(features: DataFrame, size: int) -> DataFrame:
+    """Each stored window's ``counts``, as it reports them and as ``settled`` by later windows.
+
+    ``n_new`` of its hours lie past the window before it. A block gets all windows that reach into
+    it, so that they are shuffled only here and no task needs a location's whole history.
+    """
+    reporter, n_new = F.col("reporter"), F.col("n_new")
+    set_aside = F.when(has_wrong_calendar(), F.array_repeat(F.lit(None), size + 1))
+    windows = features.select(
+        LOCATION,
+        hour_number(HOUR).alias("reporter"),
+        (F.col(HOUR) == floor_hour(HOUR)).alias("on_the_hour"),
+        is_intact(size).alias("is_intact"),
+        set_aside.otherwise(F.array(*lag_names(size), LABEL)).alias("counts"),
+    ).select("*", _FIXED_BLOCKS.starts(reporter - size, reporter))
+
+    block = Window.partitionBy(*_BLOCK)
+    in_order = block.orderBy(reporter, F.desc("on_the_hour"))
+    overlapping = block.orderBy(reporter).rangeBetween(0, size)
+    # Only a window that departs from the one before it can overrule anything.
+    said_before = F.slice(F.lag("counts").over(in_order), n_new + 1, size + 1)
+    departs = F.slice("counts", 1, size + 1 - n_new) != said_before
+
+    def overlaid(counts: Column, later: Column) -> Column:
+        newer, shift = later["counts"], later["reporter"] - reporter
+        return F.transform(counts, lambda rides, n: F.coalesce(F.get(newer, n - shift), rides))
+
+    return (
+        spread(windows, *_BLOCK)
+        .withColumn("n_new", F.least(reporter - F.lag(reporter).over(in_order), F.lit(size + 1)))
+        .withColumn("correction", F.when(departs, F.struct("reporter", "counts")))
+        .withColumn("corrections", F.collect_list("correction").over(overlapping))
+        .withColumn("settled", F.aggregate("corrections", "counts", overlaid))
+    )
+
+
+def _reported_hours(windows: DataFrame, size: int) -> DataFrame:
+    """The ``status`` of each stored window, and of each hour without one that a window covers.
+
+    An hour's ``rides`` stand in one row only, from the earliest window that covers it.
+    """
+    reporter, number = F.col("reporter"), F.col("number")
+    first_new = reporter - F.col("n_new") + 1
+    is_new, is_stored = number >= first_new, (number == reporter) & F.col("on_the_hour")
+    is_equal = F.col("is_intact") & (F.col("counts") == F.col("settled"))
+    status = F.when(is_stored & is_equal, "kept").when(is_stored, "mended").when(is_new, "added")
+    rides = F.when(is_new, F.get("settled", number - reporter + size).cast("long"))
     return (
-        dense_blocks(demand, blocks, only=reported.distinct(), gap=None)
-        .withColumn("number", F.explode(F.sequence("block_start", "block_end")))
-        .select(_window_columns(size))
-        .dropna()
+        windows.withColumn("number", F.explode(F.sequence(F.least(first_new, reporter), reporter)))
+        .where(_FIXED_BLOCKS.start_of(number) == F.col("block_start"))
+        .select(LOCATION, number, rides.alias("rides"), status.alias("status"))
     )
 
 

@@ -16,6 +16,7 @@ from pedalcast.functions.clock import (
 from pedalcast.operators.series import TOP_LOCATIONS, HourlyDemand
 from pedalcast.operators.windows import (
     has_wrong_calendar,
+    is_intact,
     lag_windows,
     last_windows,
     recovered_windows,
@@ -25,7 +26,6 @@ from pedalcast.runtime import concurrently
 from pedalcast.schemas import (
     CLOCK,
     FEATURE_KEY,
-    FEATURE_VALUES,
     HOUR,
     LOCATION,
     LONG,
@@ -123,19 +123,17 @@ def repair_features(store: Store, table_version: int) -> DataFrame:
     if table_version == store.feature_version:
         raise ValueError("the repaired windows need another version than the one they come from")
     stored, table = store.features.read(), store.feature_windows(version=table_version)
-    table.replace(recovered_windows(stored))
-    repaired, key = table.read(), list(FEATURE_KEY)
+    windows, key = recovered_windows(stored), list(FEATURE_KEY)
+    table.replace(windows.drop("status"))
 
     set_aside = stored.where(has_wrong_calendar()).select(*key, F.lit("set_aside").alias("problem"))
-    unrecovered = stored.join(repaired, key, "anti").select(*key, F.lit("unrecovered"))
+    # An intact window reports all of its own counts, so only the others can be missing.
+    damaged = stored.where(~is_intact())
+    unrecovered = damaged.join(table.read(), key, "anti").select(*key, F.lit("unrecovered"))
     report = store.table(REPAIR_PROBLEMS, version=table_version)
     report.replace(set_aside.union(unrecovered))
     log.info("repaired windows are in %s, and what was left out in %s", table.path, report.path)
-
-    values = F.array(*FEATURE_VALUES)
-    status = F.when(F.isnull("before"), "added").when(F.col("before") == values, "kept")
-    compared = repaired.join(stored.select(*key, values.alias("before")), key, "left")
-    return compared.select(*repaired.columns, status.otherwise("mended").alias("status"))
+    return windows
 
 
 def _hour_of(time: datetime) -> Column:

@@ -22,6 +22,11 @@ def pushed_filters(plan):
     return ["".join(re.findall(r"PushedFilters: (.*)", scan)) for scan in scans]
 
 
+def shuffles(plan):
+    """The description of each shuffle in a plan: the columns that it moves, and by which key."""
+    return re.findall(r"\) Exchange\n(Input.*\nArguments.*)", plan)
+
+
 def assert_scales(frame):
     """No all-pairs join, no row-by-row or repeated Python, and no window over a whole table."""
     plan = plan_of(frame)

@@ -1,5 +1,6 @@
 """The scheduled jobs: what they store, how they fail, and how they restart."""
 
+import random
 from dataclasses import replace
 from datetime import datetime
 
@@ -9,6 +10,7 @@ from pedalcast import schemas
 from pedalcast.errors import InvalidRowsError, MissingInputError, NotEnoughDataError
 from pedalcast.models.boosting import Boosting
 from pedalcast.models.ensemble import Ensemble
+from pedalcast.operators.series import BLOCK_HOURS
 from pedalcast.plans import features, ingest, scoring
 from pedalcast.plans.cycle import run_forecast_cycle
 from pedalcast.plans.dashboard import build_dashboard
@@ -30,9 +32,10 @@ from tests.builders import (
     tuples,
     walk_trees,
     window,
+    write_parquet,
     zip_of,
 )
-from tests.physical_plans import all_plans, pushed_filters
+from tests.physical_plans import all_plans, pushed_filters, shuffles
 
 RUN_TIME = datetime(2024, 1, 9, 7, 5, 30, 250_000)
 RUN_HOUR = datetime(2024, 1, 9, 7)
@@ -265,6 +268,71 @@ def test_repair_recovers_overlapped_windows_and_reports_the_others(store):
         features.repair_features(store, 1)
 
 
+def test_repair_shuffles_whole_windows_once_and_by_block(store):
+    fill_features(store, [window(1, hour(n)) for n in range(3)])
+    moved = shuffles(all_plans(lambda: features.repair_features(store, 2)))
+    (whole,) = [shuffle for shuffle in moved if "feature_1#" in shuffle or "counts#" in shuffle]
+    assert "block_start" in whole.partition("hashpartitioning")[2]
+
+
+def test_repair_equals_a_plain_tally_of_windows_that_disagree(store):
+    chance, names = random.Random(3), [*schemas.LAGS, schemas.LABEL]
+    stored, known = {}, {}
+    for n in sorted(chance.sample(range(2 * BLOCK_HOURS), BLOCK_HOURS)):
+        # Made-up damage: now and then a count is lost or off, or a window has the wrong hour.
+        counts = [chance.choices([h % 7, None, 9], [400, 1, 3])[0] for h in range(n - 28, n + 1)]
+        stored[n] = window(1, hour(n), **dict(zip(names, counts)))
+        if chance.random() < 0.05 or 100 < n < 140:
+            stored[n]["hour_of_day"] = (n + 1) % 24
+        else:
+            known |= {h: rides for h, rides in enumerate(counts, n - 28) if rides is not None}
+
+    expected = []
+    for n in sorted(known):
+        if None not in (counts := [known.get(h) for h in range(n - 28, n + 1)]):
+            row = window(1, hour(n), **dict(zip(names, counts)))
+            status = "added" if n not in stored else "kept" if stored[n] == row else "mended"
+            expected.append((*row.values(), status))
+    fill_features(store, chance.sample([*stored.values()], len(stored)))
+    assert tuples(features.repair_features(store, 2)) == expected
+
+
+def test_repair_takes_null_keys_repeated_keys_and_odd_times(store, tmp_path):
+    rows = [
+        window(None, hour(0)),
+        window(1, None),
+        *[window(2, hour(0))] * 2,
+        window(3, hour(0)),
+        window(3, hour(0), target=None),
+        window(4, hour(0, minutes=30)),
+        window(5, hour(0), day_of_week=None),
+        *[window(6, hour(0), None)] * 2,
+        window(7, hour(0)),
+        window(7, hour(0), target=2),
+        window(7, hour(1)),
+    ]
+    store.features.create(write_parquet(tmp_path / "odd.parquet", rows, schemas.FEATURES))
+    assert tuples(features.repair_features(store, 2), *schemas.FEATURE_KEY, "status") == [
+        *[(2, hour(0), "kept")] * 2,
+        (3, hour(0), "kept"),
+        (3, hour(0), "mended"),
+        (4, hour(0), "added"),
+        (5, hour(0), "mended"),
+        (7, hour(0), "kept"),
+        (7, hour(0), "mended"),
+        (7, hour(1), "kept"),
+    ]
+    lost = [(None, hour(0)), (1, None), (4, hour(0, minutes=30)), (6, hour(0)), (6, hour(0))]
+    report = store.table(features.REPAIR_PROBLEMS, version=2)
+    assert tuples(report.read()) == [(*key, "unrecovered") for key in lost]
+
+
+def test_repair_of_an_empty_table_is_empty(store):
+    store.features.create()
+    assert features.repair_features(store, 2).isEmpty()
+    assert store.feature_windows(version=2).read().isEmpty()
+
+
 @pytest.mark.parametrize("job", [features.catch_up_features, ingest.merge_monthly_counts])
 def test_all_missing_months_are_counted_in_one_scan(spark, store, sample_dir, job):
     trips = read_dataset(spark, sample_dir, "trips")
