upsert_features: keep a location's day together when resolving writes

Symptom: Applying 100,000 writes to 800,000 windows, 16 MB in all, wrote 75 MB of shuffle and read 83 MB.
Evidence: 60 MB came from reading the table back, where hashing by the whole key scattered consecutive windows, which share most of their counts and compress well only side by side.
Fix: Shuffle those rows by day and location, over all of the session's shuffle partitions so that smaller blocks do not put more rows in a task; nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 347 -> 376 s, shuffle 0.93 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.26 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 36 MB; at 6 GB of input CPU 966 -> 839 s, shuffle 5.59 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.41 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 185 -> 151 MB; with hot keys, at 1 GB of input CPU 378 -> 371 s, shuffle 0.90 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.25 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 252 -> 36 MB.

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from pedalcast.errors import InvalidRowsError, MissingInputError
 from pedalcast.functions.clock import within_days
 from pedalcast.operators.ranking import first_rows
-from pedalcast.runtime import empty_frame
+from pedalcast.runtime import empty_frame, spread
 from pedalcast.schemas import DATE, LONG, TEXT, WRITE_ID, struct
 from pedalcast.storage.files import Files
 from pedalcast.storage.listing import Listing
@@ -137,7 +137,7 @@ class Table:
             wanted = set(listing.folders_per_slice() if slices is None else slices)
             parts = [self._stored(listing, wanted.difference(listing.unfolded))]
             if unfolded := wanted.intersection(listing.unfolded):
-                parts.append(self._resolve(self._stored(listing, unfolded)))
+                parts.append(self._resolve(self._in_daily_runs(self._stored(listing, unfolded))))
         schema = self.write_schema if write_ids else self.spec.schema
         return reduce(DataFrame.union, (part.select(*schema.names) for part in parts))
 
@@ -206,8 +206,8 @@ class Table:
 
     def compact(self, max_folders: int = 1) -> None:
         """Fold the slices that writes have spread over more than ``max_folders`` folders."""
-        spread = self._current().folders_per_slice()
-        if scattered := [name for name, n_folders in spread.items() if n_folders > max_folders]:
+        counts = self._current().folders_per_slice()
+        if scattered := [name for name, n_folders in counts.items() if n_folders > max_folders]:
             self._merge(empty_frame(self.spark, self.spec.schema), scattered)
 
     def _merge(
@@ -225,6 +225,18 @@ class Table:
         listing.unfolded = sorted({*listing.unfolded, *(occupied & written)})
         self._publish(listing, receipt)
 
+    def _in_daily_runs(self, rows: DataFrame) -> DataFrame:
+        """Bring equal keys together without parting the rows that one series has on one day.
+
+        Consecutive windows share most of their values, so side by side they compress far better in
+        the shuffle. The day bounds a run, however busy its series. Totals are left alone, because
+        they are added up before their shuffle.
+        """
+        series = [name for name in self.spec.key if name != self.spec.event_time]
+        if self.spec.totals or not (self.spec.event_time and series):
+            return rows
+        return spread(rows, _SLICE, *series)
+
     def _resolve(self, rows: DataFrame) -> DataFrame:
         """One row per key, from the rows of several writes."""
         key = [_SLICE, *self.spec.key]

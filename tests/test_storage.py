@@ -1,4 +1,5 @@
 import json
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -21,9 +22,10 @@ from tests.builders import (
     publish,
     stopping_at,
     tuples,
+    window,
     write_parquet,
 )
-from tests.physical_plans import plan_of, pushed_filters
+from tests.physical_plans import plan_of, pushed_filters, shuffles
 
 
 def batch(spark, *rows):
@@ -164,6 +166,34 @@ def test_the_highest_write_wins_whenever_it_comes(spark, store):
     assert tuples(quarantine_of(table).read(), "write_id") == [(9,)]
 
 
+def test_reading_resolves_writes_in_one_shuffle_by_day_and_location(spark, store):
+    table = store.features
+    for write_id in (1, 2):
+        rows = [window(1, hour(n), write_id, write_id=write_id) for n in range(3)]
+        table.apply_writes(local_frame(spark, rows, schemas.FEATURE_WRITES))
+    (shuffle,) = shuffles(plan_of(table.read()))
+    assert re.search(r"hashpartitioning\(_slice#\d+, pickup_location_id#\d+L, \d+\)", shuffle)
+    assert tuples(table.read(), "pickup_hour", "target") == [(hour(n), 2) for n in range(3)]
+
+
+def test_writes_meet_null_and_repeated_keys(spark, store, tmp_path):
+    untouched = [window(1, hour(1)), window(None, hour(0)), *[window(1, hour(30))] * 2]
+    stored = [*untouched, *[window(1, hour(0)), window(2, hour(0))] * 2]
+    table = store.features.create(write_parquet(tmp_path / "odd.parquet", stored, schemas.FEATURES))
+    blank, added = window(1, hour(0), None), window(3, hour(60), 5)
+    sent = [
+        window(1, hour(0), 9, write_id=1),
+        *[{**blank, "write_id": 2}, {**added, "write_id": 3}] * 2,
+        window(3, hour(60), 9, write_id=None),
+        window(1, None, write_id=4),
+    ]
+    expected = local_frame(spark, [*untouched, window(2, hour(0)), blank, added], schemas.FEATURES)
+    for rows in (sent, [], sent):
+        apply_pending_writes(table, local_frame(spark, rows, schemas.FEATURE_WRITES))
+        assert tuples(table.read()) == tuples(expected)
+    assert tuples(quarantine_of(table).read(), "write_id") == [(4,)]
+
+
 @pytest.mark.parametrize("fold", [(), ["2024-01-01"]])
 def test_older_and_repeated_writes_do_not_undo_an_upsert(spark, store, fold):
     table = store.predictions
