@@ -230,6 +230,38 @@ def test_monthly_csv_round_trips_and_reads_one_folder(spark, tmp_path, line_end)
         read_previous_month(spark, str(tmp_path), date(2024, 3, 1))
 
 
+def test_preparing_to_read_a_month_repeats_no_work(spark, tmp_path):
+    write_csv(tmp_path / "202312" / "part.csv", [TRIP_COLUMNS, ["x"] * len(TRIP_COLUMNS)])
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        december = read_previous_month(spark, str(tmp_path), date(2024, 1, 31))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert december.count() == 1
+    # Two jobs gather the headers, and three count the files that are set aside.
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(str(tmp_path))) <= 5
+
+
+def test_a_month_may_hold_no_files_other_files_and_odd_rows(spark, tmp_path, caplog):
+    def stations():
+        december = read_previous_month(spark, str(tmp_path), date(2024, 1, 31))
+        return [station for (station,) in tuples(december, "start_station_id")]
+
+    (folder := tmp_path / "202312").mkdir()
+    assert stations() == []
+    write_csv(folder / "blank.csv", [[], []])
+    assert stations() == []
+    write_csv(folder / "docks.csv", [["dock"], ["Quay"]])
+    write_csv(folder / "header.csv", [TRIP_COLUMNS])
+    # Made-up rows: one comes twice, one is all empty, and one ends in a quoted CR.
+    lines = [REQUIRED_TRIP_COLUMNS, *[["a", "b", "7"]] * 2, ["", "", ""]]
+    write_csv(folder / "lf.csv", lines)
+    write_csv(folder / "crlf.csv", [*lines, ["a", "b", "8\r"]], "\r\n")
+    assert stations() == [None, None, "7", "7", "7", "7", "8\r"]
+    assert "2 files are no trip files and were not read: blank.csv" in caplog.text
+
+
 def test_each_file_is_loaded_by_its_own_header_and_a_month_only_once(spark, store, tmp_path):
     start, end = str(hour(0, 5)), str(hour(0, 15))
     header = ["start_station_id", "a,b", "ended_at", "started_at"]
