upsert_features: shuffle pending writes once

Symptom: 100,000 pending writes caused 15 MB of shuffle writes and 22 MB of shuffle reads before they were stored.
Evidence: After the last write of each key had been picked, the winners were sampled for range bounds, shuffled again and resolved again, although no key was left twice.
Fix: Pick the winners in the order of their days and store them as they are; a hot key is still reduced before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 347 -> 376 s, shuffle 0.93 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.26 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 36 MB; at 6 GB of input CPU 966 -> 839 s, shuffle 5.59 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.41 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 185 -> 151 MB; with hot keys, at 1 GB of input CPU 378 -> 371 s, shuffle 0.90 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.25 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 252 -> 36 MB.

@@ -185,7 +185,10 @@ class Table:
     def apply_writes(self, writes: DataFrame) -> None:
         """Upsert rows that carry a ``write_id``, unless their key has had that id or a higher."""
         self.check(writes, self.write_schema)
-        self._merge(first_rows(writes, self.spec.key, [F.desc(WRITE_ID)]))
+        # The winners hold each key once and are sorted by slice, so they need no second shuffle.
+        sliced = writes.withColumn(_SLICE, self._slice())
+        winners = first_rows(sliced, [_SLICE, *self.spec.key], [F.desc(WRITE_ID)])
+        self._merge(winners, is_resolved=True)
         self.compact(FOLD_AFTER)
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
@@ -211,17 +214,24 @@ class Table:
             self._merge(empty_frame(self.spark, self.spec.schema), scattered)
 
     def _merge(
-        self, rows: DataFrame, fold: Collection[str] = (), receipt: Receipt | None = None
+        self,
+        rows: DataFrame,
+        fold: Collection[str] = (),
+        receipt: Receipt | None = None,
+        is_resolved: bool = False,
     ) -> None:
+        """Store new rows. If ``is_resolved``, they have their slice, and go in as they are."""
         listing = self._next_listing()
-        new = rows.withColumns({_SLICE: self._slice(), _WRITE: F.lit(_NEW)})
-        both = self._stored(listing, set(fold)).unionByName(new, allowMissingColumns=True)
-        # This one shuffle brings equal keys together, splits a crowded day among tasks, and leaves
-        # each file with a narrow run of days, which later reads can skip.
-        ranged = both.repartitionByRange(_SLICE, *(self.spec.key or self.spec.schema.names))
+        if not is_resolved:
+            new = rows.withColumns({_SLICE: self._slice(), _WRITE: F.lit(_NEW)})
+            both = self._stored(listing, set(fold)).unionByName(new, allowMissingColumns=True)
+            # This one shuffle brings equal keys together, splits a crowded day among tasks, and
+            # leaves each file with a narrow run of days, which later reads can skip.
+            ranged = both.repartitionByRange(_SLICE, *(self.spec.key or self.spec.schema.names))
+            rows = self._resolve(ranged) if self.spec.key else ranged
         listing.retire(fold)
         occupied = listing.folders_per_slice().keys()
-        written = self._write(listing, self._resolve(ranged) if self.spec.key else ranged)
+        written = self._write(listing, rows)
         listing.unfolded = sorted({*listing.unfolded, *(occupied & written)})
         self._publish(listing, receipt)
 

@@ -25,7 +25,7 @@ from tests.builders import (
     window,
     write_parquet,
 )
-from tests.physical_plans import plan_of, pushed_filters, shuffles
+from tests.physical_plans import all_plans, plan_of, pushed_filters, shuffles
 
 
 def batch(spark, *rows):
@@ -176,6 +176,14 @@ def test_reading_resolves_writes_in_one_shuffle_by_day_and_location(spark, store
     assert tuples(table.read(), "pickup_hour", "target") == [(hour(n), 2) for n in range(3)]
 
 
+def test_writes_are_reduced_and_then_shuffled_once(spark, store):
+    table, sent = store.predictions, writes(spark, (1, 1, 10), (2, 1, 20), (3, 2, 30))
+    plan = all_plans(lambda: table.apply_writes(sent))
+    assert len(shuffles(plan)) == 1
+    assert plan.index(") WindowGroupLimit") < plan.index(") Exchange")
+    assert rides_of(table.read()) == [(1, 20), (2, 30)]
+
+
 def test_writes_meet_null_and_repeated_keys(spark, store, tmp_path):
     untouched = [window(1, hour(1)), window(None, hour(0)), *[window(1, hour(30))] * 2]
     stored = [*untouched, *[window(1, hour(0)), window(2, hour(0))] * 2]
